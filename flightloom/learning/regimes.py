@@ -57,7 +57,9 @@ def _grid_k_means(points: DataFrame, regimes: int) -> list[Vector]:
         .sortWithinPartitions(*(f"{c}_cell" for c in READINGS))
         .select(array_to_vector("mean").alias("features"), "weight")
     )
-    fitted = KMeans(k=regimes, weightCol="weight", maxIter=40, tol=0.01, seed=1).fit(cells)
+    if len(few := cells.head(regimes + 1)) <= regimes:
+        return [cell.features.tolist() for cell in few]
+    fitted = KMeans(k=regimes, weightCol="weight", initSteps=4, maxIter=40, tol=0.01, seed=1).fit(cells)
     return [centre.tolist() for centre in fitted.clusterCenters()]
 
 

@@ -14,12 +14,6 @@ from flightloom.workspace import scratch_folder
 FIRST_DAY, PROCESSING_DAY, LAST_DAY = date(2024, 3, 1), date(2024, 3, 6), date(2024, 3, 9)
 
 
-def scratch_stores(spark: SparkSession) -> MetricsStores:
-    """An empty processed folder, lake and warehouse that last as long as the application."""
-    processed, lake = (metrics_folders(spark, scratch_folder(spark, area)) for area in ("processed", "lake"))
-    return MetricsStores(processed, lake, scratch_warehouse(spark))
-
-
 def daily_flight_metrics(spark: SparkSession, data_dir: str, day: date = PROCESSING_DAY) -> DataFrame:
     """Write one day's flight metrics as that day's partition, and return it."""
     processed = metrics_folders(spark, scratch_folder(spark, "processed"))
@@ -29,7 +23,7 @@ def daily_flight_metrics(spark: SparkSession, data_dir: str, day: date = PROCESS
 
 def daily_warehouse_refresh(spark: SparkSession, data_dir: str, day: date = PROCESSING_DAY) -> DataFrame:
     """The country summary view after three runs of the schedule: one for the day before, two for the day."""
-    states, stores = read_states(spark, data_dir), scratch_stores(spark)
+    states, stores = read_states(spark, data_dir), _scratch_stores(spark)
     for processing_date in (day - timedelta(days=1), day, day):
         refresh_day(states, stores, processing_date)
     return spark.table(stores.warehouse.qualified(SUMMARY_VIEW))
@@ -43,7 +37,7 @@ def backfill_with_resume(
     pause_on: date = PROCESSING_DAY,
 ) -> DataFrame:
     """Backfill a range of days, pausing once `pause_on` is published and then resuming from the ledger."""
-    states, stores, days = read_states(spark, data_dir), scratch_stores(spark), date_range(first, last)
+    states, stores, days = read_states(spark, data_dir), _scratch_stores(spark), date_range(first, last)
     ledger = Ledger(spark, scratch_folder(spark, "ledger"))
     if not backfill(states, stores, ledger, days, pause_after=(pause_on, "publish")):
         backfill(states, stores, ledger, days)
@@ -53,4 +47,10 @@ def backfill_with_resume(
 def snapshots_to_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country summary of every day, by way of all stages from the polled snapshots on."""
     snapshots = input_path(data_dir, "api_snapshots")
-    return run_platform(snapshots, scratch_stores(spark), scratch_folder(spark, "streams"))
+    return run_platform(snapshots, _scratch_stores(spark), scratch_folder(spark, "streams"))
+
+
+def _scratch_stores(spark: SparkSession) -> MetricsStores:
+    """An empty processed folder, lake and warehouse that last as long as the application."""
+    processed, lake = (metrics_folders(spark, scratch_folder(spark, area)) for area in ("processed", "lake"))
+    return MetricsStores(processed, lake, scratch_warehouse(spark))

@@ -1,7 +1,6 @@
 """Running a streaming job over recorded history, to backfill its output or to try it out."""
 
 import math
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +10,13 @@ from flightloom.session import session_settings
 from flightloom.sources.files import Location
 from flightloom.operators.frames import estimated_bytes
 from flightloom.streaming.event_time import HEARTBEAT
-from flightloom.streaming.runs import StreamRun, await_all
+from flightloom.streaming.runs import STATE_ON_DISK, Start, StreamRun, await_all
 from flightloom.workspace import scratch_folder
 
 MEGABYTE = 1 << 20
 # How much of the recording one state partition takes at least, and at most in one instalment.
 MIN_PARTITION_BYTES, MAX_PARTITION_BYTES = 4 * MEGABYTE, 32 * MEGABYTE
 
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # On a mounted file system the default manager starts helper processes for every file it commits.
 MOUNTED_CHECKPOINTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -31,8 +24,6 @@ MOUNTED_CHECKPOINTS = {
     ),
 }
 
-Start = Callable[[DataFrame, StreamRun], StreamingQuery | Sequence[StreamingQuery]]
-
 
 class Replay:
     """Feeds a recording to a file stream in instalments, in the order of `arrival` (epoch seconds).

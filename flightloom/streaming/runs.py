@@ -15,6 +15,13 @@ SCHEMA_FILE = "_schema.json"
 
 # Without this, session windows shuffle raw rows and a busy address sends all of its own to one task.
 PRE_MERGED_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+# State that need not fit the executors' heaps. A checkpoint keeps the choice that it was started with.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -55,6 +62,10 @@ class StreamRun:
         return self.writer(stream, name, mode).foreachBatch(handle).start()
 
 
+# A streaming job whose outputs have been chosen.
+Start = Callable[[DataFrame, StreamRun], StreamingQuery | Sequence[StreamingQuery]]
+
+
 def read_output(spark: SparkSession, folder: str) -> DataFrame:
     """What `StreamRun.append` has committed to a folder. The schema noted there serves before any row has."""
     schema = StructType.fromJson(json.loads((Location(spark, folder) / SCHEMA_FILE).read_text()))

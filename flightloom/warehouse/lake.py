@@ -8,6 +8,7 @@ from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flightloom.errors import CheckFailed, MissingData
 from flightloom.schemas import LONG, STRING, TIMESTAMP, record
@@ -46,10 +47,13 @@ def publish_days(processed: DayFolders, lake: DayFolders, days: Collection[date]
     return lake.replace_days(processed.read_days(days), days).rows
 
 
-def read_tree(spark: SparkSession, root: str) -> DataFrame:
-    """A partitioned Parquet dataset, with folder names as text and each row's `relative_path` folder."""
+def read_tree(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
+    """A partitioned Parquet dataset, with each row's folder as `relative_path`.
+
+    Without a schema, the columns are those of all files together, and folder names are text.
+    """
     with session_settings(spark, FOLDER_NAMES_AS_TEXT):
-        rows = spark.read.option("mergeSchema", True).parquet(root)
+        rows = spark.read.load(root, "parquet", schema, mergeSchema=True)
     return rows.withColumn("relative_path", _folder_of(_path_below(Location(spark, root))))
 
 
@@ -58,8 +62,11 @@ def copy_tree(spark: SparkSession, source: str, target: str) -> None:
 
     Fails if a task does, or if afterwards any folder's row count differs from the source's.
     """
-    rows = read_tree(spark, source)
     levels, folder = [], Location(spark, source)
+    if folder.exists() and not folder.names():
+        Location(spark, target).make_folder()
+        return
+    rows = read_tree(spark, source)
     while (names := folder.names()) and "=" in names[0]:
         levels.append(names[0].partition("=")[0])
         folder /= names[0]

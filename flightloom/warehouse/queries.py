@@ -81,7 +81,7 @@ def copy_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     read_states(spark, data_dir).hint("rebalance", *HOUR_FOLDERS).write.partitionBy(*HOUR_FOLDERS).parquet(source)
     copy_tree(spark, source, target)
     return (
-        read_tree(spark, target)
+        read_tree(spark, target, FLIGHT)
         .groupBy("relative_path")
         .agg(
             F.count("*").alias("row_count"),
