@@ -4,19 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightloom.functions.flight import is_airborne
-from flightloom.functions.geo import (
-    MapGrid,
-    earth_centred_km,
-    great_circle_km,
-    has_valid_position,
-    wrap_longitude,
-)
+from flightloom.functions.geo import MapGrid, earth_centred_km, great_circle_km, has_valid_position, wrap_longitude
 from flightloom.operators.components import connected_components
 from flightloom.operators.dedupe import distinct_events, track_points
-from flightloom.operators.linking import LinkRule, linked_components
+from flightloom.operators.linking import LinkRule, link_points
 from flightloom.operators.proximity import Axis, nearby_pairs
-from flightloom.operators.sequences import Measure
-from flightloom.operators.totals import SALTS, with_group_totals
+from flightloom.operators.totals import Measure, hot_keys, salt, with_group_totals
 from flightloom.workspace import materialize
 
 # Standard separation is five nautical miles or 300 metres of height. Low traffic near airfields is exempt.
@@ -26,6 +19,7 @@ MIN_ENCOUNTER_ALTITUDE = 1000
 SIMULTANEOUS_SECONDS = 10
 
 PLAUSIBLE_MOVE = LinkRule(max_seconds=300, slack_km=3.0, km_per_second=0.4)
+CROWDED_ADDRESS_ROWS = 50_000
 
 SITE_GRID = MapGrid(cells_per_degree=128)
 
@@ -63,16 +57,24 @@ def link_tracks(states: DataFrame, rule: LinkRule = PLAUSIBLE_MOVE) -> DataFrame
 
     Aircraft that send the same address fall into different tracks. A track is named by its least event id.
     """
-    sighting = ("icao24", "callsign", "time_position", "latitude", "longitude")
+    sighting = ("time_position", "icao24", "callsign", "latitude", "longitude")
     located = states.where(F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & has_valid_position())
-    # One position may be served again under any number of event ids; a few of them stand for all.
-    repeats = Window.partitionBy(*sighting, F.pmod(F.xxhash64("event_id"), F.lit(SALTS)))
-    events = materialize(distinct_events(located, *sighting).withColumn("node", F.min("event_id").over(repeats)))
-    nodes = events.where(F.col("node") == F.col("event_id")).select("node", *sighting)
-    components = linked_components(nodes, "node", ["icao24", "callsign"], "time_position", rule)
-    members = events.select("event_id", "icao24", "node").join(components, "node")
-    totals = {"track_id": Measure(F.min, "event_id"), "track_size": Measure(F.sum, F.lit(1))}
-    return with_group_totals(members, "component", "event_id", totals).select("event_id", "icao24", *totals)
+    # One sighting may be served again under any number of event ids; one node per salt stands for them.
+    same_node = Window.partitionBy(*sighting, "salt")
+    events = materialize(
+        distinct_events(located, *sighting)
+        .withColumn("salt", salt("event_id"))
+        .withColumns({"node": F.min("event_id").over(same_node), "weight": F.count("*").over(same_node)})
+    )
+    is_node = F.col("node") == F.col("event_id")
+    is_crowded = F.col("icao24").isin(hot_keys(located, "icao24", CROWDED_ADDRESS_ROWS))
+    nodes = link_points(events.where(is_node), ["icao24", "callsign"], "time_position", rule, is_crowded, ["icao24"])
+    repeats = events.where(~is_node).select("event_id", "node").join(nodes.where(F.col("weight") > 1), "node")
+    return (
+        nodes.withColumn("event_id", F.col("node"))
+        .unionByName(repeats)
+        .select("event_id", "icao24", F.col("cluster").alias("track_id"), F.col("cluster_weight").alias("track_size"))
+    )
 
 
 def find_ground_sites(states: DataFrame, grid: MapGrid = SITE_GRID) -> DataFrame:

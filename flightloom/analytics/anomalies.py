@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from flightloom.functions.clock import ingestion_day, instant
 from flightloom.functions.flight import DEFAULT_LIMITS, READINGS, Limits
 from flightloom.operators.dedupe import distinct_events
-from flightloom.operators.sequences import Measure, Timeline
+from flightloom.operators.sequences import Timeline
+from flightloom.operators.totals import Measure
 
 EPISODE_GAP_SECONDS = 600
 

@@ -1,4 +1,10 @@
-"""Single-linkage clustering of positions in space and time, without listing the links."""
+"""Single-linkage clustering of positions in space and time, without listing the links.
+
+1. Points are cut by key into overlapping tiles of space and time. A crowded key gets small tiles,
+   which spread it over many tasks; all others get large ones, which need hardly any copies.
+2. Each tile is swept once in time order. That yields *fragments*: groups connected inside the tile.
+3. The few points that lie in several tiles tie the fragments together into clusters.
+"""
 
 from collections.abc import Iterator, Sequence
 from functools import partial
@@ -6,17 +12,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flightloom.functions.clock import HOUR
 from flightloom.functions.geo import EARTH_RADIUS_KM, earth_centred_km
 from flightloom.operators.components import join_labels, merge_overlapping_groups
 from flightloom.operators.proximity import Axis, spread_over_cells
-from flightloom.operators.sequences import BLOCK_SECONDS
-from flightloom.schemas import record
-
-# The side of a tile, in multiples of the longest possible link.
-TILE_SIDE = 8
+from flightloom.operators.totals import Measure, with_group_totals
+from flightloom.workspace import materialize
 
 
 class LinkRule(NamedTuple):
@@ -27,41 +32,87 @@ class LinkRule(NamedTuple):
     km_per_second: float
 
 
-def linked_components(
-    points: DataFrame, node: str, keys: Sequence[str], time: str, rule: LinkRule
+class TileSize(NamedTuple):
+    """The side of a tile, in multiples of the longest possible link, and its duration."""
+
+    links: int
+    seconds: int
+
+
+ORDINARY_TILE, CROWDED_TILE = TileSize(64, 6 * HOUR), TileSize(8, HOUR)
+
+_GEOMETRY = ["_step", "latitude", "longitude"]
+
+
+def link_points(
+    points: DataFrame, keys: Sequence[str], time: str, rule: LinkRule, is_crowded: Column, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """`node` and `component` for points with `latitude` and `longitude`; only equal keys are linked.
+    """Cluster points that have a unique `node`, a `weight`, a `latitude` and a `longitude`.
 
-    Points are cut by key into overlapping tiles of space and time, so a hot key is spread over all
-    the tiles that it touches. Each tile is swept once in time order, and the local groups are merged
-    through the points that tiles share.
+    Returns `node`, `weight` and the columns in `keep`, with the least node of the point's cluster as
+    `cluster` and the sum of its weights as `cluster_weight`. Only points with equal keys are linked.
+    `is_crowded` affects only the speed, and must follow from the keys alone.
     """
+    copies = _in_sweep_order(points, keys, time, rule, is_crowded).select(
+        "node", "weight", *keep, (F.col("_guest") == 0).alias("_own"), "_shared", *_GEOMETRY
+    )
+    layout = copies.drop(*_GEOMETRY).withColumn("root", F.col("node")).schema.toNullable()
+    swept = materialize(copies.mapInArrow(partial(_sweep, rule=rule), layout))
+    members = swept.where("_own")
+
+    fragments = materialize(members.groupBy("root").agg(F.sum("weight").alias("weight")))
+    roots = fragments.select(F.col("root").alias("node"), "root")
+    overlaps = swept.where("_shared").select("node", "root").union(roots).distinct()
+    components = merge_overlapping_groups(overlaps).withColumnRenamed("node", "root")
+    totals = {"cluster": Measure(F.min, "root"), "cluster_weight": Measure(F.sum, "weight")}
+    clusters = with_group_totals(fragments.join(components, "root"), "component", "root", totals)
+    return members.join(materialize(clusters.select("root", *totals)), "root").select("node", "weight", *keep, *totals)
+
+
+def _in_sweep_order(points: DataFrame, keys: Sequence[str], time: str, rule: LinkRule, is_crowded: Column) -> DataFrame:
+    """The points' copies, tile after tile in time order, with the seconds since the previous one as `_step`."""
     reach_km = rule.slack_km + rule.km_per_second * rule.max_seconds
-    space = earth_centred_km(F.col("latitude"), F.col("longitude"))
-    axes = [Axis(coordinate, reach_km, TILE_SIDE * reach_km) for coordinate in space]
-    copies, cells = spread_over_cells(points, [*axes, Axis(F.col(time), rule.max_seconds, BLOCK_SECONDS)])
-    in_tile = Window.partitionBy(*keys, *cells).orderBy(time, "latitude", "longitude", node)
-    # A step that no link can span separates the tiles, so the sweep needs to know nothing of them.
-    step = F.least(F.col(time) - F.lag(time).over(in_tile), F.lit(rule.max_seconds + 1))
-    swept = (
-        copies.withColumn("step", step)
-        .sortWithinPartitions(*keys, *cells, time, "latitude", "longitude", node)
-        .select(F.col(node).alias("node"), "step", "latitude", "longitude")
+    side_km = F.when(is_crowded, CROWDED_TILE.links).otherwise(ORDINARY_TILE.links) * reach_km
+    seconds = F.when(is_crowded, CROWDED_TILE.seconds).otherwise(ORDINARY_TILE.seconds)
+    space = [Axis(axis, reach_km, side_km) for axis in earth_centred_km(F.col("latitude"), F.col("longitude"))]
+    tile, order = ["_cell", *keys], [time, "latitude", "longitude", "node"]
+    # A tile begins with a step that no link can span, so the sweep needs to know nothing of tiles.
+    elapsed = F.col(time) - F.lag(time).over(Window.partitionBy(tile).orderBy(order))
+    return (
+        spread_over_cells(points, [*space, Axis(F.col(time), rule.max_seconds, seconds)])
+        .withColumn("_step", F.least(elapsed, F.lit(rule.max_seconds + 1)))
+        .sortWithinPartitions(*tile, *order)
     )
-    node_type = points.schema[node].dataType
-    members = swept.mapInArrow(partial(_sweep, rule=rule), record(node=node_type, root=node_type))
-    return merge_overlapping_groups(members)
 
 
 def _sweep(batches: Iterator[pa.RecordBatch], rule: LinkRule) -> Iterator[pa.RecordBatch]:
-    """Group each batch together with the points of the previous one that are still within reach."""
-    recent = None
+    """Give every point the `root` of its fragment, holding only a chunk and what is in reach before it."""
+    batches, recent = iter(batches), None
     for batch in batches:
-        chunk = batch if recent is None else pa.concat_batches([recent, batch])
-        clock = np.cumsum(chunk["step"].to_numpy())
+        parts = [batch.slice(0, 0) if recent is None else recent, batch]
+        # At least half of a chunk is new, or a very dense tile would be swept over and over.
+        while sum(map(len, parts)) < 2 * len(parts[0]) and (more := next(batches, None)):
+            parts.append(more)
+        chunk = pa.concat_batches(parts)
+        clock = np.cumsum(chunk["_step"].to_numpy())
         labels = _link(clock, np.radians(chunk["latitude"]), np.radians(chunk["longitude"]), rule)
-        yield pa.record_batch({"node": chunk["node"], "root": chunk["node"].take(labels)})
-        recent = chunk.slice(np.searchsorted(clock, clock[-1] - rule.max_seconds))
+        roots = _least_per_label(chunk["node"], labels)
+        yield chunk.drop_columns(_GEOMETRY).append_column("root", roots)
+        in_reach = np.searchsorted(clock, clock[-1] - rule.max_seconds)
+        recent = _stand_ins(chunk.slice(in_reach), roots.slice(in_reach))
+
+
+def _stand_ins(points: pa.RecordBatch, roots: pa.Array) -> pa.RecordBatch:
+    """Points as guests of the next chunk under their roots' names, which ties their old fragments to the new."""
+    changes = {"node": roots, "_own": np.zeros(len(points), bool), "_shared": np.ones(len(points), bool)}
+    return pa.record_batch([changes.get(name, points[name]) for name in points.schema.names], schema=points.schema)
+
+
+def _least_per_label(nodes: pa.Array, labels: np.ndarray) -> pa.Array:
+    ascending = pc.sort_indices(nodes).to_numpy()
+    least_rank = np.full(len(nodes), len(nodes))
+    np.minimum.at(least_rank, labels[ascending], np.arange(len(nodes)))
+    return nodes.take(ascending[least_rank[labels]])
 
 
 def _link(clock: np.ndarray, lat: np.ndarray, lon: np.ndarray, rule: LinkRule) -> np.ndarray:

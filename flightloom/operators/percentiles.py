@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BIN_BITS = 16
+from flightloom.operators.totals import with_running_total
 
 
 def exact_percentiles(
@@ -14,30 +14,12 @@ def exact_percentiles(
     """Per non-null key, the least `value` that at least the given percent of the rows do not exceed.
 
     `percents` maps result columns to percents. The rows are first reduced to a histogram, whose
-    `frequency` column the further aggregates in `others` may use. Ranks are then summed in two
-    levels: inside bins of at most 65,536 distinct values, and over the bins' totals.
+    `frequency` column the further aggregates in `others` may use. A value's rank is the running
+    total of the frequencies.
     """
-    histogram = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("frequency"))
-        .withColumn("_bin", F.shiftright(value, BIN_BITS))
-    )
-    per_key = Window.partitionBy(*keys)
-    bins = (
-        histogram.groupBy(*keys, "_bin")
-        .agg(F.sum("frequency").alias("_size"))
-        .select(
-            *keys,
-            "_bin",
-            (F.sum("_size").over(per_key.orderBy("_bin")) - F.col("_size")).alias("_below"),
-            F.sum("_size").over(per_key).alias("_total"),
-        )
-    )
-    within_bin = F.sum("frequency").over(Window.partitionBy(*keys, "_bin").orderBy(value))
-    ranked = histogram.join(bins, [*keys, "_bin"]).withColumn("_rank", F.col("_below") + within_bin)
+    histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("frequency"))
     percentiles = (
-        F.min(F.when(F.col("_rank") * 100 >= F.col("_total") * percent, F.col(value))).alias(name)
+        F.min(F.when(F.col("running_total") * 100 >= F.col("total") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     )
-    return ranked.groupBy(*keys).agg(*percentiles, *others)
+    return with_running_total(histogram, keys, value, "frequency").groupBy(*keys).agg(*percentiles, *others)

@@ -1,30 +1,26 @@
 """Neighbours and runs in a key's ordered history, without sorting that history in one task.
 
 A window partitioned by the key alone hands a hot key to a single task. Here the order is cut into
-blocks, windows are partitioned by key and block, and only what touches a block's border (two rows
-per block) is brought together per key.
+*blocks*, and windows are partitioned by key and block. What cannot be settled inside a block, at
+most two rows of each, is then brought together per key. Both kinds of rows go through that second
+step in *lanes*, so the input is computed only once: settled rows stay in their block's own lane,
+and the others share the key's null lane.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flightloom.functions.clock import HOUR, floor_to
+from flightloom.operators.totals import Measure
+from flightloom.workspace import materialize
 
 BLOCK_SECONDS = 6 * HOUR
 
 
-class Measure(NamedTuple):
-    """An aggregate over a run. `combine` also merges partial results, so it is `sum`, `min` or `max`."""
-
-    combine: Callable[[Column | str], Column]
-    value: Column | str
-
-
 class Timeline:
-    """Points that are unique per key and second, in time order.
+    """Points that are unique per non-null key and second, in time order.
 
     A point is sure to see its neighbours up to `behind` seconds earlier and `ahead` seconds later,
     because points that close to a border are lent to the next block. Neighbours further away may
@@ -79,8 +75,8 @@ class Timeline:
         """
         values = {f"_{name}": _column(measure.value) for name, measure in measures.items()}
         fragments = (
-            self._with_fragments(continues, values)
-            .groupBy(*self._keys, "_block", "_fragment")
+            self._with_run_starts(continues, values)
+            .groupBy(*self._keys, "_block", "run_start")
             .agg(
                 F.max(self._time).alias("run_end"),
                 F.count("*").alias("point_count"),
@@ -88,11 +84,12 @@ class Timeline:
                 *(measure.combine(f"_{name}").alias(name) for name, measure in measures.items()),
             )
         )
-        is_whole_run = F.col("_fragment").isNotNull() & ~F.col("_closes_block")
+        # A fragment without a start takes the latest one before it, and so joins that fragment's run.
+        is_whole_run = F.col("run_start").isNotNull() & ~F.col("_closes_block")
         per_lane = Window.partitionBy(*self._keys, "_lane").orderBy("run_end")
         return (
             fragments.withColumn("_lane", F.when(is_whole_run, F.col("_block")))
-            .withColumn("run_start", F.max("_fragment").over(per_lane))
+            .withColumn("run_start", F.max("run_start").over(per_lane))
             .groupBy(*self._keys, "_lane", "run_start")
             .agg(
                 F.max("run_end").alias("run_end"),
@@ -103,38 +100,25 @@ class Timeline:
         )
 
     def label_runs(self, continues: Column) -> DataFrame:
-        """Every point once, with the time of the first point of its run as `run_start`."""
-        points = self._with_fragments(continues, {}).drop("_closes_block")
-        block = [*self._keys, "_block"]
+        """Every point once, with the time of its run's first point as `run_start`. The result is materialized.
+
+        Only the points whose run began in an earlier block are shuffled again.
+        """
+        points = materialize(self._with_run_starts(continues, {}))
+        is_labelled, block = F.col("run_start").isNotNull(), [*self._keys, "_block"]
         earlier = Window.partitionBy(*self._keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-        carried_in = (
-            points.groupBy(*block)
-            .agg(F.max("_fragment").alias("_last_start"), F.max(F.isnull("_fragment")).alias("_continued"))
-            .withColumn("_carried", F.max("_last_start").over(earlier))
-            .where("_continued")
-            .select(*block, "_carried")
-        )
-        return (
-            points.join(carried_in, block, "left")
-            .withColumn("run_start", F.coalesce("_fragment", "_carried"))
-            .drop("_block", "_fragment", "_carried")
-        )
+        carried_in = points.where("_closes_block").select(*block, F.max("run_start").over(earlier).alias("run_start"))
+        continued = materialize(points.where(~is_labelled).drop("run_start").join(carried_in, block))
+        return points.where(is_labelled).unionByName(continued).drop("_block", "_closes_block")
 
     def _annotated(self, columns: Mapping[str, Column]) -> DataFrame:
         return self._points.withColumns(dict(columns)).where(self._is_own)
 
-    def _with_fragments(self, continues: Column, columns: Mapping[str, Column]) -> DataFrame:
-        """Add `_fragment`: the start of the point's run, or null if that lies in an earlier block."""
-        start = F.when(continues, None).otherwise(F.col(self._time))
-        return (
-            self._annotated({"_start": start, **columns})
-            .withColumns(
-                {
-                    "_fragment": F.max("_start").over(self._window),
-                    "_closes_block": self.following(self._time).isNull(),
-                }
-            )
-            .drop("_start")
+    def _with_run_starts(self, continues: Column, columns: Mapping[str, Column]) -> DataFrame:
+        """Add `run_start`, null if it lies in an earlier block, and `_closes_block` for a block's last point."""
+        own_start = F.when(continues, None).otherwise(F.col(self._time))
+        return self._annotated({"run_start": own_start, **columns}).withColumns(
+            {"run_start": F.max("run_start").over(self._window), "_closes_block": self.following(self._time).isNull()}
         )
 
 
@@ -156,6 +140,7 @@ def adjacent_pairs(
     row = F.struct(*(name for name in rows.columns if name not in keys))
     per_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     per_lane = Window.partitionBy(*keys, "_lane").orderBy(*order)
+    # In the null lane, the first row of a block directly follows the last row of the block before.
     is_inner = F.lag(F.lit(True), 1, False).over(per_block) & F.lead(F.lit(True), 1, False).over(per_block)
     return (
         rows.withColumn("_block", block)

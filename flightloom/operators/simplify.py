@@ -29,41 +29,34 @@ def simplify_lines(
     """The points needed to redraw each line within `tolerance` degrees of `latitude` and `longitude`.
 
     A line is the points of one `key` and `line_start`, the time of its first point. Times are unique.
+    `points` is read more than once, so it should be materialized.
     """
-    spans = materialize(points.withColumn("_span", F.col(line_start)))
-    while not (long_spans := _long_spans(spans, key, time, points_per_span)).isEmpty():
-        spans = materialize(_split_at_worst_point(spans, materialize(long_spans), key, time, tolerance))
-    ordered = spans.repartition(key, "_span").sortWithinPartitions(key, "_span", time)
+    spans = points.withColumn("_span", F.col(line_start))
+    while not (long_spans := _long_spans(spans, key, points_per_span)).isEmpty():
+        spans = materialize(_split_at_worst_point(spans, long_spans, key, time, tolerance))
+    ordered = spans.repartition(key, "_span").sortWithinPartitions("_span", key, time)
     kept = ordered.mapInArrow(partial(_simplify_batches, time=time, tolerance=tolerance), ordered.schema)
     ends_earlier_span = (F.col(time) == F.col("_span")) & (F.col(time) != F.col(line_start))
     return kept.where(~ends_earlier_span).drop("_span")
 
 
-def _long_spans(spans: DataFrame, key: str, time: str, points_per_span: int) -> DataFrame:
-    """Spans with too many points. Only those that last at least as many seconds have to be counted."""
-    lasting = spans.where(F.col(time) - F.col("_span") >= points_per_span).select(key, "_span").distinct()
-    point = F.struct(F.col(time).alias("time"), "latitude", "longitude")
-    return (
-        spans.join(lasting, [key, "_span"], "left_semi")
-        .groupBy(key, "_span")
-        .agg(F.count("*").alias("_size"), F.min(point).alias("_first"), F.max(point).alias("_last"))
-        .where(F.col("_size") > points_per_span)
-        .drop("_size")
-    )
+def _long_spans(spans: DataFrame, key: str, points_per_span: int) -> DataFrame:
+    return materialize(spans.groupBy(key, "_span").count().where(F.col("count") > points_per_span))
 
 
-def _split_at_worst_point(
-    spans: DataFrame, long_spans: DataFrame, key: str, time: str, tolerance: float
-) -> DataFrame:
+def _split_at_worst_point(spans: DataFrame, long_spans: DataFrame, key: str, time: str, tolerance: float) -> DataFrame:
     """Halve each long span at its worst point, which joins both halves; a straight one keeps its ends."""
     span, second, first, last = [key, "_span"], F.col(time), F.col("_first"), F.col("_last")
+    point = F.struct(second.alias("time"), "latitude", "longitude")
+    members = spans.join(long_spans, span, "left_semi")
+    ends = materialize(members.groupBy(span).agg(F.min(point).alias("_first"), F.max(point).alias("_last")))
+
     progress = (second - first["time"]) / (last["time"] - first["time"])
     north, east = (F.col(c) - (first[c] + (last[c] - first[c]) * progress) for c in ("latitude", "longitude"))
     error = F.sqrt(north * north + east * east)
     worst = F.min(F.when(error > tolerance, F.struct((-error).alias("rank"), second.alias("time"))))
-    cuts = materialize(
-        spans.join(long_spans, span).groupBy(*span).agg(worst["time"].alias("_cut"), F.max(time).alias("_end"))
-    )
+    cuts = materialize(spans.join(ends, span).groupBy(span).agg(worst["time"].alias("_cut"), F.max(time).alias("_end")))
+
     start, cut, end = F.col("_span"), F.col("_cut"), F.col("_end")
     new_spans = (
         F.when(end.isNull() | (second < cut), F.array(start))
@@ -74,9 +67,7 @@ def _split_at_worst_point(
     return spans.join(cuts, span, "left").withColumn("_span", F.explode(new_spans)).select(spans.columns)
 
 
-def _simplify_batches(
-    batches: Iterator[pa.RecordBatch], time: str, tolerance: float
-) -> Iterator[pa.RecordBatch]:
+def _simplify_batches(batches: Iterator[pa.RecordBatch], time: str, tolerance: float) -> Iterator[pa.RecordBatch]:
     """Simplify the spans that are complete; the last one of a batch waits for the next batch."""
     waiting = None
     for batch in batches:
@@ -90,6 +81,7 @@ def _simplify_batches(
 
 
 def _simplify_spans(chunk: pa.RecordBatch, time: str, tolerance: float) -> pa.RecordBatch:
+    """Each undecided point knows the kept points `left` and `right` of it; a pass splits all spans once."""
     seconds, lat, lon = (chunk[name].to_numpy() for name in (time, "latitude", "longitude"))
     is_start = seconds == chunk["_span"].to_numpy()
     keep = is_start | np.roll(is_start, -1)

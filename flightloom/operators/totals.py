@@ -1,22 +1,40 @@
-"""Putting a group's totals on each of its rows, however large the group is."""
+"""Totals and running totals on each row of a group, however large the group is.
 
-from collections.abc import Mapping
+A window over the whole group would put a hot one into a single task. Here groups are cut into parts,
+and only the parts' subtotals meet per group.
+"""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
-from flightloom.operators.sequences import Measure
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 SALTS = 256
+MOST_HOT_KEYS = 1000
 
 
-def with_group_totals(rows: DataFrame, key: str, row_id: str, totals: Mapping[str, Measure]) -> DataFrame:
-    """Add aggregates over all rows of the same non-null `key`.
+class Measure(NamedTuple):
+    """An aggregate whose `combine` also merges partial results, as `sum`, `min` and `max` do."""
 
-    Each group is salted by `row_id`. Only the salts' partial results meet in one task, and the
-    join back is on key and salt.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(SALTS)))
+    combine: Callable[[Column | str], Column]
+    value: Column | str
+
+
+def salt(row_id: str) -> Column:
+    """One of `SALTS` numbers that spreads a group's rows evenly, and is the same when a task is retried."""
+    return F.pmod(F.xxhash64(row_id), F.lit(SALTS))
+
+
+def hot_keys(rows: DataFrame, key: str, min_rows: int) -> list:
+    """The most frequent values of `key`, if they have `min_rows`. No other holds a thousandth of the rows."""
+    frequent = rows.groupBy(key).count().where(F.col("count") >= min_rows)
+    return [row[key] for row in frequent.orderBy(F.desc("count"), key).head(MOST_HOT_KEYS)]
+
+
+def with_group_totals(rows: DataFrame, key: str, row_id: str, totals: Mapping[str, Measure]) -> DataFrame:
+    """Add aggregates over all rows of the same non-null `key`. Groups are salted by `row_id`."""
+    salted = rows.withColumn("_salt", salt(row_id))
     whole_group = Window.partitionBy(key)
     per_salt = (
         salted.groupBy(key, "_salt")
@@ -24,3 +42,25 @@ def with_group_totals(rows: DataFrame, key: str, row_id: str, totals: Mapping[st
         .withColumns({name: total.combine(name).over(whole_group) for name, total in totals.items()})
     )
     return salted.join(per_salt, [key, "_salt"]).drop("_salt")
+
+
+def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, amount: str, bin_bits: int = 16) -> DataFrame:
+    """Add `running_total`, the sum of `amount` up to and including the row's `order`, and the key's `total`.
+
+    Keys must not be null, and `order` must be a whole number that is unique per key. It is cut into
+    bins of `2 ** bin_bits` values, so no window holds more rows than that.
+    """
+    binned, per_key = rows.withColumn("_bin", F.shiftright(order, bin_bits)), Window.partitionBy(*keys)
+    bins = (
+        binned.groupBy(*keys, "_bin")
+        .agg(F.sum(amount).alias("_subtotal"))
+        .select(
+            *keys,
+            "_bin",
+            (F.sum("_subtotal").over(per_key.orderBy("_bin")) - F.col("_subtotal")).alias("_before"),
+            F.sum("_subtotal").over(per_key).alias("total"),
+        )
+    )
+    within_bin = F.sum(amount).over(Window.partitionBy(*keys, "_bin").orderBy(order))
+    placed = binned.join(bins, [*keys, "_bin"])
+    return placed.withColumn("running_total", F.col("_before") + within_bin).drop("_bin", "_before")

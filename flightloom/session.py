@@ -8,15 +8,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Spark removes a checkpoint that it wrote once no frame refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every column expression triples the time that a plan takes to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "flightloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, `spark-submit` decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager

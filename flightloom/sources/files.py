@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -11,19 +12,20 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder, addressed through Hadoop with the session's own configuration and credentials."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
+    def __init__(self, spark: SparkSession, path: str, parent: Location | None = None):
+        self.spark, self.path, self._parent = spark, path, parent
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}", parent=self)
 
     @cached_property
     def _hadoop_path(self):
-        return self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
+        if self._parent:
+            return self._parent._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
     def absolute(self) -> Location:
@@ -40,10 +42,19 @@ class Location:
 
     def names(self) -> list[str]:
         """Sorted names of a folder's entries, without markers and checksums; none if it is missing."""
-        if not self.exists():
-            return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(self._entries())
+
+    def any_name(self) -> str | None:
+        """One of `names`, if there is any, without going through a folder that may hold very many."""
+        return next(self._entries(), None)
+
+    def _entries(self) -> Iterator[str]:
+        if self.exists():
+            entries = self._file_system.listStatusIterator(self._hadoop_path)
+            while entries.hasNext():
+                name = entries.next().getPath().getName()
+                if not name.startswith(("_", ".")):
+                    yield name
 
     def make_folder(self) -> None:
         """Create the folder and its parents, unless it exists."""

@@ -72,7 +72,7 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {table.name} ({columns}) USING parquet {partitioning} "
             f"LOCATION {_text(folder.path)} TBLPROPERTIES ({properties})"
         )
-        if spec.day_column and folder.names():
+        if spec.day_column and folder.any_name():
             self.spark.catalog.recoverPartitions(table.name)
         return table
 

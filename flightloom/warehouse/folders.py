@@ -47,7 +47,7 @@ class DayFolders:
 
     def has_day(self, day: date) -> bool:
         """Whether the day's folder holds data files."""
-        return bool(Location(self.spark, self.day_path(day)).names())
+        return Location(self.spark, self.day_path(day)).any_name() is not None
 
     def read(self) -> DataFrame:
         """All days, under the declared schema."""

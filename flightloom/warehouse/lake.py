@@ -14,12 +14,13 @@ from flightloom.errors import CheckFailed, MissingData
 from flightloom.schemas import LONG, STRING, TIMESTAMP, record
 from flightloom.session import session_settings
 from flightloom.sources.files import Location
-from flightloom.operators.frames import empty_frame, first_count_mismatch
+from flightloom.operators.frames import empty_frame
 from flightloom.warehouse.folders import DayFolders
 
 log = logging.getLogger(__name__)
 
 FILE_LIST = record(path=STRING, size=LONG, modified_at=TIMESTAMP)
+FOLDER_TOTALS = record(folder=STRING, file_count=LONG, total_bytes=LONG, row_count=LONG)
 # Folder names are copied as they are; inference would turn the hour 07 into 7.
 FOLDER_NAMES_AS_TEXT = {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}
 
@@ -47,32 +48,26 @@ def publish_days(processed: DayFolders, lake: DayFolders, days: Collection[date]
     return lake.replace_days(processed.read_days(days), days).rows
 
 
-def read_tree(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame:
-    """A partitioned Parquet dataset, with each row's folder as `relative_path`.
-
-    Without a schema, the columns are those of all files together, and folder names are text.
-    """
-    with session_settings(spark, FOLDER_NAMES_AS_TEXT):
-        rows = spark.read.load(root, "parquet", schema, mergeSchema=True)
-    return rows.withColumn("relative_path", _folder_of(_path_below(Location(spark, root))))
-
-
 def copy_tree(spark: SparkSession, source: str, target: str) -> None:
     """Copy a partitioned Parquet dataset to a new place, folder for folder, without a shuffle.
 
     Fails if a task does, or if afterwards any folder's row count differs from the source's.
     """
-    levels, folder = [], Location(spark, source)
-    if folder.exists() and not folder.names():
+    root = Location(spark, source)
+    if root.exists() and root.any_name() is None:
         Location(spark, target).make_folder()
         return
-    rows = read_tree(spark, source)
-    while (names := folder.names()) and "=" in names[0]:
-        levels.append(names[0].partition("=")[0])
-        folder /= names[0]
-    rows.drop("relative_path").write.parquet(target, mode="errorifexists", partitionBy=levels)
-    if mismatch := first_count_mismatch(rows, read_tree(spark, target), "relative_path"):
-        raise CheckFailed(f"The copy of {source} is incomplete: {mismatch}")
+    with session_settings(spark, FOLDER_NAMES_AS_TEXT):
+        rows = spark.read.parquet(source, mergeSchema=True)
+    rows.write.parquet(target, mode="errorifexists", partitionBy=_partition_columns(root))
+    before, after = (_rows_per_folder(Location(spark, path), [path]) for path in (source, target))
+    if mismatch := before.exceptAll(after).head():
+        raise CheckFailed(f"The copy of {source} differs from it in {mismatch}")
+
+
+def folder_below(root: Location, file_uri: Column | str) -> Column:
+    """A file's folder relative to `root`. This parses a URI, so reduce the rows to one per file first."""
+    return _folder_of(_path_below(root, file_uri))
 
 
 def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
@@ -81,36 +76,49 @@ def list_files(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
     if not matches:
         return empty_frame(spark, FILE_LIST)
     files = spark.read.load(matches, "binaryFile", recursiveFileLookup=True)
-    return files.select(_path_below(Location(spark, root)), "length", "modificationTime").toDF(*FILE_LIST.names)
+    path = _path_below(Location(spark, root), "_metadata.file_path")
+    return files.select(path, "length", "modificationTime").toDF(*FILE_LIST.names)
 
 
 def folder_totals(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
-    """Files, bytes and rows per folder of the Parquet files under a prefix. No column is read."""
-    sizes = list_files(spark, root, prefix).select("path", "size")
-    if matches := _entries_with_prefix(Location(spark, root), prefix):
-        rows = spark.read.schema(record()).parquet(*matches, recursiveFileLookup=True)
-        counts = rows.groupBy(F.col("_metadata.file_path").alias("uri")).agg(F.count("*").alias("rows"))
-        counts = counts.select(_path_below(Location(spark, root), "uri").alias("path"), "rows")
-    else:
-        counts = empty_frame(spark, record(path=STRING, rows=LONG))
+    """Files, bytes and rows per folder of the Parquet files under a prefix."""
+    matches = _entries_with_prefix(Location(spark, root), prefix)
+    if not matches:
+        return empty_frame(spark, FOLDER_TOTALS)
     return (
-        sizes.unionByName(counts, allowMissingColumns=True)
+        list_files(spark, root, prefix)
         .groupBy(_folder_of(F.col("path")).alias("folder"))
-        .agg(
-            F.count("size").alias("file_count"),
-            F.sum("size").alias("total_bytes"),
-            F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
-        )
+        .agg(F.count("*").alias("file_count"), F.sum("size").alias("total_bytes"))
+        .join(_rows_per_folder(Location(spark, root), matches), "folder", "left")
+        .fillna({"row_count": 0})
+    )
+
+
+def _rows_per_folder(root: Location, paths: list[str]) -> DataFrame:
+    """`folder` and `row_count`. No column is asked for, so only the files' footers are read."""
+    return (
+        root.spark.read.schema(record())
+        .parquet(*paths, recursiveFileLookup=True)
+        .groupBy(F.col("_metadata.file_path").alias("file"))
+        .count()
+        .groupBy(folder_below(root, "file").alias("folder"))
+        .agg(F.sum("count").alias("row_count"))
     )
 
 
+def _partition_columns(folder: Location) -> list[str]:
+    """The columns that a dataset's folder levels are named after."""
+    name = folder.any_name() or ""
+    return [name.partition("=")[0], *_partition_columns(folder / name)] if "=" in name else []
+
+
 def _entries_with_prefix(root: Location, prefix: str) -> list[str]:
     parent, _, start = prefix.rpartition("/")
     folder = root / parent if parent else root
     return [(folder / name).path for name in folder.names() if name.startswith(start)]
 
 
-def _path_below(root: Location, uri: str = "_metadata.file_path") -> Column:
+def _path_below(root: Location, uri: Column | str) -> Column:
     """A file's path relative to `root`, from the percent-encoded URI that Spark reports for it."""
     root_path = urlsplit(root.absolute().path, allow_fragments=False).path.rstrip("/")
     path = F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))

@@ -21,12 +21,13 @@ from flightloom.schemas import (
     RAW_FLIGHTS,
     record,
 )
+from flightloom.sources.files import Location
 from flightloom.sources.inputs import input_path, read_delivery, read_messages, read_states
 from flightloom.warehouse.catalog import FLIGHT_METRICS_TABLE, RAW_FLIGHTS_TABLE, TableSpec, scratch_warehouse
 from flightloom.warehouse.exports import export_table, read_export
 from flightloom.warehouse.folders import DayFolders
 from flightloom.warehouse.housekeeping import DEDUPLICATED, archive_messages, deduplicate, expire
-from flightloom.warehouse.lake import copy_tree, folder_totals, read_tree
+from flightloom.warehouse.lake import copy_tree, folder_below, folder_totals
 from flightloom.warehouse.loads import load_days, load_files
 from flightloom.warehouse.merge import merge_delivery, reconcile, refresh_summary
 from flightloom.warehouse.statements import register_inputs, run_statement
@@ -80,15 +81,19 @@ def copy_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     source, target = f"{root}/flights", f"{root}/backup/flights"
     read_states(spark, data_dir).hint("rebalance", *HOUR_FOLDERS).write.partitionBy(*HOUR_FOLDERS).parquet(source)
     copy_tree(spark, source, target)
+    copy = spark.read.schema(FLIGHT).parquet(target)
+    files = copy.select(*HOUR_FOLDERS, "_metadata.file_path").distinct()
+    folders = files.select(*HOUR_FOLDERS, folder_below(Location(spark, target), "file_path").alias("relative_path"))
     return (
-        read_tree(spark, target, FLIGHT)
-        .groupBy("relative_path")
+        copy.groupBy(*HOUR_FOLDERS)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("event_id").alias("event_count"),
             F.min("ingestion_timestamp").alias("first_ingestion"),
             F.max("ingestion_timestamp").alias("last_ingestion"),
         )
+        .join(folders.distinct(), list(HOUR_FOLDERS))
+        .select("relative_path", "row_count", "event_count", "first_ingestion", "last_ingestion")
     )
 
 

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import defaultdict
-from itertools import combinations, groupby, pairwise
+from itertools import accumulate, combinations, groupby, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from flightloom.operators.components import connected_components
 from flightloom.operators.frames import local_frame
 from flightloom.operators.graphs import hop_counts, page_rank
-from flightloom.operators.linking import LinkRule, linked_components
+from flightloom.operators.linking import LinkRule, link_points
 from flightloom.operators.percentiles import exact_percentiles
 from flightloom.operators.proximity import Axis, nearby_pairs
-from flightloom.operators.sequences import Measure, Timeline, adjacent_pairs
+from flightloom.operators.sequences import Timeline, adjacent_pairs
 from flightloom.operators.simplify import simplify_lines
-from flightloom.operators.totals import with_group_totals
+from flightloom.operators.totals import Measure, hot_keys, with_group_totals, with_running_total
 from flightloom.schemas import DOUBLE, LONG, STRING, record
 from flightloom.session import session_settings
 from tests import brute_force
@@ -97,6 +97,21 @@ def test_group_totals_reach_every_row(spark):
     assert_rows(totals.select("id", "size", "last"), [(0, 1, 0), (1, 1, 1), *((n, 2998, 2999) for n in range(2, 3000))])
 
 
+@pytest.mark.parametrize("bin_bits", [0, 4, 16])
+def test_running_totals_are_the_same_for_any_bin_size(spark, points, bin_bits):
+    expected = []
+    for _, group in groupby(points, key=lambda point: point[0]):
+        rows = list(group)
+        sums = list(accumulate(point[2] for point in rows))
+        expected += [(*point, so_far, sums[-1]) for point, so_far in zip(rows, sums, strict=True)]
+    summed = with_running_total(local_frame(spark, points, POINT), ["key"], "time", "value", bin_bits)
+    assert_rows(summed.select(*POINT.names, "running_total", "total"), expected)
+
+
+def test_hot_keys_come_by_frequency(spark, points):
+    assert hot_keys(local_frame(spark, points, POINT), "key", min_rows=40) == ["dense", "sparse"]
+
+
 @pytest.mark.parametrize("cell_size", [2, 3, 12])
 def test_nearby_pairs_are_each_found_once(spark, chance, cell_size):
     rows = [(f"{n:03d}", chance.randrange(-20, 20), chance.randrange(-20, 20)) for n in range(200)]
@@ -115,30 +130,26 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, chance, edg
     assert partition_of(found) == set(map(frozenset, brute_force.components(nodes, edges)))
 
 
-def test_linking_across_tiles_batches_and_the_pole(spark, chance):
+@pytest.mark.parametrize("crowded_keys", [[], ["a"]], ids=["ordinary", "crowded"])
+def test_linking_across_tiles_batches_and_the_pole(spark, chance, crowded_keys):
+    def position() -> tuple[float, float]:
+        on_the_equator = chance.uniform(-0.5, 0.5), chance.uniform(-0.5, 0.5)
+        at_the_pole = chance.uniform(89.5, 90), chance.uniform(-180, 180)
+        on_the_date_line = chance.uniform(0, 0.02), chance.choice([179.99, -179.99])
+        return chance.choice([on_the_equator, at_the_pole, on_the_date_line])
+
+    def is_link(a: tuple, b: tuple) -> bool:
+        gap = abs(a[2] - b[2])
+        return a[1] == b[1] and gap <= 100 and brute_force.great_circle_km(a[3:], b[3:]) <= 3 + gap / 10
+
+    rows = [(n, chance.choice(["a", "a", None]), 21_300 + chance.randrange(600), *position()) for n in range(900)]
+    clusters = brute_force.components(range(900), [(a[0], b[0]) for a, b in combinations(rows, 2) if is_link(a, b)])
+    layout = record(node=LONG, key=STRING, time=LONG, latitude=DOUBLE, longitude=DOUBLE)
+    points = local_frame(spark, rows, layout).withColumn("weight", F.lit(2))
     rule = LinkRule(max_seconds=100, slack_km=3.0, km_per_second=0.1)
-    rows = [
-        (n, chance.choice(["a", "a", None]), 21_300 + chance.randrange(600), *position)
-        for n in range(900)
-        for position in [
-            chance.choice(
-                [
-                    (chance.uniform(-0.5, 0.5), chance.uniform(-0.5, 0.5)),
-                    (chance.uniform(89.5, 90), chance.uniform(-180, 180)),
-                    (chance.uniform(0, 0.02), chance.choice([179.99, -179.99])),
-                ]
-            )
-        ]
-    ]
-    links = [
-        (a[0], b[0])
-        for a, b in combinations(rows, 2)
-        if a[1] == b[1] and (gap := abs(a[2] - b[2])) <= 100 and brute_force.great_circle_km(a[3:], b[3:]) <= 3 + gap / 10
-    ]
-    points = local_frame(spark, rows, record(id=LONG, key=STRING, time=LONG, latitude=DOUBLE, longitude=DOUBLE))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        found = linked_components(points, "id", ["key"], "time", rule)
-    assert partition_of(found) == set(map(frozenset, brute_force.components(range(900), links)))
+        found = link_points(points, ["key"], "time", rule, F.col("key").isin(crowded_keys))
+    assert_rows(found, [(node, 2, min(cluster), 2 * len(cluster)) for cluster in clusters for node in cluster])
 
 
 @pytest.mark.parametrize("edges_per_block", [25, 1000])
