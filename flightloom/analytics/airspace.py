@@ -1,15 +1,16 @@
-"""States in relation to each other in space: close encounters, shared addresses and airfields."""
+"""States in relation to each other in space: close encounters, shared addresses and holes in the coverage."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightloom.functions.flight import is_airborne
-from flightloom.functions.geo import MapGrid, earth_centred_km, great_circle_km, has_valid_position, wrap_longitude
-from flightloom.operators.components import connected_components
+from flightloom.analytics.tracks import LEG_GAP_SECONDS
+from flightloom.functions.flight import has_own_address, is_airborne
+from flightloom.functions.geo import earth_centred_km, great_circle_km, grid_cell, has_valid_position, wrap_longitude
 from flightloom.operators.dedupe import distinct_events, track_points
 from flightloom.operators.linking import LinkRule, link_points
 from flightloom.operators.proximity import Axis, nearby_pairs
-from flightloom.operators.totals import Measure, hot_keys, salt, with_group_totals
+from flightloom.operators.sequences import Timeline
+from flightloom.operators.totals import hot_keys, salt
 from flightloom.workspace import materialize
 
 # Standard separation is five nautical miles or 300 metres of height. Low traffic near airfields is exempt.
@@ -21,7 +22,7 @@ SIMULTANEOUS_SECONDS = 10
 PLAUSIBLE_MOVE = LinkRule(max_seconds=300, slack_km=3.0, km_per_second=0.4)
 CROWDED_ADDRESS_ROWS = 50_000
 
-SITE_GRID = MapGrid(cells_per_degree=128)
+DROPOUT_SECONDS = 300
 
 
 def find_encounters(states: DataFrame) -> DataFrame:
@@ -77,34 +78,31 @@ def link_tracks(states: DataFrame, rule: LinkRule = PLAUSIBLE_MOVE) -> DataFrame
     )
 
 
-def find_ground_sites(states: DataFrame, grid: MapGrid = SITE_GRID) -> DataFrame:
-    """Each map cell with ground reports, and the patch of touching cells (an airfield) that it is part of."""
-    cell = F.col("node")
-    own_cell = grid.cell_at(F.col("latitude"), wrap_longitude(F.col("longitude")))
-    cells = materialize(
-        distinct_events(states.where(F.col("on_ground") & has_valid_position()), own_cell.alias("node"))
-        .groupBy(cell)
-        .agg(F.count("*").alias("state_count"))
-    )
-    # Half of the neighbourhood covers every touching pair. The cell itself keeps lone cells in the graph.
-    around = F.array([grid.shifted(cell, north, east) for north, east in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))])
-    touching = cells.select(cell.alias("source"), F.explode(around).alias("target")).join(
-        cells.select(cell.alias("target")), "target", "left_semi"
+def find_dropouts(states: DataFrame, cells_per_degree: int = 1) -> DataFrame:
+    """The map cells in which flights fall silent for a while, which shows where a receiver is missing.
+
+    A dropout is a silence of over five minutes that ends while the leg still lasts. It is placed at
+    the report before it, and `dropout_rate` relates it to all such reports from the cell.
+    """
+    place = F.struct(
+        grid_cell(F.col("latitude"), cells_per_degree).alias("lat_cell"),
+        grid_cell(wrap_longitude(F.col("longitude")), cells_per_degree).alias("lon_cell"),
     )
-    source = F.col("source")
-    tile = F.struct(F.shiftright(grid.lat_cell(source), 8), F.shiftright(grid.lon_cell(source), 8))
-    totals = {
-        "site": Measure(F.min, cell),
-        "site_cells": Measure(F.sum, F.lit(1)),
-        "site_states": Measure(F.sum, "state_count"),
-    }
-    members = cells.join(connected_components(touching, tile), "node")
-    return with_group_totals(members, "component", "node", totals).select(
-        grid.lat_cell(cell).alias("lat_cell"),
-        grid.lon_cell(cell).alias("lon_cell"),
-        "state_count",
-        grid.lat_cell(F.col("site")).alias("site_lat_cell"),
-        grid.lon_cell(F.col("site")).alias("site_lon_cell"),
-        "site_cells",
-        "site_states",
+    in_flight_at = F.when(is_airborne() & has_valid_position(), place)
+    points = track_points(states.where(has_own_address()), "last_contact", in_flight_at.alias("place"))
+    timeline = Timeline(points, ["icao24"], "last_contact", behind=0, ahead=LEG_GAP_SECONDS)
+    silence = F.col("silence")
+    is_dropout = silence > DROPOUT_SECONDS
+    return (
+        timeline.annotate(silence=timeline.gap_after())
+        .where(F.col("place").isNotNull() & (silence <= LEG_GAP_SECONDS))
+        .groupBy("place.lat_cell", "place.lon_cell")
+        .agg(
+            F.count("*").alias("report_count"),
+            F.count_if(is_dropout).alias("dropout_count"),
+            F.count_distinct(F.when(is_dropout, F.col("icao24"))).alias("aircraft_affected"),
+            F.sum(F.when(is_dropout, silence)).alias("silent_seconds"),
+        )
+        .where(F.col("dropout_count") > 0)
+        .withColumn("dropout_rate", F.col("dropout_count") / F.col("report_count"))
     )

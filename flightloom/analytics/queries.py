@@ -1,13 +1,11 @@
 """The analytics, run on the landed states of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flightloom.analytics import airspace, anomalies, routes, sketches, tracks, traffic
-from flightloom.schemas import ANOMALY, COUNTRY_METRICS, DATE, field_types, record
+from flightloom.analytics import airfields, airspace, anomalies, identities, routes, sketches, tracks, traffic
+from flightloom.plans import aggregates
 from flightloom.sources.inputs import read_states
-from flightloom.warehouse.catalog import TableSpec, scratch_warehouse
-from flightloom.warehouse.folders import DayFolders
+from flightloom.warehouse.catalog import scratch_warehouse
 from flightloom.workspace import scratch_folder
 
 
@@ -16,29 +14,19 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.summarize_countries(traffic.flight_metrics(read_states(spark, data_dir)))
 
 
-def hourly_aggregates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Rebuild the dataset of each country's figures per hour of signal time, late states included."""
-    folder = folder or scratch_folder(spark, "hourly")
-    states = read_states(spark, data_dir).where(F.col("last_contact").isNotNull())
-    windows = traffic.country_windows(states.withColumn("event_time", F.timestamp_seconds("last_contact")), "1 hour")
-    windows.write.parquet(folder, mode="overwrite")
-    return spark.read.schema(COUNTRY_METRICS).parquet(folder)
+def hourly_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the dataset of each country's figures per hour of signal time, late states included."""
+    return aggregates.store_hourly(read_states(spark, data_dir), scratch_folder(spark, "aggregates"))
 
 
-def country_aggregates(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Rebuild the daily dataset of each country's figures and its aircraft of the trailing week."""
-    rows = traffic.countries_with_trailing_week(read_states(spark, data_dir))
-    stored = DayFolders(spark, folder or scratch_folder(spark, "countries"), rows.schema, "flight_date")
-    stored.replace_days(rows)
-    return stored.read()
+def country_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily dataset of each country's figures and its aircraft of the trailing week."""
+    return aggregates.store_countries(read_states(spark, data_dir), scratch_folder(spark, "aggregates"))
 
 
 def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the totals for every combination of day, country and phase as a table for dashboards."""
-    cube = traffic.traffic_cube(read_states(spark, data_dir))
-    table = scratch_warehouse(spark).create_table(TableSpec("dashboard_cube", cube.schema, day_column=None))
-    table.replace_all(cube)
-    return table.read()
+    return aggregates.store_cube(read_states(spark, data_dir), scratch_warehouse(spark))
 
 
 def top_countries_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +49,10 @@ def receiver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.receiver_totals(read_states(spark, data_dir))
 
 
-def anomaly_daily_summary(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def anomaly_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all anomalies of the landed history by day, and report their rates."""
     states = read_states(spark, data_dir)
-    schema = record(**field_types(ANOMALY), flight_date=DATE)
-    stored = DayFolders(spark, folder or scratch_folder(spark, "anomalies"), schema, "flight_date")
-    stored.replace_days(anomalies.landed_anomalies(states))
+    aggregates.store_anomalies(states, scratch_folder(spark, "aggregates"))
     return anomalies.daily_anomaly_rates(states)
 
 
@@ -117,7 +103,33 @@ def split_shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ground_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airfields, as patches of map cells with ground reports."""
-    return airspace.find_ground_sites(read_states(spark, data_dir))
+    return airfields.find_ground_sites(read_states(spark, data_dir))
+
+
+def airfield_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each discovered airfield's daily take-offs and landings."""
+    states = read_states(spark, data_dir)
+    return airfields.count_site_movements(airfields.find_movements(states), airfields.find_ground_sites(states))
+
+
+def ground_turnarounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long aircraft stayed on the ground between two flights."""
+    return airfields.find_turnarounds(airfields.find_movements(read_states(spark, data_dir)))
+
+
+def coverage_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places where flights drop out of the receivers' reach."""
+    return airspace.find_dropouts(read_states(spark, data_dir))
+
+
+def aircraft_registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods for which each address reported each country."""
+    return identities.registration_history(read_states(spark, data_dir))
+
+
+def callsign_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which several airborne aircraft used the same callsign."""
+    return identities.find_callsign_conflicts(read_states(spark, data_dir))
 
 
 def route_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,12 +147,10 @@ def route_reachability(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.fewest_trips(routes.find_trips(read_states(spark, data_dir)))
 
 
-def approx_unique_aircraft(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def approx_unique_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the aircraft per day and country, and estimate all grains from the stored ones."""
-    folder = folder or scratch_folder(spark, "sketches")
-    stored = DayFolders(spark, folder, sketches.AIRCRAFT_SKETCHES, "flight_date")
-    stored.replace_days(sketches.sketch_aircraft(read_states(spark, data_dir)))
-    return sketches.estimate_aircraft(stored.read())
+    stored = aggregates.store_sketches(read_states(spark, data_dir), scratch_folder(spark, "aggregates"))
+    return sketches.estimate_aircraft(stored)
 
 
 def approx_altitude_speed_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

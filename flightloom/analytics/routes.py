@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.clock import DAY, floor_to
-from flightloom.functions.flight import SHARED_ADDRESS
+from flightloom.functions.flight import has_own_address
 from flightloom.functions.geo import MapGrid, has_valid_position
 from flightloom.operators.dedupe import track_points
 from flightloom.operators.graphs import hop_counts, page_rank
@@ -18,7 +18,7 @@ _ROUTE = ["source", "target"]
 
 def find_trips(states: DataFrame) -> DataFrame:
     """`icao24`, `source`, `target` and `seconds` for consecutive ground reports in different places."""
-    grounded = states.where(F.col("on_ground") & has_valid_position() & (F.col("icao24") != SHARED_ADDRESS))
+    grounded = states.where(F.col("on_ground") & has_valid_position() & has_own_address())
     place = PLACES.cell_at(F.col("latitude"), F.col("longitude"))
     stops = track_points(grounded, "last_contact", place.alias("place"))
     moved = F.col("previous.place") != F.col("place")

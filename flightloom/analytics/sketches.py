@@ -1,23 +1,22 @@
 """Estimates from summaries of fixed size, which cost one pass and shuffle next to nothing."""
 
-import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.functions.clock import ingestion_day
-from flightloom.functions.flight import is_airborne
-from flightloom.schemas import BINARY, DATE, STRING, record
+from flightloom.functions.flight import is_airborne, plain_callsign
 
 # 2^14 HyperLogLog registers: about 8 kB per sketch, for a standard error of 0.8 percent.
 SKETCH_PRECISION = 14
-AIRCRAFT_SKETCHES = record(flight_date=DATE, origin_country=STRING, sketch=BINARY)
 
 PERCENTS = (1, 25, 50, 75, 99)
 # A percentile's rank is off by at most one part in this many.
 RANK_ACCURACY = 2000
 
+SKETCHES_PER_MERGE = 1000
+
 
 def aircraft_sketch() -> Column:
     """An aggregate that sketches the distinct addresses. They are hashed, or empty text would be skipped."""
@@ -68,16 +67,20 @@ def estimate_percentiles(states: DataFrame, percents: Sequence[int] = PERCENTS)
 def frequent_callsigns(states: DataFrame, share: float = 0.002) -> DataFrame:
     """Every callsign with at least `share` of the reports, and none with less than half of that.
 
-    Counts come from a frequent-items sketch sized to be off by less than a quarter of `share`.
-    Padding and the case of a-z are ignored.
+    Counts come from a frequent-items sketch sized to be off by less than a quarter of `share`. Such a
+    sketch is large, so those of the tasks are merged in two steps. Padding and the case of a-z are ignored.
     """
-    cleaned = F.translate(F.trim("callsign"), string.ascii_lowercase, string.ascii_uppercase)
-    most_frequent = F.call_function("approx_top_k", F.col("callsign"), F.lit(int(2 / share)), F.lit(int(20 / share)))
+    tracked, reported = F.lit(int(20 / share)), F.lit(int(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("callsign"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
     return (
-        states.select(cleaned.alias("callsign"))
+        states.select(plain_callsign().alias("callsign"))
         .where(F.col("callsign") != "")
-        .agg(most_frequent.alias("items"), F.count("*").alias("total_count"))
-        .select(F.inline("items"), "total_count")
+        .groupBy(F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .agg(sketch.alias("sketch"), F.count("*").alias("total_count"))
+        .groupBy(F.lit("all"))
+        .agg(merged.alias("sketch"), F.sum("total_count").alias("total_count"))
+        .select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)), "total_count")
         .toDF("callsign", "approx_count", "total_count")
         .where(F.col("approx_count") >= 0.75 * share * F.col("total_count"))
     )

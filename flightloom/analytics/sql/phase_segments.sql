@@ -3,7 +3,8 @@ WITH points AS (
     WHERE icao24 IS NOT NULL AND last_contact IS NOT NULL
     ORDER BY event_id
 ), steps AS (
-    SELECT *, lag(flight_phase) OVER track <> flight_phase OR last_contact - lag(last_contact) OVER track > 600 AS breaks
+    SELECT *,
+           lag(flight_phase) OVER track <> flight_phase OR last_contact - lag(last_contact) OVER track > 600 AS breaks
     FROM points
     WINDOW track AS (PARTITION BY icao24 ORDER BY last_contact)
 ), segments AS (

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import PySparkException
 
-from flightloom.cli import batch, storage, streams
+from flightloom.cli import batch, models, reports, storage, streams
 from flightloom.errors import JobError
 from flightloom.session import build_session
 
@@ -18,7 +18,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flightloom", description="Aircraft state data on Spark.")
     parser.add_argument("--master", help="Spark master; by default spark-submit decides")
     commands = parser.add_subparsers(title="commands", required=True, metavar="COMMAND")
-    for group in (streams, batch, storage):
+    for group in (streams, batch, storage, reports, models):
         group.commands.register(commands)
     return parser
 

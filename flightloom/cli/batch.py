@@ -1,14 +1,10 @@
-"""Commands for the scheduled batch, for reports and for models."""
+"""Commands for the scheduled batch."""
 
-import inspect
-import json
 from argparse import Namespace
 from datetime import UTC, date, datetime
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from flightloom.analytics import queries as analytics
 from flightloom.cli.options import (
     AS_OF,
     LAKE,
@@ -20,55 +16,42 @@ from flightloom.cli.options import (
     WAREHOUSE,
     Commands,
     deliver,
+    open_states,
     open_stores,
     open_warehouse,
     option,
     required,
 )
 from flightloom.errors import JobError
-from flightloom.ingest import queries as ingest
-from flightloom.learning import queries as learning
-from flightloom.learning.altitude import train_altitude_model
-from flightloom.learning.faults import latest_labels, train_fault_model
-from flightloom.learning.outliers import train_outlier_model
-from flightloom.learning.regimes import normal_flight_events, train_regimes
-from flightloom.plans import queries as plans
+from flightloom.plans import aggregates
 from flightloom.plans.backfill import Ledger, backfill, backfill_report, date_range
-from flightloom.plans.daily import derive_days, metrics_folders, refresh_day
+from flightloom.plans.daily import METRICS, derive_days, metrics_folders, refresh_day
 from flightloom.plans.end_to_end import run_platform
-from flightloom.quality import queries as quality
+from flightloom.quality.checks import check_value_ranges, quarantine_bad_values
 from flightloom.quality.gate import enforce_gate
-from flightloom.schemas import FLIGHT, VERDICT
-from flightloom.streaming import queries as streaming
-from flightloom.warehouse import queries as warehouse
-from flightloom.warehouse.catalog import FLIGHT_METRICS_TABLE
+from flightloom.schemas import DELIVERY
 from flightloom.warehouse.lake import publish_day
-from flightloom.warehouse.statements import register_inputs, run_statement
-from flightloom.workspace import materialize
+from flightloom.warehouse.loads import load_days
+from flightloom.warehouse.merge import refresh_summary
 
 commands = Commands()
 
-QUERIES = {
-    name: function
-    for module in (ingest, streaming, plans, warehouse, quality, analytics, learning)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
+TABLE = option("--table", default=METRICS, help="table of the dataset (default: %(default)s)")
+AGGREGATES_ROOT = required("--aggregates", "root of the aggregate datasets")
+AGGREGATES = {
+    "summary": aggregates.store_summary,
+    "hourly": aggregates.store_hourly,
+    "country": aggregates.store_countries,
+    "anomalies": aggregates.store_anomalies,
+    "sketches": aggregates.store_sketches,
 }
 
 
-def parameter(text: str) -> tuple[str, Any]:
-    """`NAME=VALUE`, where the value is JSON or else plain text."""
-    name, value = text.split("=", 1)
-    try:
-        return name, json.loads(value)
-    except json.JSONDecodeError:
-        return name, value
-
-
 @commands.add("metrics", PROCESSING_DATE, STATES, PROCESSED)
 def metrics(spark: SparkSession, options: Namespace) -> None:
     """Derive one day's flight metrics."""
-    written = derive_days(_states(spark, options), metrics_folders(spark, options.processed), [options.processing_date])
+    processed = metrics_folders(spark, options.processed)
+    written = derive_days(open_states(spark, options), processed, [options.processing_date])
     print(f"{written.rows} rows written for {options.processing_date}")
 
 
@@ -79,10 +62,24 @@ def publish(spark: SparkSession, options: Namespace) -> None:
     print(publish_day(processed, lake, options.processing_date))
 
 
+@commands.add(
+    "load-day",
+    PROCESSING_DATE,
+    LAKE,
+    TABLE,
+    *WAREHOUSE,
+    option("--append", action="store_true", help="add to what the table holds of the day, instead of replacing it"),
+)
+def load_day(spark: SparkSession, options: Namespace) -> None:
+    """Load one published day into a table, which is created from the files' schema if it is absent."""
+    lake, warehouse = metrics_folders(spark, options.lake), open_warehouse(spark, options)
+    print(load_days(lake, [options.processing_date], warehouse, options.table, options.append))
+
+
 @commands.add("refresh", PROCESSING_DATE, STATES, *STORES)
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Derive, publish, load, summarize and check one day."""
-    print(refresh_day(_states(spark, options), open_stores(spark, options), options.processing_date))
+    print(refresh_day(open_states(spark, options), open_stores(spark, options), options.processing_date))
 
 
 @commands.add(
@@ -98,7 +95,7 @@ def backfill_days(spark: SparkSession, options: Namespace) -> None:
     stores, days = open_stores(spark, options), date_range(options.first, options.last)
     if not days:
         raise JobError("The first date is after the last")
-    backfill(_states(spark, options), stores, Ledger(spark, options.ledger), days)
+    backfill(open_states(spark, options), stores, Ledger(spark, options.ledger), days)
     backfill_report(stores, days).orderBy("ingestion_date").show(len(days))
 
 
@@ -114,7 +111,7 @@ def platform(spark: SparkSession, options: Namespace) -> None:
     deliver(run_platform(options.snapshots, open_stores(spark, options), options.streams), options)
 
 
-@commands.add("gate", option("--table", default=FLIGHT_METRICS_TABLE.name), PROCESSING_DATE, AS_OF, *WAREHOUSE)
+@commands.add("gate", TABLE, PROCESSING_DATE, AS_OF, *WAREHOUSE)
 def gate(spark: SparkSession, options: Namespace) -> None:
     """Run the four quality checks on one day of a table, and fail at the first that does."""
     table = open_warehouse(spark, options).table(options.table).read()
@@ -122,58 +119,32 @@ def gate(spark: SparkSession, options: Namespace) -> None:
         print(f"{result.check_name}: {result.status} (observed {result.observed})")
 
 
-@commands.add(
-    "sql",
-    option("statement", help="SQL text; parameters are written :name"),
-    option("--param", type=parameter, action="append", default=[], metavar="NAME=VALUE", help=parameter.__doc__),
-    option("--data-dir", help="make this folder's input tables available by name"),
-    option("--warehouse", help="make the dataset in this folder available"),
-    WAREHOUSE[1],
-    RESULT,
-)
-def sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a SQL statement against the stored tables."""
-    if options.data_dir:
-        register_inputs(spark, options.data_dir)
-    if options.warehouse:
-        open_warehouse(spark, options)
-    result = run_statement(spark, options.statement, dict(options.param))
-    deliver(result.rows, options)
-    print(f"{result.row_count} rows")
+@commands.add("check-values", STATES, required("--quarantine", "folder for the rows with impossible values"), RESULT)
+def check_values(spark: SparkSession, options: Namespace) -> None:
+    """Count malformed identifiers and impossible values, and copy their rows to a quarantine."""
+    states = open_states(spark, options)
+    quarantine_bad_values(states, options.quarantine)
+    deliver(check_value_ranges(states), options)
 
 
-@commands.add(
-    "query",
-    option("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s"),
-    required("--data-dir", "folder with the input tables"),
-    RESULT,
-)
-def query(spark: SparkSession, options: Namespace) -> None:
-    """Run one of the library's ready-made queries."""
-    deliver(QUERIES[options.name](spark, options.data_dir), options)
+@commands.add("aggregate", option("kinds", nargs="+", choices=AGGREGATES), STATES, AGGREGATES_ROOT)
+def aggregate(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild aggregate datasets, each in the subfolder of its name."""
+    states = open_states(spark, options)
+    for kind in options.kinds:
+        print(f"{kind}: {AGGREGATES[kind](states, options.aggregates).count()} rows")
 
 
-@commands.add(
-    "train",
-    option("kind", choices=["faults", "outliers", "regimes", "altitude"]),
-    STATES,
-    required("--model", "new folder for the model"),
-    option("--verdicts", help="Parquet location of the analysts' verdicts, for the kind faults"),
-)
-def train(spark: SparkSession, options: Namespace) -> None:
-    """Learn a model from the landed states and save it."""
-    states = _states(spark, options)
-    if options.kind == "outliers":
-        train_outlier_model(states, options.model)
-    elif options.kind == "regimes":
-        train_regimes(materialize(normal_flight_events(states)), options.model)
-    elif options.kind == "altitude":
-        train_altitude_model(states, options.model)
-    elif options.verdicts:
-        train_fault_model(states, latest_labels(spark.read.schema(VERDICT).parquet(options.verdicts)), options.model)
-    else:
-        raise JobError("The kind faults needs --verdicts")
-
-
-def _states(spark: SparkSession, options: Namespace) -> DataFrame:
-    return spark.read.schema(FLIGHT).parquet(options.states)
+@commands.add("correct-summary", STATES, required("--delivery", "Parquet location of a late delivery"), AGGREGATES_ROOT)
+def correct_summary(spark: SparkSession, options: Namespace) -> None:
+    """Recompute the days of the stored country summary that a late delivery changes."""
+    summary = aggregates.summary_folders(spark, options.aggregates)
+    days = refresh_summary(summary, open_states(spark, options), spark.read.schema(DELIVERY).parquet(options.delivery))
+    print(f"{len(days)} days recomputed:", *days)
+
+
+@commands.add("cube", STATES, *WAREHOUSE)
+def cube(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild the dashboards' table of totals by day, country and flight phase."""
+    stored = aggregates.store_cube(open_states(spark, options), open_warehouse(spark, options))
+    print(f"{aggregates.CUBE_TABLE.name}: {stored.count()} rows")

@@ -7,7 +7,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightloom.plans.aggregates import CUBE_TABLE
 from flightloom.plans.daily import MetricsStores, metrics_folders
+from flightloom.schemas import FLIGHT
 from flightloom.sources.files import Location
 from flightloom.warehouse.catalog import FLIGHT_METRICS_TABLE, RAW_FLIGHTS_TABLE, Warehouse
 from flightloom.warehouse.housekeeping import MESSAGE_ARCHIVE_TABLE
@@ -63,19 +65,22 @@ AS_OF = option("--as-of", type=utc_time, help="ISO time, UTC unless it says othe
 STATES = required("--states", "Parquet location of the landed states")
 PROCESSED = required("--processed", "root of the processed area")
 LAKE = required("--lake", "root of the lake")
-WAREHOUSE = (
-    required("--warehouse", "folder of the warehouse dataset"),
-    option("--dataset", default="aviation", help="name of the warehouse dataset (default: %(default)s)"),
-)
+DATASET = option("--dataset", default="aviation", help="name of the warehouse dataset (default: %(default)s)")
+WAREHOUSE = (required("--warehouse", "folder of the warehouse dataset"), DATASET)
 STORES = (PROCESSED, LAKE, *WAREHOUSE)
 RESULT = option("--output", help=f"new Parquet folder for the result; without it {SHOWN_ROWS} rows are printed")
 
 
+def open_states(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The landed states named by the option `STATES`, under their declared schema."""
+    return spark.read.schema(FLIGHT).parquet(options.states)
+
+
 def open_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     """The dataset, with the standard tables found in its folder declared again if the catalog lacks them."""
     warehouse = Warehouse(spark, options.dataset, options.warehouse)
     stored = Location(spark, options.warehouse).names()
-    for spec in (RAW_FLIGHTS_TABLE, FLIGHT_METRICS_TABLE, MESSAGE_ARCHIVE_TABLE):
+    for spec in (RAW_FLIGHTS_TABLE, FLIGHT_METRICS_TABLE, MESSAGE_ARCHIVE_TABLE, CUBE_TABLE):
         if spec.name in stored:
             warehouse.create_table(spec)
     return warehouse

@@ -6,11 +6,25 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
-from flightloom.cli.options import AS_OF, RESULT, WAREHOUSE, Commands, deliver, open_warehouse, option, required
+from flightloom.cli.options import (
+    AS_OF,
+    RESULT,
+    STATES,
+    WAREHOUSE,
+    Commands,
+    deliver,
+    open_states,
+    open_warehouse,
+    option,
+    required,
+)
+from flightloom.ingest.history import land_messages, republish_states
 from flightloom.schemas import DELIVERY, FLIGHT, MESSAGE
+from flightloom.sources.topics import open_topic
 from flightloom.warehouse import housekeeping, lake
 from flightloom.warehouse.catalog import RAW_FLIGHTS_TABLE
 from flightloom.warehouse.exports import FORMATS, export_table
+from flightloom.warehouse.folders import DayFolders
 from flightloom.warehouse.loads import WriteMode, load_files
 from flightloom.warehouse.merge import merge_delivery
 from flightloom.warehouse.versions import VersionedFolder
@@ -21,6 +35,32 @@ SOURCE = required("--source", "Parquet location to read")
 TABLE = option("--table", default=RAW_FLIGHTS_TABLE.name, help="table of the dataset (default: %(default)s)")
 
 
+@commands.add("land", SOURCE, required("--target", "folder of the landed states"))
+def land(spark: SparkSession, options: Namespace) -> None:
+    """Decode archived messages into landed states, replacing the hours that they cover."""
+    landed = land_messages(spark.read.schema(MESSAGE).parquet(options.source), options.target)
+    print(f"{options.target} holds {landed.count()} states")
+
+
+@commands.add("republish", STATES, required("--target", "kafka://host:port/topic, or a folder standing in for it"))
+def republish(spark: SparkSession, options: Namespace) -> None:
+    """Publish landed states as messages again, for a consumer that needs the history."""
+    republish_states(open_states(spark, options), open_topic(options.target))
+
+
+@commands.add(
+    "dedupe",
+    STATES,
+    required("--target", "folder for the kept states"),
+    required("--quarantine", "folder for states without an address or a signal time"),
+)
+def dedupe(spark: SparkSession, options: Namespace) -> None:
+    """Store one state per aircraft and signal time."""
+    kept = DayFolders(spark, options.target, housekeeping.DEDUPLICATED)
+    written = housekeeping.deduplicate(open_states(spark, options), kept, options.quarantine)
+    print(f"{written.rows} states kept")
+
+
 @commands.add(
     "load",
     SOURCE,

@@ -15,6 +15,7 @@ from flightloom.session import session_settings
 from flightloom.sources.parquet import stream_files
 from flightloom.sources.topics import open_topic
 from flightloom.streaming import aircraft, alerts, landing, monitor, traffic
+from flightloom.streaming.progress import logged_progress
 from flightloom.streaming.runs import STATE_ON_DISK, Start, StreamRun, await_all
 from flightloom.warehouse.versions import VersionedFolder
 
@@ -23,6 +24,7 @@ commands = Commands()
 PROGRESS = (
     required("--progress", "folder for the job's checkpoints, outside its output"),
     option("--drain", action="store_true", help="end after working off what has arrived"),
+    option("--batch-bytes", type=int, help="work off a backlog in batches of about this size (default: all at once)"),
 )
 TOPIC = (
     required("--source", "kafka://host:port/topic, or a folder of messages"),
@@ -56,7 +58,7 @@ STATE_JOBS = {
 def publish_snapshots(spark: SparkSession, options: Namespace) -> None:
     """Turn polled snapshots into one message per aircraft state."""
     start = partial(landing.start_publishing, topic=open_topic(options.target))
-    _run(start, stream_files(spark, options.source, SNAPSHOT), options)
+    _run(start, stream_files(spark, options.source, SNAPSHOT, options.batch_bytes), options)
 
 
 @commands.add(
@@ -96,7 +98,7 @@ def watch_messages(spark: SparkSession, options: Namespace) -> None:
     out = options.output
     limits = Limits(**{limit.name: getattr(options, limit.name) for limit in fields(Limits)})
     jobs = {
-        "route": partial(landing.start_routing, landing=f"{out}/accepted", quarantine=f"{out}/quarantine"),
+        "route": partial(landing.start_routing, root=out),
         "fanout": partial(landing.start_fanout, outputs={name: f"{out}/{name}" for name in ("archive", "live")}),
         "dedupe": partial(aircraft.start_deduplication, folder=f"{out}/kept", set_aside=f"{out}/set_aside"),
         "country-metrics": partial(traffic.start_country_metrics, folder=out),
@@ -124,14 +126,15 @@ def watch_states(spark: SparkSession, options: Namespace) -> None:
         start = partial(aircraft.start_latest_state, table=VersionedFolder(spark, options.output))
     else:
         start = partial(STATE_JOBS[options.job], folder=options.output)
-    _run(start, stream_files(spark, options.source, FLIGHT), options)
+    _run(start, stream_files(spark, options.source, FLIGHT, options.batch_bytes), options)
 
 
 def _messages(spark: SparkSession, options: Namespace) -> DataFrame:
-    return open_topic(options.source, options.starting_offsets).read_stream(spark)
+    return open_topic(options.source, options.starting_offsets).read_stream(spark, options.batch_bytes)
 
 
 def _run(start: Start, stream: DataFrame, options: Namespace) -> None:
-    with session_settings(stream.sparkSession, STATE_ON_DISK):
-        queries = start(stream, StreamRun(options.progress, options.interval, options.drain))
-    await_all(queries)
+    with logged_progress(stream.sparkSession):
+        with session_settings(stream.sparkSession, STATE_ON_DISK):
+            queries = start(stream, StreamRun(options.progress, options.interval, options.drain))
+        await_all(queries)

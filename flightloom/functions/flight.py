@@ -1,7 +1,10 @@
 """What a single state says about a flight: units, flight phase and broken limits."""
 
+from __future__ import annotations
+
 import operator
-from dataclasses import dataclass
+import string
+from dataclasses import astuple, dataclass
 from functools import reduce
 from typing import NamedTuple
 
@@ -36,6 +39,21 @@ def is_airborne() -> Column:
     return ~F.col("on_ground")
 
 
+def has_own_address() -> Column:
+    """True for a state whose address stands for a single aircraft."""
+    return F.col("icao24") != SHARED_ADDRESS
+
+
+def has_credible_clock() -> Column:
+    """True for a landed state whose `last_contact` is set and not after its arrival."""
+    return F.col("last_contact").between(1, F.col("ingestion_timestamp"))
+
+
+def plain_callsign() -> Column:
+    """The callsign without its padding and with a-z in upper case."""
+    return F.translate(F.trim("callsign"), string.ascii_lowercase, string.ascii_uppercase)
+
+
 def flight_phase() -> Column:
     """GROUND, CLIMB, DESCENT or CRUISE; UNKNOWN for a state off the ground without a vertical rate."""
     rate = F.col("vertical_rate")
@@ -48,7 +66,9 @@ def flight_phase() -> Column:
     )
 
 
-class _Rule(NamedTuple):
+class Rule(NamedTuple):
+    """One limit. `excess` is how far a state lies past it, and positive only if the limit is broken."""
+
     anomaly_type: str
     limit: float
     excess: Column
@@ -63,18 +83,31 @@ class Limits:
     max_speed: float = 340.0
     max_vertical_rate: float = 30.0
 
-    def _rules(self) -> list[_Rule]:
+    def scaled(self, percent: float) -> Limits:
+        """These limits, each at the given percentage of its value."""
+        return Limits(*(limit * percent / 100 for limit in astuple(self)))
+
+    def envelope(self) -> dict[str, tuple[float, float]]:
+        """The least and the greatest believable value of each reading."""
+        return {
+            "baro_altitude": (self.min_altitude, self.max_altitude),
+            "velocity": (0.0, self.max_speed),
+            "vertical_rate": (-self.max_vertical_rate, self.max_vertical_rate),
+        }
+
+    def rules(self) -> list[Rule]:
+        """The four limits, each with the type of anomaly that breaking it is."""
         altitude, speed, rate = F.col("baro_altitude"), F.col("velocity"), F.abs("vertical_rate")
         return [
-            _Rule("HIGH_ALTITUDE", self.max_altitude, altitude - self.max_altitude),
-            _Rule("LOW_ALTITUDE", self.min_altitude, self.min_altitude - altitude),
-            _Rule("HIGH_SPEED", self.max_speed, speed - self.max_speed),
-            _Rule("HIGH_VERTICAL_RATE", self.max_vertical_rate, rate - self.max_vertical_rate),
+            Rule("HIGH_ALTITUDE", self.max_altitude, altitude - self.max_altitude),
+            Rule("LOW_ALTITUDE", self.min_altitude, self.min_altitude - altitude),
+            Rule("HIGH_SPEED", self.max_speed, speed - self.max_speed),
+            Rule("HIGH_VERTICAL_RATE", self.max_vertical_rate, rate - self.max_vertical_rate),
         ]
 
     def any_broken(self) -> Column:
         """Whether the state breaks at least one limit; never null."""
-        return F.coalesce(reduce(operator.or_, (rule.excess > 0 for rule in self._rules())), F.lit(False))
+        return F.coalesce(reduce(operator.or_, (rule.excess > 0 for rule in self.rules())), F.lit(False))
 
     def broken(self) -> Column:
         """An array with `anomaly_type`, `excess` and `confidence` for each limit that the state breaks.
@@ -88,18 +121,14 @@ class Limits:
                 rule.excess.alias("excess"),
                 F.least(F.try_divide(rule.excess, F.lit(abs(rule.limit))), F.lit(1.0)).alias("confidence"),
             )
-            for rule in self._rules()
+            for rule in self.rules()
         ]
         return F.filter(F.array(*candidates), lambda candidate: candidate.excess > 0)
 
     def normal_flight(self) -> Column:
         """True for an airborne state with altitude, speed and vertical rate, all inside the envelope."""
-        return (
-            is_airborne()
-            & F.col("baro_altitude").between(self.min_altitude, self.max_altitude)
-            & F.col("velocity").between(0, self.max_speed)
-            & F.col("vertical_rate").between(-self.max_vertical_rate, self.max_vertical_rate)
-        )
+        inside = (F.col(name).between(*bounds) for name, bounds in self.envelope().items())
+        return reduce(operator.and_, inside, is_airborne())
 
 
 DEFAULT_LIMITS = Limits()

@@ -1,5 +1,7 @@
 """Parsing JSON from senders that cannot be trusted to send JSON."""
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
@@ -9,6 +11,9 @@ from flightloom.schemas import BOOLEAN, STRING, record
 # Spark accepts single quotes and NaN unless told otherwise; JSON does not.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The last key of the envelope in `parse_object`. No sender can know it, so none can close the envelope early.
+_SEAL = f"seal_{uuid.uuid4().hex[:12]}"
+
 
 def utf8_text(payload: Column) -> Column:
     """Bytes as text; null unless they are valid UTF-8."""
@@ -26,16 +31,17 @@ def parse_object(text: Column, schema: StructType | MapType) -> Column:
     The result is a generator of one row: select it at the top level, under an alias. That keeps the
     optimizer from copying the parse into every filter that looks at one of its fields.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit('{"values":['), text, F.lit(f'],"{_SEAL}":true}}'))
+    seal = {_SEAL: BOOLEAN}
     parsed = F.from_json(
         envelope,
-        record(values=ArrayType(schema), closed=BOOLEAN, problem=STRING),
+        record(values=ArrayType(schema), problem=STRING, **seal),
         {**STRICT_JSON, "columnNameOfCorruptRecord": "problem"},
     )
-    has_sound_syntax = F.from_json(envelope, record(closed=BOOLEAN), STRICT_JSON)["closed"]
+    has_sound_syntax = F.from_json(envelope, record(**seal), STRICT_JSON)[_SEAL]
 
     def unwrap(result: Column) -> Column:
-        is_whole = result["closed"] & (F.size(result["values"]) == 1)
+        is_whole = result[_SEAL] & (F.size(result["values"]) == 1)
         return F.when(is_whole & (result["problem"].isNull() | has_sound_syntax), F.get(result["values"], 0))
 
     return F.explode(F.transform(F.array(parsed), unwrap))

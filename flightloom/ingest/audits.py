@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
-from flightloom.functions.clock import HOUR, floor_to, utc_date
+from flightloom.functions.clock import MINUTE, floor_to, utc_date
 from flightloom.functions.json_text import json_type, parse_object, utf8_text
 from flightloom.ingest.snapshots import parse_snapshots
 from flightloom.operators.sequences import adjacent_pairs
 from flightloom.schemas import STATE, STRING
 
+# A poller's history and a topic partition are put in order block by block, so that a busy one is shared out.
+POLL_BLOCK_SECONDS = 20 * MINUTE
 OFFSET_BLOCK_BITS = 14
 
 
@@ -49,9 +51,8 @@ def compare_snapshots(snapshots: DataFrame) -> DataFrame:
         .withColumn("sightings", F.sort_array(sightings))
         .select("poller_id", "fetched_at", "snapshot_id", latest.alias("fleet"))
     )
-    pairs = adjacent_pairs(
-        fleets, ["poller_id"], ["fetched_at", "snapshot_id"], floor_to(F.unix_seconds("fetched_at"), 6 * HOUR)
-    )
+    block = floor_to(F.unix_seconds("fetched_at"), POLL_BLOCK_SECONDS)
+    pairs = adjacent_pairs(fleets, ["poller_id"], ["fetched_at", "snapshot_id"], block)
     now, before, kept = F.col("fleet"), F.col("previous.fleet"), F.col("kept")
     unchanged = F.array_compact(F.array_intersect(_signals(now), _signals(before)))
     return pairs.withColumn("kept", F.size(F.array_intersect(now.icao24, before.icao24)).cast("long")).select(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flightloom.ingest.audits import audit_snapshots, compare_snapshots, field_drift, offset_gaps
 from flightloom.ingest.history import land_messages, republish_states
+from flightloom.ingest.topic_usage import daily_resends, hourly_topic_load
 from flightloom.schemas import BINARY, STRING, record
 from flightloom.sources.inputs import input_path, read_messages, read_snapshots, read_states
 from flightloom.sources.parquet import read_as
@@ -59,3 +60,13 @@ def message_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the archive has lost."""
     return offset_gaps(read_messages(spark, data_dir))
+
+
+def topic_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic partition's hourly traffic, and whether a week of it fits the broker's size limit."""
+    return hourly_topic_load(read_messages(spark, data_dir))
+
+
+def resent_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's traffic was sent again byte for byte."""
+    return daily_resends(read_messages(spark, data_dir))

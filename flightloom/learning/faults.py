@@ -28,9 +28,14 @@ def latest_labels(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def labelled_events(states: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    """`event_id`, `label` and the given columns of each judged event, once."""
+    return distinct_events(states.join(labels, "event_id"), "label", *columns)
+
+
 def train_fault_model(states: DataFrame, labels: DataFrame, path: str) -> None:
     """Fit the model to the labelled events among `states` and save it at `path`."""
-    labelled = distinct_events(states.join(labels, "event_id"), "label", *FEATURE_FIELDS)
+    labelled = labelled_events(states, labels, *FEATURE_FIELDS)
     # The forest draws its samples by position, so the order is fixed to make it repeatable.
     ordered = labelled.sortWithinPartitions(*FEATURE_FIELDS, "label")
     examples = materialize(ordered.select(_features().alias("features"), F.col("label").cast("double")))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.learning.altitude import fill_altitudes, median_error, train_altitude_model
+from flightloom.learning.calibration import calibrate_limits
 from flightloom.learning.corridors import discover_corridors
 from flightloom.learning.faults import area_under_roc, latest_labels, score_faults, train_fault_model
 from flightloom.learning.forecast import forecast_day
@@ -30,6 +31,11 @@ def anomaly_classifier(spark: SparkSession, data_dir: str, score_from: date = FI
     return scored.select("event_id", "label", "confidence", "is_anomaly")
 
 
+def limit_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The precision and recall of each anomaly limit at several settings, judged by the analysts' verdicts."""
+    return calibrate_limits(read_states(spark, data_dir), latest_labels(read_verdicts(spark, data_dir)))
+
+
 def impute_altitude(spark: SparkSession, data_dir: str, fill_from: date = FIRST_HELD_OUT_DAY) -> DataFrame:
     """Learn altitudes from earlier days, and estimate them for every airborne event from `fill_from` on."""
     history, recent = _split(read_states(spark, data_dir), fill_from)

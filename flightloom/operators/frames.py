@@ -4,25 +4,25 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from flightloom.functions.sql_text import quoted_name
 from flightloom.schemas import STRING
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give `rows` exactly the schema's columns, matched by name: absent ones are null, others are cast."""
-    stored = {field.name: field.dataType for field in rows.schema}
+    if rows.schema.simpleString() == schema.simpleString():
+        return rows
 
-    def column(field: StructField) -> Column | str:
-        if stored.get(field.name) == field.dataType:
-            return field.name
-        value = F.col(field.name) if field.name in stored else F.lit(None)
-        return value.cast(field.dataType).alias(field.name)
+    def column(field: StructField) -> str:
+        name = quoted_name(field.name)
+        return f"CAST({name if field.name in rows.columns else 'NULL'} AS {field.dataType.simpleString()}) AS {name}"
 
-    return rows.select([column(field) for field in schema])
+    return rows.selectExpr(*map(column, schema))
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -122,21 +122,16 @@ class Timeline:
         )
 
 
-def adjacent_pairs(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    block: Column,
-    keep: Column | None = None,
+def with_previous(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, keep: Column | None = None
 ) -> DataFrame:
-    """Rows that have a predecessor, however far back, with that row's columns in the struct `previous`.
+    """Rows with their predecessor, however far back, as the struct `previous`; null for a key's first row.
 
-    `order` must be unique within a key, and `block` must not fall as `order` rises. `keep` selects
-    the pairs of interest; the others are dropped before the second, much smaller shuffle that
-    connects the blocks.
+    `order` must be unique within a key, and `block` must not fall as `order` rises. Of the rows with a
+    predecessor, `keep` selects those of interest; the others are dropped before the second, much
+    smaller shuffle that connects the blocks.
     """
-    keep = F.lit(True) if keep is None else keep
-    wanted = F.col("previous").isNotNull() & keep
+    wanted = F.lit(True) if keep is None else F.col("previous").isNull() | keep
     row = F.struct(*(name for name in rows.columns if name not in keys))
     per_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     per_lane = Window.partitionBy(*keys, "_lane").orderBy(*order)
@@ -152,5 +147,12 @@ def adjacent_pairs(
     )
 
 
+def adjacent_pairs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, keep: Column | None = None
+) -> DataFrame:
+    """`with_previous` without each key's first row."""
+    return with_previous(rows, keys, order, block, keep).where(F.col("previous").isNotNull())
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

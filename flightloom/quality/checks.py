@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from flightloom.functions.clock import ingestion_day
+from flightloom.functions.flight import has_credible_clock
+from flightloom.operators.frames import local_frame
 from flightloom.quality.schedule import with_latest_day
 from flightloom.schemas import BOOLEAN, STRING, record
-from flightloom.operators.frames import local_frame
+from flightloom.warehouse.folders import DayFolders
 
 
 class NullLimit(NamedTuple):
@@ -153,15 +155,16 @@ def good_values() -> dict[str, Column]:
         "velocity": F.col("velocity") >= 0,
         "true_track": F.col("true_track").between(0, 360),
         "position_source": F.col("position_source").between(0, 3),
-        "last_contact": F.col("last_contact").between(1, F.col("ingestion_timestamp")),
+        "last_contact": has_credible_clock(),
     }
 
 
-def rows_with_bad_values(states: DataFrame) -> DataFrame:
-    """The states that hold an impossible value, with the names of those fields in `bad_fields`."""
+def quarantine_bad_values(states: DataFrame, folder: str) -> None:
+    """Copy the states with an impossible value to day folders, with the names of those fields in `bad_fields`."""
     rules = good_values()
     names = F.array_compact(F.array([F.when(~is_good, name) for name, is_good in rules.items()]))
-    return states.where(~F.least(*rules.values())).withColumn("bad_fields", names)
+    bad = states.where(~F.least(*rules.values())).withColumn("bad_fields", names)
+    DayFolders(states.sparkSession, folder, bad.schema).replace_days(bad.hint("rebalance", "ingestion_date"))
 
 
 def check_value_ranges(states: DataFrame) -> DataFrame:

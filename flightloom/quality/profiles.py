@@ -1,9 +1,12 @@
 """Descriptions of the feed that show what fixed checks miss: value shifts, lateness and outages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.functions.clock import DAY, floor_to, ingestion_day
+from flightloom.functions.clock import DAY, HOUR, MINUTE, floor_to, ingestion_day
+from flightloom.functions.flight import has_credible_clock
 from flightloom.operators.percentiles import exact_percentiles
 from flightloom.operators.sequences import adjacent_pairs
 
@@ -19,6 +22,7 @@ NUMBER_COLUMNS = (
 )
 
 LATE_AFTER_SECONDS = 600
+ALLOWANCES = (30, MINUTE, 2 * MINUTE, 5 * MINUTE, 10 * MINUTE, 30 * MINUTE, HOUR, 6 * HOUR, DAY)
 POLL_SECONDS = 120
 OUTAGE_POLLS = 5
 
@@ -84,6 +88,32 @@ def arrival_lags(states: DataFrame) -> DataFrame:
     ).select(*hour, "state_count", *percents, "late_count", "early_count")
 
 
+def losses_per_allowance(
+    states: DataFrame, allowances: Sequence[int] = ALLOWANCES, window_seconds: int = 5 * MINUTE
+) -> DataFrame:
+    """For each allowance for lateness, the states that a stream would lose and the country windows short of one.
+
+    A longer allowance loses less, but delays every window by as much. States with a wrong clock are
+    lost under any allowance and are left out.
+    """
+    lag = F.col("ingestion_timestamp") - F.col("last_contact")
+    losses = [F.struct(F.lit(s).alias("allowance_seconds"), F.count_if(lag > s).alias("lost")) for s in allowances]
+    lost_states, incomplete_windows = F.sum("lost"), F.count_if(F.col("lost") > 0)
+    return (
+        states.where(has_credible_clock())
+        .groupBy(floor_to(F.col("last_contact"), window_seconds), "origin_country")
+        .agg(F.count("*").alias("states"), F.array(losses).alias("losses"))
+        .select("states", F.inline("losses"))
+        .groupBy("allowance_seconds")
+        .agg(
+            lost_states.alias("lost_states"),
+            incomplete_windows.alias("incomplete_windows"),
+            (lost_states / F.sum("states")).alias("lost_share"),
+            (incomplete_windows / F.count("*")).alias("incomplete_share"),
+        )
+    )
+
+
 def find_outages(states: DataFrame, poll_seconds: int = POLL_SECONDS, polls: int = OUTAGE_POLLS) -> DataFrame:
     """The periods of more than so many polls in which no state arrived.
 

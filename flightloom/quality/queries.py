@@ -6,6 +6,7 @@ from flightloom.analytics.traffic import flight_metrics
 from flightloom.functions.clock import ingestion_day
 from flightloom.functions.flight import altitude_km, speed_kmh
 from flightloom.quality import checks, profiles
+from flightloom.quality.drift import daily_drift
 from flightloom.quality.gate import gate_history
 from flightloom.quality.schedule import audit_loads
 from flightloom.sources.inputs import input_path, read_batch_runs, read_input, read_states
@@ -52,10 +53,10 @@ def freshness_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_freshness(read_states(spark, data_dir), read_batch_runs(spark, data_dir))
 
 
-def value_range_check(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def value_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count impossible values per day and field, and copy the rows that hold them to a quarantine."""
     states = read_states(spark, data_dir)
-    checks.rows_with_bad_values(states).write.parquet(quarantine or scratch_folder(spark, "quarantine"), "append")
+    checks.quarantine_bad_values(states, scratch_folder(spark, "quarantine"))
     return checks.check_value_ranges(states)
 
 
@@ -74,6 +75,16 @@ def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.arrival_lags(read_states(spark, data_dir))
 
 
+def lateness_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the live country metrics would miss under each of several allowances for lateness."""
+    return profiles.losses_per_allowance(read_states(spark, data_dir))
+
+
+def reading_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the distributions of altitude, speed and vertical rate moved from one day to the next."""
+    return daily_drift(read_states(spark, data_dir))
+
+
 def feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which nothing arrived from the feed."""
     return profiles.find_outages(read_states(spark, data_dir))

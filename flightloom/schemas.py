@@ -99,6 +99,17 @@ COUNTRY_SUMMARY = record(
     avg_speed_kmh=DOUBLE,
 )
 
+TRAFFIC_CUBE = record(
+    rollup_level=INT,
+    flight_date=DATE,
+    origin_country=STRING,
+    flight_phase=STRING,
+    total_flights=LONG,
+    unique_aircraft=LONG,
+    avg_altitude_km=DOUBLE,
+    avg_speed_kmh=DOUBLE,
+)
+
 COUNTRY_METRICS = record(
     window_start=TIMESTAMP,
     window_end=TIMESTAMP,

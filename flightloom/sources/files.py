@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,11 +20,15 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}", parent=self)
 
     @cached_property
-    def _hadoop_path(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+    def _path_class(self) -> JavaClass:
+        return self._parent._path_class if self._parent else getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
 
     @cached_property
-    def _file_system(self):
+    def _hadoop_path(self) -> JavaObject:
+        return self._path_class(self.path)
+
+    @cached_property
+    def _file_system(self) -> JavaObject:
         if self._parent:
             return self._parent._file_system
         return self._hadoop_path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())

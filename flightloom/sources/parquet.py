@@ -10,6 +10,9 @@ from flightloom.operators.frames import conform
 from flightloom.schemas import named_schema
 from flightloom.sources.files import Location
 
+# Unless told otherwise, a stream silently skips a file that is a week older than the newest one it has seen.
+ANY_AGE = "36500d"
+
 
 def read_as(spark: SparkSession, paths: Sequence[str], schema_name: str) -> DataFrame:
     """Read several locations, each with a layout of its own, as one dataset under a named schema."""
@@ -18,9 +21,16 @@ def read_as(spark: SparkSession, paths: Sequence[str], schema_name: str) -> Data
     return reduce(DataFrame.unionByName, parts)
 
 
-def stream_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Follow a folder of Parquet files as a stream, or stream a single such file."""
+def stream_files(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None, names: str = "*"
+) -> DataFrame:
+    """Follow a folder of Parquet files as a stream, or stream a single such file.
+
+    Only files that match the pattern `names` are taken. With `batch_bytes` a backlog is worked off in
+    several batches of about that size, oldest files first, and a failure costs only the last of them.
+    """
     # Spark takes a plain path for a folder, but a pattern, even one with a single match, for either.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    is_single_file = Location(spark, path).is_file()
-    return spark.readStream.schema(schema).parquet(f"{parent}{slash}{{{name}}}" if is_single_file else path)
+    source = f"{parent}{slash}{{{name}}}" if Location(spark, path).is_file() else path
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.load(source, "parquet", schema, pathGlobFilter=names, maxFileAge=ANY_AGE, **limit)

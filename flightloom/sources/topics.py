@@ -4,7 +4,9 @@ Both publish frames with a binary `payload`; any further columns travel as heade
 as a stream with the columns of the message archive.
 """
 
+import math
 from dataclasses import dataclass
+from datetime import timedelta
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 from flightloom.errors import JobError
 from flightloom.schemas import INT, LONG, MESSAGE, field_types, record
 from flightloom.sources.files import Location
+from flightloom.sources.parquet import stream_files
 from flightloom.streaming.runs import StreamRun
 
+# The broker keeps a message this long, unless its partition has grown past the size before that.
+RETENTION = timedelta(hours=168)
+RETENTION_BYTES = 10_737_418_240
+
 OFFSET_BITS = 48
+# Kafka limits a batch by its number of messages; a state message has about this size.
+TYPICAL_MESSAGE_BYTES = 400
 FOLDER_RECORD = record(**field_types(MESSAGE), snapshot_id=LONG, state_index=INT)
 
 
@@ -29,23 +38,25 @@ class KafkaTopic:
     starting_offsets: str = "latest"
     fail_on_data_loss: bool = False
 
-    def read_options(self) -> dict[str, str]:
+    def read_options(self, batch_bytes: int | None = None) -> dict[str, str]:
         """By default a new consumer starts at the end, and one whose offsets have expired carries on."""
+        limit = {"maxOffsetsPerTrigger": str(math.ceil(batch_bytes / TYPICAL_MESSAGE_BYTES))} if batch_bytes else {}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
             "kafka.metadata.max.age.ms": "5000",
+            **limit,
         }
 
     def write_options(self) -> dict[str, str]:
         """Where a producer sends its records."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """Subscribe to the topic."""
-        return from_kafka_records(spark.readStream.load(format="kafka", **self.read_options()))
+    def read_stream(self, spark: SparkSession, batch_bytes: int | None = None) -> DataFrame:
+        """Subscribe to the topic, optionally in batches of about `batch_bytes` at most."""
+        return from_kafka_records(spark.readStream.load(format="kafka", **self.read_options(batch_bytes)))
 
     def publish(self, messages: DataFrame) -> None:
         """Send a batch of messages."""
@@ -66,9 +77,9 @@ class FolderTopic:
         """All messages published so far."""
         return spark.read.schema(FOLDER_RECORD).parquet(self.path)
 
-    def read_stream(self, spark: SparkSession) -> DataFrame:
-        """Follow the folder from its first message."""
-        return spark.readStream.schema(FOLDER_RECORD).parquet(self.path)
+    def read_stream(self, spark: SparkSession, batch_bytes: int | None = None) -> DataFrame:
+        """Follow the folder from its first message, optionally in batches of about `batch_bytes` at most."""
+        return stream_files(spark, self.path, FOLDER_RECORD, batch_bytes)
 
     def publish(self, messages: DataFrame) -> None:
         """Append a batch of messages."""

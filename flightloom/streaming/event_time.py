@@ -9,17 +9,16 @@ A quiet or finished feed does not move the watermark. It may therefore carry hea
 `heartbeat` column holds a time, in epoch seconds, that the feed has reached. They only move the clock.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 ALLOWED_LATENESS = 600
 # Spark drops a row that lies exactly on the watermark, so the watermark stays one second further back.
 WATERMARK_DELAY = ALLOWED_LATENESS + 1
 
 HEARTBEAT = "heartbeat"
+# The name under which a batch's progress report tells how many rows were `set_aside`.
+ARRIVALS = "arrivals"
 
 
 def is_on_time(arrival: Column) -> Column:
@@ -53,7 +52,7 @@ def on_time_states(stream: DataFrame, counts: Column, *columns: str) -> DataFram
             F.when(heartbeat.isNull(), counts).alias("counts"),
             F.when(heartbeat.isNotNull() | counts, event_time).alias("event_time"),
         )
-        .observe("arrivals", F.count_if(~F.col("counts")).alias("set_aside"))
+        .observe(ARRIVALS, F.count_if(~F.col("counts")).alias("set_aside"))
         .where(F.col("event_time").isNotNull())
         .withWatermark("event_time", f"{WATERMARK_DELAY} seconds")
         .observe("clock", F.max("last_contact").alias("newest_contact"))
@@ -67,12 +66,6 @@ def on_time_aircraft(states: DataFrame, *columns: str) -> DataFrame:
     return on_time_states(states, is_on_time_aircraft(), "icao24", *columns)
 
 
-def set_aside_count(queries: Iterable[StreamingQuery]) -> int:
-    """How many rows `on_time_states` has set aside in the recent batches of these queries."""
-    metrics = (progress.observedMetrics for query in queries for progress in query.recentProgress)
-    return sum(observed["arrivals"]["set_aside"] for observed in metrics if "arrivals" in observed)
-
-
 def session_of(max_gap_seconds: int) -> Column:
     """A session window in which contacts may be up to `max_gap_seconds` apart, inclusive."""
     return F.session_window("event_time", f"{max_gap_seconds * 1000 + 500} milliseconds")

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,7 @@ from flightloom.ingest.messages import (
 from flightloom.ingest.snapshots import snapshot_messages
 from flightloom.schemas import FLIGHT, MESSAGE, STATE
 from flightloom.sources.topics import Topic
-from flightloom.streaming.runs import StreamRun
+from flightloom.streaming.runs import StreamRun, read_output
 from flightloom.workspace import scratch_folder
 
 POLL_INTERVAL_SECONDS = 120
@@ -50,15 +50,30 @@ def start_stamped_ingest(messages: DataFrame, run: StreamRun, folder: str) -> St
     return run.append(stamp_ingestion(states).select(FLIGHT.names), "landing", folder, ["ingestion_date"])
 
 
-def start_routing(messages: DataFrame, run: StreamRun, landing: str, quarantine: str) -> list[StreamingQuery]:
-    """Append usable states to `landing`, and all other messages with their bytes and reason to `quarantine`."""
+def start_routing(messages: DataFrame, run: StreamRun, root: str) -> StreamingQuery:
+    """Append usable states to `root/output=landing`, and other messages to `root/output=quarantine`.
+
+    A quarantined message keeps its bytes and its place on the topic, and gets a `reason`. One query
+    fills both folders, so a message is parsed once and both advance with the same commit.
+    """
     is_accepted = F.col("route") == ACCEPTED
-    accepted = classify_messages(messages).where(is_accepted).select("message_id", "broker_time", *STATE.names)
-    rejected = classify_messages(messages, fields=()).where(~is_accepted)
-    return [
-        run.append(accepted, "accepted", landing),
-        run.append(rejected.select(*MESSAGE.names, F.col("route").alias("reason")), "rejected", quarantine),
-    ]
+    routed = classify_messages(messages.select(MESSAGE.names)).withColumns(
+        {
+            "payload": F.when(~is_accepted, F.col("payload")),
+            "reason": F.when(~is_accepted, F.col("route")),
+            "output": F.when(is_accepted, "landing").otherwise("quarantine"),
+        }
+    )
+    return run.append(routed.drop("route"), "routing", root, partition_by=["output"])
+
+
+def read_routed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The landed states and the quarantined messages that `start_routing` has committed."""
+    routed = read_output(spark, root)
+    return (
+        routed.where(F.col("output") == "landing").select("message_id", "broker_time", *STATE.names),
+        routed.where(F.col("output") == "quarantine").select(*MESSAGE.names, "reason"),
+    )
 
 
 def start_fanout(messages: DataFrame, run: StreamRun, outputs: Mapping[str, str]) -> list[StreamingQuery]:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from flightloom.functions.clock import DAY, HOUR, floor_to
 from flightloom.ingest.messages import ACCEPTED, decode_messages
 from flightloom.learning.outliers import train_outlier_model
-from flightloom.schemas import FLIGHT
-from flightloom.sources.inputs import read_messages, read_snapshots, read_states
+from flightloom.schemas import FLIGHT, MESSAGE, SNAPSHOT
+from flightloom.sources.inputs import input_path, read_messages, read_states
 from flightloom.sources.topics import FolderTopic
 from flightloom.streaming import aircraft, alerts, landing, monitor, traffic
-from flightloom.streaming.event_time import WATERMARK_DELAY, is_on_time_aircraft, set_aside_count
-from flightloom.streaming.replay import Replay
+from flightloom.streaming.event_time import WATERMARK_DELAY, is_on_time_aircraft
+from flightloom.streaming.progress import set_aside_count
+from flightloom.streaming.replay import OrderedReplay, Replay, replay_in_any_order
 from flightloom.streaming.runs import read_output
 from flightloom.warehouse.versions import VersionedFolder
 from flightloom.workspace import scratch_folder
@@ -26,7 +27,7 @@ log = logging.getLogger(__name__)
 def snapshots_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the states of all polled snapshots, and return the messages as a consumer decodes them."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    replay = Replay(read_snapshots(spark, data_dir), F.unix_seconds("fetched_at"))
+    replay = replay_in_any_order(spark, input_path(data_dir, "api_snapshots"), SNAPSHOT, F.unix_seconds("fetched_at"))
     replay.play(partial(landing.start_publishing, topic=topic))
     published = topic.read(spark).where(F.col("snapshot_id").isNotNull())
     return decode_messages(published.select("snapshot_id", "state_index", "payload"))
@@ -39,10 +40,11 @@ def stream_ingest_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each message went: to the landing folder, or to the quarantine and why."""
-    accepted, rejected = scratch_folder(spark, "landing"), scratch_folder(spark, "quarantine")
-    _message_replay(spark, data_dir).play(partial(landing.start_routing, landing=accepted, quarantine=rejected))
-    states = read_output(spark, accepted).select("message_id", F.lit(ACCEPTED).alias("route"), "icao24")
-    others = read_output(spark, rejected).select(
+    root = scratch_folder(spark, "routed")
+    _message_replay(spark, data_dir).play(partial(landing.start_routing, root=root))
+    landed, quarantined = landing.read_routed(spark, root)
+    states = landed.select("message_id", F.lit(ACCEPTED).alias("route"), "icao24")
+    others = quarantined.select(
         "message_id",
         F.col("reason").alias("route"),
         F.coalesce(F.length("payload"), F.lit(0)).cast("long").alias("kept_bytes"),
@@ -72,7 +74,7 @@ def stream_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_country_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's figures for every five minutes of on-time messages."""
     folder = scratch_folder(spark, "country_metrics")
-    replay = _message_replay(spark, data_dir, close_windows=True)
+    replay = _ordered_message_replay(spark, data_dir)
     queries = replay.play(partial(traffic.start_country_metrics, folder=folder))
     log.info("%d messages were set aside as late, early or without a time", set_aside_count(queries))
     return read_output(spark, folder)
@@ -93,13 +95,13 @@ def stream_approx_country_summary(spark: SparkSession, data_dir: str) -> DataFra
 def stream_dedupe_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first on-time message of each aircraft signal."""
     start = partial(aircraft.start_deduplication, set_aside=scratch_folder(spark, "set_aside"))
-    return _output_of(start, _message_replay(spark, data_dir, close_windows=True))
+    return _output_of(start, _ordered_message_replay(spark, data_dir))
 
 
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live map's table after the last state: every aircraft's newest report."""
     table = VersionedFolder(spark, scratch_folder(spark, "latest_state"))
-    replay = Replay(read_states(spark, data_dir), F.col("ingestion_timestamp"))
+    replay = replay_in_any_order(spark, input_path(data_dir, "flight_states"), FLIGHT, F.col("ingestion_timestamp"))
     replay.play(partial(aircraft.start_latest_state, table=table))
     return table.read(FLIGHT)
 
@@ -154,22 +156,24 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's null counts in the message stream, and the messages at which the limits were exceeded."""
     counts, alerts_folder = VersionedFolder(spark, scratch_folder(spark, "nulls")), scratch_folder(spark, "alerts")
     start = partial(monitor.start_null_monitor, counts=counts, alerts_folder=alerts_folder)
-    _message_replay(spark, data_dir).play(start)
+    _ordered_message_replay(spark, data_dir, close_windows=False).play(start)
     return monitor.null_monitor_report(counts)
 
 
-def _message_replay(spark: SparkSession, data_dir: str, close_windows: bool = False) -> Replay:
+def _message_replay(spark: SparkSession, data_dir: str) -> Replay:
+    return replay_in_any_order(spark, input_path(data_dir, "flight_messages"), MESSAGE, F.unix_seconds("broker_time"))
+
+
+def _ordered_message_replay(spark: SparkSession, data_dir: str, close_windows: bool = True) -> Replay:
     arrival = F.unix_seconds("broker_time")
-    return Replay(read_messages(spark, data_dir), arrival, F.max(arrival) + DAY if close_windows else None)
+    return OrderedReplay(read_messages(spark, data_dir), arrival, F.max(arrival) + DAY if close_windows else None)
 
 
-def _state_replay(
-    spark: SparkSession, data_dir: str, *columns: str, final_heartbeat: Column | None = None
-) -> Replay:
+def _state_replay(spark: SparkSession, data_dir: str, *columns: str, final_heartbeat: Column | None = None) -> Replay:
     """The landed states' address, times and `columns`. By default the last heartbeat closes all windows."""
     arrival = F.col("ingestion_timestamp")
     recording = read_states(spark, data_dir).select("icao24", "last_contact", arrival, *columns)
-    return Replay(recording, arrival, F.max(arrival) + DAY if final_heartbeat is None else final_heartbeat)
+    return OrderedReplay(recording, arrival, F.max(arrival) + DAY if final_heartbeat is None else final_heartbeat)
 
 
 def _output_of(start: Callable, replay: Replay) -> DataFrame:

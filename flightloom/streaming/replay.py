@@ -1,14 +1,21 @@
-"""Running a streaming job over recorded history, to backfill its output or to try it out."""
+"""Running a streaming job over recorded history, to backfill its output or to try it out.
+
+A replay hands the recording to the job in instalments. The job is started for each one and stops when
+it has caught up, so every replay also goes through recovery from the checkpoint.
+"""
 
 import math
+from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from flightloom.operators.frames import estimated_bytes
 from flightloom.session import session_settings
 from flightloom.sources.files import Location
-from flightloom.operators.frames import estimated_bytes
+from flightloom.sources.parquet import stream_files
 from flightloom.streaming.event_time import HEARTBEAT
 from flightloom.streaming.runs import STATE_ON_DISK, Start, StreamRun, await_all
 from flightloom.workspace import scratch_folder
@@ -16,6 +23,10 @@ from flightloom.workspace import scratch_folder
 MEGABYTE = 1 << 20
 # How much of the recording one state partition takes at least, and at most in one instalment.
 MIN_PARTITION_BYTES, MAX_PARTITION_BYTES = 4 * MEGABYTE, 32 * MEGABYTE
+# The least share of an instalment that is worth a file, and so a task, of its own.
+MIN_FILE_BYTES = MEGABYTE // 4
+# How much each core reads between two commits when a recording is streamed where it lies.
+BATCH_BYTES_PER_CORE = 512 * MEGABYTE
 
 # On a mounted file system the default manager starts helper processes for every file it commits.
 MOUNTED_CHECKPOINTS = {
@@ -25,54 +36,29 @@ MOUNTED_CHECKPOINTS = {
 }
 
 
-class Replay:
-    """Feeds a recording to a file stream in instalments, in the order of `arrival` (epoch seconds).
-
-    The job is started for each instalment and stops when it has caught up, so every replay also goes
-    through recovery from the checkpoint. The number of instalments grows with the recording, which
-    keeps a batch, and the state that it builds, within what the cluster can hold.
-
-    `final_heartbeat`, an aggregate over the recording, tells the job at the end how far time has
-    moved on, so that it can close the windows that are still open.
-    """
-
-    def __init__(
-        self,
-        recording: DataFrame,
-        arrival: Column,
-        final_heartbeat: Column | None = None,
-        instalments: int | None = None,
-    ):
-        spark = self.spark = recording.sparkSession
-        folder = Location(spark, scratch_folder(spark, "replay"))
-        self._waiting, self._feed = folder / "waiting", folder / "feed"
-        self._run = StreamRun((folder / "progress").path, drain=True)
+class Replay(ABC):
+    """Runs a job over a recording of about `size` bytes, with as many state partitions as that calls for."""
 
-        size = estimated_bytes(recording)
-        wanted = max(spark.sparkContext.defaultParallelism, math.ceil(size / MIN_PARTITION_BYTES))
-        partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    def __init__(self, spark: SparkSession, size: int):
+        self.spark = spark
+        self._folder = Location(spark, scratch_folder(spark, "replay"))
+        self._cores = spark.sparkContext.defaultParallelism
+        wanted = max(self._cores, math.ceil(size / MIN_PARTITION_BYTES))
+        self._partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
         self._settings = {
-            "spark.sql.shuffle.partitions": str(partitions),
+            "spark.sql.shuffle.partitions": str(self._partitions),
             **(STATE_ON_DISK if size > MAX_PARTITION_BYTES else {}),
-            **(MOUNTED_CHECKPOINTS if folder.absolute().path.startswith("file:") else {}),
+            **(MOUNTED_CHECKPOINTS if self._folder.absolute().path.startswith("file:") else {}),
         }
-        instalments = instalments or max(2, math.ceil(size / (partitions * MAX_PARTITION_BYTES)))
-        numbered = _number_instalments(recording, arrival, final_heartbeat, instalments)
-        numbered.write.partitionBy("instalment").parquet(self._waiting.path)
-        self._schema = numbered.drop("instalment").schema
-        self._pending = sorted(self._waiting.names(), key=lambda name: int(name.partition("=")[2]))
-        self._feed.make_folder()
+        self._pending: list[str] = []
 
     def play_next(self, start: Start) -> list[StreamingQuery]:
         """Deliver the next instalment, if there is one, and run the job until it has caught up."""
-        if self._pending:
-            name = self._pending.pop(0)
-            (self._waiting / name).move_to(self._feed / name)
-        stream = self.spark.readStream.schema(self._schema).parquet(self._feed.path, recursiveFileLookup=True)
+        stream = self._deliver(self._pending.pop(0) if self._pending else None)
         # An extra batch to emit finished windows is needed only when no further instalment would do that.
         flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(not self._pending).lower()}
         with session_settings(self.spark, self._settings | flush):
-            queries = start(stream, self._run)
+            queries = start(stream, StreamRun((self._folder / "progress").path, drain=True))
         return await_all(queries)
 
     def play(self, start: Start) -> list[StreamingQuery]:
@@ -82,21 +68,83 @@ class Replay:
             queries += self.play_next(start)
         return queries
 
+    @abstractmethod
+    def _deliver(self, instalment: str | None) -> DataFrame:
+        """The stream of all instalments up to and including this one."""
+
+
+class FileReplay(Replay):
+    """Streams a folder of Parquet files where it lies, for jobs whose result does not depend on order.
+
+    Nothing is copied and every file is read once. The first instalment is a single file, so a job that
+    cannot run fails at once; the second is all the others, in batches of bounded size.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        recording = spark.read.schema(schema).parquet(path)
+        super().__init__(spark, estimated_bytes(recording))
+        self._path, self._schema = path, schema
+        self._pending = [*(row.file_name for row in recording.select("_metadata.file_name").head(1)), "*"]
+
+    def _deliver(self, instalment: str | None) -> DataFrame:
+        batch_bytes = self._cores * BATCH_BYTES_PER_CORE
+        return stream_files(self.spark, self._path, self._schema, batch_bytes, names=instalment or "*")
+
+
+class OrderedReplay(Replay):
+    """Copies a recording into instalments that follow each other in `arrival` (epoch seconds).
+
+    The number of instalments grows with the recording, which keeps a batch, and the state that it
+    builds, within what the cluster can hold. `final_heartbeat`, an aggregate over the recording, tells
+    the job at the end how far time has moved on, so that it can close the windows that are still open.
+    """
+
+    def __init__(
+        self,
+        recording: DataFrame,
+        arrival: Column,
+        final_heartbeat: Column | None = None,
+        instalments: int | None = None,
+    ):
+        size = estimated_bytes(recording)
+        super().__init__(recording.sparkSession, size)
+        self._waiting, self._feed = self._folder / "waiting", self._folder / "feed"
+        instalments = instalments or max(2, math.ceil(size / (self._partitions * MAX_PARTITION_BYTES)))
+        numbered, rows = _number_instalments(recording, arrival, final_heartbeat, instalments)
+        files = min(instalments * self._cores, size // MIN_FILE_BYTES + 1)
+        writer = numbered.write.option("maxRecordsPerFile", rows // files + 2)
+        writer.parquet(self._waiting.path, partitionBy="instalment")
+        self._schema = numbered.drop("instalment").schema
+        self._pending = sorted(self._waiting.names(), key=lambda name: int(name.partition("=")[2]))
+        self._feed.make_folder()
+
+    def _deliver(self, instalment: str | None) -> DataFrame:
+        if instalment:
+            (self._waiting / instalment).move_to(self._feed / instalment)
+        return self.spark.readStream.schema(self._schema).parquet(self._feed.path, recursiveFileLookup=True)
+
+
+def replay_in_any_order(spark: SparkSession, path: str, schema: StructType, arrival: Column) -> Replay:
+    """The cheapest replay of stored rows: a folder file by file, and a single file cut by `arrival`."""
+    if Location(spark, path).is_file():
+        return OrderedReplay(spark.read.schema(schema).parquet(path), arrival, instalments=2)
+    return FileReplay(spark, path, schema)
+
 
 def _number_instalments(
     recording: DataFrame, arrival: Column, final_heartbeat: Column | None, instalments: int
-) -> DataFrame:
-    """Cut the recording into equally long periods of arrival."""
+) -> tuple[DataFrame, int]:
+    """The recording cut into equally long periods of arrival, and its number of rows."""
     closing = F.lit(None) if final_heartbeat is None else final_heartbeat
-    first, last, heartbeat = recording.agg(F.min(arrival), F.max(arrival), closing).first()
+    rows, first, last, heartbeat = recording.agg(F.count("*"), F.min(arrival), F.max(arrival), closing).first()
     first, last = first or 0, last or 0
     period = math.ceil((last - first + 1) / instalments)
     numbered = recording.withColumn("instalment", F.floor((arrival - first) / period))
     if instalments > 2:
         numbered = numbered.hint("rebalance", "instalment")
     if heartbeat is None:
-        return numbered
+        return numbered, rows
     last_row = recording.sparkSession.range(1, numPartitions=1).select(
         F.lit(heartbeat).cast("long").alias(HEARTBEAT), F.lit((last - first) // period).alias("instalment")
     )
-    return numbered.unionByName(last_row, allowMissingColumns=True)
+    return numbered.unionByName(last_row, allowMissingColumns=True), rows

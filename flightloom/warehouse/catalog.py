@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flightloom import schemas
+from flightloom.functions.sql_text import quoted_name, quoted_text
+from flightloom.operators.frames import conform
 from flightloom.session import session_settings
 from flightloom.sources.files import Location
-from flightloom.operators.frames import conform
 from flightloom.warehouse.folders import Written, observed_write
-from flightloom.workspace import scratch_folder
+from flightloom.workspace import materialize, scratch_folder
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
@@ -44,11 +45,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, dataset: str, location: str):
         self.spark, self.dataset = spark, dataset
         self._location = Location(spark, location).absolute()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(dataset)} LOCATION {_text(self._location.path)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(dataset)} LOCATION {quoted_text(self._location.path)}")
 
     def qualified(self, name: str) -> str:
         """The name of a table or view of this dataset, quoted for use in SQL."""
-        return f"{_name(self.dataset)}.{_name(name)}"
+        return f"{quoted_name(self.dataset)}.{quoted_name(name)}"
 
     def table(self, name: str) -> Table:
         """A table of this dataset, which need not exist yet."""
@@ -64,13 +65,13 @@ class Warehouse:
         if table.exists():
             return table
         layout = {"column_order": spec.schema.names, "cluster_by": spec.cluster_by, "required": spec.required}
-        properties = ", ".join(f"'flightloom.{key}' = {_text(','.join(names))}" for key, names in layout.items())
-        columns = ", ".join(f"{_name(field.name)} {field.dataType.simpleString()}" for field in spec.schema)
-        partitioning = f"PARTITIONED BY ({_name(spec.day_column)})" if spec.day_column else ""
+        properties = ", ".join(f"'flightloom.{key}' = {quoted_text(','.join(names))}" for key, names in layout.items())
+        columns = ", ".join(f"{quoted_name(field.name)} {field.dataType.simpleString()}" for field in spec.schema)
+        partitioning = f"PARTITIONED BY ({quoted_name(spec.day_column)})" if spec.day_column else ""
         folder.make_folder()
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table.name} ({columns}) USING parquet {partitioning} "
-            f"LOCATION {_text(folder.path)} TBLPROPERTIES ({properties})"
+            f"LOCATION {quoted_text(folder.path)} TBLPROPERTIES ({properties})"
         )
         if spec.day_column and folder.any_name():
             self.spark.catalog.recoverPartitions(table.name)
@@ -96,7 +97,7 @@ class Table:
         """All rows, with the columns in their declared order; Spark itself moves the day to the end."""
         rows = self.spark.table(self.name)
         declared = self._layout("column_order")
-        return rows.select(*declared, *(name for name in rows.columns if name not in declared))
+        return rows.selectExpr(*map(quoted_name, dict.fromkeys([*declared, *rows.columns])))
 
     @property
     def required(self) -> list[str]:
@@ -119,9 +120,11 @@ class Table:
         return self._insert(rows, overwrite=False)
 
     def replace_all(self, rows: DataFrame) -> Written:
-        """Make `rows` the whole content."""
-        with session_settings(self.spark, {OVERWRITE_MODE: "static"}):
-            return self._insert(rows, overwrite=True)
+        """Make `rows` the whole content. If they cannot be computed, the old content stays."""
+        if self.day_column:
+            return self.replace_days(rows, self.days())
+        # Spark empties a table without partitions before it starts on the new rows.
+        return self._insert(materialize(rows), overwrite=True)
 
     def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> Written:
         """Replace the days that occur in `rows`, drop those of `days` that do not, and touch no other."""
@@ -134,14 +137,15 @@ class Table:
 
     def drop_days(self, days: Collection[date]) -> None:
         """Take whole days out of the table. Each is emptied first, as dropping alone would keep its rows."""
-        if not days:
+        stored = set(days).intersection(self.days()) if days else ()
+        partitions = [f"PARTITION ({quoted_name(self.day_column)} = '{day.isoformat()}')" for day in stored]
+        if not partitions:
             return
         nulls = ", ".join("NULL" for _ in self.spark.table(self.name).columns[1:])
-        for day in set(days).intersection(self.days()):
-            partition = f"PARTITION ({_name(self.day_column)} = '{day.isoformat()}')"
-            with session_settings(self.spark, {OVERWRITE_MODE: "static"}):
+        with session_settings(self.spark, {OVERWRITE_MODE: "static"}):
+            for partition in partitions:
                 self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} LIMIT 0")
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
 
     @cached_property
     def _properties(self) -> dict[str, str]:
@@ -162,11 +166,3 @@ class Table:
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty dataset whose files last as long as the application."""
     return Warehouse(spark, f"flightloom_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
-
-
-def _name(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

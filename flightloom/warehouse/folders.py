@@ -3,14 +3,15 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightloom.sources.files import Location
 from flightloom.operators.frames import conform, empty_frame
+from flightloom.sources.files import Location
 
 
 class Written(NamedTuple):
@@ -43,42 +44,52 @@ class DayFolders:
 
     def day_path(self, day: date) -> str:
         """The folder of one day."""
-        return f"{self.root.rstrip('/')}/{self.day_column}={day.isoformat()}"
+        return self._folder(day).path
+
+    def days(self) -> list[date]:
+        """The days that have a folder, in rising order."""
+        names = (name.partition("=") for name in self._root.names())
+        return [date.fromisoformat(value) for column, _, value in names if column == self.day_column]
 
     def has_day(self, day: date) -> bool:
         """Whether the day's folder holds data files."""
-        return Location(self.spark, self.day_path(day)).any_name() is not None
+        return self._folder(day).any_name() is not None
 
     def read(self) -> DataFrame:
         """All days, under the declared schema."""
-        return self._read([self.root] if Location(self.spark, self.root).exists() else [])
+        return self._read([self.root] if self._root.exists() else [])
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The given days, without listing any other folder. A day without a folder has no rows."""
         return self._read([self.day_path(day) for day in days if self.has_day(day)])
 
-    def replace_all(self, rows: DataFrame) -> None:
-        """Make `rows` the whole content."""
-        self._write(conform(rows, self.schema), "static")
+    def replace_all(self, rows: DataFrame) -> Written:
+        """Make `rows` the whole content. Anything below the root that is no day folder is left alone."""
+        return self.replace_days(rows, self.days())
 
     def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> Written:
         """Replace the days that occur in `rows`, empty those of `days` that do not, and touch no other.
 
         New files take the place of the old ones only after all tasks have succeeded.
         """
-        written = observed_write(conform(rows, self.schema), self.day_column, lambda r: self._write(r, "dynamic"))
-        nothing = empty_frame(self.spark, self.schema).drop(self.day_column)
-        for day in set(days) - written.days:
-            if self.has_day(day):
-                nothing.write.mode("overwrite").parquet(self.day_path(day))
+        written = observed_write(conform(rows, self.schema), self.day_column, self._write)
+        for day in filter(self.has_day, set(days) - written.days):
+            empty_frame(self.spark, self.schema).drop(self.day_column).write.parquet(self.day_path(day), "overwrite")
         return written
 
+    @cached_property
+    def _root(self) -> Location:
+        return Location(self.spark, self.root)
+
+    def _folder(self, day: date) -> Location:
+        return self._root / f"{self.day_column}={day.isoformat()}"
+
     def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.root)
-        return reader.parquet(*paths).select(self.schema.names)
+        return conform(reader.parquet(*paths), self.schema)
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = rows.write.option("partitionOverwriteMode", overwrite_mode)
+    def _write(self, rows: DataFrame) -> None:
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.root, mode="overwrite", partitionBy=self.day_column)

@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 from flightloom.errors import CheckFailed
 from flightloom.functions.clock import ingestion_day, utc_date
 from flightloom.operators.dedupe import first_per_key
-from flightloom.schemas import DATE, FLIGHT, LONG, MESSAGE, field_types, record
 from flightloom.operators.frames import estimated_bytes, first_count_mismatch
+from flightloom.schemas import DATE, FLIGHT, LONG, MESSAGE, field_types, record
+from flightloom.sources.topics import RETENTION
 from flightloom.warehouse.catalog import RAW_FLIGHTS_TABLE, Table, TableSpec, Warehouse
-from flightloom.warehouse.folders import DayFolders
-from flightloom.warehouse.loads import quarantine_incomplete
+from flightloom.warehouse.folders import DayFolders, Written
+from flightloom.warehouse.loads import split_incomplete
 from flightloom.warehouse.versions import VersionedFolder
 from flightloom.workspace import materialize
 
-TARGET_FILE_BYTES = 128 << 20
-RETENTION = timedelta(hours=168)
+MIN_FILE_BYTES, TARGET_FILE_BYTES = 2 << 20, 128 << 20
 CLUSTER_BY = RAW_FLIGHTS_TABLE.cluster_by
 
 DEDUPLICATED = record(**field_types(FLIGHT), copy_count=LONG)
@@ -27,15 +27,16 @@ MESSAGE_ARCHIVE_TABLE = TableSpec(
 )
 
 
-def deduplicate(states: DataFrame, target: DayFolders, quarantine: str) -> None:
+def deduplicate(states: DataFrame, target: DayFolders, quarantine: str) -> Written:
     """Store the first arrival of each aircraft signal, with its `copy_count`, as the content of `target`.
 
-    States without an address or a signal time go to `quarantine`.
+    States without an address or a signal time go to `quarantine`, also by day.
     """
     signal = ["icao24", "last_contact"]
-    known = quarantine_incomplete(states, signal, quarantine, mode="overwrite")
+    known, unknown = split_incomplete(states, signal)
+    DayFolders(target.spark, quarantine, unknown.schema).replace_days(unknown.hint("rebalance", "ingestion_date"))
     firsts = first_per_key(known, signal, ["ingestion_timestamp", "event_id"], count_as="copy_count")
-    target.replace_all(firsts.hint("rebalance", target.day_column))
+    return target.replace_all(firsts.hint("rebalance", target.day_column))
 
 
 def compact(landed: DataFrame, target: VersionedFolder, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -47,7 +48,10 @@ def compact(landed: DataFrame, target: VersionedFolder, target_file_bytes: int =
     spark = landed.sparkSession
     previous = target.latest()
     version = 0 if previous is None else previous + 1
-    files = max(math.ceil(estimated_bytes(landed) / target_file_bytes), 2)
+    size = estimated_bytes(landed)
+    # Data that would fill only a file or two is still shared among the cores, unless it is tiny.
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
+    files = max(math.ceil(size / target_file_bytes), busy_cores, 2)
     # A row's place in its landed file comes last, so ranges can also cut through a hot aircraft.
     order = ["ingestion_date", *CLUSTER_BY]
     (
@@ -65,20 +69,20 @@ def compact(landed: DataFrame, target: VersionedFolder, target_file_bytes: int =
 
 
 def compaction_report(landed: DataFrame, compacted: DataFrame) -> DataFrame:
-    """Per day: rows, events, files before and after, and whether every compacted file is in order."""
-    day, file = ingestion_day().alias("ingestion_date"), F.col("_metadata.file_path")
+    """Per day: rows, events, files before and after, and whether every compacted file is in order.
+
+    A file is in order if each of its keys ends before the next greater one begins, so only the first
+    and last place of each key are shuffled.
+    """
+    day, file, place = ingestion_day().alias("ingestion_date"), F.col("_metadata.file_path"), "_metadata.row_index"
     before = landed.groupBy(day).agg(F.count_distinct(file).alias("files_before"))
-    in_file = Window.partitionBy("file").orderBy("place")
+    end_of_lesser_key = F.lag("last", 1, -1).over(Window.partitionBy("file").orderBy(*CLUSTER_BY))
     order = (
-        compacted.select(
-            day,
-            F.xxhash64(file).alias("file"),
-            F.col("_metadata.row_index").alias("place"),
-            F.struct(*CLUSTER_BY).alias("key"),
-        )
-        .withColumn("in_order", F.coalesce(F.lag("key").over(in_file) <= F.col("key"), F.lit(True)))
+        compacted.groupBy(day, F.xxhash64(file).alias("file"), *CLUSTER_BY)
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .withColumn("in_order", end_of_lesser_key < F.col("first"))
         .groupBy("ingestion_date")
-        .agg(F.count_if(F.col("place") == 0).alias("files_after"), F.bool_and("in_order").alias("clustered"))
+        .agg(F.count_if(F.col("first") == 0).alias("files_after"), F.bool_and("in_order").alias("clustered"))
     )
     content = compacted.groupBy(day).agg(
         F.count("*").alias("row_count"), F.count_distinct("event_id").alias("event_count")

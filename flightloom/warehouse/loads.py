@@ -2,6 +2,7 @@
 
 import logging
 import operator
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import Enum
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightloom.errors import LoadRefused
-from flightloom.schemas import DATE, field_types, record
 from flightloom.operators.frames import estimated_bytes
+from flightloom.schemas import DATE, field_types, record
 from flightloom.warehouse.catalog import Table, TableSpec, Warehouse
 from flightloom.warehouse.folders import DayFolders
 
@@ -37,17 +38,11 @@ class LoadReport:
     bytes_loaded: int
 
 
-def quarantine_incomplete(
-    rows: DataFrame, required: list[str], quarantine: str, mode: str = "append"
-) -> DataFrame:
-    """Write the rows that lack a required field to `quarantine`, with a `reason`; return the others."""
-    if not required:
-        return rows
-    missing = F.concat_ws(", ", *(F.when(F.col(name).isNull(), name) for name in required))
-    is_complete = reduce(operator.and_, (F.col(name).isNotNull() for name in required))
-    rejected = rows.where(~is_complete).withColumn("reason", F.concat(F.lit("missing "), missing))
-    rejected.write.parquet(quarantine, mode)
-    return rows.where(is_complete)
+def split_incomplete(rows: DataFrame, required: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that have all required fields, and the others with a `reason`. Both filters reach the scan."""
+    missing = F.concat_ws(", ", *(F.when(F.isnull(name), name) for name in required))
+    is_complete = reduce(operator.and_, map(F.isnotnull, required), F.lit(True))
+    return rows.where(is_complete), rows.where(~is_complete).withColumn("reason", F.concat(F.lit("missing "), missing))
 
 
 def load_files(
@@ -64,7 +59,8 @@ def load_files(
     if mode is WriteMode.IF_EMPTY and not table.read().isEmpty():
         raise LoadRefused(f"{table.name} is not empty")
     rows = table.spark.read.schema(source_schema or table.read().schema).parquet(source)
-    accepted = quarantine_incomplete(rows, table.required, quarantine)
+    accepted, rejected = split_incomplete(rows, table.required)
+    rejected.write.parquet(quarantine, mode="append")
     written = table.replace_all(accepted) if mode is WriteMode.TRUNCATE else table.append(accepted)
     log.info("Loaded %d rows from %s into %s (%s)", written.rows, source, table.name, mode.value)
     return written.rows

@@ -2,7 +2,8 @@
 
 import json
 import logging
-from dataclasses import dataclass
+import uuid
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,12 @@ from pyspark.sql import functions as F
 from flightloom.analytics.traffic import flight_metrics, summarize_countries
 from flightloom.functions.clock import ingestion_day
 from flightloom.operators.dedupe import last_per_key
+from flightloom.operators.frames import conform, on_days
 from flightloom.schemas import RAW_FLIGHTS
 from flightloom.sources.files import Location
-from flightloom.operators.frames import conform, on_days
 from flightloom.warehouse.catalog import RAW_FLIGHTS_TABLE, Table
 from flightloom.warehouse.folders import DayFolders
-from flightloom.warehouse.loads import quarantine_incomplete
+from flightloom.warehouse.loads import split_incomplete
 from flightloom.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -56,25 +57,27 @@ def reconcile(states: DataFrame, delivery: DataFrame) -> DataFrame:
 def merge_delivery(table: Table, delivery: DataFrame, work_folder: str) -> MergeReport:
     """Upsert the last complete line of each delivered event, rewriting only the days that this affects.
 
-    Those days are first written in full to `work_folder`, which belongs to this one delivery and
-    also receives the rejected lines. The table is touched only after that. A merge that stopped is
-    run again with the same folder and picks up the prepared days, so even a day that was caught
-    between losing its old files and getting its new ones comes back.
+    Those days are first written in full to `work_folder`, which belongs to this one delivery; its
+    subfolder `rejected` receives the incomplete lines. The table is touched only after that. A merge
+    that stopped is run again with the same folder and picks up the prepared days, so even a day that
+    was caught between losing its old files and getting its new ones comes back.
     """
-    work = Location(table.spark, work_folder)
-    prepared, plan, applied = work / "days", work / "_PREPARED", work / "_APPLIED"
-    if not plan.exists():
-        complete = quarantine_incomplete(delivery, table.required, (work / "rejected").path, mode="overwrite")
-        winners, stored = _winners(complete), table.read()
-        report = _plan_merge(stored, winners)
-        _corrected(stored, winners, report.days).write.parquet(prepared.path, mode="overwrite")
-        plan.write_text(json.dumps([report.inserted, report.replaced, [str(day) for day in report.days]]))
-    inserted, replaced, days = json.loads(plan.read_text())
-    report = MergeReport(inserted, replaced, [date.fromisoformat(day) for day in days])
+    work, stored = Location(table.spark, work_folder), table.read()
+    plan_file, applied = work / "_PREPARED", work / "_APPLIED"
+    if not plan_file.exists():
+        complete, rejected = split_incomplete(delivery, table.required)
+        DayFolders(table.spark, (work / "rejected").path, rejected.schema).replace_days(rejected)
+        winners, folder = _winners(complete), f"days-{uuid.uuid4().hex}"
+        planned = _plan_merge(stored, winners)
+        _corrected(stored, winners, planned.days).write.parquet((work / folder).path)
+        plan_file.write_text(json.dumps({"folder": folder, **asdict(planned)}, default=date.isoformat))
+
+    plan = json.loads(plan_file.read_text())
+    report = MergeReport(plan["inserted"], plan["replaced"], [date.fromisoformat(day) for day in plan["days"]])
     if not applied.exists():
-        table.replace_days(table.spark.read.schema(table.read().schema).parquet(prepared.path), report.days)
+        table.replace_days(table.spark.read.schema(stored.schema).parquet((work / plan["folder"]).path), report.days)
         applied.write_text()
-    log.info("Merged into %s: %d rows inserted, %d replaced", table.name, inserted, replaced)
+    log.info("Merged into %s: %d rows inserted, %d replaced", table.name, report.inserted, report.replaced)
     return report
 
 

@@ -7,20 +7,11 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.analytics.traffic import flight_metrics, summarize_countries
+from flightloom.analytics.traffic import flight_metrics
 from flightloom.ingest.history import HOUR_FOLDERS
 from flightloom.operators.frames import conform, local_frame
-from flightloom.schemas import (
-    COUNTRY_SUMMARY,
-    DATE,
-    DELIVERY,
-    FLIGHT,
-    FLIGHT_METRICS,
-    INT,
-    LONG,
-    RAW_FLIGHTS,
-    record,
-)
+from flightloom.plans.aggregates import store_summary, summary_folders
+from flightloom.schemas import DATE, DELIVERY, FLIGHT, FLIGHT_METRICS, INT, LONG, RAW_FLIGHTS, record
 from flightloom.sources.files import Location
 from flightloom.sources.inputs import input_path, read_delivery, read_messages, read_states
 from flightloom.warehouse.catalog import FLIGHT_METRICS_TABLE, RAW_FLIGHTS_TABLE, TableSpec, scratch_warehouse
@@ -177,9 +168,9 @@ def upsert_raw_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_summary_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the country summary by day, then bring the days that the late delivery changes up to date."""
-    states = read_states(spark, data_dir)
-    summary = DayFolders(spark, scratch_folder(spark, "summary"), COUNTRY_SUMMARY, "flight_date")
-    summary.replace_days(summarize_countries(flight_metrics(states)))
+    states, root = read_states(spark, data_dir), scratch_folder(spark, "aggregates")
+    store_summary(states, root)
+    summary = summary_folders(spark, root)
     refresh_summary(summary, states, read_delivery(spark, data_dir))
     return summary.read()
 

@@ -8,7 +8,7 @@ from flightloom.analytics import queries
 from flightloom.analytics.sketches import frequent_callsigns
 from flightloom.definitions import sql_definition
 from tests import brute_force
-from tests.support import assert_rows, run_sql, tuples
+from tests.support import assert_rows, run_sql, tuples, utc
 
 LOCATED = "abs(latitude) <= 90 AND abs(longitude) <= 180"
 TRACKED = f"{LOCATED} AND icao24 IS NOT NULL AND time_position IS NOT NULL"
@@ -48,6 +48,21 @@ def test_sites_are_the_components_of_touching_cells(spark, data_dir):
     assert_rows(queries.ground_site_clusters(spark, data_dir), expected)
 
 
+def test_each_movement_counts_for_the_site_of_its_ground_report(spark, data_dir):
+    site_of = {row[:2]: row[3:5] for row in tuples(queries.ground_site_clusters(spark, data_dir))}
+    statement = f"""SELECT last_contact, is_landing, floor(ground.latitude * 128)::INT,
+                           floor(if(ground.longitude = 180, -180, ground.longitude) * 128)::INT
+                    FROM ({sql_definition("located_movements")})"""
+    days = defaultdict(list)
+    for contact, is_landing, *cell in tuples(run_sql(statement, data_dir)):
+        days[*site_of[tuple(cell)], utc(contact).date()].append((is_landing, utc(contact).hour))
+    expected = []
+    for key, movements in days.items():
+        kinds, hours = map(Counter, zip(*movements, strict=True))
+        expected.append((*key, kinds[False], kinds[True], max(hours.values())))
+    assert_rows(queries.airfield_movements(spark, data_dir), expected)
+
+
 def test_hub_scores_solve_the_random_walk(spark, data_dir):
     trips = [(row[1:3], row[3:5]) for row in tuples(run_sql(sql_definition("ground_trips"), data_dir))]
     departures, arrivals = (Counter(places) for places in zip(*trips, strict=True))

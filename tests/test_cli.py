@@ -5,8 +5,11 @@ import shlex
 import pytest
 
 from flightloom.cli import build_parser, main
+from flightloom.cli.batch import AGGREGATES
+from flightloom.cli.models import SCORERS
 from flightloom.cli.streams import MESSAGE_JOBS, STATE_JOBS
 from flightloom.definitions import sql_definition
+from flightloom.plans.aggregates import summary_folders
 from flightloom.sources.inputs import read_messages, read_states
 from tests.support import assert_matches_sql, data_files
 
@@ -16,7 +19,8 @@ def run(spark, tmp_path, awkward_dir):
     """Runs a command line, with {data}, {tmp}, {warehouse} and {stores} filled in; returns the exit status."""
     warehouse = f"--warehouse {tmp_path}/warehouse --dataset {tmp_path.name}"
     stores = f"--processed {tmp_path}/processed --lake {tmp_path}/lake {warehouse}"
-    return lambda line: main(shlex.split(line.format(data=awkward_dir, tmp=tmp_path, warehouse=warehouse, stores=stores)))
+    places = {"data": awkward_dir, "tmp": tmp_path, "warehouse": warehouse, "stores": stores}
+    return lambda line: main(shlex.split(line.format_map(places)))
 
 
 def test_snapshots_are_published_every_two_minutes_by_default():
@@ -25,8 +29,9 @@ def test_snapshots_are_published_every_two_minutes_by_default():
 
 
 def test_from_snapshots_to_a_checked_summary(spark, run, tmp_path, awkward_dir):
-    assert not run("publish-snapshots --source {data}/api_snapshots.parquet --target {tmp}/topic --progress {tmp}/p --drain")
-    assert not run("ingest --source {tmp}/topic --output {tmp}/landed --progress {tmp}/p --drain --stamp --debug")
+    once = " --progress {tmp}/p --drain"
+    assert not run("publish-snapshots --source {data}/api_snapshots.parquet --target {tmp}/topic" + once)
+    assert not run("ingest --source {tmp}/topic --output {tmp}/landed --stamp --debug --batch-bytes 1" + once)
     assert not run("refresh --processing_date 2024-03-06 --states {tmp}/landed {stores}")
     assert not run(f"sql 'SELECT * FROM {tmp_path.name}.country_summary' --output {{tmp}}/summary {{warehouse}}")
     expected = f"SELECT * FROM ({sql_definition('summary_of_snapshots')}) WHERE flight_date = '2024-03-06'"
@@ -65,7 +70,8 @@ def test_file_commands(run, capsys):
 
 
 def test_sql_reports_its_rows_and_fails_on_a_bad_statement(run, capsys):
-    assert not run("sql 'SELECT * FROM batch_runs WHERE run_id < :n AND run_type = :t' --param n=3 --param t=manual --data-dir {data}")
+    statement = "'SELECT * FROM batch_runs WHERE run_id < :n AND run_type = :t'"
+    assert not run(f"sql {statement} --param n=3 --param t=manual --data-dir {{data}}")
     assert capsys.readouterr().out.endswith("3 rows\n")
     assert run("sql 'SELECT * FROM nowhere'") == 1
 
@@ -77,11 +83,43 @@ def test_ready_made_queries_and_the_whole_platform(run, capsys):
     assert "missed_polls" in printed and "unique_aircraft" in printed
 
 
-@pytest.mark.parametrize("kind", ["faults", "regimes", "altitude"])
-def test_models_are_saved(run, tmp_path, kind):
-    inputs = "--states {data}/flight_states.parquet --verdicts {data}/anomaly_reviews.parquet"
-    assert not run(f"train {kind} {inputs} --model {{tmp}}/model")
+def test_a_day_is_doubled_only_when_appending_is_asked_for(spark, run, tmp_path):
+    assert not run("refresh --processing-date 2024-03-06 --states {data}/flight_states.parquet {stores}")
+    counts = []
+    for mode in ("", "", "--append"):
+        assert not run("load-day --processing-date 2024-03-06 --lake {tmp}/lake {warehouse} " + mode)
+        counts.append(spark.table(f"{tmp_path.name}.flight_metrics").count())
+    assert 0 < counts[0] == counts[1] == counts[2] / 2
+
+
+def test_archived_messages_are_landed_cleaned_and_published_again(spark, run, tmp_path):
+    assert not run("land --source {data}/flight_messages.parquet --target {tmp}/landed")
+    assert not run("check-values --states {tmp}/landed --quarantine {tmp}/bad")
+    assert not run("dedupe --states {tmp}/landed --target {tmp}/kept --quarantine {tmp}/unknown")
+    assert not run("republish --states {tmp}/kept --target {tmp}/topic")
+    landed, kept, topic = (spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("landed", "kept", "topic"))
+    assert 0 < topic == kept < landed
+
+
+def test_aggregates_are_stored_and_corrected(spark, run, tmp_path, awkward_dir):
+    places = "--states {data}/flight_states.parquet --aggregates {tmp}/aggregates"
+    assert not run(f"aggregate {' '.join(AGGREGATES)} {places}")
+    assert {path.name for path in (tmp_path / "aggregates").iterdir()} == set(AGGREGATES)
+    assert not run(f"correct-summary --delivery {{data}}/staged_flights.parquet {places}")
+    summary = summary_folders(spark, f"{tmp_path}/aggregates").read()
+    assert_matches_sql(summary, sql_definition("corrected_summary"), awkward_dir)
+    for _ in range(2):
+        assert not run("cube --states {data}/flight_states.parquet {warehouse}")
+    assert_matches_sql(spark.table(f"{tmp_path.name}.dashboard_cube"), sql_definition("traffic_cube"), awkward_dir)
+
+
+@pytest.mark.parametrize("kind", SCORERS)
+def test_models_are_saved_and_applied(spark, run, tmp_path, kind):
+    places = "--states {data}/flight_states.parquet --model {tmp}/model"
+    assert not run(f"train {kind} {places} --verdicts {{data}}/anomaly_reviews.parquet")
     assert data_files(tmp_path / "model")
+    assert not run(f"score {kind} {places} --output {{tmp}}/scores")
+    assert spark.read.parquet(f"{tmp_path}/scores").count()
 
 
 @pytest.mark.parametrize("job", MESSAGE_JOBS)

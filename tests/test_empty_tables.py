@@ -2,7 +2,7 @@
 
 import pytest
 
-from flightloom.cli.batch import QUERIES
+from flightloom.cli.reports import QUERIES
 from flightloom.errors import MissingData
 
 # These cannot do their work without data, and say so.

@@ -1,16 +1,19 @@
 """Decoding and encoding. The broken payloads and bodies here are made up for the tests."""
 
 import json
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from flightloom.errors import JobError
+from flightloom.functions.clock import HOUR
 from flightloom.ingest import queries
 from flightloom.ingest.audits import audit_snapshots, field_drift, offset_gaps
 from flightloom.ingest.history import land_messages
 from flightloom.ingest.messages import classify_messages, decode_messages
 from flightloom.ingest.snapshots import snapshot_states
+from flightloom.ingest.topic_usage import hourly_topic_load
 from flightloom.schemas import ANOMALY, COUNTRY_METRICS, FLIGHT, MESSAGE, SNAPSHOT, STATE, named_schema
 from flightloom.sources.inputs import read_messages
 from flightloom.sources.topics import FolderTopic, from_kafka_records, open_topic, to_kafka_records
@@ -52,6 +55,7 @@ def test_only_one_complete_json_object_is_a_message(spark):
         b'{"icao24": "a"}}',
         b'{"icao24": "a"}]',
         b'{"icao24": "a"} x',
+        b'{"icao24": "a"}],"closed":true}',
         b'{"icao24": "a"}{"icao24": "b"}',
         b'{"icao24": "a"}, {"icao24": "b"}',
         b'[{"icao24": "a"}]',
@@ -109,9 +113,20 @@ def test_a_repeated_offset_is_no_gap(spark):
     assert_rows(offset_gaps(frame(spark, records, MESSAGE)), [(0, 6, 8, 3, utc(2), utc(3))])
 
 
+def test_a_partition_is_over_its_size_limit_until_old_hours_expire(spark):
+    sizes = {0: 60, HOUR: 50, 2 * HOUR: 1}
+    records = [{"topic_partition": 0, "broker_time": utc(at), "payload": bytes(size)} for at, size in sizes.items()]
+    load = hourly_topic_load(frame(spark, records, MESSAGE), timedelta(hours=2), retention_bytes=100)
+    assert_rows(load.select("retained_bytes", "over_size_limit"), [(60, False), (110, True), (51, False)])
+
+
 def test_landing_again_leaves_each_message_once_under_the_same_id(spark, tmp_path):
     archive = messages(spark, b"{}", b"{}", None)
-    first, second = (sorted(tuples(land_messages(archive, str(tmp_path)).select("message_id", "event_id"))) for _ in "12")
+
+    def land() -> list[tuple]:
+        return sorted(tuples(land_messages(archive, str(tmp_path)).select("message_id", "event_id")))
+
+    first, second = land(), land()
     assert first == second and len({event_id for _, event_id in first}) == 3
     assert (tmp_path / "ingestion_date=2024-03-06" / "ingestion_hour=00").is_dir()
 
@@ -135,6 +150,7 @@ def test_a_kafka_consumer_starts_at_the_end_and_tolerates_lost_offsets():
     options = open_topic("kafka://one:9092,two:9092/flights").read_options()
     assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("one:9092,two:9092", "flights")
     assert (options["startingOffsets"], options["failOnDataLoss"]) == ("latest", "false")
+    assert open_topic("kafka://one:9092/flights").read_options(batch_bytes=4000)["maxOffsetsPerTrigger"] == "10"
     assert open_topic("hdfs://cluster/topic") == FolderTopic("hdfs://cluster/topic")
 
 

@@ -50,8 +50,8 @@ def test_estimates_beat_the_geometric_altitude_on_held_out_days(spark, samples,
     folder = str(samples / sample)
     geometric = read_states(spark, folder).select("event_id", "geo_altitude").distinct()
     rows = queries.impute_altitude(spark, folder).join(geometric, "event_id").toArrow().to_pandas()
-    model_error, plain_error = ((rows[name] - rows.baro_altitude).abs().median() for name in ("estimate", "geo_altitude"))
-    assert model_error <= 0.75 * plain_error
+    errors = rows[["estimate", "geo_altitude"]].sub(rows.baro_altitude, axis=0).abs().median()
+    assert errors.estimate <= 0.75 * errors.geo_altitude
 
 
 def test_faulty_altitudes_do_not_bend_the_fit(spark, tmp_path):
@@ -101,7 +101,8 @@ def test_outlier_scores_are_mahalanobis_distances(spark, data_dir):
     for phase in ("CLIMB", "DESCENT", "CRUISE"):
         values = np.array([row for row in history if phase_of(row[2]) == phase])
         models[phase] = values.mean(axis=0), np.linalg.inv(np.cov(values.T))
-    airborne = f"SELECT message_id, {', '.join(READINGS)} FROM ({sql_definition('decoded_messages')}) WHERE NOT on_ground"
+    decoded = sql_definition("decoded_messages")
+    airborne = f"SELECT message_id, {', '.join(READINGS)} FROM ({decoded}) WHERE NOT on_ground"
     expected = []
     for message_id, *values in tuples(run_sql(airborne, data_dir).drop_null()):
         mean, precision = models[phase_of(values[2])]

@@ -14,7 +14,7 @@ from flightloom.operators.graphs import hop_counts, page_rank
 from flightloom.operators.linking import LinkRule, link_points
 from flightloom.operators.percentiles import exact_percentiles
 from flightloom.operators.proximity import Axis, nearby_pairs
-from flightloom.operators.sequences import Timeline, adjacent_pairs
+from flightloom.operators.sequences import Timeline, adjacent_pairs, with_previous
 from flightloom.operators.simplify import simplify_lines
 from flightloom.operators.totals import Measure, hot_keys, with_group_totals, with_running_total
 from flightloom.schemas import DOUBLE, LONG, STRING, record
@@ -75,12 +75,17 @@ def test_a_point_sees_its_successor_across_a_block_border(spark, points):
 
 @pytest.mark.parametrize("block_bits", [0, 3, 20])
 def test_adjacent_pairs_reach_across_empty_blocks(spark, points, block_bits):
-    rises = F.col("value") > F.col("previous.value")
-    pairs = adjacent_pairs(local_frame(spark, points, POINT), ["key"], ["time"], F.shiftright("time", block_bits), rises)
+    block, rises = F.shiftright("time", block_bits), F.col("value") > F.col("previous.value")
+    pairs = adjacent_pairs(local_frame(spark, points, POINT), ["key"], ["time"], block, rises)
     expected = [(a[0], a[1], b[1]) for a, b in pairwise(points) if a[0] == b[0] and b[2] > a[2]]
     assert_rows(pairs.select("key", F.col("previous.time").alias("since"), "time"), expected)
 
 
+def test_only_the_first_row_of_a_key_has_no_previous_one(spark, points):
+    rows = with_previous(local_frame(spark, points, POINT), ["key"], ["time"], F.shiftright("time", 3), F.lit(False))
+    assert_rows(rows, [(*next(group), None) for _, group in groupby(points, key=lambda point: point[0])])
+
+
 def test_percentiles_are_exact_across_bins(spark, chance):
     rows = [(key, 0, chance.choice([5, 5, chance.randrange(-(10**6), 10**6)])) for key in "a" * 300 + "bbcccd"]
     percents = {"least": 1, "middle": 50, "high": 95, "greatest": 100}

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from flightloom.cli.batch import AGGREGATES
 from flightloom.errors import CheckFailed, MissingData
 from flightloom.functions.clock import DAY
 from flightloom.plans import daily, end_to_end
@@ -73,6 +74,12 @@ def test_a_resumed_backfill_redoes_nothing(spark, stores, states, tmp_path):
     assert_rows(backfill_report(stores, DAYS), [(day, *row) for day, row in zip(DAYS, expected, strict=True)])
 
 
+@pytest.mark.parametrize("kind", AGGREGATES)
+def test_rebuilding_an_aggregate_leaves_each_row_once(states, tmp_path, kind):
+    first, second = (AGGREGATES[kind](states, str(tmp_path)).count() for _ in range(2))
+    assert first == second > 0
+
+
 def poll(spark, folder: str, snapshot_id: int) -> None:
     body = '{"states": [["a", "", "X"], null, [null]]}'
     record = {"snapshot_id": snapshot_id, "fetched_at": utc(MIDNIGHT), "http_status": 200, "body": body}

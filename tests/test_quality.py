@@ -1,4 +1,4 @@
-"""The gate as a scheduler calls it, and the schema check."""
+"""The gate as a scheduler calls it, the schema check, the quarantine and drift."""
 
 from datetime import date
 
@@ -9,6 +9,8 @@ from flightloom.analytics.traffic import flight_metrics
 from flightloom.errors import CheckFailed
 from flightloom.functions.clock import DAY
 from flightloom.quality import queries
+from flightloom.quality.checks import quarantine_bad_values
+from flightloom.quality.drift import daily_drift
 from flightloom.quality.gate import enforce_gate, gate_history
 from flightloom.schemas import BATCH_RUN
 from tests.support import MIDNIGHT, assert_rows, frame, state, utc
@@ -80,3 +82,19 @@ def test_only_the_metrics_table_has_the_expected_schema(spark, data_dir):
     ]
     mistyped = ("flight_states", "STRING", "Field ingestion_date has type STRING, expected DATE")
     assert_rows(findings.where("NOT passed").select("table_name", "actual_type", "message"), [*missing, mistyped])
+
+
+def test_bad_rows_are_quarantined_once_with_the_names_of_their_fields(spark, tmp_path):
+    rows = [state(event_id="a", icao24="ABC123", velocity=-1.0), state(event_id="b", squawk="7780"), state(icao24=None)]
+    for _ in range(2):
+        quarantine_bad_values(frame(spark, rows), str(tmp_path))
+    quarantined = spark.read.parquet(str(tmp_path)).select("event_id", "bad_fields")
+    assert_rows(quarantined, [("a", ["icao24", "velocity"]), ("b", ["squawk"])])
+
+
+def test_a_switch_from_metres_to_feet_is_a_major_shift(spark):
+    units = {0: 1.0, 1: 1.0, 3: 3.28}
+    rows = [state(day * DAY, baro_altitude=unit * n * 100) for day, unit in units.items() for n in range(120)]
+    shifts = daily_drift(frame(spark, rows)).where("is_major_shift")
+    expected = [(date(2024, 3, 9), "baro_altitude", date(2024, 3, 7))]
+    assert_rows(shifts.select("ingestion_date", "reading", "compared_date"), expected)

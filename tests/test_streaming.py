@@ -1,6 +1,12 @@
-"""What only streams can get wrong: batch boundaries, crashes, and state that is never dropped."""
+"""What only streams can get wrong: batch boundaries, crashes, and state that is never dropped.
+
+The messages here, corrupted ones included, are made up for the tests.
+"""
 
 import json
+import logging
+import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -14,13 +20,15 @@ from flightloom.functions.clock import DAY
 from flightloom.functions.flight import Limits
 from flightloom.schemas import FLIGHT, MESSAGE, SNAPSHOT, STATE
 from flightloom.sources.inputs import read_messages, read_states
+from flightloom.sources.parquet import stream_files
 from flightloom.sources.topics import FolderTopic
 from flightloom.streaming import aircraft, alerts, landing, monitor, queries, traffic
-from flightloom.streaming.event_time import WATERMARK_DELAY, is_on_time_aircraft, set_aside_count
-from flightloom.streaming.replay import Replay
+from flightloom.streaming.event_time import WATERMARK_DELAY, is_on_time_aircraft
+from flightloom.streaming.progress import batch_report, logged_progress, set_aside_count
+from flightloom.streaming.replay import OrderedReplay, replay_in_any_order
 from flightloom.streaming.runs import StreamRun, await_all, read_output
 from flightloom.warehouse.versions import VersionedFolder
-from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, frame, run_sql, state, tuples, utc
+from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, data_files, frame, run_sql, state, tuples, utc
 
 
 class Feed:
@@ -65,7 +73,7 @@ def message(message_id: int, second: int = 0, delay: int = 0, **fields) -> dict:
 
 
 def state_rows(finished: list) -> int:
-    return sum(operator.numRowsTotal for operator in finished[-1].lastProgress.stateOperators)
+    return batch_report(finished[-1].lastProgress).state_rows
 
 
 @pytest.mark.parametrize(
@@ -93,11 +101,11 @@ def test_signal_loss_does_not_depend_on_the_cuts(spark, awkward_dir, tmp_path):
     assert_matches_sql(read_output(spark, str(tmp_path)), sql_definition("signal_losses"), awkward_dir)
 
 
-def busy_cuts(recording, final_heartbeat) -> Replay:
+def busy_cuts(recording, final_heartbeat) -> OrderedReplay:
     """Seven instalments of equally many rows, so that the cuts fall where the traffic is."""
     cuts = recording.approxQuantile("ingestion_timestamp", [n / 7 for n in range(1, 7)], 0)
     place = sum((F.col("ingestion_timestamp") >= cut).cast("int") for cut in cuts)
-    return Replay(recording, place, final_heartbeat, instalments=7)
+    return OrderedReplay(recording, place, final_heartbeat, instalments=7)
 
 
 def test_a_window_waits_for_the_last_message_that_can_be_on_time(messages):
@@ -132,18 +140,31 @@ def test_ordinary_traffic_settles_waiting_emergencies(states):
     states.deliver(start, state(898, squawk="7700"), state(899, squawk="7700"))
     states.deliver(start, state(8099, on_ground=True))
     states.deliver(start, state(9000, icao24="other"))
-    assert_rows(states.read().select("last_contact", "seconds_to_ground"), [(MIDNIGHT + 898, None), (MIDNIGHT + 899, 7200)])
+    outcomes = states.read().select("last_contact", "seconds_to_ground")
+    assert_rows(outcomes, [(MIDNIGHT + 898, None), (MIDNIGHT + 899, 7200)])
 
 
-def test_a_repeated_batch_lands_nothing_twice(spark, messages, tmp_path):
-    start = partial(landing.start_routing, landing=messages.output, quarantine=f"{tmp_path}/quarantine")
+def test_a_repeated_batch_lands_nothing_twice(spark, messages):
+    start = partial(landing.start_routing, root=messages.output)
     messages.deliver(start, message(1), message(2) | {"payload": b"\xff", "msg_offset": 77})
     messages.lose_last_commit()
     messages.deliver(start)
     messages.deliver(start, message(3))
-    assert_rows(messages.read().select("message_id"), [(1,), (3,)])
-    quarantined = read_output(spark, f"{tmp_path}/quarantine").select("msg_offset", "payload", "reason")
-    assert_rows(quarantined, [(77, b"\xff", "malformed")])
+    landed, quarantined = landing.read_routed(spark, messages.output)
+    assert_rows(landed.select("message_id"), [(1,), (3,)])
+    assert_rows(quarantined.select("msg_offset", "payload", "reason"), [(77, b"\xff", "malformed")])
+    assert set(STATE.names) < set(landed.columns)
+
+
+def test_a_source_that_delivers_out_of_order_is_warned_of(spark, messages, caplog):
+    start = partial(traffic.start_country_metrics, folder=messages.output)
+    messages.deliver(start, message(1, DAY))
+    with caplog.at_level(logging.WARNING, "flightloom"), logged_progress(spark):
+        messages.deliver(start, message(2, 0), message(3, 0, delay=DAY))
+        deadline = time.monotonic() + 30
+        while not caplog.records and time.monotonic() < deadline:
+            time.sleep(0.1)
+    assert "rows=2, set_aside=1, behind_watermark=1" in caplog.text
 
 
 def test_a_repeated_batch_is_not_counted_twice_in_the_summary(spark, messages):
@@ -178,7 +199,8 @@ def test_a_breach_is_alerted_once_in_its_own_batch(spark, messages, tmp_path):
     messages.deliver(start)
     messages.deliver(start, message(6, 6, icao24=None))
     assert_rows(spark.read.parquet(folder).select("batch_id", "breach_message_id"), [(1, 5)])
-    assert_rows(monitor.null_monitor_report(counts).select("total_rows", "null_count", "breach_message_id"), [(6, 5, 5)])
+    report = monitor.null_monitor_report(counts)
+    assert_rows(report.select("total_rows", "null_count", "breach_message_id"), [(6, 5, 5)])
 
 
 def test_limits_are_parameters_and_an_absurd_clock_stops_nothing(messages):
@@ -237,6 +259,31 @@ def test_a_replay_delivers_every_row_once_and_in_order(spark, awkward_dir):
     def note(batch, _):
         batches.append(batch.agg(F.min("broker_time"), F.max("broker_time"), F.count("*")).first())
 
-    Replay(recording, F.unix_seconds("broker_time"), instalments=12).play(lambda s, run: run.for_each_batch(s, "n", note))
-    bounds = [time for batch in batches for time in batch[:2]]
+    replay = OrderedReplay(recording, F.unix_seconds("broker_time"), instalments=12)
+    replay.play(lambda stream, run: run.for_each_batch(stream, "notes", note))
+    bounds = [bound for batch in batches for bound in batch[:2]]
     assert len(batches) > 5 and bounds == sorted(bounds) and sum(batch[2] for batch in batches) == recording.count()
+
+
+def test_a_folder_is_replayed_in_place_however_old_its_files_are(spark, tmp_path):
+    recording = tmp_path / "recording"
+    frame(spark, [message(number) for number in range(30)], MESSAGE).repartition(3).write.parquet(str(recording))
+    for years, path in enumerate(sorted(data_files(recording), key=os.path.getsize)):
+        os.utime(path, (MIDNIGHT, MIDNIGHT + years * 365 * DAY))
+    before = data_files(recording)
+
+    replay = replay_in_any_order(spark, str(recording), MESSAGE, F.unix_seconds("broker_time"))
+    start = partial(landing.start_fanout, outputs={"copy": f"{tmp_path}/copy"})
+    replay.play_next(start)
+    assert 0 < read_output(spark, f"{tmp_path}/copy").count() < 30
+    replay.play(start)
+    assert_rows(read_output(spark, f"{tmp_path}/copy").select("message_id"), [(number,) for number in range(30)])
+    assert data_files(recording) == before
+
+
+def test_a_backlog_is_worked_off_in_batches_of_bounded_size(spark, tmp_path):
+    for number in range(3):
+        frame(spark, [message(number)], MESSAGE).write.parquet(f"{tmp_path}/topic", "append")
+    stream = stream_files(spark, f"{tmp_path}/topic", MESSAGE, batch_bytes=1)
+    (query,) = await_all(landing.start_ingest(stream, StreamRun(f"{tmp_path}/progress", drain=True), f"{tmp_path}/out"))
+    assert [batch_report(progress).rows for progress in query.recentProgress] == [1, 1, 1]

@@ -6,7 +6,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException, ParseException
+from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import functions as F
 
 from flightloom.analytics.traffic import flight_metrics, summarize_countries
@@ -15,7 +15,7 @@ from flightloom.functions.clock import DAY, HOUR
 from flightloom.operators.frames import conform
 from flightloom.schemas import COUNTRY_SUMMARY, DELIVERY, FLIGHT, LONG, MESSAGE, RAW_FLIGHTS, field_types, record
 from flightloom.warehouse import exports, housekeeping
-from flightloom.warehouse.catalog import RAW_FLIGHTS_TABLE, Table, Warehouse
+from flightloom.warehouse.catalog import RAW_FLIGHTS_TABLE, Table, TableSpec, Warehouse
 from flightloom.warehouse.exports import export_table, read_export
 from flightloom.warehouse.folders import DayFolders
 from flightloom.warehouse.lake import copy_tree, folder_totals, list_files, publish_day
@@ -96,6 +96,24 @@ def test_write_modes(raw_table, delivery, tmp_path):
     assert load(WriteMode.IF_EMPTY) == "aad"
 
 
+@pytest.mark.parametrize("day_column", ["ingestion_date", None])
+def test_a_replacement_that_fails_leaves_the_old_content(spark, warehouse, three_days, day_column):
+    table = warehouse.create_table(TableSpec("states", RAW_FLIGHTS, day_column))
+    table.append(three_days)
+    with pytest.raises(PySparkException, match="unreadable"):
+        table.replace_all(spark.range(3).select(F.raise_error("unreadable").alias("event_id")))
+    assert table.read().count() == 3
+
+
+def test_replacing_all_day_folders_spares_whatever_else_is_there(spark, three_days, tmp_path):
+    (tmp_path / "_notes.txt").write_text("keep")
+    folders = DayFolders(spark, str(tmp_path), RAW_FLIGHTS)
+    folders.replace_all(three_days)
+    folders.replace_all(three_days.where("event_id = 'b'"))
+    assert_rows(folders.read().select("event_id"), [("b",)])
+    assert (tmp_path / "_notes.txt").exists()
+
+
 def test_the_raw_table_is_ordered_inside_its_files(spark, warehouse):
     table = warehouse.create_table(RAW_FLIGHTS_TABLE)
     table.append(frame(spark, [state(origin_country="CAB"[n % 3], icao24=str(n * 7 % 10)) for n in range(30)]))
@@ -172,7 +190,8 @@ def test_exports_can_be_read_without_spark(spark, tmp_path):
         export_table(rows, f"{tmp_path}/{file_format}", file_format)
     with next(tmp_path.glob("csv/*.csv")).open(newline="") as lines:
         assert list(csv.reader(lines)) == [rows.columns, *([text, "00"] for text in texts)]
-    assert [json.loads(line)["callsign"] for line in next(tmp_path.glob("json/*.json")).read_text().splitlines()] == texts
+    with next(tmp_path.glob("json/*.json")).open() as lines:
+        assert [json.loads(line)["callsign"] for line in lines] == texts
     container = next(tmp_path.glob("avro/*.avro")).read_bytes()
     assert container.startswith(b"Obj\x01") and b'"name":"callsign"' in container
 
@@ -253,6 +272,7 @@ def test_deduplication_quarantines_states_without_a_signal(spark, tmp_path):
 
 
 def test_a_parameter_is_always_a_value(spark):
+    # An injection attempt, made up for the test.
     hostile = "x' OR '1' = '1"
     result = run_statement(spark, "SELECT :text AS text FROM range(3) WHERE 'x' != :text", {"text": hostile})
     assert result.row_count == 3 and result.rows.first().text == hostile
