@@ -53,24 +53,30 @@ def find_encounters(states: DataFrame) -> DataFrame:
     )
 
 
-def link_tracks(states: DataFrame, rule: LinkRule = PLAUSIBLE_MOVE) -> DataFrame:
+def link_tracks(
+    states: DataFrame, rule: LinkRule = PLAUSIBLE_MOVE, crowded_rows: int = CROWDED_ADDRESS_ROWS
+) -> DataFrame:
     """Each located event with its track: the events of one address and callsign joined by plausible moves.
 
     Aircraft that send the same address fall into different tracks. A track is named by its least event id.
+    An address with `crowded_rows` is cut into smaller pieces of work, which does not change the result.
     """
     sighting = ("time_position", "icao24", "callsign", "latitude", "longitude")
     located = states.where(F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & has_valid_position())
-    # One sighting may be served again under any number of event ids; one node per salt stands for them.
-    same_node = Window.partitionBy(*sighting, "salt")
-    events = materialize(
-        distinct_events(located, *sighting)
-        .withColumn("salt", salt("event_id"))
-        .withColumns({"node": F.min("event_id").over(same_node), "weight": F.count("*").over(same_node)})
+    is_crowded = F.col("icao24").isin(hot_keys(located, "icao24", crowded_rows))
+    events = distinct_events(located, *sighting)
+    # A crowded address may repeat one sighting under any number of event ids; one node per salt stands for them.
+    same_node = Window.partitionBy(*sighting, salt("event_id"))
+    crowded = materialize(
+        events.where(is_crowded).withColumns(
+            {"node": F.min("event_id").over(same_node), "weight": F.count("*").over(same_node)}
+        )
     )
     is_node = F.col("node") == F.col("event_id")
-    is_crowded = F.col("icao24").isin(hot_keys(located, "icao24", CROWDED_ADDRESS_ROWS))
-    nodes = link_points(events.where(is_node), ["icao24", "callsign"], "time_position", rule, is_crowded, ["icao24"])
-    repeats = events.where(~is_node).select("event_id", "node").join(nodes.where(F.col("weight") > 1), "node")
+    points = events.where(~is_crowded).withColumns({"node": F.col("event_id"), "weight": F.lit(1)})
+    points = points.unionByName(crowded.where(is_node))
+    nodes = link_points(points, ["icao24", "callsign"], "time_position", rule, is_crowded, keep=["icao24"])
+    repeats = crowded.where(~is_node).select("event_id", "node").join(nodes.where(F.col("weight") > 1), "node")
     return (
         nodes.withColumn("event_id", F.col("node"))
         .unionByName(repeats)

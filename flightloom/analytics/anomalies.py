@@ -1,11 +1,12 @@
 """Readings outside the believable envelope: single anomalies, daily rates and lasting episodes."""
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightloom.functions.clock import ingestion_day, instant
+from flightloom.functions.clock import ingestion_day, instant, time_stamp
 from flightloom.functions.flight import DEFAULT_LIMITS, READINGS, Limits
 from flightloom.operators.dedupe import distinct_events
 from flightloom.operators.sequences import Timeline
@@ -14,7 +15,9 @@ from flightloom.operators.totals import Measure
 EPISODE_GAP_SECONDS = 600
 
 
-def detect_anomalies(states: DataFrame, limits: Limits = DEFAULT_LIMITS, keep: Sequence[str] = ()) -> DataFrame:
+def detect_anomalies(
+    states: DataFrame, limits: Limits = DEFAULT_LIMITS, keep: Sequence[str] = (), as_of: datetime | None = None
+) -> DataFrame:
     """The columns in `keep` and the anomaly schema for each limit that a state breaks; batch or stream."""
     return (
         states.where(limits.any_broken())
@@ -30,7 +33,7 @@ def detect_anomalies(states: DataFrame, limits: Limits = DEFAULT_LIMITS, keep: S
             "vertical_rate",
             "anomaly_type",
             "confidence",
-            F.current_timestamp().alias("detection_time"),
+            time_stamp(as_of).alias("detection_time"),
         )
     )
 

@@ -3,12 +3,12 @@
 Averages skip nulls, and a null country is a group like any other.
 """
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightloom.functions.clock import HOUR, floor_to, ingestion_day
+from flightloom.functions.clock import HOUR, floor_to, ingestion_day, time_stamp
 from flightloom.functions.flight import DEFAULT_LIMITS, Limits, altitude_km, flight_phase, is_airborne, speed_kmh
 from flightloom.functions.geo import grid_cell, has_valid_position, wrap_longitude
 from flightloom.operators.dedupe import distinct_events
@@ -18,9 +18,7 @@ ZOOM_LEVELS = (1, 4, 16)
 AIRBORNE_FOR_SECONDS = 300
 
 
-def flight_metrics(
-    states: DataFrame, processing_time: datetime | None = None, limits: Limits = DEFAULT_LIMITS
-) -> DataFrame:
+def flight_metrics(states: DataFrame, limits: Limits = DEFAULT_LIMITS, as_of: datetime | None = None) -> DataFrame:
     """One row per state with everyday units, its flight phase and whether it breaks a limit."""
     return states.withColumns(
         {
@@ -29,7 +27,7 @@ def flight_metrics(
             "flight_phase": flight_phase(),
             "is_anomaly": limits.any_broken(),
             "ingestion_date": ingestion_day(),
-            "processing_time": F.lit(processing_time or datetime.now(UTC)),
+            "processing_time": time_stamp(as_of),
         }
     ).select(FLIGHT_METRICS.names)
 
@@ -44,7 +42,7 @@ def summarize_countries(metrics: DataFrame) -> DataFrame:
     )
 
 
-def country_windows(states: DataFrame, window: str) -> DataFrame:
+def country_windows(states: DataFrame, window: str, as_of: datetime | None = None) -> DataFrame:
     """Each country's figures per tumbling window of the column `event_time`, for a batch or a stream."""
     return (
         states.groupBy(F.window("event_time", window), "origin_country")
@@ -59,7 +57,7 @@ def country_windows(states: DataFrame, window: str) -> DataFrame:
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
             "*",
-            F.current_timestamp().alias("processing_time"),
+            time_stamp(as_of).alias("processing_time"),
         )
         .drop("window")
     )

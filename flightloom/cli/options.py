@@ -7,12 +7,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flightloom.plans.aggregates import CUBE_TABLE
-from flightloom.plans.daily import MetricsStores, metrics_folders
+from flightloom.plans.daily import MetricsStores, metrics_folders, restore_summary_view
 from flightloom.schemas import FLIGHT
-from flightloom.sources.files import Location
-from flightloom.warehouse.catalog import FLIGHT_METRICS_TABLE, RAW_FLIGHTS_TABLE, Warehouse
-from flightloom.warehouse.housekeeping import MESSAGE_ARCHIVE_TABLE
+from flightloom.warehouse.catalog import Warehouse
 
 Option = tuple[tuple[str, ...], dict[str, Any]]
 Handler = Callable[[SparkSession, Namespace], None]
@@ -77,12 +74,10 @@ def open_states(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def open_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    """The dataset, with the standard tables found in its folder declared again if the catalog lacks them."""
+    """The dataset named by the options in `WAREHOUSE`, with the tables and the view of earlier commands."""
     warehouse = Warehouse(spark, options.dataset, options.warehouse)
-    stored = Location(spark, options.warehouse).names()
-    for spec in (RAW_FLIGHTS_TABLE, FLIGHT_METRICS_TABLE, MESSAGE_ARCHIVE_TABLE, CUBE_TABLE):
-        if spec.name in stored:
-            warehouse.create_table(spec)
+    warehouse.restore_tables()
+    restore_summary_view(warehouse)
     return warehouse
 
 

@@ -13,10 +13,11 @@ from flightloom.functions.flight import Limits
 from flightloom.schemas import FLIGHT, SNAPSHOT
 from flightloom.session import session_settings
 from flightloom.sources.parquet import stream_files
+from flightloom.sources.responses import stream_responses
 from flightloom.sources.topics import open_topic
 from flightloom.streaming import aircraft, alerts, landing, monitor, traffic
-from flightloom.streaming.progress import logged_progress
-from flightloom.streaming.runs import STATE_ON_DISK, Start, StreamRun, await_all
+from flightloom.streaming.progress import await_and_log
+from flightloom.streaming.runs import STATE_ON_DISK, Start, StreamRun
 from flightloom.warehouse.versions import VersionedFolder
 
 commands = Commands()
@@ -50,15 +51,19 @@ STATE_JOBS = {
 
 @commands.add(
     "publish-snapshots",
-    required("--source", "Parquet location that the pollers store their responses in"),
+    required("--source", "location that the pollers store their responses in"),
+    option("--json", action="store_true", help="the source holds one JSON file per response, not Parquet files"),
     required("--target", "kafka://host:port/topic, or a folder standing in for it"),
     option("--interval", type=int, default=landing.POLL_INTERVAL_SECONDS, help="seconds (default: %(default)s)"),
     *PROGRESS,
 )
 def publish_snapshots(spark: SparkSession, options: Namespace) -> None:
     """Turn polled snapshots into one message per aircraft state."""
-    start = partial(landing.start_publishing, topic=open_topic(options.target))
-    _run(start, stream_files(spark, options.source, SNAPSHOT, options.batch_bytes), options)
+    if options.json:
+        snapshots = stream_responses(spark, options.source, options.batch_bytes)
+    else:
+        snapshots = stream_files(spark, options.source, SNAPSHOT, options.batch_bytes)
+    _run(partial(landing.start_publishing, topic=open_topic(options.target)), snapshots, options)
 
 
 @commands.add(
@@ -134,7 +139,6 @@ def _messages(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _run(start: Start, stream: DataFrame, options: Namespace) -> None:
-    with logged_progress(stream.sparkSession):
-        with session_settings(stream.sparkSession, STATE_ON_DISK):
-            queries = start(stream, StreamRun(options.progress, options.interval, options.drain))
-        await_all(queries)
+    with session_settings(stream.sparkSession, STATE_ON_DISK):
+        queries = start(stream, StreamRun(options.progress, options.interval, options.drain))
+    await_and_log(queries)

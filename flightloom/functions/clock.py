@@ -1,5 +1,7 @@
 """UTC dates and hours by arithmetic on epoch seconds, so that the session's time zone plays no role."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,8 @@ def utc_hour(epoch_seconds: Column) -> Column:
 def ingestion_day() -> Column:
     """`ingestion_date` as a date, whether it is stored as text or as a date."""
     return F.col("ingestion_date").cast("date")
+
+
+def time_stamp(as_of: datetime | None) -> Column:
+    """When a result was made: `as_of` for a repeatable one, or else the start of the query or micro-batch."""
+    return F.current_timestamp() if as_of is None else F.lit(as_of)

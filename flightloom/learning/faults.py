@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flightloom.errors import MissingData
 from flightloom.functions.flight import DEFAULT_LIMITS, READINGS
-from flightloom.operators.dedupe import distinct_events
+from flightloom.operators.dedupe import distinct_events, events_among
 from flightloom.workspace import materialize
 
 FEATURE_FIELDS = (*READINGS, "geo_altitude", "on_ground")
@@ -29,8 +29,8 @@ def latest_labels(verdicts: DataFrame) -> DataFrame:
 
 
 def labelled_events(states: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
-    """`event_id`, `label` and the given columns of each judged event, once."""
-    return distinct_events(states.join(labels, "event_id"), "label", *columns)
+    """`event_id`, the given columns and the `label` of each judged event, once."""
+    return events_among(states.select("event_id", *columns), labels).join(labels, "event_id")
 
 
 def train_fault_model(states: DataFrame, labels: DataFrame, path: str) -> None:

@@ -25,6 +25,15 @@ def distinct_events(states: DataFrame, *columns: Column | str) -> DataFrame:
     return states.select("event_id", *columns).distinct()
 
 
+def events_among(states: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of `states` for each event whose id occurs in `wanted`.
+
+    Copies collapse first, so an event with very many is no hot key in the join, which reuses their
+    shuffle. If `wanted` is small enough to broadcast, the optimizer filters before all that instead.
+    """
+    return states.dropDuplicates(["event_id"]).join(wanted.select("event_id").distinct(), "event_id", "left_semi")
+
+
 def track_points(states: DataFrame, time: str, *columns: Column | str) -> DataFrame:
     """One point per address and second of `time`, with the given columns from the smallest event id.
 

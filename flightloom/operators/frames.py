@@ -42,10 +42,15 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def first_count_mismatch(before: DataFrame, after: DataFrame, key: str) -> Row | None:
-    """A value of `key` that has a different number of rows on the two sides, if there is one."""
+def count_mismatches(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that have different numbers of rows on the two sides, with `rows_lost`."""
     balance = before.select(key, F.lit(1).alias("rows")).union(after.select(key, F.lit(-1)))
-    return balance.groupBy(key).agg(F.sum("rows").alias("rows_lost")).where("rows_lost != 0").head()
+    return balance.groupBy(key).agg(F.sum("rows").alias("rows_lost")).where("rows_lost != 0")
+
+
+def first_count_mismatch(before: DataFrame, after: DataFrame, key: str) -> Row | None:
+    """One of the `count_mismatches`, if there is any."""
+    return count_mismatches(before, after, key).head()
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -2,7 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ from flightloom.warehouse.loads import LoadReport, load_days
 
 METRICS = FLIGHT_METRICS_TABLE.name
 SUMMARY_VIEW = "country_summary"
+SHOWN_DAYS = "_summary_days"
 
 
 @dataclass(frozen=True)
@@ -43,19 +44,17 @@ def derive_days(states: DataFrame, processed: DayFolders, days: Collection[date]
     return processed.replace_days(flight_metrics(on_days(states, days)), days)
 
 
-def show_day_in_summary(warehouse: Warehouse, day: date) -> DataFrame:
-    """Point the country summary view at one day of the metrics table, and return the view."""
-    return warehouse.replace_view(
-        SUMMARY_VIEW,
-        f"""
-        SELECT origin_country, ingestion_date AS flight_date,
-               count(DISTINCT icao24) AS unique_aircraft, count(*) AS total_flights,
-               avg(altitude_km) AS avg_altitude_km, avg(speed_kmh) AS avg_speed_kmh
-        FROM {warehouse.qualified(METRICS)}
-        WHERE ingestion_date = DATE '{day.isoformat()}'
-        GROUP BY ALL
-        """,
-    )
+def show_day_in_summary(warehouse: Warehouse, day: date) -> None:
+    """Point the country summary view at one day of the metrics table, and note that day for later sessions."""
+    _declare_summary_view(warehouse, day)
+    (warehouse.location / SHOWN_DAYS / f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}").write_text(day.isoformat())
+
+
+def restore_summary_view(warehouse: Warehouse) -> None:
+    """Declare the view again for the day that it last showed, if the catalog has forgotten it."""
+    notes = warehouse.location / SHOWN_DAYS
+    if not warehouse.table(SUMMARY_VIEW).exists() and (names := notes.names()):
+        _declare_summary_view(warehouse, date.fromisoformat((notes / names[-1]).read_text()))
 
 
 def refresh_day(states: DataFrame, stores: MetricsStores, day: date) -> LoadReport:
@@ -67,3 +66,17 @@ def refresh_day(states: DataFrame, stores: MetricsStores, day: date) -> LoadRepo
     if on_days(stores.table.read(), [day]).isEmpty():
         raise CheckFailed(f"{stores.table.name} has no rows for {day}")
     return report
+
+
+def _declare_summary_view(warehouse: Warehouse, day: date) -> None:
+    warehouse.replace_view(
+        SUMMARY_VIEW,
+        f"""
+        SELECT origin_country, ingestion_date AS flight_date,
+               count(DISTINCT icao24) AS unique_aircraft, count(*) AS total_flights,
+               avg(altitude_km) AS avg_altitude_km, avg(speed_kmh) AS avg_speed_kmh
+        FROM {warehouse.qualified(METRICS)}
+        WHERE ingestion_date = DATE '{day.isoformat()}'
+        GROUP BY ALL
+        """,
+    )

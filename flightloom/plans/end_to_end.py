@@ -1,6 +1,8 @@
 """The whole platform in one job: snapshots, messages, landed states, metrics, warehouse, summary."""
 
 import logging
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +10,13 @@ from pyspark.sql import functions as F
 from flightloom.analytics.traffic import flight_metrics, summarize_countries
 from flightloom.errors import CheckFailed
 from flightloom.ingest.audits import audit_snapshots
+from flightloom.operators.frames import count_mismatches, on_days
 from flightloom.plans.daily import METRICS, MetricsStores
 from flightloom.schemas import FLIGHT, SNAPSHOT
 from flightloom.sources.parquet import stream_files
 from flightloom.sources.topics import FolderTopic
 from flightloom.streaming.landing import start_publishing, start_stamped_ingest
-from flightloom.streaming.runs import StreamRun, await_all
+from flightloom.streaming.runs import BATCH_BYTES_PER_CORE, StreamRun, await_all
 from flightloom.warehouse.catalog import FLIGHT_METRICS_TABLE
 from flightloom.warehouse.lake import publish_days
 from flightloom.warehouse.loads import load_days
@@ -24,32 +27,41 @@ log = logging.getLogger(__name__)
 def run_platform(snapshots: str, stores: MetricsStores, stream_root: str) -> DataFrame:
     """Carry the snapshots stored at a path through every stage and return the country summary of all days.
 
-    The topic, the landed states and the streams' progress lie under `stream_root`, so a later run
-    publishes and lands only new snapshots. Fails if any stage holds another number of states than
-    the snapshots do.
+    The topic, the landed states and the streams' progress lie under `stream_root`. A later run
+    publishes and lands only new snapshots, and rewrites only the days that the table is short of.
+    Fails if any stage holds another number of states than the snapshots do.
     """
     spark = stores.warehouse.spark
     run = StreamRun(f"{stream_root}/progress", drain=True)
     topic, landing = FolderTopic(f"{stream_root}/topic"), f"{stream_root}/landing"
+    batch_bytes = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
 
-    await_all(start_publishing(stream_files(spark, snapshots, SNAPSHOT), run, topic))
-    await_all(start_stamped_ingest(topic.read_stream(spark), run, landing))
-    landed = spark.read.schema(FLIGHT).parquet(landing)
-    derived = stores.processed.replace_days(flight_metrics(landed))
-    published_rows = publish_days(stores.processed, stores.lake, derived.days)
+    await_all(start_publishing(stream_files(spark, snapshots, SNAPSHOT, batch_bytes), run, topic))
+    await_all(start_stamped_ingest(topic.read_stream(spark, batch_bytes), run, landing))
+    metrics = flight_metrics(spark.read.schema(FLIGHT).parquet(landing))
     table = stores.warehouse.create_table(FLIGHT_METRICS_TABLE)
-    load = load_days(stores.lake, sorted(derived.days), stores.warehouse, METRICS)
-
-    polled = audit_snapshots(spark.read.schema(SNAPSHOT).parquet(snapshots))
-    counts = {
-        "snapshots": polled.agg(F.sum("state_count")).first()[0] or 0,
-        "topic": topic.read(spark).where(F.col("snapshot_id").isNotNull()).count(),
-        "landing": landed.count(),
-        "processed": derived.rows,
-        "lake": published_rows,
-        "warehouse": load.rows_loaded,
+    days = [row.ingestion_date for row in count_mismatches(metrics, table.read(), "ingestion_date").collect()]
+    if days:
+        stores.processed.replace_days(on_days(metrics, days))
+        publish_days(stores.processed, stores.lake, days)
+        load_days(stores.lake, days, stores.warehouse, METRICS)
+
+    stages = {
+        "topic": topic.read(spark).where(F.col("snapshot_id").isNotNull()),
+        "landing": metrics,
+        "processed": stores.processed.read(),
+        "lake": stores.lake.read(),
+        "warehouse": table.read(),
     }
+    _verify_counts(spark.read.schema(SNAPSHOT).parquet(snapshots), stages)
+    return summarize_countries(table.read())
+
+
+def _verify_counts(snapshots: DataFrame, stages: Mapping[str, DataFrame]) -> None:
+    """Count the states in the snapshots anew and those of all stages, in one job, and compare."""
+    polled = audit_snapshots(snapshots).select(F.lit("snapshots").alias("stage"), "state_count")
+    counted = reduce(DataFrame.union, (rows.select(F.lit(name), F.lit(1)) for name, rows in stages.items()), polled)
+    counts = dict.fromkeys(["snapshots", *stages], 0) | dict(counted.groupBy("stage").sum().collect())
     log.info("States per stage: %s", counts)
     if len(set(counts.values())) > 1:
         raise CheckFailed(f"The stages disagree on the number of states: {counts}")
-    return summarize_countries(table.read())

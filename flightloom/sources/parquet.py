@@ -24,13 +24,18 @@ def read_as(spark: SparkSession, paths: Sequence[str], schema_name: str) -> Data
 def stream_files(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None = None, names: str = "*"
 ) -> DataFrame:
-    """Follow a folder of Parquet files as a stream, or stream a single such file.
-
-    Only files that match the pattern `names` are taken. With `batch_bytes` a backlog is worked off in
-    several batches of about that size, oldest files first, and a failure costs only the last of them.
-    """
+    """Follow a folder of Parquet files as a stream, or stream a single such file."""
     # Spark takes a plain path for a folder, but a pattern, even one with a single match, for either.
     parent, slash, name = path.rstrip("/").rpartition("/")
     source = f"{parent}{slash}{{{name}}}" if Location(spark, path).is_file() else path
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.load(source, "parquet", schema, pathGlobFilter=names, maxFileAge=ANY_AGE, **limit)
+    return spark.readStream.load(source, "parquet", schema, **file_stream_options(batch_bytes, names))
+
+
+def file_stream_options(batch_bytes: int | None, names: str) -> dict[str, str]:
+    """Options for a stream that takes every file whose name matches the pattern `names`.
+
+    With `batch_bytes` a backlog is worked off in several batches of about that size, oldest files
+    first, and a failure costs only the last of them.
+    """
+    limit = {"maxBytesPerTrigger": str(batch_bytes)} if batch_bytes else {}
+    return {"pathGlobFilter": names, "maxFileAge": ANY_AGE, **limit}

@@ -13,6 +13,7 @@ from flightloom.functions.flight import DEFAULT_LIMITS, EMERGENCY_SQUAWKS, READI
 from flightloom.functions.geo import great_circle_km, has_valid_position
 from flightloom.ingest.messages import decode_messages
 from flightloom.learning.outliers import score_outliers
+from flightloom.operators.totals import salt
 from flightloom.streaming.event_time import on_time_aircraft, session_of
 from flightloom.streaming.runs import StreamRun
 
@@ -104,25 +105,38 @@ def start_signal_loss(states: DataFrame, run: StreamRun, folder: str) -> Streami
 def start_emergency_landings(states: DataFrame, run: StreamRun, folder: str) -> StreamingQuery:
     """Append each emergency report with the aircraft's next ground contact within two hours, if any.
 
-    Reports are not joined with every ground report in their range. Ground contacts are gathered into
-    one set of seconds per address and window, long enough to cover the wait of all reports in its
-    first quarter of an hour, so each report has at most one partner.
+    Reports are not joined with every ground report in their range. Each address has a window that is
+    long enough for the wait of all reports in its first quarter of an hour. The window gathers the
+    seconds with a ground contact and those with a report, and when it closes it answers each of the
+    latter. Reports wait for their one answer under a salt, so a flood of them is shared among tasks.
     """
-    counted = on_time_aircraft(states, "event_id", "callsign", "squawk", "on_ground")
-    length = REPORT_PERIOD_SECONDS + LANDING_WAIT_SECONDS
-    window = F.window("event_time", f"{length} seconds", f"{REPORT_PERIOD_SECONDS} seconds")
-    contact = F.col("last_contact")
-    reports = (
-        counted.where(is_airborne() & F.col("squawk").isin(*EMERGENCY_SQUAWKS))
-        .dropDuplicates(["event_id", "event_time"])
-        .select("event_id", "icao24", "callsign", "squawk", "last_contact", window)
-        .where(contact < F.unix_seconds("window.start") + REPORT_PERIOD_SECONDS)
+    contact, length = F.col("last_contact"), REPORT_PERIOD_SECONDS + LANDING_WAIT_SECONDS
+    is_emergency = is_airborne() & F.col("squawk").isin(*EMERGENCY_SQUAWKS)
+    waits_here = contact < F.unix_seconds("window.start") + REPORT_PERIOD_SECONDS
+    relevant = (
+        on_time_aircraft(states, "event_id", "callsign", "squawk", "on_ground")
+        .where(F.col("on_ground") | is_emergency)
+        .withColumn("salt", salt("event_id"))
+        .select("*", F.window("event_time", f"{length} seconds", f"{REPORT_PERIOD_SECONDS} seconds"))
+        .where(F.col("on_ground") | waits_here)
+        .drop("event_time")
+    )
+    landed = F.array_min(F.filter("grounded", lambda second: (second - contact).between(1, LANDING_WAIT_SECONDS)))
+    question = ["icao24", "window", "last_contact", "salt"]
+    answers = (
+        relevant.groupBy("icao24", "window")
+        .agg(
+            F.collect_set(F.when(F.col("on_ground"), contact)).alias("grounded"),
+            F.collect_set(F.when(is_airborne(), F.struct(contact, "salt"))).alias("reported"),
+        )
+        .select("icao24", "window", "grounded", F.inline("reported"))
+        .select(*question, landed.alias("landed_contact"))
     )
-    grounded = counted.where("on_ground").groupBy("icao24", window).agg(F.collect_set(contact).alias("seconds"))
-    landed = F.array_min(F.filter("seconds", lambda second: (second - contact).between(1, LANDING_WAIT_SECONDS)))
     outcomes = (
-        reports.join(grounded, ["icao24", "window"], "left")
-        .select("event_id", "icao24", "callsign", "squawk", "last_contact", landed.alias("landed_contact"))
+        relevant.where(is_airborne())
+        .dropDuplicates(["event_id", "window"])
+        .join(answers, question)
+        .select("event_id", "icao24", "callsign", "squawk", "last_contact", "landed_contact")
         .withColumn("seconds_to_ground", F.col("landed_contact") - contact)
     )
     return run.append(outcomes, "emergency_landings", folder)

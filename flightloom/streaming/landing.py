@@ -16,8 +16,9 @@ from flightloom.ingest.messages import (
 )
 from flightloom.ingest.snapshots import snapshot_messages
 from flightloom.schemas import FLIGHT, MESSAGE, STATE
+from flightloom.sources.parquet import stream_files
 from flightloom.sources.topics import Topic
-from flightloom.streaming.runs import StreamRun, read_output
+from flightloom.streaming.runs import StreamRun, await_all, read_output
 from flightloom.workspace import scratch_folder
 
 POLL_INTERVAL_SECONDS = 120
@@ -79,10 +80,17 @@ def read_routed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 def start_fanout(messages: DataFrame, run: StreamRun, outputs: Mapping[str, str]) -> list[StreamingQuery]:
     """Append every decoded message to each of the named folders.
 
-    Each output has its own progress, so one that was down catches up without holding back the others.
+    Only the first output reads the topic, and the others follow what it has committed. So a message is
+    parsed once, all outputs get the same ones, and one that was down can catch up even after the
+    topic has dropped what it missed.
     """
+    (first_name, first_folder), *others = outputs.items()
     states = decode_messages(messages.select("message_id", "broker_time", "payload"))
-    return [run.append(states, name, folder) for name, folder in outputs.items()]
+    leader = run.append(states, first_name, first_folder)
+    if run.drain:
+        await_all(leader)
+    committed = stream_files(messages.sparkSession, first_folder, states.schema)
+    return [leader, *(run.append(committed, name, folder) for name, folder in others)]
 
 
 def start_preview(messages: DataFrame, run: StreamRun) -> StreamingQuery:

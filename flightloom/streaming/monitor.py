@@ -52,7 +52,8 @@ def start_null_monitor(
                 batch.unpersist()
         is_new_breach = (F.col("null_count") > F.col("threshold")) & ~F.col("was_breached")
         alerts = _report(counts.read(NULL_COUNTS).where(is_new_breach))
-        alerts.write.mode("overwrite").parquet(f"{alerts_folder}/batch_id={batch_id}")
+        writer = alerts.withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(alerts_folder, mode="overwrite", partitionBy="batch_id")
 
     return run.for_each_batch(flags, "null_monitor", update)
 

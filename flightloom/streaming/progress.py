@@ -1,23 +1,22 @@
 """What the streams tell their operators: rows taken, rows set aside, and rows lost to the watermark."""
 
 import logging
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+import time
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
-from pyspark.sql.streaming.listener import (
-    QueryProgressEvent,
-    QueryStartedEvent,
-    QueryTerminatedEvent,
-    StreamingQueryProgress,
-)
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from flightloom.streaming.event_time import ARRIVALS
+from flightloom.streaming.runs import await_all
 
 log = logging.getLogger(__name__)
 
+# Spark keeps the reports of a query's last hundred batches, which take longer than this.
+LOG_INTERVAL_SECONDS = 10
+
 
 class BatchReport(NamedTuple):
     """One micro-batch. `behind_watermark` stays 0 as long as the source delivers in order of arrival."""
@@ -46,25 +45,19 @@ def set_aside_count(queries: Iterable[StreamingQuery]) -> int:
     return sum(batch_report(progress).set_aside for query in queries for progress in query.recentProgress)
 
 
-@contextmanager
-def logged_progress(spark: SparkSession) -> Iterator[None]:
-    """Log a line for every batch that the session's streams finish inside a `with` block."""
-    listener = _ProgressLog()
-    spark.streams.addListener(listener)
-    try:
-        yield
-    finally:
-        spark.streams.removeListener(listener)
-
-
-class _ProgressLog(StreamingQueryListener):
-    def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        log.info("Stream %s started", event.id)
+def await_and_log(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
+    """`await_all`, with a line in the log for every batch. It is a warning if the batch lost rows."""
+    last_logged, next_look = defaultdict(lambda: -1), defaultdict(float)
 
-    def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        report = batch_report(event.progress)
-        level = logging.WARNING if report.behind_watermark else logging.INFO
-        log.log(level, "Stream %s: %s", event.progress.id, report)
+    def log_new_batches(query: StreamingQuery, has_ended: bool) -> None:
+        if not has_ended and time.monotonic() < next_look[query.id]:
+            return
+        next_look[query.id] = time.monotonic() + LOG_INTERVAL_SECONDS
+        # An idle query also reports, under the number of the batch that it is waiting for.
+        finished = (progress for progress in query.recentProgress if "addBatch" in progress.durationMs)
+        for report in map(batch_report, finished):
+            if report.batch_id > last_logged[query.id]:
+                log.log(logging.WARNING if report.behind_watermark else logging.INFO, "%s: %s", query.id, report)
+                last_logged[query.id] = report.batch_id
 
-    def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        log.info("Stream %s ended", event.id)
+    await_all(queries, watch=log_new_batches)

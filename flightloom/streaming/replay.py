@@ -17,7 +17,7 @@ from flightloom.session import session_settings
 from flightloom.sources.files import Location
 from flightloom.sources.parquet import stream_files
 from flightloom.streaming.event_time import HEARTBEAT
-from flightloom.streaming.runs import STATE_ON_DISK, Start, StreamRun, await_all
+from flightloom.streaming.runs import BATCH_BYTES_PER_CORE, STATE_ON_DISK, Start, StreamRun, await_all
 from flightloom.workspace import scratch_folder
 
 MEGABYTE = 1 << 20
@@ -25,8 +25,6 @@ MEGABYTE = 1 << 20
 MIN_PARTITION_BYTES, MAX_PARTITION_BYTES = 4 * MEGABYTE, 32 * MEGABYTE
 # The least share of an instalment that is worth a file, and so a task, of its own.
 MIN_FILE_BYTES = MEGABYTE // 4
-# How much each core reads between two commits when a recording is streamed where it lies.
-BATCH_BYTES_PER_CORE = 512 * MEGABYTE
 
 # On a mounted file system the default manager starts helper processes for every file it commits.
 MOUNTED_CHECKPOINTS = {

@@ -1,6 +1,7 @@
 """How a streaming job is run: where its progress is kept, when it wakes, and waiting for it."""
 
 import json
+from collections import deque
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -12,6 +13,8 @@ from flightloom.session import session_settings
 from flightloom.sources.files import Location
 
 SCHEMA_FILE = "_schema.json"
+# How much of a backlog each core reads between two commits.
+BATCH_BYTES_PER_CORE = 512 << 20
 
 # Without this, session windows shuffle raw rows and a busy address sends all of its own to one task.
 PRE_MERGED_SESSIONS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
@@ -72,13 +75,23 @@ def read_output(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
-def await_all(queries: StreamingQuery | Sequence[StreamingQuery]) -> list[StreamingQuery]:
-    """Block until all queries have ended. If one fails, stop the others and raise its error."""
+def await_all(
+    queries: StreamingQuery | Sequence[StreamingQuery], watch: Callable[[StreamingQuery, bool], None] | None = None
+) -> list[StreamingQuery]:
+    """Block until all queries have ended. If one fails, stop the others and raise its error.
+
+    `watch` is called again and again with each query and whether it has ended.
+    """
     queries = [queries] if isinstance(queries, StreamingQuery) else list(queries)
     try:
-        running = queries
+        running = deque(queries)
         while running:
-            running = [query for query in running if not query.awaitTermination(1)]
+            query = running.popleft()
+            has_ended = query.awaitTermination(1)
+            if watch:
+                watch(query, has_ended)
+            if not has_ended:
+                running.append(query)
     finally:
         for query in queries:
             query.stop()

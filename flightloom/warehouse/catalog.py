@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -32,6 +33,17 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
 
+    def to_json(self) -> str:
+        """The declaration as text."""
+        return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
+
+    @classmethod
+    def from_json(cls, text: str) -> TableSpec:
+        """The declaration that `to_json` wrote."""
+        noted = json.loads(text)
+        schema = StructType.fromJson(noted["schema"])
+        return cls(noted["name"], schema, noted["day_column"], tuple(noted["cluster_by"]), tuple(noted["required"]))
+
 
 RAW_FLIGHTS_TABLE = TableSpec(
     "raw_flights", schemas.RAW_FLIGHTS, cluster_by=("origin_country", "icao24"), required=("event_id", "icao24")
@@ -40,12 +52,22 @@ FLIGHT_METRICS_TABLE = TableSpec("flight_metrics", schemas.FLIGHT_METRICS)
 
 
 class Warehouse:
-    """A dataset whose tables lie below `location`. Opening it creates it if it is absent."""
+    """A dataset whose tables lie below `location`. Opening it creates it if it is absent.
+
+    Without a metastore, Spark's catalog lasts only as long as the session. The tables' declarations are
+    therefore also noted in the dataset's folder, from where `restore_tables` brings them back.
+    """
 
     def __init__(self, spark: SparkSession, dataset: str, location: str):
         self.spark, self.dataset = spark, dataset
-        self._location = Location(spark, location).absolute()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(dataset)} LOCATION {quoted_text(self._location.path)}")
+        self.location = Location(spark, location).absolute()
+        self._declarations = self.location / "_tables"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(dataset)} LOCATION {quoted_text(self.location.path)}")
+
+    def restore_tables(self) -> None:
+        """Declare again the tables of earlier sessions that the catalog does not know."""
+        for name in self._declarations.names():
+            self.create_table(TableSpec.from_json((self._declarations / name).read_text()))
 
     def qualified(self, name: str) -> str:
         """The name of a table or view of this dataset, quoted for use in SQL."""
@@ -56,14 +78,12 @@ class Warehouse:
         return Table(self.spark, self.qualified(name))
 
     def create_table(self, spec: TableSpec) -> Table:
-        """Create the table if it is absent; an existing one keeps its declaration and its rows.
-
-        Files already at the table's location are adopted, so a catalog that lasts only as long as the
-        session finds the loads of earlier sessions.
-        """
-        table, folder = self.table(spec.name), self._location / spec.name
+        """Create the table if it is absent. One of this or an earlier session keeps its declaration and rows."""
+        table, folder, note = self.table(spec.name), self.location / spec.name, self._declarations / f"{spec.name}.json"
         if table.exists():
             return table
+        if note.exists():
+            spec = TableSpec.from_json(note.read_text())
         layout = {"column_order": spec.schema.names, "cluster_by": spec.cluster_by, "required": spec.required}
         properties = ", ".join(f"'flightloom.{key}' = {quoted_text(','.join(names))}" for key, names in layout.items())
         columns = ", ".join(f"{quoted_name(field.name)} {field.dataType.simpleString()}" for field in spec.schema)
@@ -73,14 +93,15 @@ class Warehouse:
             f"CREATE TABLE IF NOT EXISTS {table.name} ({columns}) USING parquet {partitioning} "
             f"LOCATION {quoted_text(folder.path)} TBLPROPERTIES ({properties})"
         )
+        if not note.exists():
+            note.write_text(spec.to_json())
         if spec.day_column and folder.any_name():
             self.spark.catalog.recoverPartitions(table.name)
         return table
 
-    def replace_view(self, name: str, query: str) -> DataFrame:
-        """Create or replace a view, and return it."""
+    def replace_view(self, name: str, query: str) -> None:
+        """Create or replace a view."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
-        return self.spark.table(self.qualified(name))
 
 
 class Table:

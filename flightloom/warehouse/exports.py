@@ -14,7 +14,7 @@ from flightloom.schemas import INT, STRING, field_types, record
 FORMATS = ("parquet", "csv", "json", "avro")
 
 # Spark refuses the short name without the Avro module, although recent versions ship the format itself.
-AVRO_SOURCES = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
+AVRO_SOURCE = "org.apache.spark.sql.avro.AvroFileFormat"
 
 # RFC 4180 quoting, and no trimming. Null is an empty field; empty text is a pair of quotes.
 CSV_OPTIONS = {
@@ -59,13 +59,11 @@ def _data_source(spark: SparkSession, file_format: str) -> str:
         raise UnsupportedFormat(f"Unknown format {file_format!r}; choose one of {', '.join(FORMATS)}")
     if name != "avro":
         return name
-    for source in AVRO_SOURCES:
-        try:
-            spark.read.load([], source, record(probe=INT))
-        except (PySparkException, Py4JJavaError):
-            continue
-        return source
-    raise UnsupportedFormat("This Spark installation cannot write Avro; add the spark-avro package")
+    try:
+        spark.read.load([], AVRO_SOURCE, record(probe=INT))
+    except (PySparkException, Py4JJavaError) as failure:
+        raise UnsupportedFormat("This Spark installation cannot write Avro; add the spark-avro package") from failure
+    return AVRO_SOURCE
 
 
 def _nested_fields(schema: StructType) -> list[str]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from flightloom.analytics.traffic import flight_metrics, summarize_countries
 from flightloom.functions.clock import ingestion_day
-from flightloom.operators.dedupe import last_per_key
+from flightloom.operators.dedupe import events_among, last_per_key
 from flightloom.operators.frames import conform, on_days
 from flightloom.schemas import RAW_FLIGHTS
 from flightloom.sources.files import Location
@@ -36,9 +36,7 @@ def reconcile(states: DataFrame, delivery: DataFrame) -> DataFrame:
     """For the last line of each delivered event: is it `new`, the `same` as what landed, or `changed`?"""
     identified = delivery.where(F.col("event_id").isNotNull())
     latest = last_per_key(identified, ["event_id"], ["line_id"], count_as="version_count").alias("sent")
-    # Only the landed rows that the delivery names have their copies collapsed and are compared.
-    named = states.join(identified.select("event_id").distinct(), "event_id", "left_semi")
-    landed = conform(named, RAW_FLIGHTS).distinct().alias("landed")
+    landed = events_among(conform(states, RAW_FLIGHTS), identified).alias("landed")
     is_new = F.col("landed.event_id").isNull()
     differing = (
         F.when(~is_new & ~F.col(f"sent.{name}").eqNullSafe(F.col(f"landed.{name}")), name)
@@ -99,8 +97,8 @@ def _plan_merge(stored: DataFrame, winners: DataFrame) -> MergeReport:
     """Count inserts and replacements, and find the days that rows arrive in or leave, on two columns."""
     leaving = (
         stored.select("event_id", ingestion_day().alias("day"))
-        .join(winners, "event_id", "left_semi")
         .distinct()
+        .join(winners.select("event_id"), "event_id", "left_semi")
         .select("day", F.lit(False).alias("arrives"))
     )
     arriving, replaced, days = (

@@ -73,7 +73,7 @@ def copy_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     read_states(spark, data_dir).hint("rebalance", *HOUR_FOLDERS).write.partitionBy(*HOUR_FOLDERS).parquet(source)
     copy_tree(spark, source, target)
     copy = spark.read.schema(FLIGHT).parquet(target)
-    files = copy.select(*HOUR_FOLDERS, "_metadata.file_path").distinct()
+    files = copy.where(F.col("_metadata.row_index") == 0).select(*HOUR_FOLDERS, "_metadata.file_path")
     folders = files.select(*HOUR_FOLDERS, folder_below(Location(spark, target), "file_path").alias("relative_path"))
     return (
         copy.groupBy(*HOUR_FOLDERS)

@@ -5,10 +5,12 @@ from collections import Counter, defaultdict
 from itertools import product
 
 from flightloom.analytics import queries
+from flightloom.analytics.airspace import link_tracks
 from flightloom.analytics.sketches import frequent_callsigns
 from flightloom.definitions import sql_definition
+from flightloom.sources.inputs import read_states
 from tests import brute_force
-from tests.support import assert_rows, run_sql, tuples, utc
+from tests.support import assert_rows, frame, run_sql, state, tuples, utc
 
 LOCATED = "abs(latitude) <= 90 AND abs(longitude) <= 180"
 TRACKED = f"{LOCATED} AND icao24 IS NOT NULL AND time_position IS NOT NULL"
@@ -29,6 +31,14 @@ def test_tracks_are_the_components_of_plausible_moves(spark, data_dir):
     tracks = [(track, min(track)) for track in brute_force.components(addresses, links)]
     expected = [(event, addresses[event], name, len(track)) for track, name in tracks for event in track]
     assert_rows(queries.split_shared_addresses(spark, data_dir), expected)
+    assert_rows(link_tracks(read_states(spark, data_dir), crowded_rows=300), expected)
+
+
+def test_a_sighting_that_is_served_over_and_over_stays_one_track(spark):
+    rows = [state(event_id=f"{number:03d}") for number in range(900)] + [state(100, event_id="next")]
+    tracks = link_tracks(frame(spark, [*rows, state(event_id="far", latitude=0.0)]), crowded_rows=10)
+    expected = [("far", "far", 1), *((row["event_id"], "000", 901) for row in rows)]
+    assert_rows(tracks.drop("icao24"), expected)
 
 
 def test_sites_are_the_components_of_touching_cells(spark, data_dir):

@@ -9,18 +9,30 @@ from flightloom.cli.batch import AGGREGATES
 from flightloom.cli.models import SCORERS
 from flightloom.cli.streams import MESSAGE_JOBS, STATE_JOBS
 from flightloom.definitions import sql_definition
+from flightloom.ingest.messages import decode_messages
 from flightloom.plans.aggregates import summary_folders
 from flightloom.sources.inputs import read_messages, read_states
-from tests.support import assert_matches_sql, data_files
+from tests.support import assert_matches_sql, assert_rows, data_files
 
 
 @pytest.fixture
 def run(spark, tmp_path, awkward_dir):
-    """Runs a command line, with {data}, {tmp}, {warehouse} and {stores} filled in; returns the exit status."""
+    """Runs a command line, with {data}, {tmp}, {warehouse} and {stores} filled in, and returns its exit status.
+
+    As in a new process without a metastore, each command starts with a catalog that lacks the dataset's tables.
+    """
     warehouse = f"--warehouse {tmp_path}/warehouse --dataset {tmp_path.name}"
     stores = f"--processed {tmp_path}/processed --lake {tmp_path}/lake {warehouse}"
     places = {"data": awkward_dir, "tmp": tmp_path, "warehouse": warehouse, "stores": stores}
-    return lambda line: main(shlex.split(line.format_map(places)))
+
+    def run_line(line: str) -> int:
+        if spark.catalog.databaseExists(tmp_path.name):
+            spark.sql(f"DROP VIEW IF EXISTS {tmp_path.name}.country_summary")
+            for table in spark.sql(f"SHOW TABLES IN {tmp_path.name}").where("NOT isTemporary").collect():
+                spark.sql(f"DROP TABLE {tmp_path.name}.{table.tableName}")
+        return main(shlex.split(line.format_map(places)))
+
+    return run_line
 
 
 def test_snapshots_are_published_every_two_minutes_by_default():
@@ -40,6 +52,18 @@ def test_from_snapshots_to_a_checked_summary(spark, run, tmp_path, awkward_dir):
     assert run("refresh --processing-date 2020-01-01 --states {tmp}/landed {stores}") == 1
 
 
+def test_responses_saved_as_json_files_are_published(spark, run, tmp_path):
+    # Responses made up for the test; the second is cut off and the third is still being written.
+    files = {"1.json": '{"states": [\n["a", "X  "],\n["b"]]}\n', "2.json": '{"states": [["c"]', "3.part": "{}"}
+    (tmp_path / "polls" / "north").mkdir(parents=True)
+    for name, body in files.items():
+        (tmp_path / "polls" / "north" / name).write_text(body)
+    for _ in range(2):
+        assert not run("publish-snapshots --json --source {tmp}/polls --target {tmp}/topic --progress {tmp}/p --drain")
+    published = decode_messages(spark.read.parquet(f"{tmp_path}/topic").dropna(subset="snapshot_id"))
+    assert_rows(published.select("state_index", "icao24", "callsign"), [(0, "a", "X"), (1, "b", None)])
+
+
 def test_backfill_and_gate_on_a_clean_day(run, samples, capsys):
     states = f"--states {samples}/sf0.001/flight_states.parquet"
     assert not run(f"backfill --first 2024-03-01 --last 2024-03-02 --ledger {{tmp}}/ledger {states} {{stores}}")
@@ -49,13 +73,13 @@ def test_backfill_and_gate_on_a_clean_day(run, samples, capsys):
 
 
 def test_load_merge_and_export(spark, run, tmp_path):
-    load = "load --source {data}/flight_states.parquet --quarantine {tmp}/quarantine {warehouse}"
+    load = "load --table states --source {data}/flight_states.parquet --quarantine {tmp}/quarantine {warehouse}"
     assert not run(load)
     assert run(f"{load} --mode if-empty") == 1
-    assert not run("merge --source {data}/staged_flights.parquet --work {tmp}/work {warehouse}")
-    assert run("export --target {tmp}/export --format xls {warehouse}") == 1
-    assert not run("export --target {tmp}/export {warehouse}")
-    assert spark.read.parquet(f"{tmp_path}/export").count() == spark.table(f"{tmp_path.name}.raw_flights").count()
+    assert not run("merge --table states --source {data}/staged_flights.parquet --work {tmp}/work {warehouse}")
+    assert run("export --table states --target {tmp}/export --format xls {warehouse}") == 1
+    assert not run("export --table states --target {tmp}/export {warehouse}")
+    assert spark.read.parquet(f"{tmp_path}/export").count() == spark.table(f"{tmp_path.name}.states").count()
 
 
 def test_file_commands(run, capsys):

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from flightloom.analytics.traffic import flight_metrics
 from flightloom.cli.batch import AGGREGATES
 from flightloom.errors import CheckFailed, MissingData
 from flightloom.functions.clock import DAY
@@ -41,6 +42,10 @@ def test_a_run_has_one_processing_time(stores, states):
     assert stores.processed.read().select("processing_time").distinct().count() == 1
 
 
+def test_the_processing_time_can_be_fixed(states):
+    assert_rows(flight_metrics(states, as_of=utc(7)).select("processing_time").distinct(), [(utc(7),)])
+
+
 def test_the_view_follows_the_last_run_and_the_table_keeps_earlier_days(spark, stores, states):
     reports = [refresh_day(states, stores, day) for day in (DAYS[0], DAYS[2], DAYS[2])]
     assert [report.rows_loaded for report in reports] == [2, 1, 1] and reports[0].bytes_loaded > 0
@@ -80,9 +85,9 @@ def test_rebuilding_an_aggregate_leaves_each_row_once(states, tmp_path, kind):
     assert first == second > 0
 
 
-def poll(spark, folder: str, snapshot_id: int) -> None:
+def poll(spark, folder: str, snapshot_id: int, day: int = 0) -> None:
     body = '{"states": [["a", "", "X"], null, [null]]}'
-    record = {"snapshot_id": snapshot_id, "fetched_at": utc(MIDNIGHT), "http_status": 200, "body": body}
+    record = {"snapshot_id": snapshot_id, "fetched_at": utc(MIDNIGHT + day * DAY), "http_status": 200, "body": body}
     frame(spark, [record], SNAPSHOT).write.parquet(folder, "append")
 
 
@@ -94,6 +99,15 @@ def test_a_second_platform_run_adds_only_the_new_snapshots(spark, stores, tmp_pa
     assert stores.table.read().select("event_id").distinct().count() == 4
 
 
+def test_a_platform_run_leaves_complete_days_alone(spark, stores, tmp_path):
+    files = []
+    for day in (0, 1):
+        poll(spark, f"{tmp_path}/snapshots", day, day)
+        assert end_to_end.run_platform(f"{tmp_path}/snapshots", stores, f"{tmp_path}/streams").count() == 2 * (day + 1)
+        files.append(data_files(tmp_path))
+    assert files[0].items() < files[1].items()
+
+
 def test_the_platform_notices_a_stage_that_loses_states(spark, stores, tmp_path, monkeypatch):
     complete = end_to_end.flight_metrics
     monkeypatch.setattr(end_to_end, "flight_metrics", lambda states: complete(states.dropna(subset="icao24")))

@@ -6,7 +6,6 @@ The messages here, corrupted ones included, are made up for the tests.
 import json
 import logging
 import os
-import time
 from functools import partial
 from pathlib import Path
 
@@ -24,7 +23,7 @@ from flightloom.sources.parquet import stream_files
 from flightloom.sources.topics import FolderTopic
 from flightloom.streaming import aircraft, alerts, landing, monitor, queries, traffic
 from flightloom.streaming.event_time import WATERMARK_DELAY, is_on_time_aircraft
-from flightloom.streaming.progress import batch_report, logged_progress, set_aside_count
+from flightloom.streaming.progress import await_and_log, batch_report, set_aside_count
 from flightloom.streaming.replay import OrderedReplay, replay_in_any_order
 from flightloom.streaming.runs import StreamRun, await_all, read_output
 from flightloom.warehouse.versions import VersionedFolder
@@ -159,11 +158,8 @@ def test_a_repeated_batch_lands_nothing_twice(spark, messages):
 def test_a_source_that_delivers_out_of_order_is_warned_of(spark, messages, caplog):
     start = partial(traffic.start_country_metrics, folder=messages.output)
     messages.deliver(start, message(1, DAY))
-    with caplog.at_level(logging.WARNING, "flightloom"), logged_progress(spark):
-        messages.deliver(start, message(2, 0), message(3, 0, delay=DAY))
-        deadline = time.monotonic() + 30
-        while not caplog.records and time.monotonic() < deadline:
-            time.sleep(0.1)
+    with caplog.at_level(logging.WARNING, "flightloom"):
+        await_and_log(messages.deliver(start, message(2, 0), message(3, 0, delay=DAY)))
     assert "rows=2, set_aside=1, behind_watermark=1" in caplog.text
 
 

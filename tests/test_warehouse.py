@@ -124,7 +124,8 @@ def test_the_raw_table_is_ordered_inside_its_files(spark, warehouse):
 
 def test_a_new_catalog_adopts_the_files_of_an_earlier_one(spark, raw_table, tmp_path):
     reopened = Warehouse(spark, f"{tmp_path.name}_again", str(tmp_path / "it's a warehouse"))
-    assert reopened.create_table(RAW_FLIGHTS_TABLE).read().count() == 3
+    table = reopened.create_table(TableSpec(RAW_FLIGHTS_TABLE.name, FLIGHT))
+    assert table.read().count() == 3 and table.read().schema == RAW_FLIGHTS and table.required == raw_table.required
 
 
 def test_a_merge_rewrites_only_affected_days_and_is_idempotent(spark, raw_table, delivery, tmp_path):
@@ -198,7 +199,7 @@ def test_exports_can_be_read_without_spark(spark, tmp_path):
 
 @pytest.mark.parametrize("file_format", ["xml", "avro"])
 def test_an_unknown_or_unavailable_format_writes_nothing(three_days, tmp_path, monkeypatch, file_format):
-    monkeypatch.setattr(exports, "AVRO_SOURCES", ("not.installed",))
+    monkeypatch.setattr(exports, "AVRO_SOURCE", "not.installed")
     with pytest.raises(UnsupportedFormat):
         export_table(three_days, f"{tmp_path}/export", file_format)
     assert not (tmp_path / "export").exists()
