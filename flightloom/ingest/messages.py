@@ -15,8 +15,10 @@ CONNECTION_TEST = '{"test": "connection"}'
 
 ACCEPTED = "accepted"
 
-# A message is identified by its id on the topic or, in a folder that stands in for one, by its origin.
-MESSAGE_ID_COLUMNS = ("message_id", "snapshot_id", "state_index")
+
+def id_columns(messages: DataFrame) -> list[str]:
+    """What identifies a message: its id on the topic or, in a folder that stands in for one, its origin."""
+    return [name for name in ("publish_id", "message_id", "snapshot_id", "state_index") if name in messages.columns]
 
 
 def state_payload() -> Column:
@@ -57,11 +59,10 @@ def stamp_ingestion(states: DataFrame) -> DataFrame:
     The event id is spelled from the integer columns that identify a message, so it is unique without
     any coordination and the same in every run.
     """
-    id_columns = [name for name in MESSAGE_ID_COLUMNS if name in states.columns]
     arrival = F.unix_seconds("broker_time")
     return states.withColumns(
         {
-            "event_id": F.concat_ws("-", *(F.lpad(F.lower(F.hex(name)), 16, "0") for name in id_columns)),
+            "event_id": F.concat_ws("-", *(F.lpad(F.lower(F.hex(name)), 16, "0") for name in id_columns(states))),
             "ingestion_timestamp": arrival,
             "ingestion_date": utc_date(arrival).cast("string"),
             "ingestion_hour": utc_hour(arrival),

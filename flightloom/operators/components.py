@@ -21,9 +21,7 @@ from flightloom.workspace import materialize
 EDGES_PER_CHUNK = 2_000_000
 
 
-def connected_components(
-    edges: DataFrame, locality: Column, edges_per_chunk: int = EDGES_PER_CHUNK
-) -> DataFrame:
+def connected_components(edges: DataFrame, locality: Column, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """`node` and `component` for every end of the undirected edges `source`-`target`.
 
     `component` is the id of an arbitrary member. Edges with the same `locality`, such as a map tile,
@@ -50,6 +48,7 @@ def merge_overlapping_groups(members: DataFrame, edges_per_chunk: int = EDGES_PE
             break
         members = _contract(_neighbourhoods(ties), level, edges_per_chunk)
 
+    # The nodes of each level are the roots of the one before, so labels are handed down from the last.
     components = levels.pop()
     for finer in reversed(levels):
         coarser = components.toDF("component", "_merged")
@@ -66,6 +65,7 @@ def join_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.n
         apart = a != b
         if not apart.any():
             return labels
+        # Hook each greater label under a lesser one, then halve the paths until all point at their root.
         left, right = a[apart], b[apart]
         np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(shortened := labels[labels], labels):
@@ -87,6 +87,7 @@ def _neighbourhoods(ties: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, level: int, edges_per_chunk: int) -> DataFrame:
+    """`node` and `root` for each chunk of edges that a node occurs in."""
     node_type = edges.schema["source"].dataType
     ranked = edges.select(
         "source",
@@ -100,6 +101,7 @@ def _contract(edges: DataFrame, level: int, edges_per_chunk: int) -> DataFrame:
 
 
 def _contract_chunks(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iterator[pa.RecordBatch]:
+    """Cut a task's edges into chunks of a fixed size, however Arrow has batched them."""
     waiting = None
     for batch in batches:
         arrived = pa.Table.from_batches([batch])
@@ -112,6 +114,7 @@ def _contract_chunks(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) ->
 
 
 def _local_roots(edges: pa.Table) -> pa.RecordBatch:
+    """Number a chunk's nodes by priority and unite them, which makes each component's first node its root."""
     ends = pa.concat_arrays(edges["source"].chunks + edges["target"].chunks).dictionary_encode()
     codes = ends.indices.to_numpy()
     priority = np.empty(len(ends.dictionary), dtype=np.int64)

@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,9 @@ from flightloom.schemas import DOUBLE, INT, LONG, record
 from flightloom.workspace import materialize
 
 EDGES_PER_BLOCK = 500_000
+# Up to this many edges, the adjacency lists take less than 100 MB.
 BROADCAST_EDGE_LIMIT = 2_000_000
+STEPS_PER_CHECKPOINT = 8
 
 
 def page_rank(
@@ -68,6 +71,7 @@ def page_rank(
 
 
 def _settle_block(nodes: pd.DataFrame, flows: pd.DataFrame, tolerance: float) -> pd.DataFrame:
+    """Pass each node's inflow along the block's own edges, adding up visits, until next to nothing still moves."""
     position = pd.Index(nodes["node"]).get_indexer
     source, target, share = position(flows["source"]), position(flows["target"]), flows["share"].to_numpy()
     moving = nodes["inflow"].to_numpy()
@@ -91,6 +95,7 @@ def hop_counts(edges: DataFrame, broadcast_edge_limit: int = BROADCAST_EDGE_LIMI
 
 
 def _hops_by_joins(edges: DataFrame) -> DataFrame:
+    """Extend only the pairs that the last step found, until a step finds no new one."""
     reached = frontier = edges.withColumn("hops", F.lit(1))
     for hops in count(2):
         frontier = materialize(
@@ -105,33 +110,51 @@ def _hops_by_joins(edges: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             return reached
         reached = reached.unionByName(frontier)
-        if hops % 8 == 0:
+        if hops % STEPS_PER_CHECKPOINT == 0:
             reached = materialize(reached.repartition("source", "target"))
 
 
+class _Adjacency(NamedTuple):
+    """The edges of node number `n` lead to the numbers `targets[first_edge[n]:first_edge[n + 1]]`."""
+
+    node_ids: np.ndarray
+    first_edge: np.ndarray
+    targets: np.ndarray
+
+    def neighbours(self, nodes: np.ndarray) -> np.ndarray:
+        """The targets of all edges of the given nodes, one list after the other."""
+        degree = self.first_edge[nodes + 1] - self.first_edge[nodes]
+        shift = np.repeat(self.first_edge[nodes + 1] - np.cumsum(degree), degree)
+        return self.targets[shift + np.arange(len(shift))]
+
+    def hops_from(self, node_id: int) -> np.ndarray:
+        """The distance to every node by breadth-first search; -1 for those out of reach."""
+        hops = np.full(len(self.node_ids), -1, dtype=np.int32)
+        frontier, depth = np.searchsorted(self.node_ids, [node_id]), 0
+        while len(frontier):
+            hops[frontier] = depth
+            neighbours = self.neighbours(frontier)
+            frontier, depth = np.unique(neighbours[hops[neighbours] < 0]), depth + 1
+        return hops
+
+
 def _hops_by_search(edges: DataFrame) -> DataFrame:
+    """Broadcast the edges, whose number the caller has checked, and share the sources among all cores."""
     context = edges.sparkSession.sparkContext
     table = edges.toArrow().sort_by("source")
-    nodes, codes = np.unique(np.concatenate([table["source"], table["target"]]), return_inverse=True)
-    sources, targets = np.split(codes, 2)
-    graph = context.broadcast((nodes, np.searchsorted(sources, np.arange(len(nodes) + 1)), targets))
+    node_ids, numbers = np.unique(np.concatenate([table["source"], table["target"]]), return_inverse=True)
+    sources, targets = np.split(numbers, 2)
+    graph = context.broadcast((node_ids, np.searchsorted(sources, np.arange(len(node_ids) + 1)), targets))
     starts = edges.select("source").distinct().repartition(context.defaultParallelism, "source")
     return starts.mapInArrow(partial(_search, graph=graph), record(source=LONG, target=LONG, hops=INT))
 
 
 def _search(batches: Iterator[pa.RecordBatch], graph: Broadcast) -> Iterator[pa.RecordBatch]:
-    nodes, first_edge, targets = graph.value
+    adjacency = _Adjacency(*graph.value)
     for batch in batches:
         for source in batch["source"].to_numpy():
-            hops = np.full(len(nodes), -1, dtype=np.int32)
-            frontier, depth = np.searchsorted(nodes, [source]), 0
-            while len(frontier):
-                hops[frontier] = depth
-                degree = first_edge[frontier + 1] - first_edge[frontier]
-                shift = np.repeat(first_edge[frontier + 1] - np.cumsum(degree), degree)
-                neighbours = targets[shift + np.arange(len(shift))]
-                frontier, depth = np.unique(neighbours[hops[neighbours] < 0]), depth + 1
+            hops = adjacency.hops_from(source)
             found = hops > 0
             yield pa.record_batch(
-                {"source": np.full(found.sum(), source), "target": nodes[found], "hops": hops[found]}
+                {"source": np.full(found.sum(), source), "target": adjacency.node_ids[found], "hops": hops[found]}
             )

@@ -60,6 +60,7 @@ def link_points(
     swept = materialize(copies.mapInArrow(partial(_sweep, rule=rule), layout))
     members = swept.where("_own")
 
+    # From here on only fragments and the points on tile borders are shuffled, until the last join.
     fragments = materialize(members.groupBy("root").agg(F.sum("weight").alias("weight")))
     roots = fragments.select(F.col("root").alias("node"), "root")
     overlaps = swept.where("_shared").select("node", "root").union(roots).distinct()
@@ -109,6 +110,7 @@ def _stand_ins(points: pa.RecordBatch, roots: pa.Array) -> pa.RecordBatch:
 
 
 def _least_per_label(nodes: pa.Array, labels: np.ndarray) -> pa.Array:
+    """For each point, the least node among those with its label."""
     ascending = pc.sort_indices(nodes).to_numpy()
     least_rank = np.full(len(nodes), len(nodes))
     np.minimum.at(least_rank, labels[ascending], np.arange(len(nodes)))

@@ -92,10 +92,12 @@ def _simplify_spans(chunk: pa.RecordBatch, time: str, tolerance: float) -> pa.Re
         progress = (seconds[undecided] - seconds[left]) / (seconds[right] - seconds[left])
         north, east = (c[undecided] - (c[left] + (c[right] - c[left]) * progress) for c in (lat, lon))
         error = np.sqrt(north * north + east * east)
+        # Find each span's greatest error, and the earliest point that has it.
         opens_span = np.diff(left, prepend=-1) != 0
         starts, span = np.flatnonzero(opens_span), np.cumsum(opens_span) - 1
         greatest = np.maximum.reduceat(error, starts)[span]
         worst = np.minimum.reduceat(np.where(error == greatest, undecided, len(keep)), starts)[span]
+        # That point becomes the new end on either side; the points of a span without a split are settled.
         is_split = greatest > tolerance
         keep[worst[is_split]] = True
         left, right = np.where(undecided > worst, worst, left), np.where(undecided < worst, worst, right)

@@ -26,7 +26,8 @@ RETENTION_BYTES = 10_737_418_240
 OFFSET_BITS = 48
 # Kafka limits a batch by its number of messages; a state message has about this size.
 TYPICAL_MESSAGE_BYTES = 400
-FOLDER_RECORD = record(**field_types(MESSAGE), snapshot_id=LONG, state_index=INT)
+# A folder has no offsets. Its messages are known by their place in a snapshot, or in a published batch.
+FOLDER_RECORD = record(**field_types(MESSAGE), snapshot_id=LONG, state_index=INT, publish_id=LONG)
 
 
 @dataclass(frozen=True)
@@ -82,10 +83,12 @@ class FolderTopic:
         return stream_files(spark, self.path, FOLDER_RECORD, batch_bytes)
 
     def publish(self, messages: DataFrame) -> None:
-        """Append a batch of messages."""
+        """Append a batch of messages, giving each an id and a time of arrival as a broker would."""
         if (Location(messages.sparkSession, self.path) / "_spark_metadata").exists():
             raise JobError(f"{self.path} belongs to a stream; its readers would not see a batch added to it")
-        messages.write.mode("append").parquet(self.path)
+        now = F.current_timestamp()
+        stamps = {"publish_id": F.unix_micros(now), "message_id": F.monotonically_increasing_id(), "broker_time": now}
+        messages.withColumns(stamps).write.parquet(self.path, mode="append")
 
     def publish_stream(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         """Append a stream of messages, exactly once."""

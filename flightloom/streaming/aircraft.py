@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightloom.functions.flight import is_airborne
-from flightloom.ingest.messages import decode_messages
+from flightloom.ingest.messages import decode_messages, id_columns
 from flightloom.operators.dedupe import first_per_key, last_per_key
-from flightloom.schemas import FLIGHT, MESSAGE, STATE
+from flightloom.schemas import FLIGHT, STATE
 from flightloom.streaming.event_time import (
     is_on_time,
     on_time_aircraft,
@@ -28,19 +28,24 @@ def start_deduplication(messages: DataFrame, run: StreamRun, folder: str, set_as
     first, whatever the batches, and forgets a signal once no repeat of it can be on time.
     """
     counts = F.col("icao24").isNotNull() & is_on_time(F.unix_seconds("broker_time"))
-    fields = [name for name in STATE.names if name != "last_contact"]
-    counted = on_time_states(decode_messages(messages), counts, "message_id", "broker_time", *fields)
-    firsts = first_per_key(counted, ["icao24", "event_time"], ["broker_time", "message_id"])
-    originals = without_heartbeats(messages).withColumn("original", F.col("payload"))
-    others = decode_messages(originals, ("icao24", "last_contact")).where(~counts)
+    ids, fields = id_columns(messages), [name for name in STATE.names if name != "last_contact"]
+    counted = on_time_states(decode_messages(messages), counts, *ids, "broker_time", *fields)
+    firsts = first_per_key(counted, ["icao24", "event_time"], ["broker_time", *ids])
+    originals = without_heartbeats(messages)
+    packed = originals.select(F.struct("*").alias("message"), "payload")
+    others = decode_messages(packed, ("icao24", "last_contact")).select("message.*", "icao24", "last_contact")
     return [
-        run.append(firsts.select("message_id", *STATE.names), "kept", folder),
-        run.append(others.withColumnRenamed("original", "payload").select(MESSAGE.names), "set_aside", set_aside),
+        run.append(firsts.select(*ids, *STATE.names), "kept", folder),
+        run.append(others.where(~counts).select(originals.columns), "set_aside", set_aside),
     ]
 
 
 def start_latest_state(states: DataFrame, run: StreamRun, table: VersionedFolder) -> StreamingQuery:
-    """Keep a table with the newest state of every aircraft, however late or often states arrive."""
+    """Keep a table with the newest state of every aircraft, however late or often states arrive.
+
+    Each batch is merged with the table into a new version. The table grows with the fleet and not with
+    the stream, and each task shuffles at most one of its rows per aircraft.
+    """
     credible = states.where(F.col("icao24").isNotNull() & (F.col("last_contact") <= F.col("ingestion_timestamp")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

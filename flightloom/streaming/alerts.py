@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flightloom.analytics.anomalies import detect_anomalies
 from flightloom.functions.flight import DEFAULT_LIMITS, EMERGENCY_SQUAWKS, READINGS, Limits, is_airborne
 from flightloom.functions.geo import great_circle_km, has_valid_position
-from flightloom.ingest.messages import decode_messages
+from flightloom.ingest.messages import decode_messages, id_columns
 from flightloom.learning.outliers import score_outliers
 from flightloom.operators.totals import salt
 from flightloom.streaming.event_time import on_time_aircraft, session_of
@@ -29,13 +29,13 @@ def start_anomaly_alerts(
 ) -> StreamingQuery:
     """Append one anomaly row for each limit that a message breaks."""
     states = decode_messages(messages, ("icao24", "callsign", "origin_country", "last_contact", *READINGS))
-    return run.append(detect_anomalies(states, limits, keep=["message_id"]), "anomalies", folder)
+    return run.append(detect_anomalies(states, limits, keep=id_columns(messages)), "anomalies", folder)
 
 
 def start_outlier_scores(messages: DataFrame, run: StreamRun, folder: str, model: str) -> StreamingQuery:
     """Append to `folder` how unusual each airborne message is under the model saved at `model`."""
     states = decode_messages(messages, ("on_ground", *READINGS))
-    scores = score_outliers(states, model).select("message_id", "flight_phase", "score", "is_outlier")
+    scores = score_outliers(states, model).select(*id_columns(messages), "flight_phase", "score", "is_outlier")
     return run.append(scores, "outlier_scores", folder)
 
 

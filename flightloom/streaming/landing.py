@@ -12,10 +12,11 @@ from flightloom.ingest.messages import (
     CONNECTION_TEST,
     classify_messages,
     decode_messages,
+    id_columns,
     stamp_ingestion,
 )
 from flightloom.ingest.snapshots import snapshot_messages
-from flightloom.schemas import FLIGHT, MESSAGE, STATE
+from flightloom.schemas import FLIGHT, STATE
 from flightloom.sources.parquet import stream_files
 from flightloom.sources.topics import Topic
 from flightloom.streaming.runs import StreamRun, await_all, read_output
@@ -58,7 +59,7 @@ def start_routing(messages: DataFrame, run: StreamRun, root: str) -> StreamingQu
     fills both folders, so a message is parsed once and both advance with the same commit.
     """
     is_accepted = F.col("route") == ACCEPTED
-    routed = classify_messages(messages.select(MESSAGE.names)).withColumns(
+    routed = classify_messages(messages).withColumns(
         {
             "payload": F.when(~is_accepted, F.col("payload")),
             "reason": F.when(~is_accepted, F.col("route")),
@@ -72,8 +73,8 @@ def read_routed(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The landed states and the quarantined messages that `start_routing` has committed."""
     routed = read_output(spark, root)
     return (
-        routed.where(F.col("output") == "landing").select("message_id", "broker_time", *STATE.names),
-        routed.where(F.col("output") == "quarantine").select(*MESSAGE.names, "reason"),
+        routed.where(F.col("output") == "landing").select(*id_columns(routed), "broker_time", *STATE.names),
+        routed.where(F.col("output") == "quarantine").drop("output", *STATE.names),
     )
 
 
@@ -85,7 +86,7 @@ def start_fanout(messages: DataFrame, run: StreamRun, outputs: Mapping[str, str]
     topic has dropped what it missed.
     """
     (first_name, first_folder), *others = outputs.items()
-    states = decode_messages(messages.select("message_id", "broker_time", "payload"))
+    states = decode_messages(messages.select(*id_columns(messages), "broker_time", "payload"))
     leader = run.append(states, first_name, first_folder)
     if run.drain:
         await_all(leader)

@@ -64,6 +64,7 @@ def null_monitor_report(counts: VersionedFolder) -> DataFrame:
 
 
 def _add_batch(before: DataFrame, batch: DataFrame, limits: Mapping[str, int]) -> DataFrame:
+    """The stored counts and earliest nulls, brought up to date with one batch."""
     fields = F.array(
         [
             F.struct(F.lit(name).alias("field_name"), F.lit(limit).alias("threshold"), F.col(name).alias("null"))

@@ -17,7 +17,14 @@ from flightloom.session import session_settings
 from flightloom.sources.files import Location
 from flightloom.sources.parquet import stream_files
 from flightloom.streaming.event_time import HEARTBEAT
-from flightloom.streaming.runs import BATCH_BYTES_PER_CORE, STATE_ON_DISK, Start, StreamRun, await_all
+from flightloom.streaming.runs import (
+    BATCH_BYTES_PER_CORE,
+    MOUNTED_CHECKPOINTS,
+    STATE_ON_DISK,
+    Start,
+    StreamRun,
+    await_all,
+)
 from flightloom.workspace import scratch_folder
 
 MEGABYTE = 1 << 20
@@ -26,13 +33,6 @@ MIN_PARTITION_BYTES, MAX_PARTITION_BYTES = 4 * MEGABYTE, 32 * MEGABYTE
 # The least share of an instalment that is worth a file, and so a task, of its own.
 MIN_FILE_BYTES = MEGABYTE // 4
 
-# On a mounted file system the default manager starts helper processes for every file it commits.
-MOUNTED_CHECKPOINTS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 class Replay(ABC):
     """Runs a job over a recording of about `size` bytes, with as many state partitions as that calls for."""

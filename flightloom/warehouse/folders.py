@@ -46,11 +46,6 @@ class DayFolders:
         """The folder of one day."""
         return self._folder(day).path
 
-    def days(self) -> list[date]:
-        """The days that have a folder, in rising order."""
-        names = (name.partition("=") for name in self._root.names())
-        return [date.fromisoformat(value) for column, _, value in names if column == self.day_column]
-
     def has_day(self, day: date) -> bool:
         """Whether the day's folder holds data files."""
         return self._folder(day).any_name() is not None
@@ -63,10 +58,6 @@ class DayFolders:
         """The given days, without listing any other folder. A day without a folder has no rows."""
         return self._read([self.day_path(day) for day in days if self.has_day(day)])
 
-    def replace_all(self, rows: DataFrame) -> Written:
-        """Make `rows` the whole content. Anything below the root that is no day folder is left alone."""
-        return self.replace_days(rows, self.days())
-
     def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> Written:
         """Replace the days that occur in `rows`, empty those of `days` that do not, and touch no other.
 

@@ -28,7 +28,7 @@ MESSAGE_ARCHIVE_TABLE = TableSpec(
 
 
 def deduplicate(states: DataFrame, target: DayFolders, quarantine: str) -> Written:
-    """Store the first arrival of each aircraft signal, with its `copy_count`, as the content of `target`.
+    """Store the first arrival of each aircraft signal, with its `copy_count`, in the days of `target`.
 
     States without an address or a signal time go to `quarantine`, also by day.
     """
@@ -36,7 +36,7 @@ def deduplicate(states: DataFrame, target: DayFolders, quarantine: str) -> Writt
     known, unknown = split_incomplete(states, signal)
     DayFolders(target.spark, quarantine, unknown.schema).replace_days(unknown.hint("rebalance", "ingestion_date"))
     firsts = first_per_key(known, signal, ["ingestion_timestamp", "event_id"], count_as="copy_count")
-    return target.replace_all(firsts.hint("rebalance", target.day_column))
+    return target.replace_days(firsts.hint("rebalance", target.day_column))
 
 
 def compact(landed: DataFrame, target: VersionedFolder, target_file_bytes: int = TARGET_FILE_BYTES) -> None:

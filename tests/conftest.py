@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from flightloom.session import build_session
+from flightloom.streaming.runs import MOUNTED_CHECKPOINTS
 from tests.awkward_feed import write_awkward_feed, write_tables
 
 
@@ -19,6 +20,9 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
+            # The generated code of these short jobs never runs long enough to repay the optimizing compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            **MOUNTED_CHECKPOINTS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -124,6 +124,11 @@ def test_archived_messages_are_landed_cleaned_and_published_again(spark, run, tm
     landed, kept, topic = (spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("landed", "kept", "topic"))
     assert 0 < topic == kept < landed
 
+    assert not run("republish --states {tmp}/kept --target {tmp}/topic")
+    assert not run("ingest --source {tmp}/topic --output {tmp}/again --progress {tmp}/p --drain --stamp")
+    again = spark.read.parquet(f"{tmp_path}/again").dropna(subset="ingestion_date")
+    assert again.select("event_id").distinct().count() == 2 * kept
+
 
 def test_aggregates_are_stored_and_corrected(spark, run, tmp_path, awkward_dir):
     places = "--states {data}/flight_states.parquet --aggregates {tmp}/aggregates"

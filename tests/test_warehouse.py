@@ -105,12 +105,12 @@ def test_a_replacement_that_fails_leaves_the_old_content(spark, warehouse, three
     assert table.read().count() == 3
 
 
-def test_replacing_all_day_folders_spares_whatever_else_is_there(spark, three_days, tmp_path):
+def test_replacing_days_spares_whatever_else_is_there(spark, three_days, tmp_path):
     (tmp_path / "_notes.txt").write_text("keep")
     folders = DayFolders(spark, str(tmp_path), RAW_FLIGHTS)
-    folders.replace_all(three_days)
-    folders.replace_all(three_days.where("event_id = 'b'"))
-    assert_rows(folders.read().select("event_id"), [("b",)])
+    folders.replace_days(three_days)
+    folders.replace_days(three_days.where("event_id = 'b'"), DAYS[:2])
+    assert_rows(folders.read().select("event_id"), [("b",), ("c",)])
     assert (tmp_path / "_notes.txt").exists()
 
 
