@@ -1,12 +1,14 @@
 """Building small inputs, and comparing results regardless of row order."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import count
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -54,6 +56,19 @@ def frame(spark: SparkSession, records: Iterable[dict], schema: StructType = FLI
     return local_frame(spark, ([record.get(name) for name in schema.names] for record in records), schema)
 
 
+def run_ahead(
+    request: pytest.FixtureRequest, test: Callable, spark: SparkSession, data_dir: str
+) -> Iterator[dict[Callable, Future]]:
+    """The body of a fixture that starts the `query` of every selected case of a test, each in its own session.
+
+    Jobs on small inputs mostly wait, so running several at a time shortens the suite a great deal.
+    """
+    selected = dict.fromkeys(item.callspec.params["query"] for item in request.session.items if item.function is test)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {query: pool.submit(query, spark.newSession(), data_dir) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:

@@ -4,6 +4,7 @@ import pytest
 
 from flightloom.cli.reports import QUERIES
 from flightloom.errors import MissingData
+from tests.support import run_ahead
 
 # These cannot do their work without data, and say so.
 REFUSING = {"daily_warehouse_refresh", "anomaly_classifier", "impute_altitude"}
@@ -11,10 +12,15 @@ REFUSING = {"daily_warehouse_refresh", "anomaly_classifier", "impute_altitude"}
 REPORT_LINES = {"schema_check": 24, "load_day_append": 3, "backfill_with_resume": 9}
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_on_empty_tables(spark, empty_dir, name):
-    if name in REFUSING:
+@pytest.fixture(scope="module")
+def jobs(request, spark, empty_dir):
+    yield from run_ahead(request, test_query_on_empty_tables, spark, empty_dir)
+
+
+@pytest.mark.parametrize("query", QUERIES.values(), ids=list(QUERIES))
+def test_query_on_empty_tables(jobs, query):
+    if query.__name__ in REFUSING:
         with pytest.raises(MissingData):
-            QUERIES[name](spark, empty_dir)
+            jobs[query].result()
     else:
-        assert len(QUERIES[name](spark, empty_dir).collect()) == REPORT_LINES.get(name, 0)
+        assert len(jobs[query].result().collect()) == REPORT_LINES.get(query.__name__, 0)
