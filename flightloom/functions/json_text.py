@@ -10,6 +10,7 @@ from flightloom.schemas import BOOLEAN, STRING, record
 
 # Spark accepts single quotes and NaN unless told otherwise; JSON does not.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRING_MARK = "_"
 
 # The last key of the envelope in `parse_object`. No sender can know it, so none can close the envelope early.
 _SEAL = f"seal_{uuid.uuid4().hex[:12]}"
@@ -42,16 +43,46 @@ def parse_object(text: Column, schema: StructType | MapType) -> Column:
 
     def unwrap(result: Column) -> Column:
         is_whole = result[_SEAL] & (F.size(result["values"]) == 1)
-        return F.when(is_whole & (result["problem"].isNull() | has_sound_syntax), F.get(result["values"], 0))
+        value = F.get(result["values"], 0)
+        value = _with_plain_texts(value, text, schema) if isinstance(schema, StructType) else value
+        return F.when(is_whole & (result["problem"].isNull() | has_sound_syntax), value)
 
     return F.explode(F.transform(F.array(parsed), unwrap))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON type of a variant: string, number, boolean, array, object or null."""
-    name = F.substring_index(F.schema_of_variant(value), "<", 1)
+def mark_strings(text: Column) -> Column:
+    """JSON in which every string, keys included, begins with `STRING_MARK`.
+
+    Asked for a string, Spark gives any other value as its JSON text. The mark tells the two apart, without the
+    variants that a key given twice in a nested object would spoil.
+    """
+    return F.regexp_replace(text, r'"((?:[^"\\]++|\\.)*+)"', f'"{STRING_MARK}$1"')
+
+
+def json_type(marked_value: Column) -> Column:
+    """The type of a value of `mark_strings` that was read as text: string, number, boolean, array, object or null."""
+    first = F.substring(marked_value, 1, 1)
     return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(name.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(name))
+        F.when(marked_value.isNull(), "null")
+        .when(first == STRING_MARK, "string")
+        .when(first == "[", "array")
+        .when(first == "{", "object")
+        .when(first.isin("t", "f"), "boolean")
         .otherwise("number")
     )
+
+
+def _with_plain_texts(value: Column, text: Column, schema: StructType) -> Column:
+    """Null the text fields that hold a list, an object or a boolean. Only what looks like one is parsed again."""
+    names = [field.name for field in schema if field.dataType == STRING]
+    if not names:
+        return value
+    marked = F.from_json(mark_strings(text), record(**{STRING_MARK + name: STRING for name in names}), STRICT_JSON)
+
+    def checked(sent: Column) -> Column:
+        fields = {name: value[name] for name in schema.names}
+        fields |= {name: F.when(~sent[STRING_MARK + name].rlike("^[\\[{tf]"), value[name]) for name in names}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    texts = F.concat_ws("\n", F.lit(""), *(value[name] for name in names))
+    return F.when(texts.rlike("\n(?:[\\[{]|true|false)"), F.transform(F.array(marked), checked)[0]).otherwise(value)

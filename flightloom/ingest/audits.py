@@ -1,21 +1,23 @@
 """Audits of what the forgiving ingestion would otherwise hide: bad polls, changed keys, lost messages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
+from pyspark.sql.types import MapType
 
-from flightloom.functions.clock import MINUTE, floor_to, utc_date
-from flightloom.functions.json_text import json_type, parse_object, utf8_text
+from flightloom.functions.clock import HOUR, floor_to, utc_date
+from flightloom.functions.json_text import STRING_MARK, json_type, mark_strings, parse_object, utf8_text
 from flightloom.ingest.snapshots import parse_snapshots
 from flightloom.operators.sequences import adjacent_pairs
 from flightloom.schemas import STATE, STRING
 
 # A poller's history and a topic partition are put in order block by block, so that a busy one is shared out.
-POLL_BLOCK_SECONDS = 20 * MINUTE
+POLL_BLOCK_SECONDS = 2 * HOUR
 OFFSET_BLOCK_BITS = 14
 
 
-def audit_snapshots(snapshots: DataFrame) -> DataFrame:
+def audit_snapshots(snapshots: DataFrame, keep: Sequence[str] = ("snapshot_id",)) -> DataFrame:
     """Per poll, its outcome and the numbers of good, skipped, short and long states and of aircraft."""
     width = len(STATE)
     counts = {
@@ -29,7 +31,7 @@ def audit_snapshots(snapshots: DataFrame) -> DataFrame:
     return (
         parse_snapshots(snapshots)
         .withColumn("lists", F.filter("states", lambda values: F.size(values) > 0))
-        .select("snapshot_id", "outcome", *sizes)
+        .select(*keep, "outcome", *sizes)
     )
 
 
@@ -76,7 +78,7 @@ def field_drift(messages: DataFrame) -> DataFrame:
 
     Messages are first counted by their layout, of which there are few, and only layouts are unfolded.
     """
-    document = parse_object(utf8_text(F.col("payload")), MapType(STRING, VariantType()))
+    document = parse_object(mark_strings(utf8_text(F.col("payload"))), MapType(STRING, STRING))
     layouts = (
         messages.select(utc_date(F.unix_seconds("broker_time")).alias("message_date"), document.alias("keys"))
         .where(F.col("keys").isNotNull())
@@ -86,6 +88,7 @@ def field_drift(messages: DataFrame) -> DataFrame:
             F.reverse(F.transform(F.map_values("keys"), json_type)).alias("types"),
         )
         .agg(F.count("*").alias("messages"))
+        .withColumn("names", F.transform("names", lambda name: F.substr(name, F.lit(len(STRING_MARK) + 1))))
     )
     # The lists are reversed, so a key that is given twice is found with its last value.
     place = F.array_position("names", F.col("field_name")).cast("int") - 1

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from flightloom.functions.clock import ingestion_day
 from flightloom.ingest.messages import decode_messages, stamp_ingestion, state_payload
 from flightloom.operators.dedupe import distinct_events
+from flightloom.operators.frames import on_days
 from flightloom.schemas import FLIGHT, STATE
+from flightloom.sources.files import Location
 from flightloom.sources.topics import Topic
 
 HOUR_FOLDERS = ("ingestion_date", "ingestion_hour")
@@ -13,13 +16,18 @@ HOUR_FOLDERS = ("ingestion_date", "ingestion_hour")
 def land_messages(messages: DataFrame, folder: str) -> DataFrame:
     """Store messages as states by day and hour of arrival, and return the folder's content.
 
-    The hours that occur are replaced, so a rerun leaves each message once. Rebalancing writes few
-    files per hour, and splits an hour that is too large for one task.
+    Only the events that the folder lacks are added, so a rerun changes nothing and archives may overlap.
+    Rebalancing writes few files per hour, and splits an hour that is too large for one task.
     """
+    spark = messages.sparkSession
     states = stamp_ingestion(decode_messages(messages)).select("message_id", *FLIGHT.names)
-    writer = states.hint("rebalance", *HOUR_FOLDERS).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(folder, mode="overwrite", partitionBy=list(HOUR_FOLDERS))
-    return messages.sparkSession.read.schema(states.schema).parquet(folder)
+    stored = spark.read.schema(states.schema)
+    new = states
+    if Location(spark, folder).any_name():
+        days = [day for (day,) in stamp_ingestion(messages).select(ingestion_day()).dropna().distinct().collect()]
+        new = states.join(on_days(stored.parquet(folder), days), "event_id", "left_anti").select(states.columns)
+    new.hint("rebalance", *HOUR_FOLDERS).write.parquet(folder, mode="append", partitionBy=list(HOUR_FOLDERS))
+    return stored.parquet(folder)
 
 
 def republish_states(states: DataFrame, topic: Topic) -> None:

@@ -21,6 +21,16 @@ def id_columns(messages: DataFrame) -> list[str]:
     return [name for name in ("publish_id", "message_id", "snapshot_id", "state_index") if name in messages.columns]
 
 
+def event_id(messages: DataFrame) -> Column:
+    """An id spelled from the `id_columns`, so it is unique without any coordination and the same in every run."""
+    return F.concat_ws("-", *(F.lpad(F.lower(F.hex(name)), 16, "0") for name in id_columns(messages)))
+
+
+def arrival_order(messages: DataFrame) -> Column:
+    """What orders messages: their time of arrival, and then their ids."""
+    return F.struct("broker_time", *id_columns(messages))
+
+
 def state_payload() -> Column:
     """The row's 17 state fields as a message value. Null fields are written, never left out."""
     return F.to_json(F.struct(*STATE.names), {"ignoreNullFields": "false"}).cast("binary")
@@ -30,7 +40,7 @@ def decode_messages(messages: DataFrame, fields: Sequence[str] = tuple(STATE.nam
     """Replace `payload` by the state fields, or by those named; every message gives one row.
 
     A payload that is not one complete JSON object gives only nulls. A missing key or a value of the
-    wrong type nulls just that field.
+    wrong type nulls just that field; of other types than strings, only numbers count as text.
     """
     schema = StructType([STATE[name] for name in fields])
     others = [name for name in messages.columns if name != "payload"]
@@ -54,15 +64,11 @@ def classify_messages(messages: DataFrame, fields: Sequence[str] = tuple(STATE.n
 
 
 def stamp_ingestion(states: DataFrame) -> DataFrame:
-    """Add `event_id` and the ingestion time, date and hour, which follow `broker_time`.
-
-    The event id is spelled from the integer columns that identify a message, so it is unique without
-    any coordination and the same in every run.
-    """
+    """Add `event_id` and the ingestion time, date and hour, which follow `broker_time`."""
     arrival = F.unix_seconds("broker_time")
     return states.withColumns(
         {
-            "event_id": F.concat_ws("-", *(F.lpad(F.lower(F.hex(name)), 16, "0") for name in id_columns(states))),
+            "event_id": event_id(states),
             "ingestion_timestamp": arrival,
             "ingestion_date": utc_date(arrival).cast("string"),
             "ingestion_hour": utc_hour(arrival),

@@ -2,13 +2,14 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, VariantType
+from pyspark.sql.types import ArrayType, StructField
 
-from flightloom.functions.json_text import STRICT_JSON, parse_object
+from flightloom.functions.json_text import STRICT_JSON, STRING_MARK, mark_strings, parse_object
 from flightloom.ingest.messages import state_payload
 from flightloom.schemas import DOUBLE, STATE, STRING, record
 
 FIRST_ERROR_STATUS = 400
+_TEXTS = ArrayType(STRING)
 
 # Unicode white space at either end of a text. The look-behind keeps long inner gaps from being rescanned.
 OUTER_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s+\z"
@@ -18,12 +19,17 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Replace `body` by the poll's `outcome` and, if that is `ok`, its `states`.
 
     Each element of `states` is a list of values as text, or null where the response held no list.
+    Elements are split off first and then read one by one, so none depends on its neighbours.
     """
     document = F.col("document")
-    # One element that is no list spoils the fast parse; only then is the body read element by element.
-    loose = F.from_json("body", record(states=ArrayType(VariantType())), STRICT_JSON)["states"]
-    one_by_one = F.transform(loose, lambda element: F.try_variant_get(element, "$", "array<string>"))
-    states = F.coalesce(document["states"], F.when(document.isNotNull(), one_by_one))
+    marked = F.from_json(mark_strings(F.col("body")), record(**{f"{STRING_MARK}states": _TEXTS}), STRICT_JSON)
+    # An element that reads like a list is one, unless the body also has a string that begins with a bracket.
+    as_sent = F.when(F.col("body").rlike(r'"(?:\[|\\u005[bB])'), marked[f"{STRING_MARK}states"])
+    states = F.zip_with(
+        document["states"],
+        as_sent.otherwise(document["states"]),
+        lambda element, sent: F.when(sent.startswith("["), F.from_json(element, _TEXTS, STRICT_JSON)),
+    )
     answered = F.when(F.col("http_status") < FIRST_ERROR_STATUS, F.col("body"))
     outcome = (
         F.when(F.col("http_status").isNull(), "no_response")
@@ -32,9 +38,8 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
         .when(F.size("states") > 0, "ok")
         .otherwise("no_data")
     )
-    layout = record(states=ArrayType(ArrayType(STRING)))
     return (
-        snapshots.select("*", parse_object(answered, layout).alias("document"))
+        snapshots.select("*", parse_object(answered, record(states=_TEXTS)).alias("document"))
         .withColumn("states", states)
         .withColumn("outcome", outcome)
         .drop("body", "document")

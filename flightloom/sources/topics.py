@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,6 +48,7 @@ class KafkaTopic:
             "startingOffsets": self.starting_offsets,
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
             "kafka.metadata.max.age.ms": "5000",
+            "includeHeaders": "true",
             **limit,
         }
 
@@ -107,13 +108,26 @@ def open_topic(address: str, starting_offsets: str = "latest") -> Topic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Kafka's columns under the archive's names; partition and offset together make the message id."""
+    """Kafka's columns under the archive's names, with the headers that tell a message's origin.
+
+    A state from a snapshot is known by its place there, which stays the same when it is sent again. Any other
+    message has an id made of its partition and offset, and a republished one also its `original_event_id`.
+    """
+
+    def header(name: str) -> Column:
+        return F.get(F.filter("headers", lambda entry: entry["key"] == name), 0)["value"].cast("string")
+
+    place_on_topic = F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset")
+    snapshot_id = header("snapshot_id").try_cast(LONG)
     return records.select(
-        (F.shiftleft(F.col("partition").cast("long"), OFFSET_BITS) + F.col("offset")).alias("message_id"),
+        F.when(snapshot_id.isNull(), place_on_topic).alias("message_id"),
         F.col("partition").alias("topic_partition"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("broker_time"),
         F.col("value").alias("payload"),
+        snapshot_id.alias("snapshot_id"),
+        header("state_index").try_cast(INT).alias("state_index"),
+        header("event_id").alias("original_event_id"),
     )
 
 

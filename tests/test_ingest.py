@@ -11,8 +11,8 @@ from flightloom.functions.clock import HOUR
 from flightloom.ingest import queries
 from flightloom.ingest.audits import audit_snapshots, field_drift, offset_gaps
 from flightloom.ingest.history import land_messages
-from flightloom.ingest.messages import classify_messages, decode_messages
-from flightloom.ingest.snapshots import snapshot_states
+from flightloom.ingest.messages import classify_messages, decode_messages, stamp_ingestion
+from flightloom.ingest.snapshots import snapshot_messages, snapshot_states
 from flightloom.ingest.topic_usage import hourly_topic_load
 from flightloom.schemas import ANOMALY, COUNTRY_METRICS, FLIGHT, MESSAGE, SNAPSHOT, STATE, named_schema
 from flightloom.sources.inputs import read_messages
@@ -28,6 +28,10 @@ def messages(spark, *payloads):
     return frame(spark, records, MESSAGE)
 
 
+def body(spark, text: str):
+    return frame(spark, [{"snapshot_id": 1, "http_status": 200, "body": text}], SNAPSHOT)
+
+
 def snapshot(spark, *elements):
     record = {"snapshot_id": 1, "http_status": 200, "body": json.dumps({"time": 1, "states": elements})}
     return frame(spark, [record], SNAPSHOT)
@@ -158,10 +162,45 @@ def test_messages_map_to_keyless_kafka_records_and_back(spark):
     sent = to_kafka_records(messages(spark, b"{}").select("message_id", "broker_time", "payload"))
     assert_rows(sent, [(b"{}", [{"key": "message_id", "value": b"0"}])])
     received = sent.withColumns({"partition": F.lit(2), "offset": F.lit(2**33), "timestamp": F.lit(utc(5))})
-    assert_rows(from_kafka_records(received), [(2 * 2**48 + 2**33, 2, 2**33, utc(5), b"{}")])
+    assert_rows(from_kafka_records(received), [(2 * 2**48 + 2**33, 2, 2**33, utc(5), b"{}", None, None, None)])
+
+
+def test_a_state_that_kafka_delivers_twice_keeps_its_event_id(spark):
+    sent = to_kafka_records(snapshot_messages(body(spark, '{"states": [["a"], ["b"]]}')))
+    twice = sent.withColumns({"partition": F.lit(0), "timestamp": F.lit(utc(5)), "offset": F.explode(F.lit([7, 9]))})
+    ids = stamp_ingestion(from_kafka_records(twice)).groupBy("event_id").count()
+    assert [row["count"] for row in ids.collect()] == [2, 2]
 
 
 def test_a_batch_is_not_published_where_readers_would_miss_it(spark, tmp_path):
     (tmp_path / "_spark_metadata").mkdir()
     with pytest.raises(JobError):
         FolderTopic(str(tmp_path)).publish(messages(spark, b"{}"))
+
+
+@pytest.mark.parametrize("neighbour", ["null", "7", '{"k":1,"k":2}', '"[\\"fake\\"]"', '"\\u005b1]"', "true", "[]"])
+def test_a_state_does_not_depend_on_its_neighbours(spark, neighbour):
+    response = body(spark, f'{{"states": [["a","[X] ",7,1709251200.0,1709251200,1e1], {neighbour}, ["b"]]}}')
+    found = snapshot_states(response).select("state_index", *STATE.names[:6])
+    assert_rows(found, [(0, "a", "[X]", "7", None, 1709251200, 10.0), (2, "b", None, None, None, None, None)])
+    assert_rows(audit_snapshots(response).select("outcome", "state_count", "skipped_count"), [("ok", 2, 1)])
+
+
+def test_a_key_given_twice_in_a_nested_object_loses_no_message(spark):
+    payload = rb'{"icao24":"a","x":{"k":1,"k":2},"spi":true,"q\"":"[\\","":"true","n":1e999,"l":[{"k":1,"k":2}]}'
+    drift = field_drift(messages(spark, payload)).where("json_type != 'missing'").select("field_name", "json_type")
+    strings = [(name, "string") for name in ("icao24", 'q"', "")]
+    assert_rows(drift, [*strings, ("x", "object"), ("spi", "boolean"), ("n", "number"), ("l", "array")])
+
+
+def test_only_strings_and_numbers_are_text(spark):
+    values = {"[]": None, '{"a":1}': None, "true": None, '"[]"': "[]", '"true"': "true", "12": "12", '"\\n{"': "\n{"}
+    payloads = [f'{{"icao24": {value}, "callsign": "false", "velocity": 1}}'.encode() for value in values]
+    routed = classify_messages(messages(spark, *payloads)).select("icao24", "route", "callsign", "velocity")
+    assert_rows(routed, [(text, "accepted" if text else "no_aircraft", "false", 1.0) for text in values.values()])
+
+
+def test_a_second_archive_adds_to_an_hour_that_has_landed(spark, tmp_path):
+    archive = messages(spark, b"{}", b"{}", b"{}")
+    land_messages(archive.where("message_id < 2"), str(tmp_path))
+    assert_rows(land_messages(archive.where("message_id > 0"), str(tmp_path)).select("message_id"), [(0,), (1,), (2,)])
