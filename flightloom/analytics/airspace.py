@@ -7,10 +7,10 @@ from flightloom.analytics.tracks import LEG_GAP_SECONDS
 from flightloom.functions.flight import has_own_address, is_airborne
 from flightloom.functions.geo import earth_centred_km, great_circle_km, grid_cell, has_valid_position, wrap_longitude
 from flightloom.operators.dedupe import distinct_events, track_points
-from flightloom.operators.linking import LinkRule, link_points
+from flightloom.operators.linking import POINTS_PER_TILE, LinkRule, link_points
 from flightloom.operators.proximity import Axis, nearby_pairs
 from flightloom.operators.sequences import Timeline
-from flightloom.operators.totals import hot_keys, salt
+from flightloom.operators.totals import salt
 from flightloom.workspace import materialize
 
 # Standard separation is five nautical miles or 300 metres of height. Low traffic near airfields is exempt.
@@ -20,7 +20,6 @@ MIN_ENCOUNTER_ALTITUDE = 1000
 SIMULTANEOUS_SECONDS = 10
 
 PLAUSIBLE_MOVE = LinkRule(max_seconds=300, slack_km=3.0, km_per_second=0.4)
-CROWDED_ADDRESS_ROWS = 50_000
 
 DROPOUT_SECONDS = 300
 
@@ -54,29 +53,26 @@ def find_encounters(states: DataFrame) -> DataFrame:
 
 
 def link_tracks(
-    states: DataFrame, rule: LinkRule = PLAUSIBLE_MOVE, crowded_rows: int = CROWDED_ADDRESS_ROWS
+    states: DataFrame, rule: LinkRule = PLAUSIBLE_MOVE, points_per_tile: int = POINTS_PER_TILE
 ) -> DataFrame:
     """Each located event with its track: the events of one address and callsign joined by plausible moves.
 
     Aircraft that send the same address fall into different tracks. A track is named by its least event id.
-    An address with `crowded_rows` is cut into smaller pieces of work, which does not change the result.
+    `points_per_tile` sizes the pieces of work, and does not change the result.
     """
     sighting = ("time_position", "icao24", "callsign", "latitude", "longitude")
     located = states.where(F.col("icao24").isNotNull() & F.col("time_position").isNotNull() & has_valid_position())
-    is_crowded = F.col("icao24").isin(hot_keys(located, "icao24", crowded_rows))
-    events = distinct_events(located, *sighting)
-    # A crowded address may repeat one sighting under any number of event ids; one node per salt stands for them.
+    # One sighting may be repeated under any number of event ids; one node per salt stands for them.
     same_node = Window.partitionBy(*sighting, salt("event_id"))
-    crowded = materialize(
-        events.where(is_crowded).withColumns(
+    events = materialize(
+        distinct_events(located, *sighting).withColumns(
             {"node": F.min("event_id").over(same_node), "weight": F.count("*").over(same_node)}
         )
     )
     is_node = F.col("node") == F.col("event_id")
-    points = events.where(~is_crowded).withColumns({"node": F.col("event_id"), "weight": F.lit(1)})
-    points = points.unionByName(crowded.where(is_node))
-    nodes = link_points(points, ["icao24", "callsign"], "time_position", rule, is_crowded, keep=["icao24"])
-    repeats = crowded.where(~is_node).select("event_id", "node").join(nodes.where(F.col("weight") > 1), "node")
+    points = events.where(is_node).drop("event_id")
+    nodes = link_points(points, ["icao24", "callsign"], "time_position", rule, points_per_tile, keep=["icao24"])
+    repeats = events.where(~is_node).select("event_id", "node").join(nodes.where(F.col("weight") > 1), "node")
     return (
         nodes.withColumn("event_id", F.col("node"))
         .unionByName(repeats)

@@ -1,160 +1,95 @@
-"""PageRank and shortest paths on a directed graph given as distinct edges between bigint node ids."""
+"""PageRank and shortest paths on a directed graph given as distinct edges between bigint node ids.
 
-import math
-from collections.abc import Iterator
-from functools import partial
+The edges stay partitioned on the executors throughout.
+"""
+
+from collections.abc import Callable
+from functools import reduce
 from itertools import count
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.schemas import DOUBLE, INT, LONG, record
 from flightloom.workspace import materialize
 
-EDGES_PER_BLOCK = 500_000
-# Up to this many edges, the adjacency lists take less than 100 MB.
-BROADCAST_EDGE_LIMIT = 2_000_000
-STEPS_PER_CHECKPOINT = 8
+SOURCES_PER_MASK = 64
+STEPS_PER_RESTART = 40
 
 
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, edges_per_block: int = EDGES_PER_BLOCK
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """`node` and `score` for edges `source`, `target`, `weight`. Dead ends jump to any node.
 
-    Scores are proportional to the solution of `visits = 1 + damping * inflow(visits)`, found by
-    block Jacobi iteration: nodes are hashed into as many blocks as the number of edges calls for,
-    a task settles the edges inside its block, and a join carries the flow between blocks. That needs
-    far fewer Spark jobs than one per step of the random walk. `edges` is read several times, so it
-    should be materialized.
+    Scores are proportional to the solution of `visits = 1 + damping * inflow(visits)`. GMRES finds it in far fewer
+    steps than the random walk takes to settle. A step is one job without a shuffle: the edges are cached by target,
+    and one number per node is broadcast to them. The nodes must therefore come from a set of bounded size, such
+    as the 65,341 squares of a map. `edges` should be materialized, so that a lost partition is cheap to restore.
     """
-    blocks = max(1, math.ceil(edges.count() / edges_per_block))
+    spark = edges.sparkSession
+    ends = edges.select(F.explode(F.array("source", "target")).alias("node"))
+    nodes = np.sort(ends.distinct().toArrow()["node"].to_numpy())
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    share = (damping * F.col("weight") / F.col("outflow")).alias("share")
+    flows = edges.join(outflow, "source").select("source", "target", share).repartition("target").persist()
 
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), F.lit(blocks))
+    def less_inflow(visits: np.ndarray) -> np.ndarray:
+        sent = F.broadcast(spark.createDataFrame(pa.table({"source": nodes, "visits": visits})))
+        inflow = flows.join(sent, "source").groupBy("target").agg(F.expr("sum(share * visits) AS amount")).toArrow()
+        return visits - np.bincount(np.searchsorted(nodes, inflow["target"]), inflow["amount"], len(nodes))
 
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    flows = edges.join(outflow, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
-    )
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    arrivals = nodes.withColumn("inflow", F.lit(1.0))
-    if blocks > 1:
-        flows, arrivals = materialize(flows), materialize(arrivals)
-    is_inner = block_of("source") == block_of("target")
-    inner = flows.where(is_inner).withColumn("block", block_of("target")).groupBy("block")
-
-    def settle(inflow: DataFrame) -> tuple[DataFrame, float]:
-        blocked = inflow.withColumn("block", block_of("node")).groupBy("block").cogroup(inner)
-        settled = materialize(
-            blocked.applyInPandas(
-                lambda block_nodes, block_flows: _settle_block(block_nodes, block_flows, tolerance),
-                record(node=LONG, visits=DOUBLE),
-            )
-        )
-        return settled, settled.agg(F.sum("visits")).first()[0] or 0.0
-
-    (visits, total), previous_total = settle(arrivals), 0.0
-    # Visits only ever grow, so the change of their sum is the sum of all changes.
-    while blocks > 1 and total - previous_total > tolerance * total:
-        crossing = flows.where(~is_inner).join(visits.withColumnRenamed("node", "source"), "source")
-        carried = crossing.select("target", F.col("share") * F.col("visits"))
-        inflow = arrivals.union(carried).groupBy("node").agg(F.sum("inflow").alias("inflow"))
-        previous_total = total
-        visits, total = settle(inflow)
-    return visits.select("node", (F.col("visits") / total).alias("score"))
-
-
-def _settle_block(nodes: pd.DataFrame, flows: pd.DataFrame, tolerance: float) -> pd.DataFrame:
-    """Pass each node's inflow along the block's own edges, adding up visits, until next to nothing still moves."""
-    position = pd.Index(nodes["node"]).get_indexer
-    source, target, share = position(flows["source"]), position(flows["target"]), flows["share"].to_numpy()
-    moving = nodes["inflow"].to_numpy()
-    visits = moving.copy()
-    while moving.sum() > tolerance * visits.sum() / 100:
-        moving = np.bincount(target, weights=moving[source] * share, minlength=len(visits))
-        visits += moving
-    return pd.DataFrame({"node": nodes["node"], "visits": visits})
-
-
-def hop_counts(edges: DataFrame, broadcast_edge_limit: int = BROADCAST_EDGE_LIMIT) -> DataFrame:
-    """`source`, `target` and the fewest `hops` for every two different nodes with a path between them.
-
-    The edges are counted first. Up to the limit they are broadcast and tasks search breadth-first
-    from their own share of the sources; beyond it all searches advance together by joins.
+    try:
+        visits = _solve(less_inflow, np.ones(len(nodes)), tolerance)
+    finally:
+        flows.unpersist()
+    return spark.createDataFrame(pa.table({"node": nodes, "score": visits / visits.sum()}))
+
+
+def hop_counts(edges: DataFrame) -> DataFrame:
+    """`source`, `target` and the fewest `hops` for each pair of different nodes joined by a path.
+
+    All sources search breadth-first at once. A node notes which of them have `seen` it in bit masks, so one row
+    and one `bit_or` carry 64 searches over an edge, and the arrivals at a hub merge before they are shuffled.
     """
-    edges = materialize(edges.select("source", "target").where(F.col("source") != F.col("target")))
-    if edges.count() <= broadcast_edge_limit:
-        return _hops_by_search(edges)
-    return _hops_by_joins(edges)
-
-
-def _hops_by_joins(edges: DataFrame) -> DataFrame:
-    """Extend only the pairs that the last step found, until a step finds no new one."""
-    reached = frontier = edges.withColumn("hops", F.lit(1))
-    for hops in count(2):
-        frontier = materialize(
-            frontier.select("source", F.col("target").alias("via"))
-            .join(edges.toDF("via", "target"), "via")
-            .where(F.col("source") != F.col("target"))
-            .select("source", "target")
-            .distinct()
-            .join(reached, ["source", "target"], "left_anti")
-            .withColumn("hops", F.lit(hops))
+    edges = materialize(edges.select(F.col("source").alias("node"), "target"))
+    own_bit = F.expr(f"shiftleft(1L, pmod(node, {SOURCES_PER_MASK}))")
+    first_source = F.col("node") - F.pmod("node", F.lit(SOURCES_PER_MASK))
+    state = edges.select("node").distinct().withColumns({"base": first_source, "seen": own_bit, "fresh": own_bit})
+
+    seen, fresh, levels = F.bit_or("seen"), F.bit_or("fresh"), []
+    for hops in count(1):
+        arrivals = state.where("fresh != 0").join(edges, "node").select("target", "base", F.lit(0), "fresh")
+        state = materialize(
+            state.withColumn("fresh", F.lit(0))
+            .union(arrivals)
+            .groupBy("node", "base")
+            .agg(seen.bitwiseOR(fresh).alias("seen"), fresh.bitwiseAND(F.bitwise_not(seen)).alias("fresh"))
         )
-        if frontier.isEmpty():
-            return reached
-        reached = reached.unionByName(frontier)
-        if hops % STEPS_PER_CHECKPOINT == 0:
-            reached = materialize(reached.repartition("source", "target"))
-
-
-class _Adjacency(NamedTuple):
-    """The edges of node number `n` lead to the numbers `targets[first_edge[n]:first_edge[n + 1]]`."""
-
-    node_ids: np.ndarray
-    first_edge: np.ndarray
-    targets: np.ndarray
-
-    def neighbours(self, nodes: np.ndarray) -> np.ndarray:
-        """The targets of all edges of the given nodes, one list after the other."""
-        degree = self.first_edge[nodes + 1] - self.first_edge[nodes]
-        shift = np.repeat(self.first_edge[nodes + 1] - np.cumsum(degree), degree)
-        return self.targets[shift + np.arange(len(shift))]
-
-    def hops_from(self, node_id: int) -> np.ndarray:
-        """The distance to every node by breadth-first search; -1 for those out of reach."""
-        hops = np.full(len(self.node_ids), -1, dtype=np.int32)
-        frontier, depth = np.searchsorted(self.node_ids, [node_id]), 0
-        while len(frontier):
-            hops[frontier] = depth
-            neighbours = self.neighbours(frontier)
-            frontier, depth = np.unique(neighbours[hops[neighbours] < 0]), depth + 1
-        return hops
-
-
-def _hops_by_search(edges: DataFrame) -> DataFrame:
-    """Broadcast the edges, whose number the caller has checked, and share the sources among all cores."""
-    context = edges.sparkSession.sparkContext
-    table = edges.toArrow().sort_by("source")
-    node_ids, numbers = np.unique(np.concatenate([table["source"], table["target"]]), return_inverse=True)
-    sources, targets = np.split(numbers, 2)
-    graph = context.broadcast((node_ids, np.searchsorted(sources, np.arange(len(node_ids) + 1)), targets))
-    starts = edges.select("source").distinct().repartition(context.defaultParallelism, "source")
-    return starts.mapInArrow(partial(_search, graph=graph), record(source=LONG, target=LONG, hops=INT))
-
-
-def _search(batches: Iterator[pa.RecordBatch], graph: Broadcast) -> Iterator[pa.RecordBatch]:
-    adjacency = _Adjacency(*graph.value)
-    for batch in batches:
-        for source in batch["source"].to_numpy():
-            hops = adjacency.hops_from(source)
-            found = hops > 0
-            yield pa.record_batch(
-                {"source": np.full(found.sum(), source), "target": adjacency.node_ids[found], "hops": hops[found]}
-            )
+        levels.append(state.where("fresh != 0").withColumn("hops", F.lit(hops)))
+        if levels[-1].isEmpty():
+            break
+
+    bits = F.filter(F.lit(list(range(SOURCES_PER_MASK))), lambda bit: F.bit_get("fresh", bit) == 1)
+    reached = reduce(DataFrame.union, levels).withColumn("bit", F.explode(bits))
+    return reached.select((F.col("base") + F.col("bit")).alias("source"), F.col("node").alias("target"), "hops")
+
+
+def _solve(apply: Callable[[np.ndarray], np.ndarray], goal: np.ndarray, tolerance: float) -> np.ndarray:
+    """The vector that the linear map `apply` turns into `goal`, by restarted GMRES (Saad and Schultz, 1986)."""
+    solution, residual, good_enough = np.zeros_like(goal), goal, tolerance * np.linalg.norm(goal)
+    while (error := np.linalg.norm(residual)) > good_enough:
+        basis, projections = [residual / error], np.zeros((STEPS_PER_RESTART + 1, STEPS_PER_RESTART))
+        wanted = np.append(error, np.zeros(STEPS_PER_RESTART))
+        for step in range(STEPS_PER_RESTART):
+            image = apply(basis[step])
+            for row, direction in enumerate(basis):
+                projections[row, step] = image @ direction
+                image = image - projections[row, step] * direction
+            projections[step + 1, step] = length = np.linalg.norm(image)
+            basis.append(image / (length or 1))
+            weights = np.linalg.lstsq(projections[:, : step + 1], wanted)[0]
+            left_over = (wanted - projections[:, : step + 1] @ weights)[: step + 2]
+            if np.linalg.norm(left_over) <= good_enough:
+                break
+        solution, residual = solution + weights @ basis[:-1], left_over @ basis
+    return solution

@@ -1,7 +1,7 @@
 """Single-linkage clustering of positions in space and time, without listing the links.
 
-1. Points are cut by key into overlapping tiles of space and time. A crowded key gets small tiles,
-   which spread it over many tasks; all others get large ones, which need hardly any copies.
+1. Points are cut by key into large, overlapping regions of space and time, which need hardly any
+   copies. Each region is cut into tiles, the finer the more points it holds.
 2. Each tile is swept once in time order. That yields *fragments*: groups connected inside the tile.
 3. The few points that lie in several tiles tie the fragments together into clusters.
 """
@@ -13,10 +13,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightloom.functions.clock import HOUR
 from flightloom.functions.geo import EARTH_RADIUS_KM, earth_centred_km
 from flightloom.operators.components import join_labels, merge_overlapping_groups
 from flightloom.operators.proximity import Axis, spread_over_cells
@@ -32,28 +31,28 @@ class LinkRule(NamedTuple):
     km_per_second: float
 
 
-class TileSize(NamedTuple):
-    """The side of a tile, in multiples of the longest possible link, and its duration."""
-
-    links: int
-    seconds: int
-
-
-ORDINARY_TILE, CROWDED_TILE = TileSize(64, 6 * HOUR), TileSize(8, HOUR)
+# The extent of a region and of the smallest tile along each axis, in multiples of the longest link.
+REGION_LINKS, MIN_TILE_LINKS = 64, 2
+POINTS_PER_TILE = 20_000
 
 _GEOMETRY = ["_step", "latitude", "longitude"]
 
 
 def link_points(
-    points: DataFrame, keys: Sequence[str], time: str, rule: LinkRule, is_crowded: Column, keep: Sequence[str] = ()
+    points: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    rule: LinkRule,
+    points_per_tile: int = POINTS_PER_TILE,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Cluster points that have a unique `node`, a `weight`, a `latitude` and a `longitude`.
 
     Returns `node`, `weight` and the columns in `keep`, with the least node of the point's cluster as
     `cluster` and the sum of its weights as `cluster_weight`. Only points with equal keys are linked.
-    `is_crowded` affects only the speed, and must follow from the keys alone.
+    `points_per_tile` affects only the speed. `points` is read twice, so it should be materialized.
     """
-    copies = _in_sweep_order(points, keys, time, rule, is_crowded).select(
+    copies = _in_sweep_order(spread_over_tiles(points, keys, time, rule, points_per_tile), keys, time, rule).select(
         "node", "weight", *keep, (F.col("_guest") == 0).alias("_own"), "_shared", *_GEOMETRY
     )
     layout = copies.drop(*_GEOMETRY).withColumn("root", F.col("node")).schema.toNullable()
@@ -70,20 +69,42 @@ def link_points(
     return members.join(materialize(clusters.select("root", *totals)), "root").select("node", "weight", *keep, *totals)
 
 
-def _in_sweep_order(points: DataFrame, keys: Sequence[str], time: str, rule: LinkRule, is_crowded: Column) -> DataFrame:
-    """The points' copies, tile after tile in time order, with the seconds since the previous one as `_step`."""
+def spread_over_tiles(
+    points: DataFrame, keys: Sequence[str], time: str, rule: LinkRule, points_per_tile: int
+) -> DataFrame:
+    """Copies of the points, with the columns of `spread_over_cells`, such that any two in reach share a tile.
+
+    A region with `n` times `points_per_tile` is cut `n` times in time and `sqrt(n)` times along each axis of
+    space, so that it falls apart whether its points crowd into one place or into one moment.
+    """
     reach_km = rule.slack_km + rule.km_per_second * rule.max_seconds
-    side_km = F.when(is_crowded, CROWDED_TILE.links).otherwise(ORDINARY_TILE.links) * reach_km
-    seconds = F.when(is_crowded, CROWDED_TILE.seconds).otherwise(ORDINARY_TILE.seconds)
-    space = [Axis(axis, reach_km, side_km) for axis in earth_centred_km(F.col("latitude"), F.col("longitude"))]
+    reaches = [(axis, reach_km) for axis in earth_centred_km(F.col("latitude"), F.col("longitude"))]
+    reaches.append((F.col(time), rule.max_seconds))
+    regions = spread_over_cells(points, [Axis(axis, reach, REGION_LINKS * reach) for axis, reach in reaches])
+    regions = regions.withColumn("_region", F.xxhash64("_cell", *keys))
+    regions = regions.withColumnsRenamed({"_guest": "_region_guest", "_shared": "_region_shared"})
+
+    loads = regions.groupBy("_region").agg((F.count("*") / points_per_tile).alias("_load"))
+    loaded, load = regions.join(materialize(loads.where("_load > 1")), "_region", "left"), F.col("_load")
+    # Where a region is not cut, all its points are taken to lie at the origin of a single tile.
+    axes = [
+        Axis(F.nvl2(load, axis, F.lit(0)), reach, reach * F.greatest(REGION_LINKS / cuts, F.lit(MIN_TILE_LINKS)))
+        for (axis, reach), cuts in zip(reaches, [F.sqrt(load)] * 3 + [load], strict=True)
+    ]
+    return spread_over_cells(loaded, axes).select(
+        *points.columns,
+        F.xxhash64("_region", "_cell").alias("_cell"),
+        (F.col("_guest") + F.col("_region_guest")).alias("_guest"),
+        (F.col("_shared") | F.col("_region_shared")).alias("_shared"),
+    )
+
+
+def _in_sweep_order(copies: DataFrame, keys: Sequence[str], time: str, rule: LinkRule) -> DataFrame:
+    """The copies, tile after tile in time order, with the seconds since the previous one as `_step`."""
     tile, order = ["_cell", *keys], [time, "latitude", "longitude", "node"]
     # A tile begins with a step that no link can span, so the sweep needs to know nothing of tiles.
     elapsed = F.col(time) - F.lag(time).over(Window.partitionBy(tile).orderBy(order))
-    return (
-        spread_over_cells(points, [*space, Axis(F.col(time), rule.max_seconds, seconds)])
-        .withColumn("_step", F.least(elapsed, F.lit(rule.max_seconds + 1)))
-        .sortWithinPartitions(*tile, *order)
-    )
+    return copies.withColumn("_step", F.least(elapsed, F.lit(rule.max_seconds + 1))).sortWithinPartitions(*tile, *order)
 
 
 def _sweep(batches: Iterator[pa.RecordBatch], rule: LinkRule) -> Iterator[pa.RecordBatch]:

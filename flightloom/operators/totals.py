@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 256
-MOST_HOT_KEYS = 1000
 
 
 class Measure(NamedTuple):
@@ -26,12 +25,6 @@ def salt(row_id: str) -> Column:
     return F.pmod(F.xxhash64(row_id), F.lit(SALTS))
 
 
-def hot_keys(rows: DataFrame, key: str, min_rows: int) -> list:
-    """The most frequent values of `key`, if they have `min_rows`. No other holds a thousandth of the rows."""
-    frequent = rows.groupBy(key).count().where(F.col("count") >= min_rows)
-    return [row[key] for row in frequent.orderBy(F.desc("count"), key).head(MOST_HOT_KEYS)]
-
-
 def with_group_totals(rows: DataFrame, key: str, row_id: str, totals: Mapping[str, Measure]) -> DataFrame:
     """Add aggregates over all rows of the same non-null `key`. Groups are salted by `row_id`."""
     salted = rows.withColumn("_salt", salt(row_id))

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from flightloom.operators.components import connected_components
 from flightloom.operators.frames import local_frame
 from flightloom.operators.graphs import hop_counts, page_rank
-from flightloom.operators.linking import LinkRule, link_points
+from flightloom.operators.linking import LinkRule, link_points, spread_over_tiles
 from flightloom.operators.percentiles import exact_percentiles
 from flightloom.operators.proximity import Axis, nearby_pairs
 from flightloom.operators.sequences import Timeline, adjacent_pairs, with_previous
 from flightloom.operators.simplify import simplify_lines
-from flightloom.operators.totals import Measure, hot_keys, with_group_totals, with_running_total
+from flightloom.operators.totals import Measure, with_group_totals, with_running_total
 from flightloom.schemas import DOUBLE, LONG, STRING, record
 from flightloom.session import session_settings
 from tests import brute_force
@@ -113,10 +113,6 @@ def test_running_totals_are_the_same_for_any_bin_size(spark, points, bin_bits):
     assert_rows(summed.select(*POINT.names, "running_total", "total"), expected)
 
 
-def test_hot_keys_come_by_frequency(spark, points):
-    assert hot_keys(local_frame(spark, points, POINT), "key", min_rows=40) == ["dense", "sparse"]
-
-
 @pytest.mark.parametrize("cell_size", [2, 3, 12])
 def test_nearby_pairs_are_each_found_once(spark, chance, cell_size):
     rows = [(f"{n:03d}", chance.randrange(-20, 20), chance.randrange(-20, 20)) for n in range(200)]
@@ -135,8 +131,8 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, chance, edg
     assert partition_of(found) == set(map(frozenset, brute_force.components(nodes, edges)))
 
 
-@pytest.mark.parametrize("crowded_keys", [[], ["a"]], ids=["ordinary", "crowded"])
-def test_linking_across_tiles_batches_and_the_pole(spark, chance, crowded_keys):
+@pytest.mark.parametrize("points_per_tile", [10_000, 50, 1])
+def test_linking_across_tiles_batches_and_the_pole(spark, chance, points_per_tile):
     def position() -> tuple[float, float]:
         on_the_equator = chance.uniform(-0.5, 0.5), chance.uniform(-0.5, 0.5)
         at_the_pole = chance.uniform(89.5, 90), chance.uniform(-180, 180)
@@ -153,20 +149,33 @@ def test_linking_across_tiles_batches_and_the_pole(spark, chance, crowded_keys):
     points = local_frame(spark, rows, layout).withColumn("weight", F.lit(2))
     rule = LinkRule(max_seconds=100, slack_km=3.0, km_per_second=0.1)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "37"}):
-        found = link_points(points, ["key"], "time", rule, F.col("key").isin(crowded_keys))
+        found = link_points(points, ["key"], "time", rule, points_per_tile)
     assert_rows(found, [(node, 2, min(cluster), 2 * len(cluster)) for cluster in clusters for node in cluster])
 
 
-@pytest.mark.parametrize("edges_per_block", [25, 1000])
-def test_page_rank_is_the_same_for_any_number_of_blocks(spark, chance, edges_per_block):
+@pytest.mark.parametrize(("degrees", "seconds"), [(0.01, 19_000), (40, 1)], ids=["one place", "one moment"])
+def test_a_dense_region_is_cut_into_small_tiles(spark, chance, degrees, seconds):
+    rows = [("a", chance.randrange(seconds), *(5 + chance.uniform(0, degrees) for _ in "xy")) for _ in range(6000)]
+    points = local_frame(spark, rows, record(key=STRING, time=LONG, latitude=DOUBLE, longitude=DOUBLE))
+
+    def largest_tile(points_per_tile: int) -> int:
+        copies = spread_over_tiles(points, ["key"], "time", LinkRule(300, 3.0, 0.4), points_per_tile)
+        return copies.groupBy("_cell").count().agg(F.max("count")).first()[0]
+
+    assert largest_tile(10_000) == 6000 and largest_tile(100) < 600
+
+
+@pytest.mark.parametrize("shape", ["random", "long cycle"])
+def test_page_rank_solves_the_random_walk(spark, chance, shape):
     trips = [(chance.randrange(8), chance.randrange(25)) for _ in range(70)]
+    if shape == "long cycle":
+        trips += pairwise([0, *range(100, 150), 1])
     edges = local_frame(spark, trips, EDGE).groupBy("source", "target").agg(F.count("*").alias("weight"))
-    assert_rows(page_rank(edges, edges_per_block=edges_per_block), brute_force.page_rank(trips).items())
+    assert_rows(page_rank(edges), brute_force.page_rank(trips).items())
 
 
-@pytest.mark.parametrize("broadcast_edge_limit", [0, 1000])
-def test_hop_counts_with_and_without_a_broadcast(spark, chance, broadcast_edge_limit):
-    edges = {*pairwise(range(-11, 1)), *((chance.randrange(1, 15), chance.randrange(1, 15)) for _ in range(30))}
+def test_hop_counts_along_a_chain_and_across_several_masks(spark, chance):
+    edges = {*pairwise(range(-11, 1)), *((chance.randrange(1, 140), chance.randrange(1, 140)) for _ in range(400))}
     neighbours = brute_force.adjacency(edges)
     expected = [
         (source, target, hops)
@@ -174,7 +183,7 @@ def test_hop_counts_with_and_without_a_broadcast(spark, chance, broadcast_edge_l
         for target, hops in brute_force.distances_from(source, neighbours).items()
         if hops
     ]
-    assert_rows(hop_counts(local_frame(spark, edges, EDGE), broadcast_edge_limit), expected)
+    assert_rows(hop_counts(local_frame(spark, edges, EDGE)), expected)
 
 
 @pytest.mark.parametrize("points_per_span", [40, 10_000])
