@@ -7,9 +7,10 @@ from flightloom.functions.clock import DAY, MINUTE, floor_to
 from flightloom.functions.flight import has_credible_clock, has_own_address, is_airborne, plain_callsign
 from flightloom.operators.dedupe import track_points
 from flightloom.operators.sequences import Timeline, with_previous
-from flightloom.operators.totals import Measure
+from flightloom.operators.totals import with_running_total
+from flightloom.workspace import materialize
 
-SLOT_SECONDS = 5 * MINUTE
+IN_USE_FOR_SECONDS = 5 * MINUTE
 
 
 def registration_history(states: DataFrame) -> DataFrame:
@@ -30,22 +31,39 @@ def registration_history(states: DataFrame) -> DataFrame:
     )
 
 
-def find_callsign_conflicts(states: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
-    """The periods in which several airborne aircraft sent one callsign, which controllers may confuse.
+def find_callsign_conflicts(states: DataFrame, in_use_for: int = IN_USE_FOR_SECONDS) -> DataFrame:
+    """The periods in which several airborne aircraft used one callsign at once, which controllers may confuse.
 
-    A period is a run of time slots with more than one address. Addresses are counted and never paired,
-    so a default callsign that thousands send costs no more than any other.
+    An airborne report uses its callsign until the aircraft's next report, for `in_use_for` seconds at most, and
+    `conflict_end` is excluded. Uses are swept as steps of plus and minus one and never paired, so a default
+    callsign that thousands send costs no more than any other. The shared address and wrong clocks are left out,
+    as they do not tell which aircraft sent when.
     """
-    crowded = (
-        states.where(is_airborne() & has_own_address() & has_credible_clock() & (plain_callsign() != ""))
-        .groupBy(plain_callsign().alias("callsign"), floor_to(F.col("last_contact"), slot_seconds).alias("slot"))
-        .agg(F.count_distinct("icao24").alias("aircraft"))
-        .where(F.col("aircraft") > 1)
+    known = states.where(F.col("on_ground").isNotNull() & has_own_address() & has_credible_clock())
+    points = track_points(known, "last_contact", F.when(is_airborne(), plain_callsign()).alias("callsign"))
+    timeline = Timeline(points, ["icao24"], "last_contact", behind=0, ahead=in_use_for)
+    until = F.least(F.col("last_contact") + in_use_for, timeline.following("last_contact"))
+    steps = (
+        timeline.annotate(until=until)
+        .where(F.col("callsign") != "")
+        .selectExpr("callsign", "stack(2, last_contact, 1, until, -1) AS (second, step)")
+        .groupBy("callsign", "second")
+        .agg(F.sum("step").alias("step"))
+        .where("step != 0")
     )
-    timeline = Timeline(crowded, ["callsign"], "slot", behind=slot_seconds)
-    return timeline.runs(timeline.gap_before() == slot_seconds, {"most_aircraft": Measure(F.max, "aircraft")}).select(
-        "callsign",
-        F.timestamp_seconds("run_start").alias("conflict_start"),
-        F.timestamp_seconds(F.col("run_end") + slot_seconds).alias("conflict_end"),
-        "most_aircraft",
+    now, before = F.col("running_total"), F.col("running_total") - F.col("step")
+    changes = (
+        with_running_total(materialize(steps), ["callsign"], "second", "step")
+        .where(F.greatest(now, before) > 1)
+        .select("callsign", "second", now.alias("aircraft"), (before < 2).cast("int").alias("begins"))
+    )
+    return (
+        with_running_total(materialize(changes), ["callsign"], "second", "begins")
+        .groupBy("callsign", "running_total")
+        .agg(
+            F.timestamp_seconds(F.min("second")).alias("conflict_start"),
+            F.timestamp_seconds(F.max("second")).alias("conflict_end"),
+            F.max("aircraft").alias("most_aircraft"),
+        )
+        .drop("running_total")
     )

@@ -6,11 +6,12 @@ from itertools import product
 
 from flightloom.analytics import queries
 from flightloom.analytics.airspace import link_tracks
+from flightloom.analytics.identities import find_callsign_conflicts
 from flightloom.analytics.sketches import frequent_callsigns
 from flightloom.definitions import sql_definition
 from flightloom.sources.inputs import read_states
 from tests import brute_force
-from tests.support import assert_rows, frame, run_sql, state, tuples, utc
+from tests.support import MIDNIGHT, assert_rows, frame, run_sql, state, tuples, utc
 
 LOCATED = "abs(latitude) <= 90 AND abs(longitude) <= 180"
 TRACKED = f"{LOCATED} AND icao24 IS NOT NULL AND time_position IS NOT NULL"
@@ -31,12 +32,12 @@ def test_tracks_are_the_components_of_plausible_moves(spark, data_dir):
     tracks = [(track, min(track)) for track in brute_force.components(addresses, links)]
     expected = [(event, addresses[event], name, len(track)) for track, name in tracks for event in track]
     assert_rows(queries.split_shared_addresses(spark, data_dir), expected)
-    assert_rows(link_tracks(read_states(spark, data_dir), crowded_rows=300), expected)
+    assert_rows(link_tracks(read_states(spark, data_dir), points_per_tile=5), expected)
 
 
 def test_a_sighting_that_is_served_over_and_over_stays_one_track(spark):
     rows = [state(event_id=f"{number:03d}") for number in range(900)] + [state(100, event_id="next")]
-    tracks = link_tracks(frame(spark, [*rows, state(event_id="far", latitude=0.0)]), crowded_rows=10)
+    tracks = link_tracks(frame(spark, [*rows, state(event_id="far", latitude=0.0)]), points_per_tile=10)
     expected = [("far", "far", 1), *((row["event_id"], "000", 901) for row in rows)]
     assert_rows(tracks.drop("icao24"), expected)
 
@@ -143,3 +144,15 @@ def test_frequent_callsigns_survive_a_flood_of_rare_ones(spark):
     callsign = "CASE WHEN id % 2 = 0 THEN concat('F', id % 498) ELSE concat('R', id) END AS callsign"
     states = spark.range(400_000, numPartitions=5).selectExpr(callsign)
     assert_frequent_callsigns(frequent_callsigns(states), Counter(row[0] for row in tuples(states)))
+
+
+def test_callsigns_conflict_only_while_both_aircraft_are_in_the_air(spark):
+    across_a_slot = [state(299, icao24="a", callsign="ONE"), state(301, icao24="b", callsign="one ")]
+    in_turn = [state(0, icao24="c", callsign="TWO"), state(10, icao24="c", callsign="TWO", on_ground=True)]
+    in_turn += [state(299, icao24="d", callsign="TWO")]
+    twice = [state(second, icao24=f"x{second}", callsign="THREE") for second in (0, 50, 100, 1000, 1299, 1599)]
+    expected = [("ONE", 301, 599, 2), ("THREE", 50, 350, 3), ("THREE", 1299, 1300, 2)]
+    assert_rows(
+        find_callsign_conflicts(frame(spark, across_a_slot + in_turn + twice)),
+        [(name, utc(MIDNIGHT + start), utc(MIDNIGHT + end), most) for name, start, end, most in expected],
+    )

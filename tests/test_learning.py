@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from flightloom.analytics.queries import flight_legs
 from flightloom.definitions import sql_definition
 from flightloom.errors import MissingData
 from flightloom.functions.clock import DAY, HOUR
@@ -171,6 +172,7 @@ def test_corridors_are_told_apart_by_shape_and_direction(spark):
         states += flight(f"direct{number}", 0, chance) + flight(f"arched{number}", 2, chance)
         states += flight(f"return{number}", 0, chance, westward=True)
     states += flight("detour", -0.7, chance) + flight("lonely", 0, chance, north=30) + [state(latitude=None)]
+    states += [*flight("000000", 0, chance), state(icao24="brief"), *(state(n, icao24="circling") for n in range(9))]
     legs = {leg.icao24: leg for leg in discover_corridors(frame(spark, states)).collect()}
 
     groups = [{legs[f"{name}{number}"].corridor_id for number in range(8)} for name in ("direct", "arched", "return")]
@@ -179,11 +181,21 @@ def test_corridors_are_told_apart_by_shape_and_direction(spark):
     assert legs["detour"].corridor_id == legs["direct0"].corridor_id and legs["detour"].corridor_flights == 9
     assert legs["detour"].deviation_km == pytest.approx(75, abs=10)
     assert legs["lonely"].corridor_id is None
+    statuses = {
+        "direct0": ("in_corridor", False),
+        "detour": ("stray", True),
+        "lonely": ("no_corridor", None),
+        "000000": ("shared_address", None),
+        "brief": ("too_few_points", None),
+        "circling": ("ends_too_close", None),
+    }
+    assert {name: (legs[name].status, legs[name].is_stray) for name in statuses} == statuses
 
 
 def test_most_sample_flights_keep_to_a_corridor(spark, samples):
     legs = queries.air_corridor_discovery(spark, str(samples / "sf0.1"))
-    total, distinct, placed, strays = legs.agg(
-        F.count("*"), F.count_distinct("icao24", "start_contact"), F.count("corridor_id"), F.count_if("is_stray")
-    ).first()
-    assert total == distinct and placed > total / 4 and 0 < strays < placed / 5
+    key = ["icao24", "start_contact", "end_contact"]
+    assert_rows(legs.select(key), tuples(flight_legs(spark, str(samples / "sf0.1")).select(key)))
+    has_shape = F.col("status").isin("in_corridor", "stray", "no_corridor")
+    judged, placed, strays = legs.agg(F.count_if(has_shape), F.count("corridor_id"), F.count_if("is_stray")).first()
+    assert placed > judged / 4 and 0 < strays < placed / 5
