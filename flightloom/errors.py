@@ -9,6 +9,10 @@ class MissingData(JobError):
     """The data that a job was asked to work on is not there."""
 
 
+class InvalidDeclaration(JobError):
+    """A table was declared in a way that cannot work; nothing was created."""
+
+
 class LoadRefused(JobError):
     """A load was not allowed into its table; the table is unchanged."""
 
@@ -19,3 +23,15 @@ class UnsupportedFormat(JobError):
 
 class CheckFailed(JobError):
     """A quality check or a verification of row counts did not pass."""
+
+
+class GateFailed(CheckFailed):
+    """The quality gate stopped at the check `check_name`, which found the figure `observed`."""
+
+    def __init__(self, check_name: str, observed: int, violations: str):
+        super().__init__(f"Check {check_name} failed: {violations}")
+        self.check_name, self.observed = check_name, observed
+
+
+class OutOfOrder(JobError):
+    """A stream was given on-time rows that its watermark had already passed."""

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -33,7 +33,7 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
 def on_days(rows: DataFrame, days: Iterable[date]) -> DataFrame:
     """The rows ingested on the given days. The filter reaches the scan, for text as for date columns."""
     is_text = rows.schema["ingestion_date"].dataType == STRING
-    return rows.where(F.col("ingestion_date").isin([day.isoformat() if is_text else day for day in days]))
+    return rows.where(F.col("ingestion_date").isin([str(day) if is_text else day for day in days]))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -53,6 +53,13 @@ def first_count_mismatch(before: DataFrame, after: DataFrame, key: str) -> Row |
     return count_mismatches(before, after, key).head()
 
 
+def content_checksum(rows: DataFrame) -> Column:
+    """An aggregate that is the same for the same rows, repeats included, in whatever order."""
+    columns = [F.col(quoted_name(name)) for name in rows.columns]
+    # The hash skips nulls, so it has to be told which values they are.
+    return F.sum(F.xxhash64(*columns, *(column.isNull() for column in columns)).cast("decimal(38, 0)"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate; for a plain scan this is the size of the files. Reads no data."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

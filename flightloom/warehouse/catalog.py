@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -10,22 +11,30 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, StructType
 
 from flightloom import schemas
+from flightloom.errors import InvalidDeclaration
+from flightloom.functions.clock import utc_date
 from flightloom.functions.sql_text import quoted_name, quoted_text
 from flightloom.operators.frames import conform
 from flightloom.session import session_settings
 from flightloom.sources.files import Location
-from flightloom.warehouse.folders import Written, observed_write
+from flightloom.warehouse.folders import NULL_PARTITION, Written, observed_write
 from flightloom.workspace import materialize, scratch_folder
 
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+DECLARATION = "flightloom.declaration"
+DAY_OF_TIMESTAMP = "partition_day"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """How a table is declared: by day, in which order inside its files, and what may not be null."""
+    """How a table is declared: by day, in which order inside its files, and what may not be null.
+
+    `day_column` is a date, or a timestamp whose UTC day counts. A declaration that cannot work is refused.
+    """
 
     name: str
     schema: StructType
@@ -33,6 +42,29 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
 
+    def __post_init__(self):
+        types = schemas.field_types(self.schema)
+        named = [*filter(None, [self.day_column]), *self.cluster_by, *self.required]
+        problems = [f"it has no column {name}" for name in named if name not in types]
+        if not re.fullmatch(r"[^\W_]\w*", self.name, re.ASCII):
+            problems.append("its name must consist of letters, digits and inner underscores")
+        if len({name.lower() for name in [*types, DAY_OF_TIMESTAMP]}) <= len(self.schema):
+            problems.append(f"its column names must differ from each other and from {DAY_OF_TIMESTAMP}")
+        if types.get(self.day_column, schemas.DATE) not in (schemas.DATE, schemas.TIMESTAMP):
+            problems.append(f"{self.day_column} is neither a date nor a timestamp")
+        if not all(isinstance(types.get(name, schemas.DATE), AtomicType) for name in self.cluster_by):
+            problems.append("it can be clustered only by plain values")
+        if not types.keys() - {self.partition_column}:
+            problems.append("it needs a column besides its day")
+        if problems:
+            raise InvalidDeclaration(f"Cannot declare the table {self.name}: {'; '.join(problems)}")
+
+    @property
+    def partition_column(self) -> str | None:
+        """The date column that names the table's folders: the `day_column`, or a helper if that is a timestamp."""
+        is_timestamp = schemas.field_types(self.schema).get(self.day_column) == schemas.TIMESTAMP
+        return DAY_OF_TIMESTAMP if is_timestamp else self.day_column
+
     def to_json(self) -> str:
         """The declaration as text."""
         return json.dumps(vars(self) | {"schema": self.schema.jsonValue()})
@@ -69,6 +101,10 @@ class Warehouse:
         for name in self._declarations.names():
             self.create_table(TableSpec.from_json((self._declarations / name).read_text()))
 
+    def table_names(self) -> list[str]:
+        """The tables that have been declared in this dataset."""
+        return [name.removesuffix(".json") for name in self._declarations.names()]
+
     def qualified(self, name: str) -> str:
         """The name of a table or view of this dataset, quoted for use in SQL."""
         return f"{quoted_name(self.dataset)}.{quoted_name(name)}"
@@ -84,11 +120,12 @@ class Warehouse:
             return table
         if note.exists():
             spec = TableSpec.from_json(note.read_text())
-        layout = {"column_order": spec.schema.names, "cluster_by": spec.cluster_by, "required": spec.required}
-        properties = ", ".join(f"'flightloom.{key}' = {quoted_text(','.join(names))}" for key, names in layout.items())
-        columns = ", ".join(f"{quoted_name(field.name)} {field.dataType.simpleString()}" for field in spec.schema)
-        partitioning = f"PARTITIONED BY ({quoted_name(spec.day_column)})" if spec.day_column else ""
+        types = schemas.field_types(spec.schema) | ({spec.partition_column: schemas.DATE} if spec.day_column else {})
+        columns = ", ".join(f"{quoted_name(name)} {kind.simpleString()}" for name, kind in types.items())
+        partitioning = f"PARTITIONED BY ({quoted_name(spec.partition_column)})" if spec.day_column else ""
         folder.make_folder()
+        # In plain text, Spark would hide the property if a column had a name such as "token" or "url".
+        properties = f"'{DECLARATION}' = '{spec.to_json().encode().hex()}'"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table.name} ({columns}) USING parquet {partitioning} "
             f"LOCATION {quoted_text(folder.path)} TBLPROPERTIES ({properties})"
@@ -116,25 +153,48 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows, with the columns in their declared order; Spark itself moves the day to the end."""
-        rows = self.spark.table(self.name)
-        declared = self._layout("column_order")
-        return rows.selectExpr(*map(quoted_name, dict.fromkeys([*declared, *rows.columns])))
+        return self.spark.table(self.name).selectExpr(*map(quoted_name, self.spec.schema.names))
+
+    @cached_property
+    def spec(self) -> TableSpec:
+        """The declaration kept with the table. One that was made elsewhere has only its columns and partitions."""
+        if noted := dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get(DECLARATION):
+            return TableSpec.from_json(bytes.fromhex(noted).decode())
+        days = (c.name for c in self.spark.catalog.listColumns(self.name) if c.isPartition and c.dataType == "date")
+        return TableSpec("undeclared", self.spark.table(self.name).schema, next(days, None))
 
     @property
     def required(self) -> list[str]:
         """The columns that a row must fill to be loaded. Parquet tables do not enforce this themselves."""
-        return self._layout("required")
+        return list(self.spec.required)
 
-    @cached_property
+    @property
     def day_column(self) -> str | None:
         """The date column that the table is partitioned by, if any."""
-        lines = [row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self.name}").collect()]
-        return lines[-1] if "# Partition Information" in lines else None
-
-    def days(self) -> list[date]:
-        """The table's partitions in rising order, from the catalog alone."""
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted(date.fromisoformat(row.partition.partition("=")[2]) for row in partitions)
+        return self.spec.partition_column
+
+    def days(self) -> list[date | None]:
+        """The table's partitions in rising order, from the catalog alone. Rows without a day come last, as None."""
+        names = sorted(row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect())
+        return [None if name == NULL_PARTITION else date.fromisoformat(name) for name in names]
+
+    def describe(self) -> DataFrame:
+        """One row for each declared column: its type, its roles in the declaration, and its number of values."""
+        spec = self.spec
+        places = {name: place for place, name in enumerate(spec.cluster_by, start=1)}
+        lines = [
+            F.struct(
+                F.lit(spec.name).alias("table_name"),
+                F.lit(field.name).alias("column_name"),
+                F.lit(field.dataType.simpleString()).alias("data_type"),
+                F.lit(field.name in spec.required).alias("is_required"),
+                F.lit(field.name == spec.day_column).alias("is_partition"),
+                F.lit(places.get(field.name)).cast("int").alias("cluster_position"),
+                F.count(quoted_name(field.name)).alias("value_count"),
+            )
+            for field in self.read().schema
+        ]
+        return self.read().agg(F.array(lines).alias("lines")).select(F.inline("lines"))
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows."""
@@ -159,7 +219,8 @@ class Table:
     def drop_days(self, days: Collection[date]) -> None:
         """Take whole days out of the table. Each is emptied first, as dropping alone would keep its rows."""
         stored = set(days).intersection(self.days()) if days else ()
-        partitions = [f"PARTITION ({quoted_name(self.day_column)} = '{day.isoformat()}')" for day in stored]
+        values = ("null" if day is None else f"'{day}'" for day in stored)
+        partitions = [f"PARTITION ({quoted_name(self.day_column)} = {value})" for value in values]
         if not partitions:
             return
         nulls = ", ".join("NULL" for _ in self.spark.table(self.name).columns[1:])
@@ -168,16 +229,12 @@ class Table:
                 self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} LIMIT 0")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
 
-    @cached_property
-    def _properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect())
-
-    def _layout(self, key: str) -> list[str]:
-        return [name for name in self._properties.get(f"flightloom.{key}", "").split(",") if name]
-
     def _insert(self, rows: DataFrame, overwrite: bool) -> Written:
+        if self.day_column == DAY_OF_TIMESTAMP:
+            moment = F.col(quoted_name(self.spec.day_column))
+            rows = conform(rows, self.spec.schema).withColumn(DAY_OF_TIMESTAMP, utc_date(F.unix_seconds(moment)))
         rows = conform(rows, self.spark.table(self.name).schema)
-        if cluster_by := self._layout("cluster_by"):
+        if cluster_by := self.spec.cluster_by:
             # Rebalancing keeps a value's rows together, yet splits one that is too large for a task.
             day = [self.day_column] if self.day_column else []
             rows = rows.hint("rebalance", *day, cluster_by[0]).sortWithinPartitions(*day, *cluster_by)

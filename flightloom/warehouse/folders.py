@@ -13,21 +13,26 @@ from pyspark.sql.types import StructType
 from flightloom.operators.frames import conform, empty_frame
 from flightloom.sources.files import Location
 
+# What stands in a partition's name for null.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Written(NamedTuple):
     """What a write stored."""
 
     rows: int
-    days: frozenset[date]
+    days: frozenset[date | None]
 
 
 def observed_write(rows: DataFrame, day_column: str | None, write: Callable[[DataFrame], None]) -> Written:
     """Call `write` on the rows, and count them and note their days in the same pass."""
     observation = Observation()
-    day = F.col(day_column) if day_column else F.lit(None)
-    write(rows.observe(observation, F.count("*").alias("rows"), F.collect_set(day.cast("date")).alias("days")))
+    day = (F.col(day_column) if day_column else F.lit(None)).cast("date")
+    figures = {"rows": F.count("*"), "days": F.collect_set(day), "undated": F.count_if(day.isNull())}
+    write(rows.observe(observation, *(figure.alias(name) for name, figure in figures.items())))
     seen = observation.get
-    return Written(seen.get("rows", 0), frozenset(seen.get("days", ())))
+    undated = [None] if day_column and seen.get("undated") else []
+    return Written(seen.get("rows", 0), frozenset([*seen.get("days", ()), *undated]))
 
 
 @dataclass(frozen=True)

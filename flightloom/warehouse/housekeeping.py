@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from flightloom.errors import CheckFailed
 from flightloom.functions.clock import ingestion_day, utc_date
 from flightloom.operators.dedupe import first_per_key
-from flightloom.operators.frames import estimated_bytes, first_count_mismatch
+from flightloom.operators.frames import content_checksum, estimated_bytes, first_count_mismatch
 from flightloom.schemas import DATE, FLIGHT, LONG, MESSAGE, field_types, record
 from flightloom.sources.topics import RETENTION
 from flightloom.warehouse.catalog import RAW_FLIGHTS_TABLE, Table, TableSpec, Warehouse
-from flightloom.warehouse.folders import DayFolders, Written
+from flightloom.warehouse.folders import NULL_PARTITION, DayFolders, Written
 from flightloom.warehouse.loads import split_incomplete
-from flightloom.warehouse.versions import VersionedFolder
+from flightloom.warehouse.versions import VersionedDays
 from flightloom.workspace import materialize
 
 MIN_FILE_BYTES, TARGET_FILE_BYTES = 2 << 20, 128 << 20
@@ -39,33 +39,40 @@ def deduplicate(states: DataFrame, target: DayFolders, quarantine: str) -> Writt
     return target.replace_days(firsts.hint("rebalance", target.day_column))
 
 
-def compact(landed: DataFrame, target: VersionedFolder, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+def compact(landed: DataFrame, target: VersionedDays, target_file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the files that `landed` scans as day folders of large files, ordered by country and aircraft.
 
-    The copy is a new version of `target`, committed only if every day has as many rows as before.
-    The landed files are not touched, so a stopped compaction is simply run again.
+    Only the days whose landed files have changed since the last compaction are rewritten, and are returned. They
+    make a new version of `target`, committed only if each has as many rows as before. The landed files are not
+    touched, so a stopped compaction is simply run again.
     """
-    spark = landed.sparkSession
-    previous = target.latest()
-    version = 0 if previous is None else previous + 1
-    size = estimated_bytes(landed)
+    day = F.coalesce(F.col("ingestion_date").cast("string"), F.lit(NULL_PARTITION))
+    per_file = landed.groupBy(day.alias("day"), "_metadata.file_path").count()
+    contents = per_file.groupBy("day").agg(F.sum("count"), content_checksum(per_file).cast("string")).collect()
+    compacted = target.notes()
+    changed = {day: rows for day, rows, checksum in contents if compacted.get(day) != checksum}
+    if not changed:
+        return []
+
+    is_changed = F.col("ingestion_date").isin(sorted(changed.keys() - {NULL_PARTITION}))
+    new = landed.where(is_changed | F.isnull("ingestion_date") if NULL_PARTITION in changed else is_changed)
+    size = estimated_bytes(landed) * sum(changed.values()) // sum(rows for _, rows, _ in contents)
     # Data that would fill only a file or two is still shared among the cores, unless it is tiny.
-    busy_cores = min(spark.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
+    busy_cores = min(landed.sparkSession.sparkContext.defaultParallelism, size // MIN_FILE_BYTES)
     files = max(math.ceil(size / target_file_bytes), busy_cores, 2)
     # A row's place in its landed file comes last, so ranges can also cut through a hot aircraft.
     order = ["ingestion_date", *CLUSTER_BY]
-    (
-        landed.withColumn("_origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    ordered = (
+        new.withColumn("_origin", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
         .repartitionByRange(files, *order, "_origin")
         .drop("_origin")
         .sortWithinPartitions(*order)
-        .write.option("partitionOverwriteMode", "static")
-        .parquet(target.version_path(version), mode="overwrite", partitionBy="ingestion_date")
     )
-    copy = spark.read.schema(landed.schema).parquet(target.version_path(version))
-    if mismatch := first_count_mismatch(landed, copy, "ingestion_date"):
+    version = target.next_version()
+    if mismatch := first_count_mismatch(new, target.prepare(ordered, version), "ingestion_date"):
         raise CheckFailed(f"The compacted copy is incomplete: {mismatch}")
-    target.commit(version)
+    target.commit(version, compacted | {day: checksum for day, _, checksum in contents})
+    return sorted(changed)
 
 
 def compaction_report(landed: DataFrame, compacted: DataFrame) -> DataFrame:
@@ -109,5 +116,5 @@ def expire(archive: Table, as_of: datetime, retention: timedelta = RETENTION) ->
     if not expired.where(day == cutoff.date()).isEmpty():
         survivors = materialize(archive.read().where((day == cutoff.date()) & ~is_expired))
         archive.replace_days(survivors, [cutoff.date()])
-    archive.drop_days([stored for stored in archive.days() if stored < cutoff.date()])
+    archive.drop_days([stored for stored in archive.days() if stored and stored < cutoff.date()])
     return removed

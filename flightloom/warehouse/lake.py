@@ -34,9 +34,9 @@ class Publication:
 
 
 def publish_day(processed: DayFolders, lake: DayFolders, day: date) -> Publication:
-    """Replace the lake's copy of one day. A day that was never processed fails and changes nothing."""
-    if not processed.has_day(day):
-        raise MissingData(f"Nothing to publish: {processed.day_path(day)} holds no files")
+    """Replace the lake's copy of one day. A day without processed rows fails and changes nothing."""
+    if processed.read_days([day]).isEmpty():
+        raise MissingData(f"Nothing to publish: {processed.day_path(day)} holds no rows")
     publication = Publication(day, lake.day_path(day), publish_days(processed, lake, [day]))
     log.info("%s", publication)
     return publication

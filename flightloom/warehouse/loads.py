@@ -1,5 +1,6 @@
 """Loading files and frames into warehouse tables."""
 
+import hashlib
 import logging
 import operator
 from collections.abc import Sequence
@@ -54,13 +55,16 @@ def load_files(
 ) -> int:
     """Load Parquet files into an existing table and return the number of rows stored.
 
-    Nothing is inferred: the files are read under `source_schema`, by default the table's own.
+    Nothing is inferred: the files are read under `source_schema`, by default the table's own. Rows that
+    lack a required field go to a partition `load` of the quarantine that is named after the table and the
+    files, so a retry replaces them.
     """
     if mode is WriteMode.IF_EMPTY and not table.read().isEmpty():
         raise LoadRefused(f"{table.name} is not empty")
     rows = table.spark.read.schema(source_schema or table.read().schema).parquet(source)
     accepted, rejected = split_incomplete(rows, table.required)
-    rejected.write.parquet(quarantine, mode="append")
+    identity = hashlib.sha256("\n".join([table.name, *sorted(rows.inputFiles())]).encode()).hexdigest()
+    rejected.write.parquet(f"{quarantine}/load=files-{identity[:16]}", mode="overwrite")
     written = table.replace_all(accepted) if mode is WriteMode.TRUNCATE else table.append(accepted)
     log.info("Loaded %d rows from %s into %s (%s)", written.rows, source, table.name, mode.value)
     return written.rows

@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightloom.analytics.traffic import flight_metrics, summarize_countries
+from flightloom.errors import LoadRefused
 from flightloom.functions.clock import ingestion_day
 from flightloom.operators.dedupe import events_among, last_per_key
-from flightloom.operators.frames import conform, on_days
+from flightloom.operators.frames import conform, content_checksum, on_days
 from flightloom.schemas import RAW_FLIGHTS
 from flightloom.sources.files import Location
 from flightloom.warehouse.catalog import RAW_FLIGHTS_TABLE, Table
 from flightloom.warehouse.folders import DayFolders
 from flightloom.warehouse.loads import split_incomplete
+from flightloom.warehouse.versions import VersionedFolder
 from flightloom.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -58,9 +60,11 @@ def merge_delivery(table: Table, delivery: DataFrame, work_folder: str) -> Merge
     Those days are first written in full to `work_folder`, which belongs to this one delivery; its
     subfolder `rejected` receives the incomplete lines. The table is touched only after that. A merge
     that stopped is run again with the same folder and picks up the prepared days, so even a day that
-    was caught between losing its old files and getting its new ones comes back.
+    was caught between losing its old files and getting its new ones comes back. The folder refuses any
+    other delivery or table.
     """
     work, stored = Location(table.spark, work_folder), table.read()
+    _claim(work, f"{table.name} {tuple(delivery.agg(F.count('*'), content_checksum(delivery)).first())}")
     plan_file, applied = work / "_PREPARED", work / "_APPLIED"
     if not plan_file.exists():
         complete, rejected = split_incomplete(delivery, table.required)
@@ -80,15 +84,34 @@ def merge_delivery(table: Table, delivery: DataFrame, work_folder: str) -> Merge
 
 
 def refresh_summary(summary: DayFolders, states: DataFrame, delivery: DataFrame) -> list[date]:
-    """Recompute the days of a stored country summary that a delivery changes, and return them."""
+    """Recompute the days of a stored country summary that a delivery changes, and return them.
+
+    The landed states stay as they are, so the corrections of all deliveries are kept with the summary, and each
+    delivery builds on those before it. They are noted last, which lets a stopped refresh be run again.
+    """
     needed = ["event_id", "icao24", "origin_country", "baro_altitude", "velocity", "ingestion_date"]
-    winners = _winners(delivery.select("line_id", *needed).dropna(subset=RAW_FLIGHTS_TABLE.required))
-    days = _plan_merge(states, winners).days
-    corrected = conform(_corrected(states.select(needed), winners, days), RAW_FLIGHTS)
+    states = states.select(needed)
+    lines = delivery.select("line_id", *needed).dropna(subset=RAW_FLIGHTS_TABLE.required)
+    winners = conform(_winners(lines), states.schema)
+    history = VersionedFolder(summary.spark, f"{summary.root}/_corrections")
+    earlier = history.read(states.schema)
+    corrections = earlier.join(winners, "event_id", "left_anti").unionByName(winners)
+
+    days = _plan_merge(states.unionByName(earlier), winners).days
+    corrected = conform(on_days(_corrected(states, corrections, days), days), RAW_FLIGHTS)
     summary.replace_days(summarize_countries(flight_metrics(corrected)), days)
+    history.write(corrections, history.next_version())
     return days
 
 
+def _claim(work: Location, identity: str) -> None:
+    note = work / "_DELIVERY"
+    if not note.exists():
+        note.write_text(identity)
+    elif note.read_text() != identity:
+        raise LoadRefused(f"{work.path} belongs to another delivery; each needs a work folder of its own")
+
+
 def _winners(lines: DataFrame) -> DataFrame:
     return materialize(last_per_key(lines, ["event_id"], ["line_id"]))
 

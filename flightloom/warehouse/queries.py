@@ -1,17 +1,31 @@
 """The storage jobs, run on the tables of a data folder."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.analytics.traffic import flight_metrics
+from flightloom.errors import InvalidDeclaration
 from flightloom.ingest.history import HOUR_FOLDERS
 from flightloom.operators.frames import conform, local_frame
 from flightloom.plans.aggregates import store_summary, summary_folders
-from flightloom.schemas import DATE, DELIVERY, FLIGHT, FLIGHT_METRICS, INT, LONG, RAW_FLIGHTS, record
+from flightloom.schemas import (
+    BATCH_RUN,
+    DATE,
+    DELIVERY,
+    FLIGHT,
+    FLIGHT_METRICS,
+    INT,
+    LONG,
+    RAW_FLIGHTS,
+    VERDICT,
+    record,
+)
 from flightloom.sources.files import Location
 from flightloom.sources.inputs import input_path, read_delivery, read_messages, read_states
 from flightloom.warehouse.catalog import FLIGHT_METRICS_TABLE, RAW_FLIGHTS_TABLE, TableSpec, scratch_warehouse
@@ -24,9 +38,19 @@ from flightloom.warehouse.merge import merge_delivery, reconcile, refresh_summar
 from flightloom.warehouse.statements import register_inputs, run_statement
 from flightloom.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 DAY_LOADS = (date(2024, 3, 5), date(2024, 3, 6), date(2024, 3, 6))
 EXPIRY_TIME = datetime(2024, 3, 9, 12, tzinfo=UTC)
 
+# How the warehouse keeps the input tables that are not messages.
+INPUT_TABLES = {
+    "flight_states": TableSpec("states", FLIGHT, None, cluster_by=("icao24", "callsign")),
+    "staged_flights": TableSpec("deliveries", DELIVERY, "ingestion_date", required=("event_id", "icao24")),
+    "anomaly_reviews": TableSpec("reviews", VERDICT, "reviewed_at", cluster_by=("event_id",), required=("is_fault",)),
+    "batch_runs": TableSpec("runs", BATCH_RUN, None),
+}
+
 POSITION_SOURCES_STATEMENT = """
 SELECT CAST(ingestion_date AS DATE) AS flight_date, position_source,
        count(*) AS state_count, count(DISTINCT icao24) AS unique_aircraft,
@@ -50,6 +74,20 @@ def raw_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.create_table(RAW_FLIGHTS_TABLE).read()
 
 
+def create_declared_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and load the `INPUT_TABLES` and describe them, after two declarations that must change nothing."""
+    warehouse, quarantine = scratch_warehouse(spark), scratch_folder(spark, "quarantine")
+    for source, spec in INPUT_TABLES.items():
+        warehouse.create_table(spec)
+        load_files(warehouse.table(spec.name), input_path(data_dir, source), f"{quarantine}/{spec.name}")
+    warehouse.create_table(TableSpec("reviews", BATCH_RUN, None))
+    try:
+        warehouse.create_table(TableSpec("broken", BATCH_RUN, "ingestion_date"))
+    except InvalidDeclaration as refusal:
+        log.warning("%s", refusal)
+    return reduce(DataFrame.union, (warehouse.table(name).describe() for name in warehouse.table_names()))
+
+
 def load_day_append(spark: SparkSession, data_dir: str, days: Sequence[date] = DAY_LOADS) -> DataFrame:
     """Append days of published metrics to a new table one by one, and report the table after each load."""
     lake, warehouse = DayFolders(spark, scratch_folder(spark, "lake"), FLIGHT_METRICS), scratch_warehouse(spark)

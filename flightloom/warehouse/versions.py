@@ -1,25 +1,27 @@
-"""A dataset that is replaced as a whole while others keep reading it."""
+"""Datasets that are replaced, as a whole or day by day, while others keep reading them."""
+
+import json
+from collections.abc import Collection, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flightloom.operators.frames import empty_frame
 from flightloom.sources.files import Location
+from flightloom.warehouse.folders import NULL_PARTITION
 
 COMMITTED = "_COMMITTED"
 
 
-class VersionedFolder:
-    """Numbered Parquet folders, of which readers see the highest one that carries a commit marker.
+class _Versions:
+    """Numbered folders, of which readers go by the highest one that carries a commit marker.
 
-    A half-written version is invisible and is simply written again. Of the versions that this object
-    has committed, only the newest `keep` are retained; those of earlier runs are left alone.
+    A half-written version is invisible and is simply written again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep: int = 5):
-        self._root = Location(spark, path)
-        self._keep = keep
-        self._own: list[Location] = []
+    def __init__(self, spark: SparkSession, path: str, prefix: str):
+        self._root, self._prefix = Location(spark, path), prefix
 
     def version_path(self, version: int) -> str:
         """Where the files of a version lie."""
@@ -31,8 +33,28 @@ class VersionedFolder:
 
     def latest(self) -> int | None:
         """The highest committed version, if there is one."""
-        versions = sorted((int(name[1:]) for name in self._root.names() if name[1:].isdigit()), reverse=True)
-        return next(filter(self.has, versions), None)
+        numbers = (name.removeprefix(self._prefix) for name in self._root.names())
+        return next(filter(self.has, sorted((int(text) for text in numbers if text.isdigit()), reverse=True)), None)
+
+    def next_version(self) -> int:
+        """The number after the highest committed one."""
+        latest = self.latest()
+        return 0 if latest is None else latest + 1
+
+    def _folder(self, version: int) -> Location:
+        return self._root / f"{self._prefix}{version}"
+
+
+class VersionedFolder(_Versions):
+    """Each version is a whole copy of the dataset.
+
+    Of those that this object has committed, only the newest `keep` are retained; those of earlier runs stay.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 5):
+        super().__init__(spark, path, prefix="v")
+        self._keep = keep
+        self._own: list[Location] = []
 
     def read(self, schema: StructType) -> DataFrame:
         """The current content; no rows before the first commit."""
@@ -46,15 +68,54 @@ class VersionedFolder:
         if self.has(version):
             raise FileExistsError(self.version_path(version))
         rows.write.mode("overwrite").parquet(self.version_path(version))
-        self.commit(version)
-
-    def commit(self, version: int) -> None:
-        """Show readers a version that the caller has just written to `version_path`."""
-        folder = self._folder(version)
-        (folder / COMMITTED).write_text()
-        self._own.append(folder)
+        (self._folder(version) / COMMITTED).write_text()
+        self._own.append(self._folder(version))
         while len(self._own) > self._keep:
             self._own.pop(0).remove()
 
-    def _folder(self, version: int) -> Location:
-        return self._root / f"v{version}"
+
+class VersionedDays(_Versions):
+    """Each version holds only the days that it changes, and its marker says in which version every day lies."""
+
+    def __init__(self, spark: SparkSession, path: str, day_column: str = "ingestion_date"):
+        super().__init__(spark, path, prefix="version=")
+        self.day_column = day_column
+
+    def read(self, schema: StructType, days: Collection[date | None] | None = None) -> DataFrame:
+        """The current content, or some days of it; no rows before the first commit."""
+        places = self._marker()["days"]
+        names = places if days is None else places.keys() & map(self._folder_name, days)
+        if not names:
+            return empty_frame(self._root.spark, schema)
+        reader = self._root.spark.read.schema(schema).option("basePath", self._root.path)
+        return reader.parquet(*((self._folder(places[name]) / name).path for name in names)).select(schema.names)
+
+    def notes(self) -> dict[str, str]:
+        """What the writer of the current version has noted with it."""
+        return self._marker()["notes"]
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Replace the days that occur in `rows`, all at once."""
+        self.prepare(rows, version)
+        self.commit(version)
+
+    def prepare(self, rows: DataFrame, version: int) -> DataFrame:
+        """Store the days of a new version without showing it, and return them as stored."""
+        if self.has(version):
+            raise FileExistsError(self.version_path(version))
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.version_path(version), mode="overwrite", partitionBy=self.day_column)
+        return self._root.spark.read.schema(rows.schema).parquet(self.version_path(version))
+
+    def commit(self, version: int, notes: Mapping[str, str] | None = None) -> None:
+        """Show readers a version that has been prepared."""
+        days = self._marker()["days"] | dict.fromkeys(self._folder(version).names(), version)
+        (self._folder(version) / COMMITTED).write_text(json.dumps({"days": days, "notes": notes or {}}))
+
+    def _marker(self) -> dict:
+        if (version := self.latest()) is None:
+            return {"days": {}, "notes": {}}
+        return json.loads((self._folder(version) / COMMITTED).read_text())
+
+    def _folder_name(self, day: date | None) -> str:
+        return f"{self.day_column}={day or NULL_PARTITION}"

@@ -9,7 +9,7 @@ from tests.support import run_ahead
 # These cannot do their work without data, and say so.
 REFUSING = {"daily_warehouse_refresh", "anomaly_classifier", "impute_altitude"}
 # These report on tables, loads or dates, whether or not there are rows.
-REPORT_LINES = {"schema_check": 24, "load_day_append": 3, "backfill_with_resume": 9}
+REPORT_LINES = {"schema_check": 24, "load_day_append": 3, "backfill_with_resume": 9, "create_declared_tables": 47}
 
 
 @pytest.fixture(scope="module")

@@ -8,9 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, ParseException, PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flightloom.analytics.traffic import flight_metrics, summarize_countries
-from flightloom.errors import CheckFailed, LoadRefused, MissingData, UnsupportedFormat
+from flightloom.errors import CheckFailed, InvalidDeclaration, LoadRefused, MissingData, UnsupportedFormat
 from flightloom.functions.clock import DAY, HOUR
 from flightloom.operators.frames import conform
 from flightloom.schemas import COUNTRY_SUMMARY, DELIVERY, FLIGHT, LONG, MESSAGE, RAW_FLIGHTS, field_types, record
@@ -21,8 +22,9 @@ from flightloom.warehouse.folders import DayFolders
 from flightloom.warehouse.lake import copy_tree, folder_totals, list_files, publish_day
 from flightloom.warehouse.loads import WriteMode, load_files
 from flightloom.warehouse.merge import merge_delivery, refresh_summary
+from flightloom.warehouse.repair import repair_days
 from flightloom.warehouse.statements import run_statement
-from flightloom.warehouse.versions import VersionedFolder
+from flightloom.warehouse.versions import VersionedDays
 from tests.support import MIDNIGHT, assert_rows, data_files, frame, state, tuples, utc
 
 DAYS = [date(2024, 3, 6) + timedelta(days=offset) for offset in range(4)]
@@ -124,7 +126,7 @@ def test_the_raw_table_is_ordered_inside_its_files(spark, warehouse):
 
 def test_a_new_catalog_adopts_the_files_of_an_earlier_one(spark, raw_table, tmp_path):
     reopened = Warehouse(spark, f"{tmp_path.name}_again", str(tmp_path / "it's a warehouse"))
-    table = reopened.create_table(TableSpec(RAW_FLIGHTS_TABLE.name, FLIGHT))
+    table = reopened.create_table(TableSpec(RAW_FLIGHTS_TABLE.name, FLIGHT, day_column=None))
     assert table.read().count() == 3 and table.read().schema == RAW_FLIGHTS and table.required == raw_table.required
 
 
@@ -232,7 +234,7 @@ def test_a_manifest_lists_the_data_files_under_a_prefix(spark, three_days, tmp_p
 def test_compaction_splits_a_hot_aircraft_and_commits_only_a_verified_copy(spark, tmp_path, monkeypatch):
     rows = [state(event_id="same")] * 300 + [state(DAY, origin_country=country) for country in ("b", None, "B", "é")]
     frame(spark, rows).repartition(10).write.parquet(f"{tmp_path}/landing")
-    landed, target = spark.read.parquet(f"{tmp_path}/landing"), VersionedFolder(spark, f"{tmp_path}/compacted")
+    landed, target = spark.read.parquet(f"{tmp_path}/landing"), VersionedDays(spark, f"{tmp_path}/compacted")
     with monkeypatch.context() as patch, pytest.raises(CheckFailed):
         patch.setattr(housekeeping, "first_count_mismatch", lambda *_: "a lost row")
         housekeeping.compact(landed, target)
@@ -279,3 +281,87 @@ def test_a_parameter_is_always_a_value(spark):
     assert result.row_count == 3 and result.rows.first().text == hostile
     with pytest.raises(ParseException):
         run_statement(spark, "SELEC 1")
+
+
+def one_line(spark, second: int = 0, **fields):
+    return conform(frame(spark, [state(second, **fields)]).withColumn("line_id", F.lit(1)), DELIVERY)
+
+
+def test_successive_deliveries_give_the_summary_of_all_corrected_rows(spark, tmp_path):
+    landed = frame(spark, [state(event_id="a")])
+    summary = DayFolders(spark, str(tmp_path), COUNTRY_SUMMARY, "flight_date")
+    summary.replace_days(summarize_countries(flight_metrics(landed)))
+    for event, day, expected in [("b", 0, {0: 2}), ("c", 0, {0: 3}), ("a", 1, {0: 2, 1: 1}), ("a", 2, {0: 2, 2: 1})]:
+        refresh_summary(summary, landed, one_line(spark, day * DAY, event_id=event))
+        assert_rows(summary.read().select("flight_date", "total_flights"), [(DAYS[d], n) for d, n in expected.items()])
+
+
+def test_a_used_work_folder_refuses_another_delivery(spark, raw_table, tmp_path):
+    merge_delivery(raw_table, one_line(spark, event_id="x"), f"{tmp_path}/work")
+    with pytest.raises(LoadRefused, match="another delivery"):
+        merge_delivery(raw_table, one_line(spark, event_id="y"), f"{tmp_path}/work")
+    assert merge_delivery(raw_table, one_line(spark, event_id="x"), f"{tmp_path}/work").inserted == 1
+    assert raw_table.read().count() == 4
+
+
+def test_a_retried_load_quarantines_each_row_once(spark, raw_table, tmp_path):
+    for source in ("first", "first", "second"):
+        frame(spark, [state(event_id=source, icao24=None)]).write.parquet(f"{tmp_path}/{source}", mode="ignore")
+        load_files(raw_table, f"{tmp_path}/{source}", f"{tmp_path}/quarantine", source_schema=FLIGHT)
+    assert_rows(spark.read.parquet(f"{tmp_path}/quarantine").select("event_id"), [("first",), ("second",)])
+
+
+def test_compaction_rewrites_only_the_days_with_new_files(spark, three_days, tmp_path):
+    target = VersionedDays(spark, f"{tmp_path}/compacted")
+
+    def land_and_compact(rows) -> list[str]:
+        rows.write.parquet(f"{tmp_path}/landing", mode="append")
+        return housekeeping.compact(spark.read.parquet(f"{tmp_path}/landing"), target)
+
+    assert land_and_compact(three_days) == [str(day) for day in DAYS[:3]]
+    before = data_files(tmp_path / "compacted")
+    assert land_and_compact(frame(spark, [])) == [] and data_files(tmp_path / "compacted") == before
+    assert land_and_compact(frame(spark, [state(DAY, event_id="d")])) == [str(DAYS[1])]
+    assert all(str(DAYS[1]) in path for path in data_files(tmp_path / "compacted").keys() - before.keys())
+    assert_rows(target.read(FLIGHT).select("event_id"), [(name,) for name in "abcd"])
+
+
+SIGHTINGS = "`a,token` STRING, seen_at TIMESTAMP, tags ARRAY<INT>"
+
+
+def test_a_table_is_partitioned_by_the_utc_day_of_a_timestamp(spark, warehouse):
+    schema = StructType.fromDDL(SIGHTINGS)
+    spec = TableSpec("sightings", schema, "seen_at", required=("a,token",))
+    warehouse.create_table(spec)
+    table = warehouse.table("sightings")
+    times = [utc(MIDNIGHT - 1), utc(MIDNIGHT), None]
+    rows = frame(spark, [{"a,token": "x", "seen_at": moment} for moment in times], schema)
+    table.append(rows)
+    assert table.spec == spec and table.days() == [DAYS[0] - timedelta(days=1), DAYS[0], None]
+    assert_rows(table.read(), tuples(rows))
+    for part in (rows.where("seen_at IS NULL"), rows.where("seen_at IS NOT NULL")):
+        table.replace_all(part)
+        assert_rows(table.read(), tuples(part))
+
+
+@pytest.mark.parametrize(
+    "flaw",
+    [{"day_column": "day"}, {"day_column": "tags"}, {"cluster_by": ("tags",)}, {"required": ("id",)}, {"name": "../x"}],
+    ids=str,
+)
+def test_an_invalid_declaration_is_refused(spark, flaw):
+    with pytest.raises(InvalidDeclaration):
+        TableSpec(**{"name": "sightings", "schema": StructType.fromDDL(SIGHTINGS), "day_column": None} | flaw)
+
+
+def test_a_repair_replaces_only_the_days_that_differ(spark, raw_table, tmp_path):
+    lake = DayFolders(spark, f"{tmp_path}/lake", RAW_FLIGHTS)
+    named = state(3 * DAY, event_id="d", callsign="X", origin_country=None)
+    lake.replace_days(frame(spark, [state(DAY, event_id="b"), *[state(2 * DAY, event_id="c")] * 3, named]))
+    raw_table.append(frame(spark, [named | {"callsign": None, "origin_country": "X"}]))
+    untouched = day_files(tmp_path, DAYS[0]) | day_files(tmp_path, DAYS[1]) | data_files(tmp_path / "lake")
+    figures = [("not_in_lake", 0, 1, 0, 1, 1), ("equal", 1, 1, 0, 0, 1), ("repaired", 3, 1, 2, 0, 3)]
+    figures.append(("repaired", 1, 1, 1, 1, 1))
+    assert_rows(repair_days(lake, raw_table), [(day, *line) for day, line in zip(DAYS, figures, strict=True)])
+    assert untouched.items() <= data_files(tmp_path).items()
+    assert repair_days(lake, raw_table).where("status = 'repaired'").isEmpty()
