@@ -4,18 +4,22 @@ from argparse import Namespace
 from dataclasses import fields
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flightloom.cli.options import Commands, option, required
 from flightloom.errors import JobError
 from flightloom.functions.flight import Limits
+from flightloom.ingest.messages import arrival_order
 from flightloom.schemas import FLIGHT, SNAPSHOT
 from flightloom.session import session_settings
 from flightloom.sources.parquet import stream_files
 from flightloom.sources.responses import stream_responses
 from flightloom.sources.topics import open_topic
 from flightloom.streaming import aircraft, alerts, landing, monitor, traffic
+from flightloom.streaming.event_time import end_of_feed, end_of_hearing
+from flightloom.streaming.ordering import run_in_arrival_order
 from flightloom.streaming.progress import await_and_log
 from flightloom.streaming.runs import STATE_ON_DISK, Start, StreamRun
 from flightloom.warehouse.versions import VersionedFolder
@@ -27,6 +31,7 @@ PROGRESS = (
     option("--drain", action="store_true", help="end after working off what has arrived"),
     option("--batch-bytes", type=int, help="work off a backlog in batches of about this size (default: all at once)"),
 )
+END_OF_FEED = option("--end-of-feed", action="store_true", help="drain, then close all windows: no more will arrive")
 TOPIC = (
     required("--source", "kafka://host:port/topic, or a folder of messages"),
     option("--starting-offsets", default="latest", help="where a new Kafka consumer starts (default: %(default)s)"),
@@ -39,6 +44,7 @@ LIMITS = [
 ]
 
 MESSAGE_JOBS = ("route", "fanout", "dedupe", "country-metrics", "country-summary", "anomalies", "outliers", "nulls")
+ORDERED_MESSAGE_JOBS = ("dedupe", "country-metrics", "nulls")
 STATE_JOBS = {
     "sliding-traffic": traffic.start_sliding_traffic,
     "sessions": aircraft.start_contact_sessions,
@@ -93,6 +99,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     OUTPUT,
     INTERVAL,
     *PROGRESS,
+    END_OF_FEED,
     option("--model", help="saved model for the job outliers"),
     *LIMITS,
 )
@@ -107,14 +114,19 @@ def watch_messages(spark: SparkSession, options: Namespace) -> None:
         "fanout": partial(landing.start_fanout, outputs={name: f"{out}/{name}" for name in ("archive", "live")}),
         "dedupe": partial(aircraft.start_deduplication, folder=f"{out}/kept", set_aside=f"{out}/set_aside"),
         "country-metrics": partial(traffic.start_country_metrics, folder=out),
-        "country-summary": partial(traffic.start_live_country_summary, summary=VersionedFolder(spark, out)),
+        "country-summary": partial(traffic.start_live_country_summary, summary=traffic.live_summary_folder(spark, out)),
         "anomalies": partial(alerts.start_anomaly_alerts, folder=out, limits=limits),
         "outliers": partial(alerts.start_outlier_scores, folder=out, model=options.model),
         "nulls": partial(
             monitor.start_null_monitor, counts=VersionedFolder(spark, f"{out}/counts"), alerts_folder=f"{out}/alerts"
         ),
     }
-    _run(jobs[options.job], _messages(spark, options), options)
+    if options.job in ORDERED_MESSAGE_JOBS:
+        messages = open_topic(options.source, options.starting_offsets).read_stream(spark)
+        closing = None if options.job == "nulls" else end_of_feed(F.unix_seconds("broker_time"))
+        _run_in_order(jobs[options.job], messages, arrival_order(messages), closing, options)
+    else:
+        _run(jobs[options.job], _messages(spark, options), options)
 
 
 @commands.add(
@@ -124,21 +136,34 @@ def watch_messages(spark: SparkSession, options: Namespace) -> None:
     OUTPUT,
     INTERVAL,
     *PROGRESS,
+    END_OF_FEED,
 )
 def watch_states(spark: SparkSession, options: Namespace) -> None:
     """Run a streaming job on the states as they land."""
     if options.job == "latest":
         start = partial(aircraft.start_latest_state, table=VersionedFolder(spark, options.output))
+        _run(start, stream_files(spark, options.source, FLIGHT, options.batch_bytes), options)
     else:
-        start = partial(STATE_JOBS[options.job], folder=options.output)
-    _run(start, stream_files(spark, options.source, FLIGHT, options.batch_bytes), options)
+        start, arrival = partial(STATE_JOBS[options.job], folder=options.output), F.col("ingestion_timestamp")
+        closing = end_of_hearing() if options.job == "signal-loss" else end_of_feed(arrival)
+        _run_in_order(start, stream_files(spark, options.source, FLIGHT), arrival, closing, options)
 
 
 def _messages(spark: SparkSession, options: Namespace) -> DataFrame:
     return open_topic(options.source, options.starting_offsets).read_stream(spark, options.batch_bytes)
 
 
+def _stream_run(options: Namespace) -> StreamRun:
+    return StreamRun(options.progress, options.interval, options.drain or getattr(options, "end_of_feed", False))
+
+
 def _run(start: Start, stream: DataFrame, options: Namespace) -> None:
     with session_settings(stream.sparkSession, STATE_ON_DISK):
-        queries = start(stream, StreamRun(options.progress, options.interval, options.drain))
+        queries = start(stream, _stream_run(options))
     await_and_log(queries)
+
+
+def _run_in_order(start: Start, stream: DataFrame, arrival: Column, closing: Column | None, options: Namespace) -> None:
+    final_heartbeat = closing if options.end_of_feed else None
+    with session_settings(stream.sparkSession, STATE_ON_DISK):
+        run_in_arrival_order(stream, arrival, start, _stream_run(options), options.batch_bytes, final_heartbeat)

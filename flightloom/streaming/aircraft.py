@@ -8,14 +8,16 @@ from flightloom.functions.flight import is_airborne
 from flightloom.ingest.messages import decode_messages, id_columns
 from flightloom.operators.dedupe import first_per_key, last_per_key
 from flightloom.schemas import FLIGHT, STATE
+from flightloom.sources.parquet import stream_files
 from flightloom.streaming.event_time import (
+    HEARTBEAT,
+    is_heartbeat,
     is_on_time,
     on_time_aircraft,
     on_time_states,
     session_of,
-    without_heartbeats,
 )
-from flightloom.streaming.runs import StreamRun
+from flightloom.streaming.runs import StreamRun, await_all
 from flightloom.warehouse.versions import VersionedFolder
 
 SESSION_GAP_SECONDS = 1200
@@ -25,18 +27,27 @@ def start_deduplication(messages: DataFrame, run: StreamRun, folder: str, set_as
     """Pass on the first message of each aircraft signal; keep late and anonymous ones in `set_aside`.
 
     `dropDuplicates` would pass any one of the repeats within a batch. An aggregation picks the
-    first, whatever the batches, and forgets a signal once no repeat of it can be on time.
+    first, whatever the batches, and forgets a signal once no repeat of it can be on time. One query
+    decodes each message and sorts it into one of two kinds; both outputs follow what it has committed.
     """
-    counts = F.col("icao24").isNotNull() & is_on_time(F.unix_seconds("broker_time"))
     ids, fields = id_columns(messages), [name for name in STATE.names if name != "last_contact"]
-    counted = on_time_states(decode_messages(messages), counts, *ids, "broker_time", *fields)
+    counts = F.col("icao24").isNotNull() & is_on_time(F.unix_seconds("broker_time"))
+    goes_on = counts | is_heartbeat(messages)
+    decoded = decode_messages(messages.withColumn("original", F.col("payload")))
+    decoded = decoded.withColumns({"payload": F.when(~goes_on, F.col("original")), "goes_on": goes_on}).drop("original")
+    stage = f"{run.progress_folder}/decoded_messages"
+    leader = run.append(decoded, "decoding", stage)
+    if run.drain:
+        await_all(leader)
+
+    committed = stream_files(messages.sparkSession, stage, decoded.schema)
+    counted = on_time_states(committed.where("goes_on"), counts, *ids, "broker_time", *fields)
     firsts = first_per_key(counted, ["icao24", "event_time"], ["broker_time", *ids])
-    originals = without_heartbeats(messages)
-    packed = originals.select(F.struct("*").alias("message"), "payload")
-    others = decode_messages(packed, ("icao24", "last_contact")).select("message.*", "icao24", "last_contact")
+    others = committed.where("NOT goes_on").select(messages.drop(HEARTBEAT).columns)
     return [
+        leader,
+        run.append(others, "set_aside", set_aside),
         run.append(firsts.select(*ids, *STATE.names), "kept", folder),
-        run.append(others.where(~counts).select(originals.columns), "set_aside", set_aside),
     ]
 
 

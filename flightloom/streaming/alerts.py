@@ -1,7 +1,7 @@
 """Alerts from the live stream.
 
-All state lives in Spark's own windows, sessions and joins: it stays in the JVM, is aggregated before
-each shuffle, and is dropped by the watermark.
+An address is reduced to one row per second or session before its rows meet in one task, and all state is
+dropped by the watermark.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ from flightloom.functions.flight import DEFAULT_LIMITS, EMERGENCY_SQUAWKS, READI
 from flightloom.functions.geo import great_circle_km, has_valid_position
 from flightloom.ingest.messages import decode_messages, id_columns
 from flightloom.learning.outliers import score_outliers
-from flightloom.operators.totals import salt
+from flightloom.operators.awaiting import await_next_event
 from flightloom.streaming.event_time import on_time_aircraft, session_of
 from flightloom.streaming.runs import StreamRun
 
@@ -21,7 +21,6 @@ MAX_GAP_SECONDS = 600
 MIN_JUMP_KM = 10
 MIN_JUMP_SPEED = 600
 LANDING_WAIT_SECONDS = 7200
-REPORT_PERIOD_SECONDS = 900
 
 
 def start_anomaly_alerts(
@@ -105,39 +104,25 @@ def start_signal_loss(states: DataFrame, run: StreamRun, folder: str) -> Streami
 def start_emergency_landings(states: DataFrame, run: StreamRun, folder: str) -> StreamingQuery:
     """Append each emergency report with the aircraft's next ground contact within two hours, if any.
 
-    Reports are not joined with every ground report in their range. Each address has a window that is
-    long enough for the wait of all reports in its first quarter of an hour. The window gathers the
-    seconds with a ground contact and those with a report, and when it closes it answers each of the
-    latter. Reports wait for their one answer under a salt, so a flood of them is shared among tasks.
+    A report is written, and forgotten, as soon as the watermark has passed that contact or the two hours.
     """
-    contact, length = F.col("last_contact"), REPORT_PERIOD_SECONDS + LANDING_WAIT_SECONDS
     is_emergency = is_airborne() & F.col("squawk").isin(*EMERGENCY_SQUAWKS)
-    waits_here = contact < F.unix_seconds("window.start") + REPORT_PERIOD_SECONDS
+    details = ("event_id", "callsign", "squawk")
     relevant = (
-        on_time_aircraft(states, "event_id", "callsign", "squawk", "on_ground")
+        on_time_aircraft(states, "on_ground", *details)
         .where(F.col("on_ground") | is_emergency)
-        .withColumn("salt", salt("event_id"))
-        .select("*", F.window("event_time", f"{length} seconds", f"{REPORT_PERIOD_SECONDS} seconds"))
-        .where(F.col("on_ground") | waits_here)
-        .drop("event_time")
+        .withColumns({name: F.when(is_airborne(), F.col(name)) for name in details})
+        .drop("on_ground")
     )
-    landed = F.array_min(F.filter("grounded", lambda second: (second - contact).between(1, LANDING_WAIT_SECONDS)))
-    question = ["icao24", "window", "last_contact", "salt"]
-    answers = (
-        relevant.groupBy("icao24", "window")
-        .agg(
-            F.collect_set(F.when(F.col("on_ground"), contact)).alias("grounded"),
-            F.collect_set(F.when(is_airborne(), F.struct(contact, "salt"))).alias("reported"),
-        )
-        .select("icao24", "window", "grounded", F.inline("reported"))
-        .select(*question, landed.alias("landed_contact"))
-    )
-    outcomes = (
-        relevant.where(is_airborne())
-        .dropDuplicates(["event_id", "window"])
-        .join(answers, question)
-        .select("event_id", "icao24", "callsign", "squawk", "last_contact", "landed_contact")
-        .withColumn("seconds_to_ground", F.col("landed_contact") - contact)
+    lanes = run.state_partitions(states.sparkSession)
+    outcomes = await_next_event(relevant, "icao24", "last_contact", "event_id", LANDING_WAIT_SECONDS, lanes).select(
+        "event_id",
+        "icao24",
+        "callsign",
+        "squawk",
+        "last_contact",
+        F.col("answered_at").alias("landed_contact"),
+        (F.col("answered_at") - F.col("last_contact")).alias("seconds_to_ground"),
     )
     return run.append(outcomes, "emergency_landings", folder)
 

@@ -12,6 +12,8 @@ A quiet or finished feed does not move the watermark. It may therefore carry hea
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flightloom.functions.clock import DAY
+
 ALLOWED_LATENESS = 600
 # Spark drops a row that lies exactly on the watermark, so the watermark stays one second further back.
 WATERMARK_DELAY = ALLOWED_LATENESS + 1
@@ -31,9 +33,19 @@ def is_on_time_aircraft() -> Column:
     return F.col("icao24").isNotNull() & is_on_time(F.col("ingestion_timestamp"))
 
 
-def without_heartbeats(stream: DataFrame) -> DataFrame:
-    """Only the rows that carry data."""
-    return stream.where(_heartbeat(stream).isNull()).drop(HEARTBEAT)
+def end_of_feed(arrival: Column) -> Column:
+    """An aggregate over a finished feed: a heartbeat that closes all its windows."""
+    return F.max(arrival) + DAY
+
+
+def end_of_hearing() -> Column:
+    """An aggregate over landed states: a heartbeat that settles all but takes no silence from the feed's end."""
+    return F.max(F.when(is_on_time_aircraft(), F.col("last_contact"))) + WATERMARK_DELAY
+
+
+def is_heartbeat(stream: DataFrame) -> Column:
+    """Whether a row of the stream carries only the time."""
+    return _heartbeat(stream).isNotNull()
 
 
 def on_time_states(stream: DataFrame, counts: Column, *columns: str) -> DataFrame:

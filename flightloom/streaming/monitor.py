@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from flightloom.functions.clock import utc_date
-from flightloom.ingest.messages import decode_messages
+from flightloom.ingest.messages import decode_messages, event_id
 from flightloom.quality.checks import NULL_LIMITS
 from flightloom.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIMESTAMP, record
 from flightloom.streaming.runs import StreamRun
@@ -24,7 +24,7 @@ NULL_COUNTS = record(
     total_rows=LONG,
     null_count=LONG,
     was_breached=BOOLEAN,
-    earliest_nulls=ArrayType(record(broker_time=TIMESTAMP, message_id=LONG)),
+    earliest_nulls=ArrayType(record(broker_time=TIMESTAMP, message_id=LONG, event_id=STRING)),
 )
 _KEY = ["message_date", "field_name", "threshold"]
 
@@ -39,7 +39,7 @@ def start_null_monitor(
     """Keep each day's null counts, and write an alert in the batch in which one first exceeds its limit."""
     flags = decode_messages(messages, list(limits)).select(
         utc_date(F.unix_seconds("broker_time")).alias("message_date"),
-        F.struct("broker_time", "message_id").alias("message"),
+        F.struct("broker_time", "message_id", event_id(messages).alias("event_id")).alias("message"),
         *(F.col(field).isNull().alias(field) for field in limits),
     )
 
@@ -59,7 +59,10 @@ def start_null_monitor(
 
 
 def null_monitor_report(counts: VersionedFolder) -> DataFrame:
-    """The monitor's current counts per day and field, with the message that broke the limit, if any."""
+    """The monitor's current counts per day and field, with the message that broke the limit, if any.
+
+    A topic need not have message ids; `breach_event_id` is the id that the message lands under on any topic.
+    """
     return _report(counts.read(NULL_COUNTS))
 
 
@@ -106,4 +109,5 @@ def _report(counts: DataFrame) -> DataFrame:
         "threshold",
         breach["message_id"].alias("breach_message_id"),
         breach["broker_time"].alias("breach_time"),
+        breach["event_id"].alias("breach_event_id"),
     )

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from flightloom.errors import OutOfOrder
 from flightloom.streaming.event_time import ARRIVALS
 from flightloom.streaming.runs import await_all
 
@@ -45,19 +46,35 @@ def set_aside_count(queries: Iterable[StreamingQuery]) -> int:
     return sum(batch_report(progress).set_aside for query in queries for progress in query.recentProgress)
 
 
+class BatchLog:
+    """Logs every finished batch once, and fails the job at a batch that has lost rows."""
+
+    def __init__(self) -> None:
+        self._last_logged = defaultdict(lambda: -1)
+
+    def look_at(self, queries: Iterable[StreamingQuery]) -> None:
+        """Go through the batches that these queries have finished since the last look."""
+        for query in queries:
+            # An idle query also reports, under the number of the batch that it is waiting for.
+            finished = (progress for progress in query.recentProgress if "addBatch" in progress.durationMs)
+            for report in map(batch_report, finished):
+                if report.batch_id > self._last_logged[query.id]:
+                    self._last_logged[query.id] = report.batch_id
+                    log.info("%s: %s", query.id, report)
+                    if report.behind_watermark:
+                        raise OutOfOrder(
+                            f"Rows turned up after their windows had closed, so the output is incomplete: {report}. "
+                            "The source still has them; run the job again with new output and progress folders."
+                        )
+
+
 def await_and_log(queries: StreamingQuery | Sequence[StreamingQuery]) -> None:
-    """`await_all`, with a line in the log for every batch. It is a warning if the batch lost rows."""
-    last_logged, next_look = defaultdict(lambda: -1), defaultdict(float)
-
-    def log_new_batches(query: StreamingQuery, has_ended: bool) -> None:
-        if not has_ended and time.monotonic() < next_look[query.id]:
-            return
-        next_look[query.id] = time.monotonic() + LOG_INTERVAL_SECONDS
-        # An idle query also reports, under the number of the batch that it is waiting for.
-        finished = (progress for progress in query.recentProgress if "addBatch" in progress.durationMs)
-        for report in map(batch_report, finished):
-            if report.batch_id > last_logged[query.id]:
-                log.log(logging.WARNING if report.behind_watermark else logging.INFO, "%s: %s", query.id, report)
-                last_logged[query.id] = report.batch_id
-
-    await_all(queries, watch=log_new_batches)
+    """`await_all`, with every batch going through a `BatchLog`."""
+    batches, next_look = BatchLog(), defaultdict(float)
+
+    def watch(query: StreamingQuery, has_ended: bool) -> None:
+        if has_ended or time.monotonic() >= next_look[query.id]:
+            next_look[query.id] = time.monotonic() + LOG_INTERVAL_SECONDS
+            batches.look_at([query])
+
+    await_all(queries, watch)

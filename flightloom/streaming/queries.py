@@ -7,16 +7,16 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightloom.functions.clock import DAY, HOUR, floor_to
-from flightloom.ingest.messages import ACCEPTED, decode_messages
+from flightloom.functions.clock import HOUR, floor_to
+from flightloom.ingest.messages import ACCEPTED, arrival_order, decode_messages
 from flightloom.learning.outliers import train_outlier_model
 from flightloom.schemas import FLIGHT, MESSAGE, SNAPSHOT
 from flightloom.sources.inputs import input_path, read_messages, read_states
 from flightloom.sources.topics import FolderTopic
 from flightloom.streaming import aircraft, alerts, landing, monitor, traffic
-from flightloom.streaming.event_time import WATERMARK_DELAY, is_on_time_aircraft
+from flightloom.streaming.event_time import end_of_feed, end_of_hearing
 from flightloom.streaming.progress import set_aside_count
-from flightloom.streaming.replay import OrderedReplay, Replay, replay_in_any_order
+from flightloom.streaming.replay import FileReplay, OrderedReplay, Replay
 from flightloom.streaming.runs import read_output
 from flightloom.warehouse.versions import VersionedFolder
 from flightloom.workspace import scratch_folder
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 def snapshots_to_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the states of all polled snapshots, and return the messages as a consumer decodes them."""
     topic = FolderTopic(scratch_folder(spark, "topic"))
-    replay = replay_in_any_order(spark, input_path(data_dir, "api_snapshots"), SNAPSHOT, F.unix_seconds("fetched_at"))
+    replay = FileReplay(spark, input_path(data_dir, "api_snapshots"), SNAPSHOT)
     replay.play(partial(landing.start_publishing, topic=topic))
     published = topic.read(spark).where(F.col("snapshot_id").isNotNull())
     return decode_messages(published.select("snapshot_id", "state_index", "payload"))
@@ -87,7 +87,7 @@ def stream_sliding_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_approx_country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live daily country summary after the last message."""
-    summary = VersionedFolder(spark, scratch_folder(spark, "summary"))
+    summary = traffic.live_summary_folder(spark, scratch_folder(spark, "summary"))
     _message_replay(spark, data_dir).play(partial(traffic.start_live_country_summary, summary=summary))
     return summary.read(traffic.LIVE_COUNTRY_SUMMARY)
 
@@ -101,7 +101,7 @@ def stream_dedupe_states(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live map's table after the last state: every aircraft's newest report."""
     table = VersionedFolder(spark, scratch_folder(spark, "latest_state"))
-    replay = replay_in_any_order(spark, input_path(data_dir, "flight_states"), FLIGHT, F.col("ingestion_timestamp"))
+    replay = FileReplay(spark, input_path(data_dir, "flight_states"), FLIGHT)
     replay.play(partial(aircraft.start_latest_state, table=table))
     return table.read(FLIGHT)
 
@@ -140,9 +140,8 @@ def stream_signal_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The clock is brought only to the newest contact, so the end of the recording is not taken for silence.
     """
-    newest_contact = F.max(F.when(is_on_time_aircraft(), F.col("last_contact")))
     columns = ("event_id", "on_ground", "callsign", "latitude", "longitude", "baro_altitude")
-    replay = _state_replay(spark, data_dir, *columns, final_heartbeat=newest_contact + WATERMARK_DELAY)
+    replay = _state_replay(spark, data_dir, *columns, final_heartbeat=end_of_hearing())
     return _output_of(alerts.start_signal_loss, replay)
 
 
@@ -157,23 +156,23 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, alerts_folder = VersionedFolder(spark, scratch_folder(spark, "nulls")), scratch_folder(spark, "alerts")
     start = partial(monitor.start_null_monitor, counts=counts, alerts_folder=alerts_folder)
     _ordered_message_replay(spark, data_dir, close_windows=False).play(start)
-    return monitor.null_monitor_report(counts)
+    return monitor.null_monitor_report(counts).drop("breach_event_id")
 
 
 def _message_replay(spark: SparkSession, data_dir: str) -> Replay:
-    return replay_in_any_order(spark, input_path(data_dir, "flight_messages"), MESSAGE, F.unix_seconds("broker_time"))
+    return FileReplay(spark, input_path(data_dir, "flight_messages"), MESSAGE)
 
 
 def _ordered_message_replay(spark: SparkSession, data_dir: str, close_windows: bool = True) -> Replay:
-    arrival = F.unix_seconds("broker_time")
-    return OrderedReplay(read_messages(spark, data_dir), arrival, F.max(arrival) + DAY if close_windows else None)
+    messages, closing = read_messages(spark, data_dir), end_of_feed(F.unix_seconds("broker_time"))
+    return OrderedReplay(messages, arrival_order(messages), closing if close_windows else None)
 
 
 def _state_replay(spark: SparkSession, data_dir: str, *columns: str, final_heartbeat: Column | None = None) -> Replay:
     """The landed states' address, times and `columns`. By default the last heartbeat closes all windows."""
     arrival = F.col("ingestion_timestamp")
     recording = read_states(spark, data_dir).select("icao24", "last_contact", arrival, *columns)
-    return OrderedReplay(recording, arrival, F.max(arrival) + DAY if final_heartbeat is None else final_heartbeat)
+    return OrderedReplay(recording, arrival, end_of_feed(arrival) if final_heartbeat is None else final_heartbeat)
 
 
 def _output_of(start: Callable, replay: Replay) -> DataFrame:

@@ -1,14 +1,13 @@
 """Running a streaming job over recorded history, to backfill its output or to try it out.
 
-A replay hands the recording to the job in instalments. The job is started for each one and stops when
-it has caught up, so every replay also goes through recovery from the checkpoint.
+A replay hands the recording to the job in instalments. It stops the job before the last one and starts it again,
+so every replay also goes through recovery from the checkpoint.
 """
 
 import math
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -16,13 +15,14 @@ from flightloom.operators.frames import estimated_bytes
 from flightloom.session import session_settings
 from flightloom.sources.files import Location
 from flightloom.sources.parquet import stream_files
-from flightloom.streaming.event_time import HEARTBEAT
+from flightloom.streaming.ordering import ArrivalFeed, catch_up
 from flightloom.streaming.runs import (
     BATCH_BYTES_PER_CORE,
     MOUNTED_CHECKPOINTS,
     STATE_ON_DISK,
     Start,
     StreamRun,
+    as_list,
     await_all,
 )
 from flightloom.workspace import scratch_folder
@@ -45,7 +45,7 @@ class Replay(ABC):
         self._partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
         self._settings = {
             "spark.sql.shuffle.partitions": str(self._partitions),
-            **(STATE_ON_DISK if size > MAX_PARTITION_BYTES else {}),
+            **STATE_ON_DISK,
             **(MOUNTED_CHECKPOINTS if self._folder.absolute().path.startswith("file:") else {}),
         }
         self._pending: list[str] = []
@@ -53,18 +53,22 @@ class Replay(ABC):
     def play_next(self, start: Start) -> list[StreamingQuery]:
         """Deliver the next instalment, if there is one, and run the job until it has caught up."""
         stream = self._deliver(self._pending.pop(0) if self._pending else None)
+        return await_all(self._start(start, stream, drain=True))
+
+    def play(self, start: Start) -> list[StreamingQuery]:
+        """Play all that is left, and return the finished queries for their progress reports."""
+        queries = self._play_all_but_the_last(start) if len(self._pending) > 1 else []
+        return queries + self.play_next(start)
+
+    def _start(self, start: Start, stream: DataFrame, drain: bool) -> list[StreamingQuery]:
         # An extra batch to emit finished windows is needed only when no further instalment would do that.
         flush = {"spark.sql.streaming.noDataMicroBatches.enabled": str(not self._pending).lower()}
         with session_settings(self.spark, self._settings | flush):
-            queries = start(stream, StreamRun((self._folder / "progress").path, drain=True))
-        return await_all(queries)
+            return as_list(start(stream, StreamRun((self._folder / "progress").path, drain=drain)))
 
-    def play(self, start: Start) -> list[StreamingQuery]:
-        """Play all that is left, and return the finished queries for their progress reports."""
-        queries = self.play_next(start)
-        while self._pending:
-            queries += self.play_next(start)
-        return queries
+    @abstractmethod
+    def _play_all_but_the_last(self, start: Start) -> list[StreamingQuery]:
+        """Start the job once, give it these instalments, and stop it."""
 
     @abstractmethod
     def _deliver(self, instalment: str | None) -> DataFrame:
@@ -72,7 +76,7 @@ class Replay(ABC):
 
 
 class FileReplay(Replay):
-    """Streams a folder of Parquet files where it lies, for jobs whose result does not depend on order.
+    """Streams Parquet files where they lie, for jobs whose result does not depend on order.
 
     Nothing is copied and every file is read once. The first instalment is a single file, so a job that
     cannot run fails at once; the second is all the others, in batches of bounded size.
@@ -84,13 +88,16 @@ class FileReplay(Replay):
         self._path, self._schema = path, schema
         self._pending = [*(row.file_name for row in recording.select("_metadata.file_name").head(1)), "*"]
 
+    def _play_all_but_the_last(self, start: Start) -> list[StreamingQuery]:
+        return self.play_next(start)
+
     def _deliver(self, instalment: str | None) -> DataFrame:
         batch_bytes = self._cores * BATCH_BYTES_PER_CORE
         return stream_files(self.spark, self._path, self._schema, batch_bytes, names=instalment or "*")
 
 
 class OrderedReplay(Replay):
-    """Copies a recording into instalments that follow each other in `arrival` (epoch seconds).
+    """Copies a recording into instalments of equally many rows that follow each other in `arrival`.
 
     The number of instalments grows with the recording, which keeps a batch, and the state that it
     builds, within what the cluster can hold. `final_heartbeat`, an aggregate over the recording, tells
@@ -106,43 +113,24 @@ class OrderedReplay(Replay):
     ):
         size = estimated_bytes(recording)
         super().__init__(recording.sparkSession, size)
-        self._waiting, self._feed = self._folder / "waiting", self._folder / "feed"
         instalments = instalments or max(2, math.ceil(size / (self._partitions * MAX_PARTITION_BYTES)))
-        numbered, rows = _number_instalments(recording, arrival, final_heartbeat, instalments)
-        files = min(instalments * self._cores, size // MIN_FILE_BYTES + 1)
-        writer = numbered.write.option("maxRecordsPerFile", rows // files + 2)
-        writer.parquet(self._waiting.path, partitionBy="instalment")
-        self._schema = numbered.drop("instalment").schema
-        self._pending = sorted(self._waiting.names(), key=lambda name: int(name.partition("=")[2]))
-        self._feed.make_folder()
+        files = min(self._partitions, size // instalments // MIN_FILE_BYTES + 1)
+        heartbeat = None if final_heartbeat is None else recording.agg(final_heartbeat).first()[0]
+        self._feed = ArrivalFeed(self._folder, recording.schema)
+        self._pending = self._feed.cut("recording", recording, arrival, instalments, files, heartbeat)
+
+    def _play_all_but_the_last(self, start: Start) -> list[StreamingQuery]:
+        queries = self._start(start, self._feed.stream(), drain=False)
+        try:
+            while len(self._pending) > 1:
+                self._feed.deliver(self._pending.pop(0))
+                catch_up(queries)
+        finally:
+            for query in queries:
+                query.stop()
+        return queries
 
     def _deliver(self, instalment: str | None) -> DataFrame:
         if instalment:
-            (self._waiting / instalment).move_to(self._feed / instalment)
-        return self.spark.readStream.schema(self._schema).parquet(self._feed.path, recursiveFileLookup=True)
-
-
-def replay_in_any_order(spark: SparkSession, path: str, schema: StructType, arrival: Column) -> Replay:
-    """The cheapest replay of stored rows: a folder file by file, and a single file cut by `arrival`."""
-    if Location(spark, path).is_file():
-        return OrderedReplay(spark.read.schema(schema).parquet(path), arrival, instalments=2)
-    return FileReplay(spark, path, schema)
-
-
-def _number_instalments(
-    recording: DataFrame, arrival: Column, final_heartbeat: Column | None, instalments: int
-) -> tuple[DataFrame, int]:
-    """The recording cut into equally long periods of arrival, and its number of rows."""
-    closing = F.lit(None) if final_heartbeat is None else final_heartbeat
-    rows, first, last, heartbeat = recording.agg(F.count("*"), F.min(arrival), F.max(arrival), closing).first()
-    first, last = first or 0, last or 0
-    period = math.ceil((last - first + 1) / instalments)
-    numbered = recording.withColumn("instalment", F.floor((arrival - first) / period))
-    if instalments > 2:
-        numbered = numbered.hint("rebalance", "instalment")
-    if heartbeat is None:
-        return numbered, rows
-    last_row = recording.sparkSession.range(1, numPartitions=1).select(
-        F.lit(heartbeat).cast("long").alias(HEARTBEAT), F.lit((last - first) // period).alias("instalment")
-    )
-    return numbered.unionByName(last_row, allowMissingColumns=True), rows
+            self._feed.deliver(instalment)
+        return self._feed.stream()

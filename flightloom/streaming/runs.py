@@ -64,6 +64,13 @@ class StreamRun:
         with session_settings(stream.sparkSession, PRE_MERGED_SESSIONS):
             return self.writer(stream, name).start(folder, "parquet", partitionBy=list(partition_by) or None)
 
+    def state_partitions(self, spark: SparkSession) -> int:
+        """The number of shuffle partitions at the job's first start, which its state keeps for good."""
+        note = Location(spark, self.progress_folder) / "_state_partitions"
+        if not note.exists():
+            note.write_text(spark.conf.get("spark.sql.shuffle.partitions"))
+        return int(note.read_text())
+
     def for_each_batch(
         self, stream: DataFrame, name: str, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
@@ -81,6 +88,11 @@ def read_output(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
+def as_list(queries: StreamingQuery | Sequence[StreamingQuery]) -> list[StreamingQuery]:
+    """The queries of a job, whether it has one or several."""
+    return [queries] if isinstance(queries, StreamingQuery) else list(queries)
+
+
 def await_all(
     queries: StreamingQuery | Sequence[StreamingQuery], watch: Callable[[StreamingQuery, bool], None] | None = None
 ) -> list[StreamingQuery]:
@@ -88,7 +100,7 @@ def await_all(
 
     `watch` is called again and again with each query and whether it has ended.
     """
-    queries = [queries] if isinstance(queries, StreamingQuery) else list(queries)
+    queries = as_list(queries)
     try:
         running = deque(queries)
         while running:

@@ -1,6 +1,6 @@
 """Live traffic figures per country."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,10 +9,12 @@ from flightloom.analytics.traffic import country_windows
 from flightloom.functions.clock import utc_date
 from flightloom.functions.flight import altitude_km, is_airborne, speed_kmh
 from flightloom.ingest.messages import decode_messages
+from flightloom.operators.dedupe import last_per_key
 from flightloom.schemas import DATE, DOUBLE, LONG, STRING, record
 from flightloom.streaming.event_time import is_on_time, on_time_aircraft, on_time_states
 from flightloom.streaming.runs import StreamRun
-from flightloom.warehouse.versions import VersionedFolder
+from flightloom.warehouse.versions import VersionedDays
+from flightloom.workspace import materialize
 
 LIVE_COUNTRY_SUMMARY = record(
     origin_country=STRING,
@@ -60,8 +62,8 @@ def start_sliding_traffic(
     return run.append(windows, "sliding_traffic", folder)
 
 
-def start_live_country_summary(messages: DataFrame, run: StreamRun, summary: VersionedFolder) -> StreamingQuery:
-    """Store the daily country summary after each batch. Aircraft are counted by a sketch of fixed size."""
+def start_live_country_summary(messages: DataFrame, run: StreamRun, summary: VersionedDays) -> StreamingQuery:
+    """Store the days of the country summary that each batch changes. A sketch of fixed size counts aircraft."""
     totals = (
         decode_messages(messages, ("icao24", "origin_country", "baro_altitude", "velocity"))
         .groupBy("origin_country", utc_date(F.unix_seconds("broker_time")).alias("flight_date"))
@@ -73,11 +75,18 @@ def start_live_country_summary(messages: DataFrame, run: StreamRun, summary: Ver
         )
     )
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        if summary.has(batch_id):
-            # The aggregation saves its state only if the batch is computed, even one that is stored already.
-            batch.write.save(format="noop", mode="append")
-        else:
-            summary.write(batch, batch_id)
+    def store(changed: DataFrame, batch_id: int) -> None:
+        # The aggregation saves its state only if the batch is computed, even one that is stored already.
+        changed = materialize(changed)
+        if not summary.has(batch_id):
+            days = [day for (day,) in changed.select("flight_date").distinct().collect()]
+            stored = summary.read(LIVE_COUNTRY_SUMMARY, days).withColumn("is_new", F.lit(False))
+            both = changed.withColumn("is_new", F.lit(True)).unionByName(stored)
+            summary.write(last_per_key(both, ["flight_date", "origin_country"], ["is_new"]).drop("is_new"), batch_id)
 
-    return run.for_each_batch(totals, "country_summary", store, mode="complete")
+    return run.for_each_batch(totals, "country_summary", store, mode="update")
+
+
+def live_summary_folder(spark: SparkSession, path: str) -> VersionedDays:
+    """The place that `start_live_country_summary` keeps its table in."""
+    return VersionedDays(spark, path, "flight_date")

@@ -4,7 +4,6 @@ The messages here, corrupted ones included, are made up for the tests.
 """
 
 import json
-import logging
 import os
 from functools import partial
 from pathlib import Path
@@ -15,16 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flightloom.definitions import sql_definition
+from flightloom.errors import OutOfOrder
 from flightloom.functions.clock import DAY
 from flightloom.functions.flight import Limits
 from flightloom.schemas import FLIGHT, MESSAGE, SNAPSHOT, STATE
 from flightloom.sources.inputs import read_messages, read_states
 from flightloom.sources.parquet import stream_files
-from flightloom.sources.topics import FolderTopic
+from flightloom.sources.topics import FOLDER_RECORD, FolderTopic
 from flightloom.streaming import aircraft, alerts, landing, monitor, queries, traffic
 from flightloom.streaming.event_time import WATERMARK_DELAY, is_on_time_aircraft
 from flightloom.streaming.progress import await_and_log, batch_report, set_aside_count
-from flightloom.streaming.replay import OrderedReplay, replay_in_any_order
+from flightloom.streaming.replay import FileReplay, OrderedReplay
 from flightloom.streaming.runs import StreamRun, await_all, read_output
 from flightloom.warehouse.versions import VersionedFolder
 from tests.support import MIDNIGHT, assert_matches_sql, assert_rows, data_files, frame, run_sql, state, tuples, utc
@@ -102,9 +102,7 @@ def test_signal_loss_does_not_depend_on_the_cuts(spark, awkward_dir, tmp_path):
 
 def busy_cuts(recording, final_heartbeat) -> OrderedReplay:
     """Seven instalments of equally many rows, so that the cuts fall where the traffic is."""
-    cuts = recording.approxQuantile("ingestion_timestamp", [n / 7 for n in range(1, 7)], 0)
-    place = sum((F.col("ingestion_timestamp") >= cut).cast("int") for cut in cuts)
-    return OrderedReplay(recording, place, final_heartbeat, instalments=7)
+    return OrderedReplay(recording, F.col("ingestion_timestamp"), final_heartbeat, instalments=7)
 
 
 def test_a_window_waits_for_the_last_message_that_can_be_on_time(messages):
@@ -155,16 +153,57 @@ def test_a_repeated_batch_lands_nothing_twice(spark, messages):
     assert set(STATE.names) < set(landed.columns)
 
 
-def test_a_source_that_delivers_out_of_order_is_warned_of(spark, messages, caplog):
+def test_a_source_that_delivers_out_of_order_fails_the_job(messages):
     start = partial(traffic.start_country_metrics, folder=messages.output)
     messages.deliver(start, message(1, DAY))
-    with caplog.at_level(logging.WARNING, "flightloom"):
+    with pytest.raises(OutOfOrder, match="rows=2, set_aside=1, behind_watermark=1"):
         await_and_log(messages.deliver(start, message(2, 0), message(3, 0, delay=DAY)))
-    assert "rows=2, set_aside=1, behind_watermark=1" in caplog.text
+
+
+def test_an_emergency_is_written_and_forgotten_as_soon_as_it_is_settled(states):
+    start = partial(alerts.start_emergency_landings, folder=states.output)
+
+    def outcomes_at(second: int, *records: dict) -> tuple[list, list]:
+        finished = states.deliver(start, *records, state(second, icao24="other"))
+        return sorted(tuples(states.read().select("icao24", "seconds_to_ground"))), finished
+
+    reports = [state(0, squawk="7700"), state(0, icao24="lost", squawk="7600")]
+    assert outcomes_at(660, *reports, *reports, state(61, on_ground=True))[0] == []
+    assert outcomes_at(661, state(60, delay=600, on_ground=True))[0] == [("abc123", 60)]
+    assert outcomes_at(7800)[0] == [("abc123", 60)]
+    outcomes, finished = outcomes_at(7801)
+    assert outcomes == [("abc123", 60), ("lost", None)] and state_rows(finished) == 0
+
+
+def test_the_live_summary_rewrites_only_the_days_that_change(spark, messages):
+    summary = traffic.live_summary_folder(spark, messages.output)
+    start = partial(traffic.start_live_country_summary, summary=summary)
+    messages.deliver(start, message(1), message(2, DAY), message(3, DAY, origin_country=None))
+    before = data_files(Path(messages.output))
+    messages.deliver(start, message(4, DAY, origin_country=None))
+    assert all("2024-03-07" in path for path in data_files(Path(messages.output)).keys() - before.keys())
+    totals = summary.read(traffic.LIVE_COUNTRY_SUMMARY).select("origin_country", F.day("flight_date"), "total_flights")
+    assert_rows(totals, [("Testland", 6, 1), ("Testland", 7, 1), (None, 7, 2)])
+
+
+def test_a_breach_is_named_on_a_topic_without_message_ids(spark, tmp_path):
+    topic, counts = Feed(spark, tmp_path, FOLDER_RECORD), VersionedFolder(spark, f"{tmp_path}/counts")
+    start = partial(monitor.start_null_monitor, counts=counts, alerts_folder=topic.output, limits={"icao24": 1})
+    topic.deliver(start, *(message(None, icao24=None) | {"snapshot_id": 5, "state_index": n} for n in (2, 0, 1)))
+    assert_rows(spark.read.parquet(topic.output).select("breach_event_id"), [(f"{5:016x}-{1:016x}",)])
+
+
+def test_instalments_are_even_despite_a_burst_and_a_stray_arrival(spark, tmp_path):
+    records = [state(second // 200 * second) for second in range(400)] + [state(10_000 * DAY)]
+    frame(spark, records).write.parquet(f"{tmp_path}/recording")
+    replay = OrderedReplay(spark.read.parquet(f"{tmp_path}/recording"), F.col("ingestion_timestamp"), instalments=8)
+    sizes = []
+    starts = replay.play(lambda rows, run: run.for_each_batch(rows, "sizes", lambda one, _: sizes.append(one.count())))
+    assert len(starts) == 2 and len(sizes) == 8 and sum(sizes) == 401 and max(sizes) <= 55
 
 
 def test_a_repeated_batch_is_not_counted_twice_in_the_summary(spark, messages):
-    summary = VersionedFolder(spark, messages.output)
+    summary = traffic.live_summary_folder(spark, messages.output)
     start = partial(traffic.start_live_country_summary, summary=summary)
     messages.deliver(start, message(1), message(2, icao24=""))
     messages.lose_last_commit()
@@ -268,7 +307,7 @@ def test_a_folder_is_replayed_in_place_however_old_its_files_are(spark, tmp_path
         os.utime(path, (MIDNIGHT, MIDNIGHT + years * 365 * DAY))
     before = data_files(recording)
 
-    replay = replay_in_any_order(spark, str(recording), MESSAGE, F.unix_seconds("broker_time"))
+    replay = FileReplay(spark, str(recording), MESSAGE)
     start = partial(landing.start_fanout, outputs={"copy": f"{tmp_path}/copy"})
     replay.play_next(start)
     assert 0 < read_output(spark, f"{tmp_path}/copy").count() < 30
