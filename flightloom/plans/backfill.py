@@ -5,9 +5,10 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightloom.analytics.traffic import flight_metrics
 from flightloom.errors import CheckFailed
 from flightloom.operators.frames import first_count_mismatch, on_days
-from flightloom.plans.daily import METRICS, MetricsStores, derive_days
+from flightloom.plans.daily import METRICS, MetricsStores
 from flightloom.sources.files import Location
 from flightloom.warehouse.catalog import FLIGHT_METRICS_TABLE
 from flightloom.warehouse.lake import publish_days
@@ -50,19 +51,22 @@ def backfill(
     """Take the days through all steps that the ledger does not list yet; return whether all are done.
 
     Each step handles several days in one Spark job, and replaces them, so a step that was cut short
-    before it was recorded is just repeated. A day without states passes as empty. `pause_after` names
-    a day and a step after which to stop, for instance to look at the lake before the table changes.
+    before it was recorded is just repeated. A day without states is left as it is stored. `pause_after`
+    names a day and a step after which to stop, for instance to look at the lake before the table changes.
     """
 
+    def derived(pending: list[date]) -> list[date]:
+        return [day for (day,) in stores.processed.read_days(pending).select("ingestion_date").distinct().collect()]
+
     def check(pending: list[date]) -> None:
-        loaded = on_days(stores.table.read(), pending)
+        loaded = on_days(stores.table.read(), derived(pending))
         if mismatch := first_count_mismatch(stores.processed.read_days(pending), loaded, "ingestion_date"):
             raise CheckFailed(f"{stores.table.name} differs from the processed metrics: {mismatch}")
 
     actions = {
-        "derive": lambda pending: derive_days(states, stores.processed, pending),
-        "publish": lambda pending: publish_days(stores.processed, stores.lake, pending),
-        "load": lambda pending: load_days(stores.lake, pending, stores.warehouse, METRICS),
+        "derive": lambda pending: stores.processed.replace_days(flight_metrics(on_days(states, pending))),
+        "publish": lambda pending: publish_days(stores.processed, stores.lake, derived(pending)),
+        "load": lambda pending: load_days(stores.lake, derived(pending), stores.warehouse, METRICS),
         "check": check,
     }
     stores.warehouse.create_table(FLIGHT_METRICS_TABLE)

@@ -7,8 +7,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from flightloom.analytics.traffic import flight_metrics
-from flightloom.errors import CheckFailed
+from flightloom.errors import CheckFailed, MissingData
 from flightloom.operators.frames import on_days
+from flightloom.quality.gate import enforce_gate
 from flightloom.schemas import FLIGHT_METRICS
 from flightloom.warehouse.catalog import FLIGHT_METRICS_TABLE, Table, Warehouse
 from flightloom.warehouse.folders import DayFolders, Written
@@ -57,13 +58,20 @@ def restore_summary_view(warehouse: Warehouse) -> None:
         _declare_summary_view(warehouse, date.fromisoformat((notes / names[-1]).read_text()))
 
 
-def refresh_day(states: DataFrame, stores: MetricsStores, day: date) -> LoadReport:
-    """Run all steps for one day. A failed step stops the rest; each replaces its day, so retries are safe."""
-    derive_days(states, stores.processed, [day])
+def refresh_day(states: DataFrame, stores: MetricsStores, day: date, gate_as_of: datetime | None = None) -> LoadReport:
+    """Run all steps for one day. A failed step stops the rest; each replaces its day, so retries are safe.
+
+    A day without states fails before anything is changed. With `gate_as_of` the stored table, as it then stands,
+    must also pass the whole quality gate at that time; if it does not, the load stays and the run fails.
+    """
+    if not stores.processed.replace_days(flight_metrics(on_days(states, [day]))).rows:
+        raise MissingData(f"No data found for date {day}")
     publish_day(stores.processed, stores.lake, day)
     report = load_days(stores.lake, [day], stores.warehouse, METRICS)
     show_day_in_summary(stores.warehouse, day)
-    if on_days(stores.table.read(), [day]).isEmpty():
+    if gate_as_of:
+        enforce_gate(stores.table.read(), day, gate_as_of, hide_later_rows=False)
+    elif on_days(stores.table.read(), [day]).isEmpty():
         raise CheckFailed(f"{stores.table.name} has no rows for {day}")
     return report
 

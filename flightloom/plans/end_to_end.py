@@ -1,18 +1,24 @@
 """The whole platform in one job: snapshots, messages, landed states, metrics, warehouse, summary."""
 
+import json
 import logging
+from collections import Counter
 from collections.abc import Mapping
+from datetime import UTC, date, datetime, time
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from flightloom.analytics.traffic import flight_metrics, summarize_countries
 from flightloom.errors import CheckFailed
+from flightloom.functions.clock import utc_date
 from flightloom.ingest.audits import audit_snapshots
-from flightloom.operators.frames import count_mismatches, on_days
+from flightloom.operators.frames import on_days
 from flightloom.plans.daily import METRICS, MetricsStores
 from flightloom.schemas import FLIGHT, SNAPSHOT
+from flightloom.sources.files import Location
 from flightloom.sources.parquet import stream_files
 from flightloom.sources.topics import FolderTopic
 from flightloom.streaming.landing import start_publishing, start_stamped_ingest
@@ -27,41 +33,83 @@ log = logging.getLogger(__name__)
 def run_platform(snapshots: str, stores: MetricsStores, stream_root: str) -> DataFrame:
     """Carry the snapshots stored at a path through every stage and return the country summary of all days.
 
-    The topic, the landed states and the streams' progress lie under `stream_root`. A later run
-    publishes and lands only new snapshots, and rewrites only the days that the table is short of.
-    Fails if any stage holds another number of states than the snapshots do.
+    The topic, the landed states and the streams' progress lie under `stream_root`. A later run reads only the new
+    snapshots, and rewrites and verifies only the days that they add states to. Fails if on one of those days any
+    stage holds another number of states than the snapshots do.
     """
     spark = stores.warehouse.spark
     run = StreamRun(f"{stream_root}/progress", drain=True)
     topic, landing = FolderTopic(f"{stream_root}/topic"), f"{stream_root}/landing"
+    ledger = _StateLedger(Location(spark, stream_root) / "ledger")
     batch_bytes = spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
 
-    await_all(start_publishing(stream_files(spark, snapshots, SNAPSHOT, batch_bytes), run, topic))
+    polls = stream_files(spark, snapshots, SNAPSHOT, batch_bytes)
+    await_all([start_publishing(polls, run, topic), ledger.start_counting(polls, run)])
     await_all(start_stamped_ingest(topic.read_stream(spark, batch_bytes), run, landing))
-    metrics = flight_metrics(spark.read.schema(FLIGHT).parquet(landing))
     table = stores.warehouse.create_table(FLIGHT_METRICS_TABLE)
-    days = [row.ingestion_date for row in count_mismatches(metrics, table.read(), "ingestion_date").collect()]
-    if days:
-        stores.processed.replace_days(on_days(metrics, days))
+    if expected := ledger.unverified():
+        days = sorted(expected)
+        metrics = flight_metrics(on_days(spark.read.schema(FLIGHT).parquet(landing), days))
+        stores.processed.replace_days(metrics)
         publish_days(stores.processed, stores.lake, days)
         load_days(stores.lake, days, stores.warehouse, METRICS)
-
-    stages = {
-        "topic": topic.read(spark).where(F.col("snapshot_id").isNotNull()),
-        "landing": metrics,
-        "processed": stores.processed.read(),
-        "lake": stores.lake.read(),
-        "warehouse": table.read(),
-    }
-    _verify_counts(spark.read.schema(SNAPSHOT).parquet(snapshots), stages)
+        stages = {
+            "topic": _state_messages(topic.read(spark), days),
+            "landing": metrics,
+            "processed": stores.processed.read_days(days),
+            "lake": stores.lake.read_days(days),
+            "warehouse": on_days(table.read(), days),
+        }
+        _verify_counts(expected, stages)
+        ledger.note_verified(expected)
     return summarize_countries(table.read())
 
 
-def _verify_counts(snapshots: DataFrame, stages: Mapping[str, DataFrame]) -> None:
-    """Count the states in the snapshots anew and those of all stages, in one job, and compare."""
-    polled = audit_snapshots(snapshots).select(F.lit("snapshots").alias("stage"), "state_count")
-    counted = reduce(DataFrame.union, (rows.select(F.lit(name), F.lit(1)) for name, rows in stages.items()), polled)
-    counts = dict.fromkeys(["snapshots", *stages], 0) | dict(counted.groupBy("stage").sum().collect())
-    log.info("States per stage: %s", counts)
-    if len(set(counts.values())) > 1:
-        raise CheckFailed(f"The stages disagree on the number of states: {counts}")
+class _StateLedger:
+    """How many states the snapshots of each day hold, and which of those numbers all stages were found to have."""
+
+    def __init__(self, folder: Location):
+        self._polled, self._verified = folder / "polled", folder / "verified"
+
+    def start_counting(self, snapshots: DataFrame, run: StreamRun) -> StreamingQuery:
+        """Note the running totals after each batch. The count is independent of the publisher's."""
+
+        def add(batch: DataFrame, batch_id: int) -> None:
+            if not (self._polled / str(batch_id)).exists():
+                day = utc_date(F.unix_seconds("fetched_at")).cast("string")
+                counts = audit_snapshots(batch, keep=["fetched_at"]).groupBy(day).sum("state_count")
+                totals = self._totals(batch_id - 1) + Counter(dict(counts.collect()))
+                if None in totals:
+                    raise CheckFailed(f"{totals[None]} states come from snapshots without a time")
+                (self._polled / str(batch_id)).write_text(json.dumps(totals))
+
+        return run.for_each_batch(snapshots, "count", add)
+
+    def unverified(self) -> dict[date, int]:
+        """The days whose present number of states has not been verified."""
+        totals, verified = self._totals(max(map(int, self._polled.names()), default=-1)), set(self._verified.names())
+        return {date.fromisoformat(day): count for day, count in totals.items() if f"{day}={count}" not in verified}
+
+    def note_verified(self, counts: Mapping[date, int]) -> None:
+        for day, count in counts.items():
+            (self._verified / f"{day}={count}").write_text()
+
+    def _totals(self, batch_id: int) -> Counter:
+        return Counter(json.loads((self._polled / str(batch_id)).read_text()) if batch_id >= 0 else {})
+
+
+def _state_messages(messages: DataFrame, days: list[date]) -> DataFrame:
+    recent = messages.where(F.col("broker_time") >= datetime.combine(min(days), time(), UTC))
+    dated = recent.withColumn("ingestion_date", utc_date(F.unix_seconds("broker_time")))
+    return on_days(dated, days).where(F.col("snapshot_id").isNotNull())
+
+
+def _verify_counts(expected: Mapping[date, int], stages: Mapping[str, DataFrame]) -> None:
+    """Count the states of all stages per day, in one job, and compare."""
+    rows = reduce(DataFrame.union, (rows.select(F.lit(name), "ingestion_date") for name, rows in stages.items()))
+    found = {(name, day): count for name, day, count in rows.groupBy(rows.columns).count().collect()}
+    for day, polled in expected.items():
+        counts = {"snapshots": polled} | {name: found.get((name, day), 0) for name in stages}
+        log.info("States per stage on %s: %s", day, counts)
+        if len(set(counts.values())) > 1:
+            raise CheckFailed(f"The stages disagree on the number of states on {day}: {counts}")

@@ -6,22 +6,24 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flightloom.errors import CheckFailed
+from flightloom.errors import GateFailed
 from flightloom.functions.clock import ingestion_day
 from flightloom.operators.frames import on_days
 from flightloom.quality.checks import MAX_LAG_DAYS, NULL_LIMITS, compare_schema, no_data_message, null_issue
 from flightloom.quality.schedule import with_latest_day, with_seen_counts
 
 
-def enforce_gate(table: DataFrame, processing_date: date, as_of: datetime) -> list[Row]:
-    """Check one day of a table and return the four results, or raise `CheckFailed` with all that is wrong.
+def enforce_gate(table: DataFrame, processing_date: date, as_of: datetime, hide_later_rows: bool = True) -> list[Row]:
+    """Check one day of a table and return the four results, or raise `GateFailed` with all that is wrong.
 
-    If the table has an `ingestion_timestamp`, rows that arrived after `as_of` are not seen. Only the
-    day itself is read in full; of other days, only the date.
+    With `hide_later_rows`, those that arrived after `as_of` are not seen; a table without an `ingestion_timestamp`
+    goes by their day. Only the day itself is read in full; of other days, only the date.
     """
-    seen = table
     if "ingestion_timestamp" in table.columns:
-        seen = table.where(F.col("ingestion_timestamp") <= int(as_of.timestamp() // 1))
+        has_arrived = F.col("ingestion_timestamp") <= int(as_of.timestamp() // 1)
+    else:
+        has_arrived = ingestion_day() <= as_of.astimezone(UTC).date()
+    seen = table.where(has_arrived) if hide_later_rows else table
     latest_date = seen.select(F.max(ingestion_day())).scalar()
     figures = (
         on_days(seen, [processing_date])
@@ -33,7 +35,7 @@ def enforce_gate(table: DataFrame, processing_date: date, as_of: datetime) -> li
     results = figures.select(F.inline(_verdicts(table.schema))).collect()
     for result in results:
         if result.status == "failed":
-            raise CheckFailed(f"Check {result.check_name} failed: {result.violations}")
+            raise GateFailed(result.check_name, result.observed, result.violations)
     return results
 
 

@@ -1,18 +1,21 @@
 """The jobs of several steps, when a step fails or the job is run again."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from flightloom.analytics.traffic import flight_metrics
 from flightloom.cli.batch import AGGREGATES
-from flightloom.errors import CheckFailed, MissingData
+from flightloom.errors import CheckFailed, GateFailed, MissingData
 from flightloom.functions.clock import DAY
 from flightloom.plans import daily, end_to_end
 from flightloom.plans.backfill import Ledger, backfill, backfill_report, date_range
 from flightloom.plans.daily import MetricsStores, derive_days, metrics_folders, refresh_day
+from flightloom.quality.gate import enforce_gate
 from flightloom.schemas import SNAPSHOT
 from flightloom.warehouse.catalog import Warehouse
+from flightloom.warehouse.lake import publish_day
 from tests.support import MIDNIGHT, assert_rows, data_files, frame, state, utc
 
 DAYS = date_range(date(2024, 3, 6), date(2024, 3, 9))
@@ -60,10 +63,38 @@ def test_a_day_without_states_fails_before_the_warehouse_changes(stores, states)
     assert not stores.table.exists()
 
 
-def test_a_day_whose_states_are_gone_fails_the_final_check(stores, states):
-    refresh_day(states, stores, DAYS[0])
-    with pytest.raises(CheckFailed):
+def test_a_rerun_on_an_empty_source_fails_and_leaves_everything_as_it_was(spark, stores, states, tmp_path):
+    for day in (DAYS[0], DAYS[2]):
+        refresh_day(states, stores, day)
+    before = data_files(tmp_path)
+    with pytest.raises(MissingData):
         refresh_day(states.where("false"), stores, DAYS[0])
+    assert data_files(tmp_path) == before
+    backfill(states.where("false"), stores, Ledger(spark, f"{tmp_path}/ledger"), DAYS)
+    assert stores.processed.read().count() == stores.lake.read().count() == stores.table.read().count() == 3
+    assert spark.table(stores.warehouse.qualified(daily.SUMMARY_VIEW)).first().flight_date == DAYS[2]
+
+
+def test_an_emptied_day_is_not_published(stores, states):
+    refresh_day(states, stores, DAYS[0])
+    derive_days(states.where("false"), stores.processed, DAYS[:1])
+    with pytest.raises(MissingData):
+        publish_day(stores.processed, stores.lake, DAYS[0])
+    assert stores.lake.read().count() == 2
+
+
+def test_a_gated_run_fails_with_the_violations_but_keeps_its_load(spark, stores, states):
+    assert refresh_day(states, stores, DAYS[2], gate_as_of=utc(MIDNIGHT + 3 * DAY)).rows_loaded == 1
+    with pytest.raises(GateFailed, match="null_icao24: 6 nulls") as failure:
+        refresh_day(frame(spark, [state(icao24=None)] * 6), stores, DAYS[0], gate_as_of=utc(MIDNIGHT))
+    assert (failure.value.check_name, failure.value.observed, stores.table.read().count()) == ("nulls", 1, 7)
+
+
+def test_the_gate_does_not_see_later_days_of_a_table_without_arrival_times(states):
+    metrics = flight_metrics(states)
+    assert enforce_gate(metrics, DAYS[0], utc(MIDNIGHT + DAY))[-1].observed == 1
+    with pytest.raises(GateFailed, match="No data"):
+        enforce_gate(metrics, DAYS[3], utc(MIDNIGHT + DAY))
 
 
 def test_a_resumed_backfill_redoes_nothing(spark, stores, states, tmp_path):
@@ -108,6 +139,16 @@ def test_a_platform_run_leaves_complete_days_alone(spark, stores, tmp_path):
     assert files[0].items() < files[1].items()
 
 
+def test_a_second_platform_run_opens_no_file_of_the_first(spark, stores, tmp_path):
+    poll(spark, f"{tmp_path}/snapshots", 0)
+    end_to_end.run_platform(f"{tmp_path}/snapshots", stores, f"{tmp_path}/streams")
+    for folder in ("snapshots", "streams/landing", "processed", "lake"):
+        for path in data_files(tmp_path / folder):
+            Path(path).write_bytes(b"spoiled on purpose")
+    poll(spark, f"{tmp_path}/snapshots", 1, day=1)
+    assert end_to_end.run_platform(f"{tmp_path}/snapshots", stores, f"{tmp_path}/streams").count() == 4
+
+
 def test_the_platform_notices_a_stage_that_loses_states(spark, stores, tmp_path, monkeypatch):
     complete = end_to_end.flight_metrics
     monkeypatch.setattr(end_to_end, "flight_metrics", lambda states: complete(states.dropna(subset="icao24")))
