@@ -7,25 +7,35 @@ from collections.abc import Sequence
 from pyspark.errors import PySparkException
 
 from flightloom.cli import batch, models, reports, storage, streams
+from flightloom.cli.options import Commands
 from flightloom.errors import JobError
 from flightloom.session import build_session
 
 log = logging.getLogger(__name__)
 
+GROUPS = tuple(module.commands for module in (streams, batch, storage, reports, models))
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="flightloom", description="Aircraft state data on Spark.")
+
+def build_parser(
+    program: str = "flightloom", description: str = "Aircraft state data on Spark.", groups: Sequence[Commands] = GROUPS
+) -> argparse.ArgumentParser:
+    """The parser for these groups of commands."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="Spark master; by default spark-submit decides")
     commands = parser.add_subparsers(title="commands", required=True, metavar="COMMAND")
-    for group in (streams, batch, storage, reports, models):
-        group.commands.register(commands)
+    for group in groups:
+        group.register(commands)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one of the commands for aircraft states."""
+    return run_command(build_parser(), arguments)
+
+
+def run_command(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> int:
     """Run one command and return the exit status: 0, or 1 if the job failed."""
-    options = build_parser().parse_args(arguments)
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("flightloom").setLevel(logging.INFO)
     try:

@@ -33,6 +33,7 @@ from flightloom.schemas import DELIVERY
 from flightloom.warehouse.lake import publish_day
 from flightloom.warehouse.loads import load_days
 from flightloom.warehouse.merge import refresh_summary
+from flightloom.warehouse.repair import repair_days
 
 commands = Commands()
 
@@ -76,10 +77,25 @@ def load_day(spark: SparkSession, options: Namespace) -> None:
     print(load_days(lake, [options.processing_date], warehouse, options.table, options.append))
 
 
-@commands.add("refresh", PROCESSING_DATE, STATES, *STORES)
+@commands.add(
+    "refresh",
+    PROCESSING_DATE,
+    STATES,
+    *STORES,
+    option("--gate", action="store_true", help="end with all four quality checks, not only the row count"),
+    AS_OF,
+)
 def refresh(spark: SparkSession, options: Namespace) -> None:
     """Derive, publish, load, summarize and check one day."""
-    print(refresh_day(open_states(spark, options), open_stores(spark, options), options.processing_date))
+    gate_as_of = (options.as_of or datetime.now(UTC)) if options.gate else None
+    print(refresh_day(open_states(spark, options), open_stores(spark, options), options.processing_date, gate_as_of))
+
+
+@commands.add("repair", LAKE, TABLE, *WAREHOUSE, RESULT)
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Compare a table with the lake, and reload the days that differ."""
+    table = open_warehouse(spark, options).table(options.table)
+    deliver(repair_days(metrics_folders(spark, options.lake), table).orderBy("ingestion_date"), options)
 
 
 @commands.add(

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from flightloom.cli.options import (
     AS_OF,
@@ -19,15 +20,17 @@ from flightloom.cli.options import (
     required,
 )
 from flightloom.ingest.history import land_messages, republish_states
+from flightloom.operators.file_trees import mirror_tree
 from flightloom.schemas import DELIVERY, FLIGHT, MESSAGE
+from flightloom.sources.files import Location
 from flightloom.sources.topics import open_topic
 from flightloom.warehouse import housekeeping, lake
-from flightloom.warehouse.catalog import RAW_FLIGHTS_TABLE
+from flightloom.warehouse.catalog import RAW_FLIGHTS_TABLE, TableSpec
 from flightloom.warehouse.exports import FORMATS, export_table
 from flightloom.warehouse.folders import DayFolders
 from flightloom.warehouse.loads import WriteMode, load_files
 from flightloom.warehouse.merge import merge_delivery
-from flightloom.warehouse.versions import VersionedFolder
+from flightloom.warehouse.versions import VersionedDays
 
 commands = Commands()
 
@@ -37,7 +40,7 @@ TABLE = option("--table", default=RAW_FLIGHTS_TABLE.name, help="table of the dat
 
 @commands.add("land", SOURCE, required("--target", "folder of the landed states"))
 def land(spark: SparkSession, options: Namespace) -> None:
-    """Decode archived messages into landed states, replacing the hours that they cover."""
+    """Decode archived messages into landed states, adding the events that the target lacks."""
     landed = land_messages(spark.read.schema(MESSAGE).parquet(options.source), options.target)
     print(f"{options.target} holds {landed.count()} states")
 
@@ -61,6 +64,22 @@ def dedupe(spark: SparkSession, options: Namespace) -> None:
     print(f"{written.rows} states kept")
 
 
+@commands.add(
+    "create-table",
+    required("--table", "name of the new table"),
+    required("--columns", "names and types, such as 'event_id STRING NOT NULL, seen_at TIMESTAMP'"),
+    option("--day", help="date or timestamp column to partition by"),
+    option("--cluster-by", nargs="+", default=(), help="columns to order the files by"),
+    *WAREHOUSE,
+)
+def create_table(spark: SparkSession, options: Namespace) -> None:
+    """Create an empty table, unless there is one of that name. Later loads need only the name."""
+    schema = StructType.fromDDL(options.columns)
+    not_null = tuple(field.name for field in schema if not field.nullable)
+    spec = TableSpec(options.table, schema.toNullable(), options.day, tuple(options.cluster_by), not_null)
+    print(open_warehouse(spark, options).create_table(spec).name)
+
+
 @commands.add(
     "load",
     SOURCE,
@@ -68,12 +87,13 @@ def dedupe(spark: SparkSession, options: Namespace) -> None:
     *WAREHOUSE,
     required("--quarantine", "folder for rows that lack a required field"),
     option("--mode", choices=[mode.value for mode in WriteMode], default=WriteMode.APPEND.value),
-    option("--layout", choices=["landed", "table"], default="landed", help="the files' schema (default: %(default)s)"),
+    option("--layout", choices=["landed", "table"], help="the files' schema (default: landed for a raw table)"),
 )
 def load(spark: SparkSession, options: Namespace) -> None:
-    """Load states into the raw table, which is created if it is absent."""
+    """Load files into a table. One that is absent is created as a raw table of states."""
     table = open_warehouse(spark, options).create_table(replace(RAW_FLIGHTS_TABLE, name=options.table))
-    schema = FLIGHT if options.layout == "landed" else None
+    layout = options.layout or ("landed" if table.spec.schema == RAW_FLIGHTS_TABLE.schema else "table")
+    schema = FLIGHT if layout == "landed" else None
     rows = load_files(table, options.source, options.quarantine, WriteMode(options.mode), schema)
     print(f"{rows} rows loaded into {table.name}")
 
@@ -101,10 +121,16 @@ def export(spark: SparkSession, options: Namespace) -> None:
 
 @commands.add("copy", SOURCE, required("--target", "new folder for the copy"))
 def copy(spark: SparkSession, options: Namespace) -> None:
-    """Copy a partitioned dataset, keeping its relative paths."""
+    """Rewrite a partitioned Parquet dataset in a new place, keeping its folders."""
     lake.copy_tree(spark, options.source, options.target)
 
 
+@commands.add("mirror", required("--source", "folder of any files"), required("--target", "prefix to copy them under"))
+def mirror(spark: SparkSession, options: Namespace) -> None:
+    """Copy a tree of files of any format, keeping each file's relative path and bytes."""
+    print(f"{mirror_tree(Location(spark, options.source), Location(spark, options.target))} files copied")
+
+
 @commands.add(
     "manifest",
     required("--root", "folder that paths are relative to"),
@@ -121,14 +147,14 @@ def manifest(spark: SparkSession, options: Namespace) -> None:
 @commands.add(
     "compact",
     SOURCE,
-    required("--target", "folder whose highest committed version is the compacted dataset"),
+    required("--target", "folder of the compacted days, in versions"),
     option("--file-bytes", type=int, default=housekeeping.TARGET_FILE_BYTES, help="size to aim for"),
 )
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite small landed files as clustered day partitions."""
-    target = VersionedFolder(spark, options.target)
-    housekeeping.compact(spark.read.schema(FLIGHT).parquet(options.source), target, options.file_bytes)
-    print(target.version_path(target.latest()))
+    """Rewrite the days that have new landed files as clustered partitions."""
+    landed = spark.read.schema(FLIGHT).parquet(options.source)
+    days = housekeeping.compact(landed, VersionedDays(spark, options.target), options.file_bytes)
+    print(f"{len(days)} days compacted:", *days)
 
 
 @commands.add("archive", SOURCE, *WAREHOUSE)

@@ -12,7 +12,9 @@ from flightloom.definitions import sql_definition
 from flightloom.ingest.messages import decode_messages
 from flightloom.plans.aggregates import summary_folders
 from flightloom.sources.inputs import read_messages, read_states
-from tests.support import assert_matches_sql, assert_rows, data_files
+from flightloom.streaming import ordering
+from flightloom.streaming.runs import read_output
+from tests.support import assert_matches_sql, assert_rows, data_files, frame, state
 
 
 @pytest.fixture
@@ -166,3 +168,42 @@ def test_state_jobs_write_their_output(spark, run, tmp_path, awkward_dir, job):
     read_states(spark, awkward_dir).write.partitionBy("ingestion_date").parquet(f"{tmp_path}/landed")
     assert not run(f"watch-states {job} --source {{tmp}}/landed --output {{tmp}}/out --progress {{tmp}}/p --drain")
     assert spark.read.parquet(*data_files(tmp_path / "out")).count()
+
+
+@pytest.mark.parametrize(
+    ("command", "output", "definition"),
+    [
+        ("watch-states sessions", "out", "contact_sessions"),
+        ("watch-states signal-loss", "out", "signal_losses"),
+        ("watch-states emergencies", "out", "emergency_outcomes"),
+        ("watch-messages dedupe", "out/kept", "first_messages"),
+    ],
+)
+def test_an_unordered_backlog_loses_nothing(spark, awkward_dir, tmp_path, monkeypatch, command, output, definition):
+    monkeypatch.setattr(ordering, "MIN_INSTALMENT_ROWS", 10)
+    rows = (read_states if "states" in command else read_messages)(spark, awkward_dir)
+    rows.repartition(4).write.parquet(f"{tmp_path}/source")
+    places = f"--source {tmp_path}/source --output {tmp_path}/out --progress {tmp_path}/progress"
+    line = f"{command} {places} --end-of-feed --batch-bytes {rows.count() * ordering.STORED_ROW_BYTES // 3}"
+    assert not main(line.split()) and not main(line.split())
+    assert len(list(tmp_path.glob("progress/feed/delivered/batch*"))) >= 3
+    written = read_output(spark, f"{tmp_path}/{output}").drop("publish_id", "snapshot_id", "state_index")
+    assert_matches_sql(written, sql_definition(definition), awkward_dir)
+
+
+def test_a_file_that_turns_up_behind_the_watermark_fails_the_job(spark, run, tmp_path):
+    for second, status in [(86_400, 0), (0, 1)]:
+        frame(spark, [state(second)]).write.parquet(f"{tmp_path}/landed", mode="append")
+        assert run("watch-states sessions --source {tmp}/landed --output {tmp}/o --progress {tmp}/p --drain") == status
+
+
+def test_a_declared_table_is_loaded_by_its_name_and_its_export_is_mirrored(spark, run, tmp_path, awkward_dir):
+    columns = "--columns 'event_id STRING, reviewed_at TIMESTAMP, is_fault BOOLEAN NOT NULL'"
+    assert run(f"create-table --table reviews {columns} --day missing {{warehouse}}") == 1
+    assert not (tmp_path / "warehouse").exists()
+    assert not run(f"create-table --table reviews {columns} --day reviewed_at --cluster-by event_id {{warehouse}}")
+    assert not run("load --table reviews --source {data}/anomaly_reviews.parquet --quarantine {tmp}/q {warehouse}")
+    assert not run("export --table reviews --format csv --target {tmp}/export {warehouse}")
+    assert not run("mirror --source {tmp}/export --target {tmp}/mirror")
+    decided = spark.read.parquet(f"{awkward_dir}/anomaly_reviews.parquet").dropna(subset="is_fault")
+    assert spark.read.csv(f"{tmp_path}/mirror", header=True).count() == decided.count()
