@@ -2,7 +2,7 @@
 
 A *window* is `min_length` bytes of a text. Its *anchor* is its k-mer with the least hash, so equal windows
 have equal anchors, and a window whose anchor is unique in the corpus repeats nowhere. An anchor is a *head*
-if its occurrences do not all follow the same bytes: only there can a maximal repeat begin.
+if its windows do not begin alike and follow the same byte everywhere: only there can a maximal repeat begin.
 
 A *fragment* runs from a head's windows up to the next head or the next unique anchor. Walking back from any
 window leads to the same head in all its occurrences. The fragments of one head therefore hold all
@@ -81,15 +81,16 @@ class Anchors:
         self.windows = np.minimum(np.append(changes, len(data))[stretches + 1], high[which]) - self.starts
 
         places, eights = places[stretches], eight_bytes(data)
-        contexts = _hash_at(eights, np.maximum(places - choices, 0), choices)
+        # An anchor is longer than half a window, so this covers all from the byte before the stretch up to it.
+        contexts = _hash_at(eights, np.maximum(self.starts - 1, 0), anchor_length) ^ scramble(places - self.starts)
         self.keys = scramble(_hash_at(eights, places, anchor_length))
         self.facts = {
             "count": block.copies[self.owners],
-            "context": np.where(places - choices < low[which], _MIXED, contexts),
+            "context": np.where(self.starts == low[which], _MIXED, contexts),
         }
 
     def observations(self) -> tuple[np.ndarray, Facts]:
-        """Each anchor's key, with the number of its text's documents and a hash of the bytes before it."""
+        """Each anchor's key, with the number of its text's documents and a hash of what leads up to it."""
         return self.keys, self.facts
 
 
