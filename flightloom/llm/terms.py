@@ -9,8 +9,10 @@ import pyarrow.compute as pc
 from flightloom.llm.arrays import bytes_of, offsets_of, owners_of, pack, text_portions
 from flightloom.llm.block_max import SparseRows
 
-STEM_LETTERS = 4
+STEM_LENGTHS = (4, 6)
 STEM_MARK = "*"
+# Term 0 of every vocabulary: the stem without letters. A text has it once for each word, and once more.
+ANY_WORD = STEM_MARK
 _PORTION_BYTES = 1 << 20
 _SEPARATORS_TO_BLANKS = np.array([byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256)], np.uint8)
 
@@ -19,9 +21,9 @@ def distinct_terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.DictionaryA
     """For some texts at a time, each text's number beside each of its distinct terms."""
     first = 0
     for portion in text_portions(texts, _PORTION_BYTES):
-        owners, words, stems = _words_and_stems(portion)
-        terms = pa.concat_arrays([words, pc.binary_join_element_wise(stems, STEM_MARK, "")]).dictionary_encode()
-        rows = _count_pairs(np.tile(owners, 2), terms.indices.to_numpy(), len(portion))
+        owners, words = _split_words(portion)
+        terms = pa.concat_arrays([pa.array([ANY_WORD]), _terms_of(words.dictionary)]).dictionary_encode()
+        rows = _count_terms(owners, words, terms.indices[1:], len(portion))
         yield first + rows.owners(), pa.DictionaryArray.from_arrays(rows.terms, terms.dictionary)
         first += len(portion)
 
@@ -32,14 +34,10 @@ def term_frequencies(texts: pa.Array, vocabulary: pa.Array) -> SparseRows:
     The terms of a text are its words in lower case, and their first letters as *stems*, which let one form of
     a word stand for the others. Words end at ASCII characters other than letters and digits.
     """
-    as_stems = pc.if_else(pc.ends_with(vocabulary, STEM_MARK), pc.utf8_rtrim(vocabulary, STEM_MARK), None)
-    parts = [_count_pairs(np.zeros(0, np.int64), np.zeros(0, np.int64), 0)]
+    parts = [SparseRows(np.zeros(0, np.int64), np.zeros(0), np.zeros(1, np.int64))]
     for portion in text_portions(texts, _PORTION_BYTES):
-        owners, words, stems = _words_and_stems(portion)
-        terms = pa.concat_arrays([pc.index_in(words, vocabulary), pc.index_in(stems, as_stems)])
-        terms = terms.fill_null(-1).to_numpy()
-        known = np.flatnonzero(terms >= 0)
-        parts.append(_count_pairs(owners.take(known, mode="wrap"), terms[known], len(portion)))
+        owners, words = _split_words(portion)
+        parts.append(_count_terms(owners, words, pc.index_in(_terms_of(words.dictionary), vocabulary), len(portion)))
     terms, counts, offsets = zip(*parts, strict=True)
     lengths = np.concatenate([np.diff(some) for some in offsets])
     return SparseRows(np.concatenate(terms), 1 + np.log(np.concatenate(counts)), offsets_of(lengths))
@@ -77,16 +75,31 @@ def telling_terms(
     return at_first & passes(votes_per_example / np.maximum(claims, votes_per_example))
 
 
-def _words_and_stems(texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-    """All words of the texts, with the text that each stands in and its first letters."""
+def _split_words(texts: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """All words of the texts, after the number of the text that each stands in."""
     data, offsets = bytes_of(pc.utf8_lower(texts))
     split = pc.ascii_split_whitespace(pack(_SEPARATORS_TO_BLANKS.take(data), offsets).view(pa.string()))
     words = split.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0
-    owners, words = owners_of(split.value_lengths().to_numpy())[is_word], words.filter(is_word)
-    return owners, words, pc.utf8_slice_codeunits(words, 0, STEM_LETTERS)
-
-
-def _count_pairs(owners: np.ndarray, terms: np.ndarray, texts: int) -> SparseRows:
-    pairs, counts = np.unique(owners << 32 | terms, return_counts=True)
-    return SparseRows(pairs & 0xFFFFFFFF, counts, np.searchsorted(pairs >> 32, np.arange(texts + 1)))
+    return owners_of(split.value_lengths().to_numpy())[is_word], words.filter(is_word).dictionary_encode()
+
+
+def _terms_of(words: pa.Array) -> pa.Array:
+    """The words, followed by their stems of one length after the other; null for a word that is too short."""
+    terms, lengths = [words], pc.utf8_length(words)
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), STEM_MARK, "")
+        terms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+    return pa.concat_arrays(terms)
+
+
+def _count_terms(owners: np.ndarray, words: pa.DictionaryArray, numbers: pa.Array, texts: int) -> SparseRows:
+    """How often each text has each term, given the numbers of the `_terms_of` the distinct words."""
+    codes, pairs = words.indices.to_numpy(), [np.arange(texts) << 32]
+    for kind in np.split(numbers.fill_null(-1).to_numpy(), len(STEM_LENGTHS) + 1):
+        terms = kind[codes]
+        pairs.append(owners[terms >= 0] << 32 | terms[terms >= 0])
+    pairs, counts = np.unique(np.concatenate(pairs), return_counts=True)
+    offsets = np.searchsorted(pairs >> 32, np.arange(texts + 1))
+    counts[offsets[:-1]] += np.bincount(owners, minlength=texts)
+    return SparseRows(pairs & 0xFFFFFFFF, counts, offsets)

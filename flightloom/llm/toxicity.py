@@ -1,9 +1,9 @@
 """Scoring texts for toxicity by the votes of their nearest labelled examples.
 
 Nearness is the exact cosine of TF-IDF vectors. A few words make a long text toxic, so the vectors span only the
-terms that go with the label; over all words, the neighbours would be those of the same topic. Document
-frequencies are counted over the whole corpus. Each neighbour votes with the square of its cosine, and a logistic
-curve that is fitted on held-out examples turns the votes into a probability. Scoring is map-only.
+terms that go with the label and one for all other words; over all terms, the neighbours would be those of the same
+topic. Document frequencies are counted over the whole corpus. Each neighbour votes with the square of its cosine,
+and a logistic curve that is fitted on held-out examples turns the votes into a probability. Scoring is map-only.
 """
 
 from collections.abc import Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flightloom.llm.arrays import pack, unpack
 from flightloom.llm.block_max import SparseRows
 from flightloom.llm.corpus import bounded_sample, broadcast_model, store, whole_text
-from flightloom.llm.terms import association, distinct_terms, term_frequencies
+from flightloom.llm.terms import ANY_WORD, association, distinct_terms, term_frequencies
 from flightloom.llm.voting import Examples, Jury, Training
 
 _VERDICT = (
@@ -31,9 +31,8 @@ class ToxicityModel:
     Labels with a null are ignored. Identical texts are one example, which is toxic if any label says so, and
     of several texts with one id the greatest is taken. A model that has seen no toxic example gives 0 throughout.
 
-    Every text is scored on its own, by all its words. One without any term of the model, such as a null or empty
-    text, has no neighbours and gets the rate of toxic examples among such texts. Equally near examples are
-    taken in a fixed order.
+    Every text is scored on its own, by all its words. A null or empty one is scored like any other text without
+    a telling term. Equally near examples are taken in a fixed order, clean ones first.
     """
 
     def __init__(self, docs: DataFrame, labels: DataFrame, training: Training = Training()):
@@ -75,7 +74,7 @@ def _collect_examples(labelled: DataFrame, vocabulary: pa.Array) -> Examples:
 
 
 def _candidate_terms(labelled: DataFrame, training: Training) -> pa.Array:
-    """The terms that come near enough to `min_association` to reach it in some fold, the strongest first."""
+    """`ANY_WORD`, and the terms that come near enough to `min_association` to reach it in some fold."""
     all_toxic, all_clean = labelled.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
 
     def strength_of(toxic: pa.Array, clean: pa.Array) -> pa.Array:
@@ -85,7 +84,7 @@ def _candidate_terms(labelled: DataFrame, training: Training) -> pa.Array:
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 0")
     rated = counts.withColumn("strength", F.arrow_udf(strength_of, "double")("toxic", "clean"))
     best = rated.where(F.col("strength") >= training.min_association * 0.6).orderBy(F.desc("strength"), "term")
-    return pa.array([row.term for row in best.limit(training.max_terms).collect()], pa.string())
+    return pa.array([ANY_WORD, *(row.term for row in best.head(training.max_terms) if row.term != ANY_WORD)])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,13 +15,13 @@ class Training:
     """How a model is made, and what bounds its size.
 
     It learns from at most `max_examples` labelled documents, chosen by a hash of their ids, and looks at no more
-    than `max_terms` terms. It uses those whose G statistic reaches `min_association`; 15 is a chance of one in
-    ten thousand. So many `neighbours` vote, and the probabilities are calibrated over so many `folds`.
+    than `max_terms` terms. It uses those whose G statistic reaches `min_association`; 12 is a chance of one in
+    two thousand. So many `neighbours` vote, and the probabilities are calibrated over so many `folds`.
     """
 
     max_examples: int = 10_000
     max_terms: int = 8192
-    min_association: float = 15.0
+    min_association: float = 12.0
     neighbours: int = 10
     folds: int = 10
 
@@ -40,16 +40,20 @@ class Examples:
 
 
 class Voters:
-    """Examples in a block-max index. `term_weights` is the IDF of the terms that they find telling, else 0."""
+    """Examples in a block-max index. `term_weights` is the IDF of the terms that they find telling, else 0.
+
+    Term 0 is `ANY_WORD` and is always used: it stands for the rest of a text, so that one doubtful word in a
+    long text does not look like a text that is full of them.
+    """
 
     def __init__(self, examples: Examples, idf: np.ndarray, training: Training):
         is_telling = telling_terms(examples.frequencies, examples.is_toxic, len(idf), training.min_association)
+        is_telling[0] = True
         self.term_weights, self._count = idf * is_telling, training.neighbours
         vectors = examples.frequencies.unit_vectors(self.term_weights)
-        # Examples with the same heaviest term share blocks. Those without any term can be nobody's neighbour.
-        rows = np.flatnonzero(np.diff(vectors.offsets))
-        heaviest = np.lexsort((-vectors.weights, vectors.owners()))[vectors.offsets[rows]]
-        rows = rows[np.lexsort((vectors.weights[heaviest], vectors.terms[heaviest]))]
+        # Examples with the same heaviest telling term share blocks.
+        heaviest = np.lexsort((-vectors.weights, vectors.terms == 0, vectors.owners()))[vectors.offsets[:-1]]
+        rows = np.lexsort((examples.is_toxic, vectors.weights[heaviest], vectors.terms[heaviest]))
         self.ids, self.is_toxic = examples.ids[rows], examples.is_toxic[rows]
         self._index = BlockMaxIndex(vectors.take(rows), len(idf))
 
