@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import string
 from dataclasses import dataclass
 
@@ -42,7 +41,7 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence, in nats, that the token is random; 0 for the empty token and null for null."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        table = F.expr(f"array({', '.join(f'{ratio!r}D' for ratio in self.log_ratios)})")
         return F.aggregate(_steps(token), F.lit(0.0), lambda total, step: total + table[step])
 
 

@@ -14,12 +14,10 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +26,7 @@ from flightloom.llm.arrays import bytes_of, lists, pack, portions, unpack
 from flightloom.llm.corpus import broadcast_model, id_order, plain_id, store, whole_text
 from flightloom.llm.direct_codes import CHUNK_WIDTHS, NUMBER, DirectCodes, Read, encode_codes
 from flightloom.llm.encoders import PORTION_BYTES, TOKEN_ID, WordEncoder
+from flightloom.operators.file_trees import open_tree
 from flightloom.sources.files import Location
 
 MAGIC = b"TOKDAC01"
@@ -145,16 +144,10 @@ class Shard:
 @contextmanager
 def open_shard(folder: str, name: str) -> Iterator[Shard]:
     """A shard in the folder with that URI."""
-    files, path = _arrow_path(folder, name)
-    with files.open_input_file(path) as file:
+    with open_tree(folder).open_input_file(name) as file:
         yield Shard(lambda offset, size: file.read_at(size, offset))
 
 
-def _arrow_path(folder: str, name: str) -> tuple[FileSystem, str]:
-    scheme, rest = f"{folder}/{name}".split(":", 1)
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def _fill_shards(batches: Iterable[pa.RecordBatch], encoder: WordEncoder, end_id: int, size: int) -> Iterator[pa.Table]:
     """`doc_id` and packed `ids` of the documents of one shard after the other."""
     end, waiting, tokens = np.array(end_id, TOKEN_ID).tobytes(), [], 0
@@ -176,8 +169,7 @@ def _write_shard(folder: str, documents: pa.Table, widths: Sequence[int]) -> dic
     by_frequency = np.argsort(-counts, kind="stable")
     distinct = by_frequency[: np.count_nonzero(counts)].astype(TOKEN_ID)
     name = f"{uuid.uuid4().hex}.dac"
-    files, path = _arrow_path(folder, name)
-    with files.open_output_stream(path) as file:
+    with open_tree(folder).open_output_stream(name) as file:
         file.write(MAGIC + np.array([len(documents), len(distinct)], NUMBER).tobytes())
         file.write(np.rec.fromarrays([documents["doc_id"].to_numpy(), offsets[1:]], DOCUMENT).tobytes())
         file.write(distinct.tobytes())
