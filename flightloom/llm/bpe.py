@@ -21,7 +21,6 @@ class TransducerEncoder(WordEncoder):
     """Sends every word that it has not seen yet through the transducer."""
 
     def __init__(self, definition: dict):
-        super().__init__()
         self.vocabulary = Vocabulary(definition)
 
     def encode_words(self, words: list[str]) -> Iterator[bytes]:

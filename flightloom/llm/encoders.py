@@ -2,24 +2,27 @@
 
 import json
 import os
+import string
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from flightloom.llm.arrays import bytes_of, pack, text_portions, unpack
+from flightloom.llm.words import hash_spans
 from flightloom.sources.files import Location
 
 # A text's ids are *packed* when they are one binary value of numbers of this type.
 TOKEN_ID = "<u4"
 PORTION_BYTES = 4 << 20
-REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
-_SPACE, _LINE_FEED = b" \n"
+REMEMBERED_BYTES = 64 << 20
+_MEMO_SLOTS = 1 << 23
+_SPACE, _LINE_FEED, _COMMA, _FULL_STOP = b" \n,."
 # All white space beyond ASCII begins with one of these bytes in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
@@ -34,15 +37,39 @@ def read_definition(spark: SparkSession, path: str) -> dict:
     return json.loads(Location(spark, path).read_text())
 
 
-class WordEncoder(ABC):
-    """An encoder whose tokens never reach from a visible character into the blank or line feed after it.
+class WordMemo:
+    """The packed ids of words, in about `REMEMBERED_BYTES` at most. Whole arrays of words are looked up at once.
 
-    Texts are cut at those places. The ids of the words are remembered, in memory of a fixed size.
+    A word's hash names the one entry that may be its own, and the entry's word is compared to be sure.
     """
 
     def __init__(self):
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._entries = np.zeros(_MEMO_SLOTS, np.int32)
+        self._words, self._ids = pa.array([""]), pa.array([b""])
+
+    @property
+    def is_full(self) -> bool:
+        return self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES
+
+    def look_up(self, words: pa.Array, encode_words: Callable[[list[str]], Iterable[bytes]]) -> pa.Array:
+        """The ids of distinct, non-empty words. Those that are not known yet are encoded and remembered."""
+        data, offsets = bytes_of(words)
+        slots = hash_spans(data, offsets[:-1], np.diff(offsets)) % _MEMO_SLOTS
+        entries = self._entries[slots]
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        new = words.take(unknown)
+        ids = pa.array(list(encode_words(new.to_numpy(zero_copy_only=False).tolist())), pa.binary())
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, ids])
+        entries[unknown] = self._entries[slots[unknown]] = np.arange(len(self._words) - len(new), len(self._words))
+        return self._ids.take(entries)
+
+
+class WordEncoder(ABC):
+    """An encoder whose tokens never reach from a visible character into a blank or line feed, nor from an ASCII
+    letter into a comma or full stop. Texts are cut at those places, and the ids of the words are remembered.
+    """
+
+    _memo: WordMemo | None = None
 
     @abstractmethod
     def encode_words(self, words: list[str]) -> Iterable[bytes]:
@@ -57,27 +84,18 @@ class WordEncoder(ABC):
         data, text_offsets = bytes_of(texts)
         word_offsets = _word_offsets(data, text_offsets)
         words = pack(data, word_offsets).view(pa.string()).dictionary_encode()
-        ids, id_offsets = unpack(self._look_up(words.dictionary.to_pylist()).take(words.indices), TOKEN_ID)
+        if self._memo is None or self._memo.is_full:
+            self._memo = WordMemo()
+        ids, id_offsets = unpack(self._memo.look_up(words.dictionary, self.encode_words).take(words.indices), TOKEN_ID)
         return pack(ids, id_offsets[np.searchsorted(word_offsets, text_offsets)])
 
-    def _look_up(self, words: list[str]) -> pa.Array:
-        if self._known_bytes > REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        ids = list(self.encode_words(new))
-        known.update(zip(new, ids, strict=True))
-        self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new)) + sum(map(len, ids))
-        return pa.array([known[word] for word in words], pa.binary())
-
 
 class LibraryEncoder(WordEncoder):
     """A tokenizer of the `tokenizers` library that splits at white space, without added special tokens."""
 
     def __init__(self, definition: dict):
-        super().__init__()
         self._tokenizer = Tokenizer.from_str(json.dumps({**definition, "truncation": None, "padding": None}))
-        probe = ["It's", " 10", "  o'clock,", "\nor", " \n later."]
+        probe = ["It's", " 10", "  o'clock", ",", "\nor", " \n later", "."]
         if b"".join(self.encode_words(probe)) != b"".join(self.encode_words(["".join(probe)])):
             raise ValueError("This tokenizer does not encode a text as the sequence of its words")
 
@@ -92,12 +110,14 @@ class LibraryEncoder(WordEncoder):
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """The ends of the texts, and the blanks and line feeds whose preceding character is surely no white space."""
+    """The ends of the texts, and the places at which a `WordEncoder` may cut."""
     places = np.flatnonzero((data[1:] == _SPACE) | (data[1:] == _LINE_FEED)) + 1
     leads = places - 1
     for _ in range(3):
         leads -= data[leads] & 0xC0 == 0x80
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[places] = (data[leads] > _SPACE) & ~np.isin(data[leads], _WIDE_SPACE_LEADS)
+    marks = np.flatnonzero((data[1:] == _COMMA) | (data[1:] == _FULL_STOP)) + 1
+    is_cut[marks] = np.isin(data[marks - 1], list(string.ascii_letters.encode()))
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
