@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 from itertools import count
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -14,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from flightloom.operators.frames import local_frame
 from flightloom.schemas import FLIGHT
-from flightloom.sources.inputs import INPUT_SCHEMAS, input_path
 
 MIDNIGHT = int(datetime(2024, 3, 6, tzinfo=UTC).timestamp())
 _event_numbers = count()
@@ -72,8 +72,8 @@ def run_ahead(
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            database.read_parquet(input_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 
