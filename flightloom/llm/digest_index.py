@@ -61,6 +61,8 @@ class DigestIndex:
         digest = sha256_bytes(fold_ascii_case(whole_text("row.text"))).alias("digest")
         rows = store(keyed_rows(docs).groupBy("key", digest).agg(F.count("*").alias("rows")), "digests")
         groups = rows.groupBy("digest").agg(F.max("key").alias("best"), F.sum("rows").alias("group_size"))
+        # Left in one plan, the anti-join would be pushed below the aggregation and see every copy of a hot text.
+        groups = store(groups, "digest-groups")
 
         new = self.unseen(groups).select("digest", F.col("best.doc_id").alias("keep_id"))
         self.table.append(new.repartition(self.table.buckets, "digest"))
@@ -68,4 +70,4 @@ class DigestIndex:
         winner = F.when(F.col("best.doc_id").eqNullSafe(F.col("keep_id")), F.col("best"))
         settled = groups.join(self.table.read().hint("merge"), "digest")
         # As a table of its own, this side lets adaptive execution split a hot digest in the next join.
-        return rows, store(settled.select("digest", "keep_id", "group_size", winner.alias("winner")), "groups")
+        return rows, store(settled.select("digest", "keep_id", "group_size", winner.alias("winner")), "winners")
