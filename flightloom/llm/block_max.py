@@ -14,7 +14,7 @@ import numpy as np
 from flightloom.llm.arrays import offsets_of, owners_of, portions, ranges, runs
 
 NOBODY = -1
-_BOUNDS_PER_STEP = 1 << 20
+_BOUNDS_PER_STEP = 1 << 18
 
 
 class SparseRows(NamedTuple):

@@ -152,6 +152,8 @@ class TextBlocks:
             first_ids, copies = (rows[name].to_numpy() for name in ("first_id", "copies"))
             block = Block(rows["block"][0].as_py(), texts, digests, first_ids, copies)
             result = function(block, *(_fields_of(mail[name].combine_chunks().drop_null()) for name in names))
+            # Spark keeps an idle worker alive, with all the memory that it has not given back.
+            pa.default_memory_pool().release_unused()
             return result.select(layout.names).cast(layout) if len(result) else layout.empty_table()
 
         blocks = self.texts().groupBy("block")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.llm.arrays import elements_of, lists, unpack
-from flightloom.llm.corpus import broadcast_model
+from flightloom.llm.corpus import broadcast_model, map_texts
 from flightloom.llm.encoders import TOKEN_ID, WordEncoder, read_definition
 from flightloom.llm.transducer import StreamDecoder, StreamEncoder, Vocabulary
 
@@ -27,6 +27,14 @@ class TransducerEncoder(WordEncoder):
         encoded = map(StreamEncoder(self.vocabulary).finish, words)
         return (struct.pack(f"<{len(ids)}I", *ids) for ids in encoded)
 
+    def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The text of each stretch of the ids."""
+        decoder, texts = StreamDecoder(self.vocabulary), []
+        for start, end in pairwise(offsets):
+            steps = pairwise([*range(start, end, TOKENS_PER_STEP), end])
+            texts.append("".join([*(decoder.feed(ids[low:high]) for low, high in steps), decoder.finish()]))
+        return pa.array(texts, pa.string())
+
 
 class BytePairCodec:
     """Column functions for a byte-level BPE tokenizer file, with the results of the `tokenizers` library.
@@ -41,25 +49,32 @@ class BytePairCodec:
     def encode(self, text: Column, packed: bool = False) -> Column:
         """The token ids as a list, or `packed` into little-endian unsigned 32-bit numbers."""
         encoder = self._encoder
-
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            encoded = encoder.value.encode(texts)
-            return encoded if packed else lists(*unpack(encoded, np.int32))
-
-        return F.arrow_udf(encode_texts, "binary" if packed else "array<int>")(text.cast("string"))
+        return map_texts(lambda texts: _shaped(encoder.value.encode(texts), packed), _ids_type(packed), text)
 
     def decode(self, ids: Column, packed: bool = False) -> Column:
         """The text of the ids, special tokens included; see `StreamDecoder` for ids that make none."""
         encoder = self._encoder
 
         def decode_ids(values: pa.Array) -> pa.Array:
-            tokens, offsets = unpack(values.fill_null(b""), TOKEN_ID) if packed else elements_of(values)
-            decoder = StreamDecoder(encoder.value.vocabulary)
-            return pa.array((_decode(decoder, tokens[start:end]) for start, end in pairwise(offsets)), pa.string())
+            return encoder.value.decode(*(unpack(values.fill_null(b""), TOKEN_ID) if packed else elements_of(values)))
 
         return F.arrow_udf(decode_ids, "string")(ids if packed else F.array_compact(ids))
 
+    def round_trip(self, text: Column, packed: bool = False) -> Column:
+        """The `ids` of `encode` and the text `decoded` from them, for the price of one trip to Python."""
+        encoder = self._encoder
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = encoder.value.encode(texts)
+            decoded = encoder.value.decode(*unpack(ids, TOKEN_ID))
+            return pa.StructArray.from_arrays([_shaped(ids, packed), decoded], ["ids", "decoded"])
+
+        return map_texts(there_and_back, f"ids {_ids_type(packed)}, decoded string", text)
+
+
+def _ids_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
+
 
-def _decode(decoder: StreamDecoder, ids: np.ndarray) -> str:
-    parts = [decoder.feed(ids[start : start + TOKENS_PER_STEP]) for start in range(0, len(ids), TOKENS_PER_STEP)]
-    return "".join([*parts, decoder.finish()])
+def _shaped(ids: pa.Array, packed: bool) -> pa.Array:
+    return ids if packed else lists(*unpack(ids, np.int32))

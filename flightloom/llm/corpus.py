@@ -1,13 +1,16 @@
 """What all operators share on the Spark side: reading a corpus, telling its rows apart, and working data."""
 
 import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Any
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightloom.llm.arrays import text_portions
 from flightloom.session import session_settings
 from flightloom.sources.inputs import input_path
 from flightloom.workspace import scratch_folder
@@ -17,6 +20,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 # Once a table is written, the shuffle files behind it only take up the executors' disks.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_PORTION_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -86,6 +90,18 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
+    """A column of `function`, applied to about a megabyte of texts at a time however Spark has batched them."""
+
+    def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from map(function, text_portions(texts, _PORTION_BYTES))
+        # Spark keeps an idle worker alive, with all the memory that it has not given back.
+        pa.default_memory_pool().release_unused()
+
+    return F.arrow_udf(in_portions, result_type)(text.cast("string"))
+
+
 def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:
     """Send a model of bounded size to the executors. Each Python worker unpacks it once, for all its tasks."""
     return spark.sparkContext.broadcast(_WithCode(model))

@@ -4,6 +4,7 @@ import json
 import os
 import string
 from abc import ABC, abstractmethod
+from array import array
 from collections.abc import Callable, Iterable
 from itertools import pairwise
 
@@ -19,9 +20,9 @@ from flightloom.sources.files import Location
 
 # A text's ids are *packed* when they are one binary value of numbers of this type.
 TOKEN_ID = "<u4"
-PORTION_BYTES = 4 << 20
-REMEMBERED_BYTES = 64 << 20
-_MEMO_SLOTS = 1 << 23
+PORTION_BYTES = 1 << 20
+REMEMBERED_BYTES = 48 << 20
+_MEMO_SLOTS = 1 << 22
 _SPACE, _LINE_FEED, _COMMA, _FULL_STOP = b" \n,."
 # All white space beyond ASCII begins with one of these bytes in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -37,6 +38,29 @@ def read_definition(spark: SparkSession, path: str) -> dict:
     return json.loads(Location(spark, path).read_text())
 
 
+class _GrowingBytes:
+    """Binary values, of which the first is empty, in buffers that grow in place."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self._offsets)
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = bytes_of(values)
+        self._offsets.frombytes((offsets[1:] + len(self._data)).tobytes())
+        self._data += data.data
+
+    def take(self, indices: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(indices)
+
+
 class WordMemo:
     """The packed ids of words, in about `REMEMBERED_BYTES` at most. Whole arrays of words are looked up at once.
 
@@ -45,10 +69,11 @@ class WordMemo:
 
     def __init__(self):
         self._entries = np.zeros(_MEMO_SLOTS, np.int32)
-        self._words, self._ids = pa.array([""]), pa.array([b""])
+        self._words, self._ids = _GrowingBytes(), _GrowingBytes()
 
     @property
     def is_full(self) -> bool:
+        """Whether it is time for a new memo."""
         return self._words.nbytes + self._ids.nbytes > REMEMBERED_BYTES
 
     def look_up(self, words: pa.Array, encode_words: Callable[[list[str]], Iterable[bytes]]) -> pa.Array:
@@ -56,10 +81,10 @@ class WordMemo:
         data, offsets = bytes_of(words)
         slots = hash_spans(data, offsets[:-1], np.diff(offsets)) % _MEMO_SLOTS
         entries = self._entries[slots]
-        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        unknown = np.flatnonzero(pc.not_equal(self._words.take(entries), words.cast(pa.large_binary())))
         new = words.take(unknown)
-        ids = pa.array(list(encode_words(new.to_numpy(zero_copy_only=False).tolist())), pa.binary())
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, ids])
+        self._ids.extend(pa.array(list(encode_words(new.to_numpy(zero_copy_only=False).tolist())), pa.binary()))
+        self._words.extend(new)
         entries[unknown] = self._entries[slots[unknown]] = np.arange(len(self._words) - len(new), len(self._words))
         return self._ids.take(entries)
 

@@ -112,11 +112,11 @@ def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """Encode and decode every document, and report digests of its ids and of the decoded text."""
     codec = BytePairCodec(spark, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", codec.encode(F.col("text"), packed=True).alias("ids")).select(
+    return docs.select("doc_id", codec.round_trip(F.col("text"), packed=True).alias("trip")).select(
         "doc_id",
-        (F.length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids"), packed=True), 256).alias("decoded_sha256"),
+        (F.length("trip.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 

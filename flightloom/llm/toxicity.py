@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flightloom.llm.arrays import pack, unpack
 from flightloom.llm.block_max import SparseRows
-from flightloom.llm.corpus import bounded_sample, broadcast_model, store, whole_text
+from flightloom.llm.corpus import bounded_sample, broadcast_model, map_texts, store, whole_text
 from flightloom.llm.terms import ANY_WORD, association, distinct_terms, term_frequencies
 from flightloom.llm.voting import Examples, Jury, Training
 
@@ -45,11 +45,7 @@ class ToxicityModel:
     def verdict(self, text: Column) -> Column:
         """The `score` from 0 to 1, and as evidence the `neighbours` and the text's `terms` that led to them."""
         jury = self._sent
-
-        def judge_texts(texts: pa.Array) -> pa.Array:
-            return jury.value.judge(texts)
-
-        return F.arrow_udf(judge_texts, _VERDICT)(text.cast("string"))
+        return map_texts(lambda texts: jury.value.judge(texts), _VERDICT, text)
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.5) -> DataFrame:
         """The rows whose score is below the threshold, with all their columns."""
