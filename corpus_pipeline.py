@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightloom.llm.bpe import BytePairCodec
-from flightloom.llm.corpus import read_table
+from flightloom.llm.corpus import read_table, whole_text
 from flightloom.llm.digest_index import DigestIndex
 from flightloom.llm.encoders import tokenizer_path
 from flightloom.llm.mixing import mix_sources
@@ -41,10 +41,13 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text."""
     codec = BytePairCodec(spark, tokenizer_path(BYTE_TOKENIZER))
-    encoded = docs.select("doc_id", "source", "text", codec.encode(F.col("text")).alias("token_ids"))
-    round_trips = codec.decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))
-    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
-    return encoded.select("doc_id", "source", n_tokens, "token_ids", round_trips.alias("round_trips"))
+    return docs.select("doc_id", "source", "text", codec.round_trip(F.col("text")).alias("trip")).select(
+        "doc_id",
+        "source",
+        F.size("trip.ids").cast("long").alias("n_tokens"),
+        F.col("trip.ids").alias("token_ids"),
+        (F.col("trip.decoded") == whole_text()).alias("round_trips"),
+    )
 
 
 STAGES = [
