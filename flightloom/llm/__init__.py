@@ -1,7 +1,8 @@
 """Preparing a text corpus for training: filtering, deduplication, mixing, tokenizing and vector search.
 
 A *document* is a row with a `doc_id` and a `text`. Unless an operator says otherwise, a null text counts
-as empty, a null id comes after all others, further columns may have any name, and no rows give no rows.
+as empty, bytes that are no UTF-8 count as U+FFFD, a null id comes after all others, further columns may
+have any name, and no rows give no rows.
 """
 
 import sys

@@ -28,9 +28,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
-def whole_text(column: str = "text") -> Column:
-    """The text, or the empty text for null."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+def whole_text(column: Column | str = "text") -> Column:
+    """The text, or the empty text for null. Bytes that are no UTF-8 become U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
 def word_count(text: Column) -> Column:
@@ -91,7 +91,7 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
-    """A column of `function`, applied to about a megabyte of texts at a time however Spark has batched them."""
+    """A column of `function`, applied to about a megabyte of `whole_text` at a time, whatever Spark's batches."""
 
     def in_portions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -99,7 +99,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], result_type: str, text:
         # Spark keeps an idle worker alive, with all the memory that it has not given back.
         pa.default_memory_pool().release_unused()
 
-    return F.arrow_udf(in_portions, result_type)(text.cast("string"))
+    return F.arrow_udf(in_portions, result_type)(whole_text(text))
 
 
 def broadcast_model(spark: SparkSession, model: Any) -> Broadcast:

@@ -101,8 +101,8 @@ class WordEncoder(ABC):
         """The packed ids of each word, which includes the white space before it."""
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text; none for null."""
-        encoded = [self._encode_portion(portion) for portion in text_portions(texts.fill_null(""), PORTION_BYTES)]
+        """The packed ids of each text."""
+        encoded = [self._encode_portion(portion) for portion in text_portions(texts, PORTION_BYTES)]
         return pa.concat_arrays(encoded) if encoded else pa.array([], pa.binary())
 
     def _encode_portion(self, texts: pa.Array) -> pa.Array:

@@ -80,7 +80,8 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
     spans = spans.agg(F.collect_list(F.array("start", "end")).alias("spans"))
     digest = sha256_bytes(whole_text()).alias("digest")
     rows = docs.select(id_order().alias("doc_id"), digest, F.struct("*").alias("row"))
-    shortened = F.col("row").withField("text", F.arrow_udf(_cut_words, "string")("row.text", "spans"))
+    cut = F.arrow_udf(_cut_words, "string")(F.when(F.isnotnull("spans"), whole_text("row.text")), "spans")
+    shortened = F.col("row").withField("text", F.coalesce(cut, "row.text"))
     return rows.join(spans, ["doc_id", "digest"], "left").select(shortened.alias("row")).select("row.*")
 
 

@@ -25,6 +25,8 @@ PIECE_PATTERN = "'s|'t|'re|'ve|'m|'ll|'d| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 CHARACTERS_PER_STEP = 4096
 _NO_MERGE = sys.maxsize
+# Code points are gone through in pages of this size, of which one holds no characters.
+_PAGE, _SURROGATES = 0x800, 0xD800
 
 
 def sufficient_lookahead(merges: Sequence[tuple[bytes, bytes]]) -> int:
@@ -195,10 +197,11 @@ class StreamDecoder:
 
 def _character_classes() -> dict[str, str]:
     """The classes of `PIECE_PATTERN` as `tokenizers` sees them; Python knows another version of Unicode."""
-    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    firsts = [first for first in range(0, sys.maxunicode, _PAGE) if first != _SURROGATES]
+    pages = ["".join(map(chr, range(first, first + _PAGE))) for first in firsts]
     classes = {}
     for name, pattern in {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}.items():
-        members = normalizers.Replace(Regex(f"[^{pattern}]+"), "").normalize_str(everything)
+        members = "".join(map(normalizers.Replace(Regex(f"[^{pattern}]+"), "").normalize_str, pages))
         points = np.frombuffer(members.encode("utf-32-le"), "<u4")
         stretches = zip(*runs(points - np.arange(len(points))), strict=True)
         classes[name] = "".join(f"{members[first]}-{members[first + length - 1]}" for first, length in stretches)

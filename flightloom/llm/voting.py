@@ -85,7 +85,7 @@ class Jury:
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """For each text: its `score`, and as evidence its `neighbours` and the `terms` that led to them."""
-        voters, frequencies = self.voters, term_frequencies(texts.fill_null(""), self.vocabulary)
+        voters, frequencies = self.voters, term_frequencies(texts, self.vocabulary)
         rows, cosines = voters.nearest(frequencies)
         scores = _logistic(self._calibration[0] + voters.votes(rows, cosines) @ self._calibration[1:])
 

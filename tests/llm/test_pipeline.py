@@ -47,6 +47,15 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     assert tokens.where("round_trips").count() == kept[-1].count() > 0
 
 
+def test_bytes_that_are_no_utf8_stop_nothing(spark, tmp_path):
+    folder = write_folder(spark, tmp_path, [])
+    # Corrupted on purpose.
+    docs = table(spark, [(4, b"bad \xff byte", "web")], "doc_id long, text binary, source string")
+    docs = docs.withColumn("text", F.col("text").cast("string"))
+    tokens = run_stages(corpus_pipeline.STAGES, docs, folder, f"{folder}/work")
+    assert {tuple(row.token_ids) for row in tokens.collect()} == {(14774, 20543, 18022)}
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).isEmpty()
 
