@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The size of a Bloom filter in words of 64 bits. With ten million keys in it, about one stranger in fifty passes.
+BLOOM_WORDS = 1 << 21
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
@@ -34,6 +37,17 @@ def events_among(states: DataFrame, wanted: DataFrame) -> DataFrame:
     return states.dropDuplicates(["event_id"]).join(wanted.select("event_id").distinct(), "event_id", "left_semi")
 
 
+def maybe_among(rows: DataFrame, wanted: DataFrame, key: str, words: int = BLOOM_WORDS) -> DataFrame:
+    """All rows whose `key` occurs in `wanted` and a few others, without a shuffle of `rows`.
+
+    Each wanted key sets three bits of one word. However many keys there are, at most `words` rows are broadcast.
+    """
+    word = F.pmod(F.xxhash64(key), F.lit(words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash({key}), {shift}) & 63)" for shift in (0, 6, 12)))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    return rows.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+
+
 def track_points(states: DataFrame, time: str, *columns: Column | str) -> DataFrame:
     """One point per address and second of `time`, with the given columns from the smallest event id.
 

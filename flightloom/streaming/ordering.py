@@ -93,7 +93,8 @@ def run_in_arrival_order(
     fails if rows turn up after the watermark has passed them.
     """
     feed = ArrivalFeed(Location(source.sparkSession, run.progress_folder) / "feed", source.schema)
-    jobs, log = as_list(start(feed.stream(), replace(run, interval_seconds=0, drain=False))), BatchLog()
+    on_call = replace(run, interval_seconds=min(run.interval_seconds, 1), drain=False)
+    jobs, log = as_list(start(feed.stream(), on_call)), BatchLog()
     files = source.sparkSession.sparkContext.defaultParallelism
 
     def pass_on(instalments: list[str]) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flightloom.analytics.traffic import flight_metrics, summarize_countries
 from flightloom.errors import LoadRefused
 from flightloom.functions.clock import ingestion_day
-from flightloom.operators.dedupe import events_among, last_per_key
+from flightloom.operators.dedupe import events_among, last_per_key, maybe_among
 from flightloom.operators.frames import conform, content_checksum, on_days
 from flightloom.schemas import RAW_FLIGHTS
 from flightloom.sources.files import Location
@@ -117,9 +117,9 @@ def _winners(lines: DataFrame) -> DataFrame:
 
 
 def _plan_merge(stored: DataFrame, winners: DataFrame) -> MergeReport:
-    """Count inserts and replacements, and find the days that rows arrive in or leave, on two columns."""
+    """Count inserts and replacements, and find the days that rows arrive in or leave; few others are shuffled."""
     leaving = (
-        stored.select("event_id", ingestion_day().alias("day"))
+        maybe_among(stored.select("event_id", ingestion_day().alias("day")), winners, "event_id")
         .distinct()
         .join(winners.select("event_id"), "event_id", "left_semi")
         .select("day", F.lit(False).alias("arrives"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flightloom.operators.components import connected_components
+from flightloom.operators.dedupe import maybe_among
 from flightloom.operators.frames import local_frame
 from flightloom.operators.graphs import hop_counts, page_rank
 from flightloom.operators.linking import LinkRule, link_points, spread_over_tiles
@@ -201,3 +202,10 @@ def test_long_lines_are_split_without_changing_the_result(spark, chance, points_
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         kept = simplify_lines(points, "key", "start", "time", 0.02, points_per_span)
         assert_rows(kept.select(points.columns), expected)
+
+
+@pytest.mark.parametrize(("words", "most_rows"), [(256, 3000), (1, 100_000)])
+def test_a_bloom_filter_of_any_size_lets_all_wanted_rows_pass(spark, words, most_rows):
+    rows, wanted = spark.range(100_000), spark.range(0, 100_000, 100)
+    passed = maybe_among(rows, wanted, "id", words)
+    assert wanted.exceptAll(passed).isEmpty() and passed.count() <= most_rows
