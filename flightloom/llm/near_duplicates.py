@@ -1,39 +1,24 @@
 """Classes of near duplicates, by weighted MinHash over TF-IDF shingles.
 
-1. Every shingle is counted over all documents, which gives each text its weighted set. A text of which too
-   little occurs in any other can have no partner and is done; the rest are sampled and banded.
-2. Each bucket elects a pivot. The texts in a pivot's buckets are its neighbourhood, and are checked against it.
-3. That leaves most neighbourhoods in one class. In the others, every text outside the largest class is
-   checked against the whole neighbourhood, so that no two texts with a common band stay apart unchecked.
-
-All checks are exact, and run in tiles of bounded size that give out a spanning forest instead of all pairs.
+Every shingle is counted over all documents, which gives each text its weighted set. A text of which too little
+occurs in any other can have no partner and is done. The rest are sampled and banded, and those that share a
+band go through `verification`.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightloom.llm.arrays import (
-    lists,
-    offsets_of,
-    owners_of,
-    pack,
-    ranges,
-    scramble,
-    sorted_groups,
-    unpack,
-    window_hashes,
-)
+from flightloom.llm.arrays import lists, offsets_of, owners_of, pack, ranges, scramble, window_hashes
 from flightloom.llm.blocks import BLOCK_BYTES, COUNTS, Block, Facts, TextBlocks
 from flightloom.llm.corpus import id_order, keyed_rows, repeat_rows, sha256_bytes, store, take_rows, whole_text
-from flightloom.llm.weighted_minhash import WeightedSets, band_keys, consistent_samples, shared_weights
+from flightloom.llm.verification import Verifier, with_class
+from flightloom.llm.weighted_minhash import band_keys, consistent_samples
 from flightloom.llm.words import hash_words
-from flightloom.operators.components import connected_components, join_labels
 
 # Sums of weights are rounded, and a pair that is exactly at the threshold counts.
 _TOLERANCE = 1e-9
@@ -55,7 +40,7 @@ class Nearness:
     idf_floor: float = 1.0
     bands: int = 24
     band_size: int = 6
-    tile_size: int = 128
+    tile_size: int = 64
     block_bytes: int = BLOCK_BYTES
 
 
@@ -89,7 +74,8 @@ def _classify(docs: DataFrame, nearness: Nearness) -> tuple[DataFrame, DataFrame
     profile = partial(_profiles, nearness=nearness, documents=blocks.documents)
     profiles = store(blocks.map(profile, columns, counts), "profiles")
 
-    classed = _with_class(blocks.numbered(), _components(_find_links(profiles, nearness)))
+    verifier = Verifier(profiles, nearness.threshold - _TOLERANCE, nearness.tile_size)
+    classed = with_class(blocks.numbered(), verifier.classes())
     digest = sha256_bytes(whole_text("row.text")).alias("digest")
     rows = keyed_rows(docs).groupBy("key", digest).agg(F.count("*").alias("rows"))
     rows = store(rows.join(classed, "digest").select("key", "rows", "class"), "classed-rows")
@@ -97,64 +83,6 @@ def _classify(docs: DataFrame, nearness: Nearness) -> tuple[DataFrame, DataFrame
     return rows, store(rows.groupBy("class").agg(winner, F.sum("rows").alias("class_size")), "classes")
 
 
-def _find_links(profiles: DataFrame, nearness: Nearness) -> DataFrame:
-    """Enough links to connect all texts that share a band and are near each other."""
-    banded = profiles.select("text_no", "common", F.explode("buckets").alias("bucket"))
-    # The text that has most in common with others is the likeliest to be near the whole bucket.
-    pivot = F.max_by("text_no", F.struct("common", "text_no")).alias("pivot")
-    pivots = store(banded.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1"), "pivots")
-    neighbours = banded.join(pivots, "bucket").where("text_no != pivot").groupBy("pivot", "text_no")
-    neighbours = store(neighbours.agg(F.max("size").alias("size")), "neighbours")
-
-    def parts(size: str) -> Column:
-        return F.ceil(F.col(size) / nearness.tile_size)
-
-    def own_part(size: str) -> Column:
-        return F.pmod(F.xxhash64("text_no"), parts(size))
-
-    def every_part(size: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), parts(size) - 1))
-
-    spokes = neighbours.withColumn("tile", F.xxhash64("pivot", own_part("size")))
-    hubs = spokes.select("tile", F.col("pivot").alias("text_no")).distinct()
-    links = _check_tiles(hubs, spokes, profiles, nearness.threshold)
-
-    unsettled = _unsettled(_with_class(neighbours.select("pivot", "text_no"), _components(links)))
-    strays = unsettled.where("class != largest").withColumns({"row": own_part("strays"), "column": every_part("size")})
-    everyone = unsettled.withColumns({"row": every_part("strays"), "column": own_part("size")})
-    tile = F.xxhash64("pivot", "row", "column")
-    seated = [side.withColumn("tile", tile) for side in (strays, everyone)]
-    return links.union(_check_tiles(*seated, profiles, nearness.threshold))
-
-
-def _unsettled(neighbours: DataFrame) -> DataFrame:
-    """The texts of the neighbourhoods with several classes, with their `size`, `largest` class and other `strays`."""
-    neighbours = store(neighbours, "classed-neighbours")
-    census = neighbours.groupBy("pivot", "class").count().groupBy("pivot").agg(
-        F.max_by("class", F.struct("count", "class")).alias("largest"),
-        F.sum("count").alias("size"),
-        (F.sum("count") - F.max("count")).alias("strays"),
-    )
-    return neighbours.join(store(census.where("strays > 0"), "census"), "pivot")
-
-
-def _check_tiles(left: DataFrame, right: DataFrame, profiles: DataFrame, threshold: float) -> DataFrame:
-    """Links `source`-`target` that connect each left `text_no` with the near right ones of its `tile`."""
-    seats = left.select("tile", "text_no", F.lit(True).alias("is_left"))
-    seats = seats.union(right.select("tile", "text_no", F.lit(False)))
-    tiles = seats.join(profiles.select("text_no", "total", "keys", "weights"), "text_no")
-    tiles = tiles.repartition("tile").sortWithinPartitions("tile", "text_no")
-    return store(tiles.mapInArrow(partial(_spanning_links, threshold=threshold), "source long, target long"), "links")
-
-
-def _components(links: DataFrame) -> DataFrame:
-    return connected_components(links, locality=F.col("source")).toDF("text_no", "class")
-
-
-def _with_class(texts: DataFrame, components: DataFrame) -> DataFrame:
-    return texts.join(components, "text_no", "left").withColumn("class", F.coalesce("class", "text_no"))
-
-
 class _Shingles:
     """The distinct shingles of each text of a block: their `keys`, `owners` and `frequencies` there."""
 
@@ -205,21 +133,3 @@ def _profiles(block: Block, answers: pa.Table, nearness: Nearness, documents: in
             "buckets": lists(buckets.view(np.int64).ravel(), np.arange(len(candidates) + 1) * nearness.bands),
         }
     )
-
-
-def _spanning_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
-    for tile in sorted_groups(batches, "tile"):
-        is_left = tile["is_left"].to_numpy()
-        left, right = tile.filter(is_left), tile.filter(~is_left)
-        shared = shared_weights(_weighted_sets(left), _weighted_sets(right))
-        united = left["total"].to_numpy()[:, None] + right["total"].to_numpy() - shared
-        rows, columns = np.nonzero(shared >= (threshold - _TOLERANCE) * united)
-        texts, nodes = np.unique(tile["text_no"].to_numpy(), return_inverse=True)
-        roots = texts[join_labels(np.arange(len(texts)), nodes[is_left][rows], nodes[~is_left][columns])]
-        if (linked := roots != texts).any():
-            yield pa.record_batch({"source": texts[linked], "target": roots[linked]})
-
-
-def _weighted_sets(profiles: pa.Table) -> WeightedSets:
-    keys, offsets = unpack(profiles["keys"], np.uint64)
-    return WeightedSets(keys, unpack(profiles["weights"], np.float32)[0], offsets)

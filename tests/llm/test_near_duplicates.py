@@ -9,6 +9,7 @@ import pytest
 from flightloom.llm import queries
 from flightloom.llm.arrays import offsets_of, scramble
 from flightloom.llm.near_duplicates import Nearness, drop_near_duplicates, near_duplicate_classes
+from flightloom.llm.verification import Verifier
 from flightloom.llm.weighted_minhash import WeightedSets, consistent_samples, shared_weights
 from tests.llm.support import bag, changed, odd_documents, sample_documents, table, with_clashing_columns, words
 from tests.support import assert_rows
@@ -60,6 +61,25 @@ def test_a_third_of_the_corpus_may_be_near_copies_of_one_text(spark):
     assert bag(classes, "class_size") == {(500,): 500, (1,): 1000}
 
 
+@pytest.mark.parametrize("family", ["all just too far apart", "two classes side by side"])
+def test_a_large_family_that_does_not_settle_is_not_compared_in_pairs(spark, monkeypatch, family):
+    if family == "all just too far apart":
+        texts, sizes = [changed(words(0, 60), 5 + n % 50, seed=n) for n in range(1200)], {(1,): 1200}
+    else:
+        templates = words(0, 600), words(0, 500) + words(1, 100)
+        texts, sizes = [changed(templates[n % 2], n // 2, seed=n) for n in range(1200)], {(600,): 1200}
+    meetings, pairs = Verifier.meetings, []
+
+    def counted(verifier, members):
+        pairs.append(sum(row.size for row in meetings(verifier, members).collect()))
+        assert members.where("is_stray").count() > 300
+        return meetings(verifier, members)
+
+    monkeypatch.setattr(Verifier, "meetings", counted)
+    classes = near_duplicate_classes(table(spark, enumerate(map(" ".join, texts))), Nearness(tile_size=16))
+    assert bag(classes, "class_size") == sizes and pairs[0] <= len(texts)
+
+
 def test_odd_rows(spark):
     documents = [row for row in odd_documents() if row[0] != 2**40] + [(20, "Two  words"), (21, "two\nWORDS")]
     docs = with_clashing_columns(table(spark, [*documents, (22, " ".join(changed(words(5, 40_000), 7)))]))
