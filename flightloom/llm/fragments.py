@@ -8,8 +8,9 @@ A *fragment* runs from a head's windows up to the next head or the next unique a
 window leads to the same head in all its occurrences. The fragments of one head therefore hold all
 occurrences of all their windows, and they are what must meet in one suffix array.
 
-An anchor is *crowded* if it has too many occurrences to send to one task. Each of its windows is a fragment
-of its own and goes by its own hash: equal ones collapse in every block, and different ones spread.
+An anchor is *crowded* if it has too many occurrences to send to one task. Of a run of crowded anchors that
+always occur together, the bytes that all occurrences have in common make one fragment, and each remaining window
+another. These go by their own hashes: equal ones collapse in every block, and different ones spread.
 """
 
 from dataclasses import dataclass
@@ -54,7 +55,7 @@ ANCHORS = Tally({"count": np.int64, "context": np.uint64}, _merge_contexts, key_
 
 
 class Anchors:
-    """The stretches of consecutive windows with one anchor: their `owners`, `starts` and numbers of `windows`."""
+    """The stretches of windows with one anchor: `owners`, `starts`, numbers of `windows`, and `anchor_ends`."""
 
     def __init__(self, block: Block, min_length: int):
         self.data, self.offsets = data, offsets = bytes_of(block.texts)
@@ -83,7 +84,7 @@ class Anchors:
         places, eights = places[stretches], eight_bytes(data)
         # An anchor is longer than half a window, so this covers all from the byte before the stretch up to it.
         contexts = _hash_at(eights, np.maximum(self.starts - 1, 0), anchor_length) ^ scramble(places - self.starts)
-        self.keys = scramble(_hash_at(eights, places, anchor_length))
+        self.keys, self.anchor_ends = scramble(_hash_at(eights, places, anchor_length)), places + anchor_length
         self.facts = {
             "count": block.copies[self.owners],
             "context": np.where(self.starts == low[which], _MIXED, contexts),
@@ -95,36 +96,43 @@ class Anchors:
 
 
 class Fragments:
-    """The fragments of a block: the table of the `distinct` ones, and each one's `owners`, `starts` and `codes`.
+    """A block's fragments in order, with `owners`, `starts`, `is_crowded` and `codes`, and the `distinct` ones.
 
     `distinct` has `content`, the `route` that says which ones must meet, the number of `suffixes` that may
     begin a repeat, and the columns of `merge_equal`. `codes` are its row numbers.
     """
 
     def __init__(self, block: Block, answers: pa.Table, search: RepeatSearch):
-        anchors = Anchors(block, search.min_length)
+        anchors, length = Anchors(block, search.min_length), search.min_length
         data, known = anchors.data, ANCHORS.look_up(*anchors.observations(), answers)
-        is_crowded = known["count"] > search.crowd
-        is_plain = (known["count"] > 1) & ~is_crowded
-        heads, counts = runs_opened_by((known["context"] == _MIXED) | ~is_plain | ~np.roll(is_plain, 1))
-        heads, lasts = heads[is_plain[heads]], (heads + counts - 1)[is_plain[heads]]
-        lengths = anchors.starts[lasts] + anchors.windows[lasts] + search.min_length - 1 - anchors.starts[heads]
-        singles = ranges(anchors.starts[is_crowded], anchors.windows[is_crowded])
-
-        places = np.concatenate([anchors.starts[heads], singles])
-        self.is_single = np.arange(len(places)) >= len(heads)
-        self.owners = np.searchsorted(anchors.offsets, places, "right") - 1
-        self.starts = places - anchors.offsets[self.owners]
-        contents = pack(data[ranges(anchors.starts[heads], lengths)], offsets_of(lengths))
+        heads, lasts = _shared_runs(known["count"], known["context"], search.crowd)
+        is_crowded = known["count"][heads] > search.crowd
+
+        # All of these are ranges of the places at which windows begin.
+        run_low, run_high = anchors.starts[heads], anchors.starts[lasts] + anchors.windows[lasts]
+        low = np.where(is_crowded, run_low + anchors.windows[heads], run_low)
+        high = np.where(is_crowded, np.maximum(low, anchors.anchor_ends[lasts] - length + 1), run_high)
+        singles = ranges(np.concatenate([run_low, high]), np.concatenate([low - run_low, run_high - high]))
+        heads, is_crowded, low, high = (values[low < high] for values in (heads, is_crowded, low, high))
+
+        places, sizes = np.concatenate([low, singles]), high - low + length - 1
+        owners = np.searchsorted(anchors.offsets, places, "right") - 1
+        starts, plain = places - anchors.offsets[owners], np.flatnonzero(~is_crowded)
+        routes, suffixes = _hash_at(eight_bytes(data), places, length), np.ones(len(places), np.int32)
+        routes[plain], suffixes[plain] = anchors.keys[heads[plain]], anchors.windows[heads[plain]]
+        contents = [pack(data[ranges(low, sizes)], offsets_of(sizes)), windows_at(data, singles, length)]
         everything = {
-            "content": pa.chunked_array([contents, windows_at(data, singles, search.min_length)]),
-            "route": np.concatenate([anchors.keys[heads], _hash_at(eight_bytes(data), singles, search.min_length)]),
-            "suffixes": np.concatenate([anchors.windows[heads], np.ones_like(singles)]).astype(np.int32),
-            "count": block.copies[self.owners],
-            "first_id": block.first_ids[self.owners],
-            "left": np.where(self.starts > 0, data[places - 1], np.int16(DIVERSE)),
+            "content": pa.concat_arrays(contents),
+            "route": routes,
+            "suffixes": suffixes,
+            "count": block.copies[owners],
+            "first_id": block.first_ids[owners],
+            "left": np.where(starts > 0, data[places - 1], np.int16(DIVERSE)),
         }
-        self.distinct, self.codes = merge_equal(pa.table(everything))
+        self.distinct, codes = merge_equal(pa.table(everything))
+        order = np.argsort(places, kind="stable")
+        self.owners, self.starts, self.codes = owners[order], starts[order], codes[order]
+        self.is_crowded = np.append(is_crowded, np.ones(len(singles), bool))[order]
 
 
 def merge_equal(fragments: pa.Table) -> tuple[pa.Table, np.ndarray]:
@@ -142,6 +150,14 @@ def merge_equal(fragments: pa.Table) -> tuple[pa.Table, np.ndarray]:
     return pa.table(others | merged), codes
 
 
+def _shared_runs(counts: np.ndarray, contexts: np.ndarray, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first and last stretch of each run from a head on. A crowded run also ends where occurrences leave it."""
+    before = np.roll(counts, 1)
+    firsts, sizes = runs_opened_by((contexts == _MIXED) | (counts == 1) | (before > crowd) & (counts != before))
+    is_shared = counts[firsts] > 1
+    return firsts[is_shared], (firsts + sizes - 1)[is_shared]
+
+
 def _agreed(values: np.ndarray, firsts: np.ndarray, otherwise: np.generic) -> np.ndarray:
     """The value of each run that has only one."""
     least = np.minimum.reduceat(values, firsts)

@@ -145,15 +145,15 @@ def _occurrences(block: Block, anchors: pa.Table, groups: pa.Table, search: Repe
     found["owner"] = fragments.owners[fragment]
     found["start"] = fragments.starts[fragment] + members["offset"].to_numpy()[member]
 
-    # A crowded window that always follows the one before, and is as frequent, is the same repeat going on.
-    is_single = fragments.is_single[fragment]
-    goes_on = is_single & ~found.pop("is_maximal")
+    # A crowded fragment that always follows the one before, and is as frequent, is the same repeat going on.
+    is_crowded, ends = fragments.is_crowded[fragment], found["start"] + found["length"]
+    goes_on = is_crowded & ~found.pop("is_maximal")
     goes_on[:1] = False
-    goes_on[1:] &= is_single[:-1] & (np.diff(found["start"]) == 1)
+    goes_on[1:] &= is_crowded[:-1] & (found["start"][1:] == ends[:-1] - search.min_length + 1)
     goes_on[1:] &= (np.diff(found["owner"]) == 0) & (np.diff(found["count"]) == 0)
-    firsts, windows = runs_opened_by(~goes_on)
+    firsts, parts = runs_opened_by(~goes_on)
     found = {name: values[firsts] for name, values in found.items()}
-    return found | {"length": found["length"] + windows - 1}
+    return found | {"length": ends[firsts + parts - 1] - found["start"]}
 
 
 def _list_occurrences(block: Block, anchors: pa.Table, groups: pa.Table, search: RepeatSearch) -> pa.Table:
