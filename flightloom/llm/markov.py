@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import string
+from collections import Counter
 from dataclasses import dataclass
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHARACTER_CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-")
@@ -27,17 +30,16 @@ class RandomnessModel:
 
         Each model gives `class_share` of its probability to a coarser one over classes of characters, so
         that a pair of letters that it has never seen proves little. Rows with a null are ignored, and
-        without any samples all ratios are even. Only the table of 65 by 65 ratios leaves the cluster.
+        without any samples all ratios are even. Only the two tables of counts per step leave the cluster.
         """
         steps = samples.dropna(subset=["token", "is_secret"]).select(
             "is_secret", F.explode(_steps(F.col("token"))).alias("step")
         )
-        counts = steps.groupBy("step").agg(
-            F.count_if("is_secret").alias("random"), F.count_if(~F.col("is_secret")).alias("ordinary")
-        )
-        table = samples.sparkSession.range(STATES**2).toDF("step").join(counts, "step", "left").fillna(0)
-        ratio = F.log(_probability("random", class_share) / _probability("ordinary", class_share))
-        return cls(tuple(value for _, value in sorted(table.select("step", ratio).collect())))
+        counts = {True: Counter(), False: Counter()}
+        for is_secret, step, count in steps.groupBy("is_secret", "step").count().collect():
+            counts[is_secret][divmod(step, STATES)] = count
+        random, ordinary = (_probabilities(counts[label], class_share) for label in (True, False))
+        return cls(tuple(math.log(one / other) for one, other in zip(random, ordinary, strict=True)))
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """The evidence, in nats, that the token is random; 0 for the empty token and null for null."""
@@ -52,15 +54,20 @@ def _steps(token: Column) -> Column:
     return F.array_compact(steps)
 
 
-def _probability(count: str, class_share: float) -> Column:
-    """The chance of each step given its first state, over the full table of steps."""
-    previous, state = (F.col("step") / STATES).cast("int"), (F.col("step") % STATES).cast("int")
-    previous_class, own_class = F.lit(_CLASS_OF_STATE)[previous], F.lit(_CLASS_OF_STATE)[state]
-    smoothed = F.col(count) + 0.1
+def _probabilities(counts: Counter, class_share: float) -> list[float]:
+    """The chance of each step given its first state, in the order of the steps' numbers."""
+    kind = _CLASS_OF_STATE
+    smoothed = {step: counts[step] + 0.1 for step in product(range(STATES), repeat=2)}
+    from_state, from_class, between_classes, class_size = Counter(), Counter(), Counter(), Counter(kind)
+    for (previous, state), count in smoothed.items():
+        from_state[previous] += count
+        from_class[kind[previous]] += count
+        between_classes[kind[previous], kind[state]] += count
 
-    def total(*over: Column) -> Column:
-        return F.sum(smoothed).over(Window.partitionBy(*over))
+    def by_class(previous: int, state: int) -> float:
+        return between_classes[kind[previous], kind[state]] / from_class[kind[previous]] / class_size[kind[state]]
 
-    class_size = F.count("*").over(Window.partitionBy(previous, own_class))
-    by_class = total(previous_class, own_class) / total(previous_class) / class_size
-    return (1 - class_share) * smoothed / total(previous) + class_share * by_class
+    return [
+        (1 - class_share) * count / from_state[previous] + class_share * by_class(previous, state)
+        for (previous, state), count in smoothed.items()
+    ]
