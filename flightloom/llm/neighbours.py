@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine: an inverted file whose lists are searched by an adaptive dimension scan.
 
-Every vector belongs to the list of its nearest centre, and lists are stored in *chunks* of bounded size, however
-many vectors crowd into one. Queries travel to the chunks in bundles. A first round scans each query's nearest
-lists; the k-th best found there is the floor against which the second round abandons most vectors early.
+Every vector belongs to the list of its nearest centre. A list that is longer than usual is split into *parts* of
+the usual length, and parts are stored in *chunks* of bounded size. Queries travel to the parts in bundles. A first
+pass scans each query's nearest lists; the k-th best found there is the floor against which the second abandons
+most vectors early.
 
 Rows have a `vec_id` and an `embedding`; other columns are ignored. A row takes no part, as query or as
 candidate, if its id is null or its vector is null, zero, not of the usual length, or holds anything but finite
@@ -19,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightloom.llm.arrays import elements_of, ranges, runs, sorted_groups
+from flightloom.llm.arrays import elements_of, ranges, runs
 from flightloom.llm.corpus import bounded_sample, broadcast_model, store
 from flightloom.llm.dimension_scan import column_blocks, cosines, random_rotation, rotate, surviving_pairs
 
 _FOUND = "query_id long, vec_id long, score double"
-_CHUNKS_PER_LIST = 1 << 32
+_PARTS_PER_LIST = 1 << 32
 _NO_FLOOR = -np.inf
 _ROWS_PER_STEP = 1024
 
@@ -34,13 +35,13 @@ class IndexLayout:
     """How an index is built and scanned.
 
     It has about `sqrt(n)` lists, at most `max_lists`, whose centres are fitted on at most `max_sample` vectors.
-    A chunk holds about `chunk_size` vectors at most, in column blocks of `block_width` dimensions. A greater
+    A chunk holds `chunk_size` vectors at most, in column blocks of `block_width` dimensions. A greater
     `confidence` abandons later; 2.1 loses a true neighbour only very rarely.
     """
 
     max_lists: int = 4096
     max_sample: int = 50_000
-    chunk_size: int = 256
+    chunk_size: int = 1024
     block_width: int = 16
     confidence: float = 2.1
     seed: int = 0
@@ -74,13 +75,14 @@ class VectorIndex:
             return pa.array(geometry.value.nearest_lists(embeddings, 1).ravel())
 
         self._listed = store(self.vectors.withColumn("list", F.arrow_udf(nearest_list, "long")("embedding")), "listed")
-        sizes = self._listed.groupBy("list").agg(F.ceil(F.count("*") / layout.chunk_size).alias("chunks"))
-        chunk = F.col("list") * _CHUNKS_PER_LIST + F.pmod(F.xxhash64("vec_id"), F.col("chunks"))
-        # There are at most `max_lists` sizes.
-        dealt = self._listed.join(F.broadcast(sizes), "list").select(chunk.alias("chunk"), "vec_id", "embedding")
-        chunks = dealt.repartition("chunk").sortWithinPartitions("chunk", "vec_id").mapInArrow(
-            lambda batches: _build_chunks(batches, geometry.value.rotation, layout.block_width),
-            "list long, ids binary, vectors binary, blocks array<binary>",
+        # There are at most `max_lists` sizes, and splitting at most doubles the number of bundles.
+        parts = F.greatest(F.round(F.count("*") * self.lists / max(count, 1)).cast("long"), F.lit(1))
+        self._sizes = F.broadcast(store(self._listed.groupBy("list").agg(parts.alias("parts")), "list-sizes"))
+        part = F.col("list") * _PARTS_PER_LIST + F.pmod(F.xxhash64("vec_id"), F.col("parts"))
+        dealt = self._listed.join(self._sizes, "list").select(part.alias("part"), "vec_id", "embedding")
+        chunks = dealt.repartition("part").sortWithinPartitions("part", "vec_id").mapInArrow(
+            lambda batches: _build_chunks(batches, geometry.value.rotation, layout),
+            "part long, ids binary, vectors binary, blocks array<binary>",
         )
         self._chunks = store(chunks, "chunks")
 
@@ -133,7 +135,10 @@ class VectorIndex:
             lambda batches: _bundle_queries(batches, geometry.value, first, stop),
             "list long, query_ids binary, queries binary, rotated binary, floors binary",
         )
-        return bundles.join(self._chunks, "list").mapInArrow(partial(_scan_chunks, k=k, layout=layout), _FOUND)
+        first_part = F.col("list") * _PARTS_PER_LIST
+        every_part = F.explode(F.sequence(first_part, first_part + F.col("parts") - 1))
+        pairs = bundles.join(self._sizes, "list").withColumn("part", every_part).join(self._chunks, "part")
+        return pairs.mapInArrow(partial(_scan_chunks, k=k, layout=layout), _FOUND)
 
 
 @dataclass(frozen=True)
@@ -171,16 +176,34 @@ def _fit_centres(sample: np.ndarray, count: int, passes: int = 8) -> np.ndarray:
     return centres
 
 
-def _build_chunks(batches: Iterator[pa.RecordBatch], rotation: np.ndarray, width: int) -> Iterator[pa.RecordBatch]:
-    for rows in sorted_groups(batches, "chunk"):
-        vectors = _matrix(rows["embedding"], len(rotation))
-        chunk = {
-            "list": rows["chunk"][0].as_py() // _CHUNKS_PER_LIST,
-            "ids": rows["vec_id"].to_numpy().tobytes(),
-            "vectors": vectors.tobytes(),
-            "blocks": [block.tobytes() for block in column_blocks(rotate(vectors, rotation), width)],
-        }
-        yield pa.RecordBatch.from_pylist([chunk])
+def _build_chunks(
+    batches: Iterator[pa.RecordBatch], rotation: np.ndarray, layout: IndexLayout
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first, length in zip(*runs(batch["part"].to_numpy()), strict=True):
+            for start in range(first, first + length, layout.chunk_size):
+                rows = batch[start : min(start + layout.chunk_size, first + length)]
+                vectors = _matrix(rows["embedding"], len(rotation))
+                blocks = column_blocks(rotate(vectors, rotation), layout.block_width)
+                chunk = {
+                    "part": rows["part"][0].as_py(),
+                    "ids": rows["vec_id"].to_numpy().tobytes(),
+                    "vectors": _narrowed(vectors).tobytes(),
+                    "blocks": [block.tobytes() for block in blocks],
+                }
+                yield pa.RecordBatch.from_pylist([chunk])
+
+
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision if that loses nothing, which halves what is stored and shuffled."""
+    with np.errstate(over="ignore"):
+        narrow = vectors.astype(np.float32)
+    return narrow if np.array_equal(narrow, vectors) else vectors
+
+
+def _widened(data: bytes, rows: int, dimensions: int) -> np.ndarray:
+    """The inverse of `_narrowed`, from its bytes."""
+    return np.frombuffer(data, f"f{len(data) // rows // dimensions}").reshape(rows, dimensions).astype(np.float64)
 
 
 def _bundle_queries(
@@ -195,7 +218,7 @@ def _bundle_queries(
             places = _nearest_centres(rotated, geometry.centres, len(geometry.centres)).argsort(axis=1)
             goes_on = some["floor"].is_null().to_numpy(zero_copy_only=False)[:, None]
             probed = (places >= first) & ((places < stop) | goes_on)
-            fields = {"query_ids": ids, "queries": vectors, "rotated": rotated, "floors": floors}
+            fields = {"query_ids": ids, "queries": _narrowed(vectors), "rotated": rotated, "floors": floors}
             for number in np.flatnonzero(probed.any(axis=0)):
                 bundle = {name: values[probed[:, number]].tobytes() for name, values in fields.items()}
                 yield pa.RecordBatch.from_pylist([{"list": number, **bundle}])
@@ -204,9 +227,9 @@ def _bundle_queries(
 def _scan_chunks(batches: Iterator[pa.RecordBatch], k: int, layout: IndexLayout) -> Iterator[pa.RecordBatch]:
     for pair in _rows(batches):
         query_ids, ids = np.frombuffer(pair["query_ids"], np.int64), np.frombuffer(pair["ids"], np.int64)
-        queries = np.frombuffer(pair["queries"]).reshape(len(query_ids), -1)
-        vectors = np.frombuffer(pair["vectors"]).reshape(len(ids), -1)
-        rotated = np.frombuffer(pair["rotated"], np.float32).reshape(queries.shape)
+        rotated = np.frombuffer(pair["rotated"], np.float32).reshape(len(query_ids), -1)
+        queries = _widened(pair["queries"], *rotated.shape)
+        vectors = _widened(pair["vectors"], len(ids), rotated.shape[1])
         blocks = [np.frombuffer(block, np.float32).reshape(len(ids), -1) for block in pair["blocks"]]
         floors = np.frombuffer(pair["floors"])
         rows, columns = surviving_pairs(column_blocks(rotated, layout.block_width), blocks, floors, layout.confidence)
@@ -220,7 +243,7 @@ def _compare_with_all(
     best = _best_pairs(query_ids[:0], query_ids[:0], np.zeros(0), k)
     for chunk in _rows(batches):
         ids = np.frombuffer(chunk["ids"], np.int64)
-        vectors = np.frombuffer(chunk["vectors"]).reshape(len(ids), -1)
+        vectors = _widened(chunk["vectors"], len(ids), queries.shape[1])
         scores = queries @ vectors.T / np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(vectors, axis=1))
         # One place more is for the query itself. The matrix product rounds differently from `cosines`.
         rows, columns = np.nonzero(scores >= np.sort(scores, axis=1)[:, [-min(k + 1, len(ids))]] - 1e-12)
