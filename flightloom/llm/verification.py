@@ -11,6 +11,7 @@ Comparisons are exact, and run in *tiles* of bounded size that give out a spanni
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from flightloom.operators.components import connected_components, join_labels
 
 # The finest cells span one such part of the range of similarities, and of a factor of e in weight.
 _MAX_GRADES = 64
+_TILES_PER_TASK, _MAX_TILE_SIZE = 16, 512
 
 
 class Verifier:
@@ -51,7 +53,7 @@ class Verifier:
         pivots = store(banded.groupBy("bucket").agg(pivot, F.count("*").alias("size")).where("size > 1"), "pivots")
         pairs = banded.join(pivots, "bucket").where("text_no != pivot").groupBy("pivot", "text_no")
         pairs = pairs.agg(F.max("size").alias("size"))
-        spokes = store(pairs.withColumn("tile", F.xxhash64("pivot", self._own_part("size"))), "spokes")
+        spokes = store(pairs.withColumn("tile", F.xxhash64("pivot", _own_part("size", self._tile_size))), "spokes")
         hubs = spokes.select("tile", F.col("pivot").alias("text_no")).distinct()
         columns = "pivot long, text_no long, similarity double, total double, common double"
         return store(self._in_tiles(hubs, spokes, _compare_with_pivot, columns), "neighbours")
@@ -92,10 +94,14 @@ class Verifier:
     def _links_of_strays(self, meetings: DataFrame, members: DataFrame) -> DataFrame:
         meetings = store(meetings, "meetings")
         loads = store(meetings.groupBy("cell", "size").agg(F.count("*").alias("guests")), "cell-loads")
+        # Large tiles ship each profile less often. They grow with the work, as long as every task gets many.
+        pairs = loads.agg(F.sum(F.col("guests").cast("double") * F.col("size"))).first()[0] or 0
+        tasks = int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        edge = max(self._tile_size, min(isqrt(int(pairs) // (_TILES_PER_TASK * tasks)), _MAX_TILE_SIZE))
         guests = meetings.drop("size").join(loads, "cell")
-        guests = guests.withColumns({"row": self._own_part("guests"), "column": self._every_part("size")})
+        guests = guests.withColumns({"row": _own_part("guests", edge), "column": _every_part("size", edge)})
         hosts = members.join(loads, "cell")
-        hosts = hosts.withColumns({"row": self._every_part("guests"), "column": self._own_part("size")})
+        hosts = hosts.withColumns({"row": _every_part("guests", edge), "column": _own_part("size", edge)})
         sides = (side.withColumn("tile", F.xxhash64("cell", "row", "column")) for side in (guests, hosts))
         span = partial(_spanning_links, threshold=self._threshold)
         return store(self._in_tiles(*sides, span, "source long, target long"), "links")
@@ -113,18 +119,20 @@ class Verifier:
         tiles = seats.join(self._profiles.drop("buckets"), "text_no")
         return tiles.repartition("tile").sortWithinPartitions("tile", "text_no").mapInArrow(compare_tiles, columns)
 
-    def _own_part(self, size: str) -> Column:
-        return F.pmod(F.xxhash64("text_no"), F.ceil(F.col(size) / self._tile_size))
-
-    def _every_part(self, size: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / self._tile_size) - 1))
-
 
 def with_class(texts: DataFrame, classes: DataFrame) -> DataFrame:
     """Add the `class` of each `text_no`. A text without links is a class of its own."""
     return texts.join(classes, "text_no", "left").withColumn("class", F.coalesce("class", "text_no"))
 
 
+def _own_part(size: str, part_size: int) -> Column:
+    return F.pmod(F.xxhash64("text_no"), F.ceil(F.col(size) / part_size))
+
+
+def _every_part(size: str, part_size: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(size) / part_size) - 1))
+
+
 def _components(links: DataFrame) -> DataFrame:
     return connected_components(links.toDF("source", "target"), locality=F.col("source")).toDF("text_no", "class")
 
