@@ -43,7 +43,8 @@ class RepeatSearch:
 
     min_length: int = 50
     crowd: int = 1000
-    block_bytes: int = BLOCK_BYTES
+    # Where a block is full of near copies of one text, nearly each of its bytes begins a fragment.
+    block_bytes: int = BLOCK_BYTES // 2
 
 
 def _merge_contexts(facts: Facts, firsts: np.ndarray) -> Facts:
