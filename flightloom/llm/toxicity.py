@@ -73,13 +73,15 @@ def _candidate_terms(labelled: DataFrame, training: Training) -> pa.Array:
     """`ANY_WORD`, and the terms that come near enough to `min_association` to reach it in some fold."""
     all_toxic, all_clean = labelled.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
 
-    def strength_of(toxic: pa.Array, clean: pa.Array) -> pa.Array:
-        return pa.array(association(toxic.to_numpy(), clean.to_numpy(), all_toxic, all_clean))
+    def promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            strength = association(batch["toxic"].to_numpy(), batch["clean"].to_numpy(), all_toxic, all_clean)
+            rated = pa.record_batch({"term": batch["term"], "strength": strength})
+            yield rated.filter(strength >= 0.6 * training.min_association)
 
     counts = labelled.mapInArrow(_count_terms, "term string, toxic long, clean long").groupBy("term")
     counts = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).where("toxic > 0")
-    rated = counts.withColumn("strength", F.arrow_udf(strength_of, "double")("toxic", "clean"))
-    best = rated.where(F.col("strength") >= training.min_association * 0.6).orderBy(F.desc("strength"), "term")
+    best = counts.mapInArrow(promising, "term string, strength double").orderBy(F.desc("strength"), "term")
     return pa.array([ANY_WORD, *(row.term for row in best.head(training.max_terms) if row.term != ANY_WORD)])
 
 
