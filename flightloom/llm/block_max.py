@@ -70,7 +70,7 @@ class BlockMaxIndex:
         return rows, scores
 
     def _search(self, queries: SparseRows, rows: np.ndarray, scores: np.ndarray) -> None:
-        """In each round, every query that is still open scores its most promising block."""
+        """In each step, every query that is still open scores its most promising block."""
         bounds, k = self._bounds(queries), rows.shape[1]
         waiting = np.arange(queries.size)
         while True:

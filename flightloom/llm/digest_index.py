@@ -2,7 +2,7 @@
 
 The index is a Parquet table that is bucketed and sorted by digest. A delivery is reduced to its distinct
 digests, which a sort-merge anti-join holds against the index without shuffling it; the new ones are
-appended. Texts never move, and copies collapse before the first shuffle.
+appended. Only ids and digests are shuffled for that, and copies collapse before the join.
 """
 
 import string
