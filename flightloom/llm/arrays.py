@@ -41,6 +41,12 @@ def runs_opened_by(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return firsts, np.diff(firsts, append=len(opens))
 
 
+def agreed(values: np.ndarray, firsts: np.ndarray, otherwise: np.generic) -> np.ndarray:
+    """The value of each run that has only one."""
+    least = np.minimum.reduceat(values, firsts)
+    return np.where(least == np.maximum.reduceat(values, firsts), least, otherwise)
+
+
 def matching_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indices `i` and `j` of all pairs with `left[i] == right[j]`, for small non-negative codes."""
     counts = np.bincount(right, minlength=left.max(initial=0) + 1)

@@ -123,7 +123,9 @@ class TextBlocks:
         columns = "block INT, digest BINARY, first_id BIGINT, copies BIGINT, text STRING"
         self._table = BucketedTable(spark, scratch_folder(spark, "text-blocks"), columns, "block")
         rows = docs.select(id_order().alias("doc_id"), whole_text().alias("text"))
-        self.documents, total_bytes = rows.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+        size = F.octet_length("text")
+        totals = rows.agg(F.count("*"), F.sum(size), F.zeroifnull(F.max(size)))
+        self.documents, total_bytes, self.longest = totals.first()
         # With a multiple of the shuffle partitions, each block comes from a single task of the aggregation.
         self.count = ceil((total_bytes or 1) / block_bytes / self._table.buckets) * self._table.buckets
         distinct = rows.groupBy("text").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 
 from flightloom.llm.arrays import (
+    agreed,
     bytes_of,
     eight_bytes,
     minimizers,
@@ -48,7 +49,7 @@ class RepeatSearch:
 
 
 def _merge_contexts(facts: Facts, firsts: np.ndarray) -> Facts:
-    return {"count": np.add.reduceat(facts["count"], firsts), "context": _agreed(facts["context"], firsts, _MIXED)}
+    return {"count": np.add.reduceat(facts["count"], firsts), "context": agreed(facts["context"], firsts, _MIXED)}
 
 
 # Anchors whose keys collide have different contexts, and so merely become heads.
@@ -145,7 +146,7 @@ def merge_equal(fragments: pa.Table) -> tuple[pa.Table, np.ndarray]:
     merged = {
         "count": np.add.reduceat(counts, firsts),
         "first_id": np.minimum.reduceat(first_ids, firsts),
-        "left": _agreed(lefts, firsts, np.int16(DIVERSE)),
+        "left": agreed(lefts, firsts, np.int16(DIVERSE)),
     }
     others = {name: fragments[name].take(order[firsts]) for name in fragments.column_names if name not in merged}
     return pa.table(others | merged), codes
@@ -159,12 +160,6 @@ def _shared_runs(counts: np.ndarray, contexts: np.ndarray, crowd: int) -> tuple[
     return firsts[is_shared], (firsts + sizes - 1)[is_shared]
 
 
-def _agreed(values: np.ndarray, firsts: np.ndarray, otherwise: np.generic) -> np.ndarray:
-    """The value of each run that has only one."""
-    least = np.minimum.reduceat(values, firsts)
-    return np.where(least == np.maximum.reduceat(values, firsts), least, otherwise)
-
-
 def _hash_at(eights: np.ndarray, places: np.ndarray | slice, length: int) -> np.ndarray:
     """A hash of the `length` bytes at each of the places, given the `eight_bytes` of the data."""
     hashes = scramble(eights[places] & np.uint64(2 ** (8 * min(length, 8)) - 1))

@@ -4,9 +4,9 @@ The corpus is cut into `fragments`, which are dealt to many tasks. Each builds a
 share, scans the tree of common-prefix intervals, and keeps the intervals that cannot be extended to the left.
 Every such interval is a group, and is reported to the blocks that hold its occurrences.
 
-A repeat is one group up to a place where further texts join it, such as a licence line within a copied page.
-It goes on from there as another group that overlaps it by `min_length - 1` bytes. That keeps the work linear
-in the corpus, where thousands of near copies would otherwise have a group for every pair of their changes.
+A fragment ends where further texts join it, such as at a licence line within a copied page, and a repeat goes on
+from there as another group. Those groups cover the right bytes, which is all that deduplication needs. For the list
+of repeats, `widening` gives each its full extent again.
 """
 
 from functools import partial
@@ -23,9 +23,11 @@ from flightloom.llm.corpus import id_order, plain_id, repeat_rows, sha256_bytes,
 from flightloom.llm.fragments import ANCHORS, Anchors, Fragments, RepeatSearch, merge_equal
 from flightloom.llm.spans import merge_spans, without_spans
 from flightloom.llm.suffix_array import DIVERSE, common_prefix_intervals, enhanced_suffix_array
+from flightloom.llm.widening import widen
 
 _FRAGMENT = "content binary, suffixes int, count long, first_id long, left short, block int, code int"
 _MEMBER = "code int, offset int, length int, count long, first_id long, is_maximal boolean"
+_OCCURRENCE = "owner long, start long, length long, count long, first_id long"
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -49,13 +51,19 @@ class Repeats:
         self._findings = anchors, store(groups, "repeat-groups")
 
     def occurrences(self) -> DataFrame:
-        """Every occurrence of every group.
+        """Every occurrence of the maximal repeats, which no byte on either side extends in all their places.
 
-        The columns are `repeat_id`, `length`, `n_occurrences` and `first_doc_id` of the group, and the `doc_id`
+        The columns are `repeat_id`, `length`, `n_occurrences` and `first_doc_id` of the repeat, and the `doc_id`
         and `start` of the occurrence. Repeats within one document count too.
+
+        For every string of `min_length` bytes that occurs twice, the maximal repeat with just its occurrences is
+        listed. One that is rarer than each such string in it may be left to its overlapping parts: thousands of
+        near copies have one of those for every pair of their changes.
         """
+        bundles = f"block int, items array<struct<{_OCCURRENCE}>>"
+        parts = self._blocks.map(partial(_bundle_occurrences, search=self._search), bundles, *self._findings)
         columns = "digest binary, repeat_id string, length long, n_occurrences long, first_id long, start long"
-        found = self._blocks.map(partial(_list_occurrences, search=self._search), columns, *self._findings)
+        found = self._blocks.map(_list_occurrences, columns, widen(self._blocks, store(parts, "occurrences")))
         return found.join(self._rows, "digest").select(
             "repeat_id",
             "length",
@@ -156,8 +164,15 @@ def _occurrences(block: Block, anchors: pa.Table, groups: pa.Table, search: Repe
     return found | {"length": ends[firsts + parts - 1] - found["start"]}
 
 
-def _list_occurrences(block: Block, anchors: pa.Table, groups: pa.Table, search: RepeatSearch) -> pa.Table:
+def _bundle_occurrences(block: Block, anchors: pa.Table, groups: pa.Table, search: RepeatSearch) -> pa.Table:
     found = _occurrences(block, anchors, groups, search)
+    columns = {name: found[name] for name in ("owner", "start", "length", "count", "first_id")}
+    return bundle(pa.table({"block": np.full(len(found["owner"]), block.number), **columns}), "block")
+
+
+def _list_occurrences(block: Block, bundles: pa.Table) -> pa.Table:
+    items = unbundle(bundles)
+    found = {name: items[name].to_numpy() for name in items.column_names}
     data, offsets = bytes_of(block.texts)
     places = zip(offsets[found["owner"]] + found["start"], found["length"], strict=True)
     names = [xxh3_128_hexdigest(data[start : start + length]) for start, length in places]

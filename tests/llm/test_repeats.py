@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 from hashlib import sha256
 from itertools import groupby
+from os.path import commonprefix
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from flightloom.llm import queries
 from flightloom.llm.fragments import RepeatSearch
 from flightloom.llm.repeats import Repeats
 from flightloom.llm.suffix_array import DIVERSE, common_prefix_intervals, enhanced_suffix_array
+from flightloom.llm.widening import SpanHashes
 from tests.llm.support import bag, odd_documents, order_of, prose, sample_documents, table, with_clashing_columns
 
 
@@ -30,6 +32,27 @@ def by_brute_force(documents, length: int) -> Counter:
     return results
 
 
+def maximal_repeats_of_windows(documents, length: int) -> set[tuple[int, tuple]]:
+    """The length and the places of every repeated string of `length` bytes, once it is widened byte by byte."""
+    texts, places = [(text or "").encode() for _, text in documents], defaultdict(list)
+    for row, data in enumerate(texts):
+        for start in range(len(data) - length + 1):
+            places[data[start : start + length]].append((row, start))
+    repeats = set()
+    for found in (found for found in places.values() if len(found) > 1):
+        left = len(commonprefix([texts[row][:start][::-1] for row, start in found]))
+        right = len(commonprefix([texts[row][start:] for row, start in found]))
+        repeats.add((left + right, tuple(sorted((order_of(documents[row][0]), start - left) for row, start in found))))
+    return repeats
+
+
+def listed_repeats(occurrences: list[dict]) -> set[tuple[int, tuple]]:
+    places = defaultdict(list)
+    for row in occurrences:
+        places[row["repeat_id"], row["length"]].append((order_of(row["doc_id"]), row["start"]))
+    return {(length, tuple(sorted(found))) for (_, length), found in places.items()}
+
+
 def results_of(repeats: Repeats) -> Counter:
     rows = repeats.remove_later().collect()
     return Counter((row.doc_id, row.n_bytes, tuple(map(tuple, row.removed)), bytes(row.kept)) for row in rows)
@@ -70,15 +93,22 @@ def test_tangled_texts_give_exact_removals_and_complete_groups(spark, length, cr
     assert results_of(repeats) == by_brute_force(documents, length)
 
     groups, encoded = defaultdict(list), [(doc_id, text.encode()) for doc_id, text in documents]
-    for row in repeats.occurrences().toArrow().to_pylist():
+    occurrences = repeats.occurrences().toArrow().to_pylist()
+    assert listed_repeats(occurrences) >= maximal_repeats_of_windows(documents, length)
+
+    def is_maximal_with_these_places(string: bytes, listed: list) -> bool:
+        found = [(i, at, data) for i, data in encoded for at in range(len(data)) if data.startswith(string, at)]
+        before = {data[:at][-1:] for _, at, data in found}
+        after = {data[at + len(string) :][:1] for _, at, data in found}
+        is_maximal = all(len(side) > 1 or side == {b""} for side in (before, after))
+        return is_maximal and listed == sorted((i, at) for i, at, _ in found)
+
+    for row in occurrences:
         groups[row["repeat_id"]].append(row)
     for rows in list(groups.values())[:: max(1, len(groups) // 150)]:
         one, listed = rows[0], sorted((row["doc_id"], row["start"]) for row in rows)
         strings = [data[one["start"] :][: one["length"]] for doc_id, data in encoded if doc_id == one["doc_id"]]
-        assert any(
-            listed == sorted((i, at) for i, data in encoded for at in range(len(data)) if data.startswith(string, at))
-            for string in strings
-        )
+        assert any(is_maximal_with_these_places(string, listed) for string in strings)
         assert {(row["n_occurrences"], row["first_doc_id"]) for row in rows} == {(len(rows), listed[0][0])}
 
 
@@ -91,6 +121,27 @@ def test_a_shared_passage_is_one_group_with_its_exact_bounds(spark, crowd):
     assert bag(found.drop("repeat_id")) == Counter((len(passage.encode()), 20, 0, n, n + 1) for n in range(20))
 
 
+def test_a_copied_page_stays_one_repeat_around_a_line_that_others_have_too(spark):
+    line = f"<{prose(1, 15)}>"
+    page = f"{prose(2, 900)}{line}{prose(3, 900)}"
+    documents = [(1, f"a{page}a"), (None, f"b{page}b"), (3, f"-{line}-"), (4, None), (5, "")]
+    found = Repeats(with_clashing_columns(table(spark, documents))).occurrences().toArrow().to_pylist()
+    at = page.encode().index(b"<") + 1
+    assert listed_repeats(found) == {
+        (len(page.encode()), ((1, 1), (order_of(None), 1))),
+        (len(line.encode()), ((1, at), (3, 1), (order_of(None), at))),
+    }
+
+
+def test_spans_have_equal_hashes_just_if_their_bytes_are_equal():
+    # The Thue-Morse sequence, whose halves collide in every polynomial hash modulo a power of two.
+    data = bytes(number.bit_count() % 2 for number in range(8192))
+    spans = [(start, start + size) for size in (0, 1, 2, 7, 2048, 4096) for start in range(0, 4097, 64)]
+    hashes = SpanHashes(np.frombuffer(data, np.uint8)).between(*np.array(spans).T).tolist()
+    strings = [data[start:end] for start, end in spans]
+    assert len(set(hashes)) == len(set(strings)) == len(set(zip(hashes, strings, strict=True)))
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(text=st.text("ab", min_size=2, max_size=30))
 def test_the_interval_tree_yields_all_maximal_repeats(text):
