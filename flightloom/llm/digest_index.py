@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from flightloom.llm.bucketed import BucketedTable
 from flightloom.llm.corpus import keyed_rows, repeat_rows, sha256_bytes, store, take_rows, whole_text
+from flightloom.session import session_settings
+
+# Spark then checks whether each bucket is a single file, and if so merges the index without sorting it again.
+USE_SORTED_FILES = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 def fold_ascii_case(text: Column) -> Column:
@@ -30,6 +34,7 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         """Open the index at `path`, or start one with `buckets`, by default one per shuffle partition."""
+        self._spark = spark
         self.table = BucketedTable(spark, path, "digest BINARY, keep_id BIGINT", "digest", buckets)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
@@ -56,6 +61,18 @@ class DigestIndex:
         winners = groups.where("winner IS NOT NULL").select(F.col("winner").alias("key"), F.lit(1).alias("copies"))
         return take_rows(docs, winners)
 
+    def absorb(self, other: "DigestIndex") -> None:
+        """Enter the texts of another index; those that both have stay as they are here. It can be repeated.
+
+        Every delivery adds a file to each bucket. Absorbing into a new index leaves one sorted file per bucket
+        again, and is the way to get more buckets for a corpus that has grown.
+        """
+        self._append_unseen(other.table.read())
+
+    def _append_unseen(self, entries: DataFrame) -> None:
+        with session_settings(self._spark, USE_SORTED_FILES):
+            self.table.append(self.unseen(entries).repartition(self.table.buckets, "digest"))
+
     def _enter(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The delivery's distinct rows, and per digest its `keep_id` and the key of the row that stays, if any."""
         digest = sha256_bytes(fold_ascii_case(whole_text("row.text"))).alias("digest")
@@ -64,10 +81,10 @@ class DigestIndex:
         # Left in one plan, the anti-join would be pushed below the aggregation and see every copy of a hot text.
         groups = store(groups, "digest-groups")
 
-        new = self.unseen(groups).select("digest", F.col("best.doc_id").alias("keep_id"))
-        self.table.append(new.repartition(self.table.buckets, "digest"))
+        self._append_unseen(groups.select("digest", F.col("best.doc_id").alias("keep_id")))
 
         winner = F.when(F.col("best.doc_id").eqNullSafe(F.col("keep_id")), F.col("best"))
         settled = groups.join(self.table.read().hint("merge"), "digest")
         # As a table of its own, this side lets adaptive execution split a hot digest in the next join.
-        return rows, store(settled.select("digest", "keep_id", "group_size", winner.alias("winner")), "winners")
+        with session_settings(self._spark, USE_SORTED_FILES):
+            return rows, store(settled.select("digest", "keep_id", "group_size", winner.alias("winner")), "winners")

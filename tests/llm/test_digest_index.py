@@ -5,7 +5,8 @@ import pytest
 
 from flightloom.definitions import sql_definition
 from flightloom.llm import queries
-from flightloom.llm.digest_index import DigestIndex
+from flightloom.llm.digest_index import USE_SORTED_FILES, DigestIndex
+from flightloom.session import session_settings
 from tests.llm.support import bag, odd_documents, plan_of, table, with_clashing_columns
 from tests.support import assert_rows, tuples
 
@@ -60,5 +61,21 @@ def test_the_anti_join_merges_without_shuffling_the_index(spark, index):
     assert plan.count("Exchange") == 1 and "Python" not in plan
 
 
+def test_a_new_index_absorbs_an_old_one_into_one_sorted_file_per_bucket(spark, index, tmp_path):
+    for first in (0, 30):
+        index.add(table(spark, [(number, f"text {number % 50}") for number in range(first, first + 30)]))
+    compact = DigestIndex(spark, str(tmp_path / "compact"), buckets=3)
+    for _ in range(2):
+        compact.absorb(index)
+    assert bag(compact.table.read()) == bag(index.table.read())
+    assert len(list(tmp_path.glob("compact/*.parquet"))) == 3
+
+    digests = table(spark, [(b"x",), (b"y",)], "digest binary")
+    with session_settings(spark, USE_SORTED_FILES):
+        assert [plan_of(one.unseen(digests)).count("Sort [") for one in (index, compact)] == [2, 1]
+    later = table(spark, [(100 + number, f"TEXT {number}") for number in range(52)])
+    assert_rows(compact.keep_new(later), [(150, "TEXT 50"), (151, "TEXT 51")])
+
+
 def test_no_documents(spark, index):
     assert index.add(table(spark, [])).isEmpty() and index.keep_new(table(spark, [])).isEmpty()
