@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flightloom.cli import build_parser, run_command
 from flightloom.cli.options import RESULT, Commands, deliver, option, required
+from flightloom.errors import JobError
 from flightloom.llm.bpe import BytePairCodec
 from flightloom.llm.corpus import store
 from flightloom.llm.digest_index import DigestIndex
@@ -22,6 +23,7 @@ from flightloom.llm.repeats import Repeats
 from flightloom.llm.secret_scan import labelled_tokens, scan_for_secrets
 from flightloom.llm.token_files import TokenDataset
 from flightloom.llm.toxicity import ToxicityModel
+from flightloom.sources.files import Location
 
 commands = Commands()
 
@@ -48,6 +50,20 @@ def dedupe_exact(spark: SparkSession, options: Namespace) -> None:
     deliver((index.add if options.report else index.keep_new)(_documents(spark, options)), options)
 
 
+@commands.add(
+    "compact-index",
+    required("--index", "folder of the digest index"),
+    required("--into", "folder of the index to use from now on"),
+    option("--buckets", type=int, help="for a new index (default: as many as before)"),
+)
+def compact_index(spark: SparkSession, options: Namespace) -> None:
+    """Enter a digest index into another. A new one gets a single sorted file per bucket."""
+    if not Location(spark, options.index).exists():
+        raise JobError(f"There is no index at {options.index}")
+    index = DigestIndex(spark, options.index)
+    DigestIndex(spark, options.into, options.buckets or index.table.buckets).absorb(index)
+
+
 @commands.add("dedupe-near", DOCUMENTS, option("--threshold", type=float, default=Nearness.threshold), REPORT, RESULT)
 def dedupe_near(spark: SparkSession, options: Namespace) -> None:
     """Keep one document of each class of near duplicates."""
@@ -73,11 +89,34 @@ def cut_repeats(spark: SparkSession, options: Namespace) -> None:
     deliver(repeats.occurrences() if options.report else repeats.remove_later(), options)
 
 
-@commands.add("drop-toxic", DOCUMENTS, required("--labels", "Parquet location with doc_id and toxic"), REPORT, RESULT)
+@commands.add(
+    "fit-toxicity",
+    DOCUMENTS,
+    required("--labels", "Parquet location with doc_id and toxic"),
+    required("--model", "new folder for the model"),
+)
+def fit_toxicity(spark: SparkSession, options: Namespace) -> None:
+    """Learn from the labelled documents, and store the model for later deliveries."""
+    ToxicityModel.fit(_documents(spark, options), spark.read.parquet(options.labels)).save(options.model)
+
+
+@commands.add(
+    "drop-toxic",
+    DOCUMENTS,
+    option("--labels", help="Parquet location with doc_id and toxic, to learn from these documents"),
+    option("--model", help="folder that fit-toxicity has written, instead of labels"),
+    REPORT,
+    RESULT,
+)
 def drop_toxic(spark: SparkSession, options: Namespace) -> None:
     """Keep the documents that their nearest labelled examples do not vote to be toxic."""
+    if bool(options.labels) == bool(options.model):
+        raise JobError("Give either --labels or --model")
     docs = _documents(spark, options)
-    model = ToxicityModel(docs, spark.read.parquet(options.labels))
+    if options.model:
+        model = ToxicityModel.load(spark, options.model)
+    else:
+        model = ToxicityModel.fit(docs, spark.read.parquet(options.labels))
     verdicts = docs.select("doc_id", model.verdict(F.col("text")).alias("verdict")).select("doc_id", "verdict.*")
     deliver(verdicts if options.report else model.drop_toxic(docs), options)
 

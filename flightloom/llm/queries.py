@@ -30,7 +30,7 @@ def is_held_out() -> Column:
 
 def fit_toxicity(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
     """A model of `docs` from the folder's labels that are not held out."""
-    return ToxicityModel(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
+    return ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~is_held_out()))
 
 
 def standard_recipe() -> Recipe:

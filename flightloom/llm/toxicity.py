@@ -6,41 +6,75 @@ topic. Document frequencies are counted over the whole corpus. Each neighbour vo
 and a logistic curve that is fitted on held-out examples turns the votes into a probability. Scoring is map-only.
 """
 
+from __future__ import annotations
+
+import json
 from collections.abc import Iterator
+from dataclasses import asdict
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flightloom.errors import MissingData
 from flightloom.llm.arrays import pack, unpack
 from flightloom.llm.block_max import SparseRows
 from flightloom.llm.corpus import bounded_sample, broadcast_model, map_texts, store, whole_text
 from flightloom.llm.terms import ANY_WORD, association, distinct_terms, term_frequencies
 from flightloom.llm.voting import Examples, Jury, Training
+from flightloom.sources.files import Location
 
 _VERDICT = (
     "score double, neighbours array<struct<doc_id: long, similarity: double, toxic: boolean>>, terms array<string>"
 )
+_EXAMPLE = "doc_id long, toxic boolean, terms binary, weights binary"
+_SETTINGS = "training.json"
 
 
 class ToxicityModel:
-    """A model learned from the `docs` for which `labels` has a `doc_id` and a `toxic` of 0 or 1.
-
-    Labels with a null are ignored. Identical texts are one example, which is toxic if any label says so, and
-    of several texts with one id the greatest is taken. A model that has seen no toxic example gives 0 throughout.
+    """Weighted terms and labelled examples. It is made by `fit` or `load`, and scores any corpus.
 
     Every text is scored on its own, by all its words. A null or empty one is scored like any other text without
     a telling term. Equally near examples are taken in a fixed order, clean ones first.
     """
 
-    def __init__(self, docs: DataFrame, labels: DataFrame, training: Training = Training()):
+    def __init__(self, spark: SparkSession, terms: pa.Table, examples: pa.Table, training: Training):
+        self._spark, self._tables, self._training = spark, {"terms": terms, "examples": examples}, training
+        terms = terms.sort_by("number")
+        self.jury = Jury(terms["term"].combine_chunks(), terms["idf"].to_numpy(), _examples_of(examples), training)
+        self._sent = broadcast_model(spark, self.jury)
+
+    @classmethod
+    def fit(cls, docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+        """Learn from the `docs` for which `labels` has a `doc_id` and a `toxic` of 0 or 1.
+
+        Labels with a null are ignored. Identical texts are one example, which is toxic if any label says so, and
+        of several texts with one id the greatest is taken. A model that has seen no toxic example gives 0 throughout.
+        """
         labelled = store(_labelled_texts(docs, labels, training.max_examples), "examples")
         vocabulary = _candidate_terms(labelled, training)
         idf = _inverse_document_frequencies(docs, vocabulary)
-        self.jury = Jury(vocabulary, idf, _collect_examples(labelled, vocabulary), training)
-        self._sent = broadcast_model(docs.sparkSession, self.jury)
+        terms = pa.table({"number": np.arange(len(vocabulary)), "term": vocabulary, "idf": idf})
+        examples = labelled.mapInArrow(partial(_example_vectors, vocabulary=vocabulary), _EXAMPLE).toArrow()
+        return cls(docs.sparkSession, terms, examples, training)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that `save` has written. It gives the same scores."""
+        folder = Location(spark, path)
+        if not (folder / _SETTINGS).exists():
+            raise MissingData(f"{path} holds no finished toxicity model")
+        terms, examples = (spark.read.parquet((folder / name).path).toArrow() for name in ("terms", "examples"))
+        return cls(spark, terms, examples, Training(**json.loads((folder / _SETTINGS).read_text())))
+
+    def save(self, path: str) -> None:
+        """Write the model to a new folder: two Parquet tables, and last of all its settings."""
+        folder = Location(self._spark, path)
+        for name, rows in self._tables.items():
+            self._spark.createDataFrame(rows).coalesce(1).write.parquet((folder / name).path)
+        (folder / _SETTINGS).write_text(json.dumps(asdict(self._training)))
 
     def verdict(self, text: Column) -> Column:
         """The `score` from 0 to 1, and as evidence the `neighbours` and the text's `terms` that led to them."""
@@ -62,9 +96,8 @@ def _labelled_texts(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame
     return per_id.groupBy("text").agg(F.min("doc_id").cast("long").alias("doc_id"), is_toxic)
 
 
-def _collect_examples(labelled: DataFrame, vocabulary: pa.Array) -> Examples:
-    columns = "doc_id long, toxic boolean, terms binary, weights binary"
-    table = labelled.mapInArrow(partial(_example_vectors, vocabulary=vocabulary), columns).toArrow().sort_by("doc_id")
+def _examples_of(table: pa.Table) -> Examples:
+    table = table.sort_by("doc_id")
     (terms, offsets), (weights, _) = unpack(table["terms"], np.int32), unpack(table["weights"], np.float64)
     return Examples(table["doc_id"].to_numpy(), table["toxic"].to_numpy(), SparseRows(terms, weights, offsets))
 

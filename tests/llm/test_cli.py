@@ -39,6 +39,21 @@ def test_from_raw_documents_to_tokens_and_back(spark, run, tmp_path):
     assert bag(run("scan-secrets --documents {last}")) == {(4, "assign", 0, len(TEXTS[4])): 2}
 
 
+def test_a_stored_model_and_a_compacted_index_serve_a_later_delivery(spark, run, tmp_path):
+    table(spark, [(9, TEXTS[0])]).write.parquet(f"{tmp_path}/earlier")
+    table(spark, [], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels")
+    for line in (
+        "fit-toxicity --documents {tmp}/earlier --labels {tmp}/labels --model {tmp}/model",
+        "dedupe-exact --documents {tmp}/earlier --index {tmp}/index --output {tmp}/kept",
+        "compact-index --index {tmp}/index --into {tmp}/compact --buckets 2",
+    ):
+        assert not main(line.format(tmp=tmp_path).split())
+    assert main(f"drop-toxic --documents {tmp_path}/earlier".split()) == 1
+    assert main(f"compact-index --index {tmp_path}/mistyped --into {tmp_path}/compact".split()) == 1
+    assert run("drop-toxic --documents {last} --model {tmp}/model").count() == 5
+    assert set(bag(run("dedupe-exact --documents {last} --index {tmp}/compact"), "doc_id")) == {(2,), (3,), (4,)}
+
+
 def test_repeats_are_reported_with_all_their_documents(run):
     assert set(bag(run("cut-repeats --documents {last} --report"), "doc_id")) == {(0,), (1,), (2,), (3,)}
 

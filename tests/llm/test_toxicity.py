@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from flightloom.errors import MissingData
 from flightloom.llm import queries
 from flightloom.llm.arrays import offsets_of
 from flightloom.llm.block_max import NOBODY, BlockMaxIndex, SparseRows
@@ -35,7 +36,7 @@ def model(spark, examples):
     docs = table(spark, [row[:2] for row in examples] + odd_documents())
     labels = [(doc_id, toxic) for doc_id, _, toxic in examples]
     labels += [(None, 1), (4, None), (6, 0), (6, 0), (1, 0), (8, 0), (77, 1), (1000, 0)]
-    return ToxicityModel(with_clashing_columns(docs), table(spark, labels, LABELS))
+    return ToxicityModel.fit(with_clashing_columns(docs), table(spark, labels, LABELS))
 
 
 def test_the_query_is_accurate_and_calibrated_on_held_out_labels(spark, samples):
@@ -77,13 +78,13 @@ def test_odd_rows_stay_and_toxic_ones_go(spark, model):
 
 def test_the_sample_of_examples_is_bounded(spark, examples):
     rows = table(spark, examples, "doc_id long, text string, toxic int")
-    assert 0 < len(ToxicityModel(rows, rows, Training(max_examples=100)).jury.voters.ids) <= 100
+    assert 0 < len(ToxicityModel.fit(rows, rows, Training(max_examples=100)).jury.voters.ids) <= 100
 
 
 @pytest.mark.parametrize(("documents", "labels"), [([], []), ([(1, "a")], []), ([(1, "a"), (2, None)], [(1, 0)])])
 def test_without_toxic_examples_all_scores_are_zero(spark, documents, labels):
     docs = table(spark, documents)
-    verdict = ToxicityModel(docs, table(spark, labels, LABELS)).verdict(F.col("text"))
+    verdict = ToxicityModel.fit(docs, table(spark, labels, LABELS)).verdict(F.col("text"))
     assert [row[0] for row in docs.select(verdict["score"]).collect()] == [0] * len(documents)
 
 
@@ -111,3 +112,13 @@ def test_the_index_skips_the_blocks_that_cannot_win(monkeypatch):
     score_blocks = index._score_blocks
     monkeypatch.setattr(index, "_score_blocks", lambda rows, at: visited.extend(at) or score_blocks(rows, at))
     assert index.nearest(sparse(np.ones((1, 1))), 3)[0].tolist() == [[1023, 1022, 1021]] and visited == [63]
+
+
+def test_a_stored_model_gives_the_same_verdicts(spark, corpus_dir, tmp_path):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    fitted, path = queries.fit_toxicity(spark, docs, corpus_dir), str(tmp_path / "model")
+    with pytest.raises(MissingData):
+        ToxicityModel.load(spark, path)
+    fitted.save(path)
+    verdicts = docs.select(*(model.verdict(docs.text) for model in (fitted, ToxicityModel.load(spark, path)))).collect()
+    assert all(before == after for before, after in verdicts) and any(after.score > 0.5 for _, after in verdicts)
