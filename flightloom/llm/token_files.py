@@ -1,9 +1,9 @@
 """A tokenized corpus as binary files in which any token can be read without decoding its neighbours.
 
 A dataset is a folder with `shards`, which tasks write and read directly, and a Parquet `manifest` that
-lists them in order. Each attempt of a task writes files of its own and Spark commits only one attempt's
-lines of the manifest, so a lost executor leaves at most unlisted files behind. The folder must be on a
-file system that both Spark and Arrow can reach.
+lists them in order. A shard appears whole and is named after its content, so every attempt of a task gives
+the same files and lines, and a lost executor leaves at most an unlisted draft behind. The folder must be on
+a file system that both Spark and Arrow can reach.
 
 A shard holds whole documents. Layout, little-endian: `MAGIC`; the numbers of documents and of distinct
 tokens (8 bytes each); a `DOCUMENT` for each document; the distinct token ids from the most to the least
@@ -14,12 +14,14 @@ import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_hexdigest
 
 from flightloom.errors import JobError
 from flightloom.llm.arrays import bytes_of, lists, pack, portions, unpack
@@ -33,6 +35,8 @@ MAGIC = b"TOKDAC01"
 DOCUMENT = np.dtype([("doc_id", "<i8"), ("end", "<i8")])
 TOKENS_PER_SHARD = 4 << 20
 _HEADER_BYTES = len(MAGIC) + 2 * NUMBER.itemsize
+# A task has only a few lines of the manifest, which are not worth a file of their own.
+_TASKS_PER_MANIFEST_FILE = 256
 
 
 class TokenDataset:
@@ -41,6 +45,7 @@ class TokenDataset:
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._folder = spark, Location(spark, path).absolute()
         self._shards, self._manifest = self._folder / "shards", self._folder / "manifest"
+        self._tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def write(
         self,
@@ -70,13 +75,14 @@ class TokenDataset:
         rows = docs.select(id_order().alias("doc_id"), whole_text().alias("text"), F.xxhash64("text").alias("tie"))
         ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
         written = ordered.mapInArrow(write_shards, "file string, n_documents long, n_tokens long, before long")
-        shards = store(written.withColumn("task", F.spark_partition_id()), "shards")
+        files = ceil(self._tasks / _TASKS_PER_MANIFEST_FILE)
+        shards = store(written.withColumn("task", F.spark_partition_id()).repartition("task").coalesce(files), "shards")
 
         tokens = F.sum("n_tokens")
         tasks = shards.groupBy("task").agg((F.sum(tokens).over(Window.orderBy("task")) - tokens).alias("task_start"))
         start = (F.col("task_start") + F.col("before")).alias("start")
         manifest = shards.join(tasks, "task").select("file", start, "n_documents", "n_tokens")
-        manifest.write.mode("append").parquet(self._manifest.path)
+        manifest.coalesce(files).write.mode("append").parquet(self._manifest.path)
 
     def manifest(self) -> DataFrame:
         """Each shard's `file`, the position of its first token as `start`, `n_documents` and `n_tokens`."""
@@ -85,8 +91,7 @@ class TokenDataset:
 
     def documents(self, packed: bool = False) -> DataFrame:
         """`doc_id`, `start`, `n_tokens` and `ids`: a list, or `packed` into little-endian 32-bit numbers."""
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        rows = self.manifest().repartitionByRange(tasks, "start").mapInArrow(
+        rows = self.manifest().repartitionByRange(self._tasks, "start").mapInArrow(
             partial(_read_documents, folder=self._shards.path, packed=packed),
             f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}",
         )
@@ -113,7 +118,7 @@ class TokenDataset:
             .join(self.manifest().withColumn("stretch", stretches), "stretch")
             .where("position >= start AND position < start + n_tokens")
         )
-        return located.groupBy("file").applyInArrow(look_up, "position long, token_id int")
+        return located.groupBy("file", "start").applyInArrow(look_up, "position long, token_id int")
 
 
 class Shard:
@@ -168,12 +173,17 @@ def _write_shard(folder: str, documents: pa.Table, widths: Sequence[int]) -> dic
     counts = np.bincount(ids)
     by_frequency = np.argsort(-counts, kind="stable")
     distinct = by_frequency[: np.count_nonzero(counts)].astype(TOKEN_ID)
-    name = f"{uuid.uuid4().hex}.dac"
-    with open_tree(folder).open_output_stream(name) as file:
-        file.write(MAGIC + np.array([len(documents), len(distinct)], NUMBER).tobytes())
-        file.write(np.rec.fromarrays([documents["doc_id"].to_numpy(), offsets[1:]], DOCUMENT).tobytes())
-        file.write(distinct.tobytes())
-        file.write(encode_codes(np.argsort(by_frequency).astype(np.uint32).take(ids), widths))
+    parts = [
+        MAGIC + np.array([len(documents), len(distinct)], NUMBER).tobytes(),
+        np.rec.fromarrays([documents["doc_id"].to_numpy(), offsets[1:]], DOCUMENT).tobytes(),
+        distinct.tobytes(),
+        encode_codes(np.argsort(by_frequency).astype(np.uint32).take(ids), widths),
+    ]
+    content, files = b"".join(parts), open_tree(folder)
+    draft, name = f".{uuid.uuid4().hex}", f"{xxh3_128_hexdigest(content)}.dac"
+    with files.open_output_stream(draft) as file:
+        file.write(content)
+    files.move(draft, name)
     return {"file": name, "n_documents": len(documents), "n_tokens": len(ids)}
 
 

@@ -12,7 +12,7 @@ from flightloom.llm import queries
 from flightloom.llm.direct_codes import DirectCodes, encode_codes
 from flightloom.llm.encoders import LibraryEncoder, read_definition, tokenizer_path
 from flightloom.llm.token_files import TokenDataset
-from tests.llm.support import odd_documents, order_of, prose, sample_documents, table, with_clashing_columns
+from tests.llm.support import bag, odd_documents, order_of, prose, sample_documents, table, with_clashing_columns
 from tests.support import assert_rows
 
 
@@ -92,6 +92,17 @@ def test_files_of_lost_attempts_are_ignored_and_a_dataset_is_never_overwritten(s
     assert dataset.documents().count() == 1
 
 
+def test_a_rerun_gives_the_same_files_and_equal_shards_share_one(spark, tmp_path, encoder, ids_of):
+    documents = [(1, prose(1, 30))] * 3 + [(number, prose(number, 30)) for number in range(2, 20)]
+    first, second = (TokenDataset(spark, str(tmp_path / name)) for name in ("first", "second"))
+    for dataset in (first, second):
+        dataset.write(table(spark, documents), encoder, end_id=1, tokens_per_shard=1)
+    assert bag(first.manifest()) == bag(second.manifest())
+    assert len(list(tmp_path.glob("first/shards/*"))) == 19
+    assert len(list(tmp_path.glob("first/manifest/*.parquet"))) == 1
+    assert [row.ids for row in first.documents().orderBy("start").collect()] == [ids_of(text) for _, text in documents]
+
+
 def test_no_documents(spark, tmp_path, encoder):
     dataset = TokenDataset(spark, str(tmp_path))
     dataset.write(table(spark, []), encoder, end_id=1)
