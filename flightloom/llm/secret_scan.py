@@ -6,6 +6,7 @@ and is reported if a random source explains it far better than ordinary words an
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +50,7 @@ PROGRAM_WORDS = """
     type update user util validate value version view window worker wrapper write
 """.split()
 
-_SUMS_PER_CHUNK = 256
+_NUMBERS_PER_CHUNK = 256
 
 
 def scan_for_secrets(
@@ -71,15 +72,17 @@ def scan_for_secrets(
         len(RULES),
     )
 
-    def with_additions(known: Column) -> Column:
-        def is_new(span: Column) -> Column:
-            return ~F.exists(known, lambda other: (other["start"] <= span["start"]) & (span["end"] <= other["end"]))
+    def without_known(spans: Column) -> Column:
+        """In the order of their starts, a span lies within another if an earlier one reaches as far."""
+        reached = _running(F.greatest, F.array_prepend(spans["end"], 0))
+        return F.array_compact(F.zip_with(spans, reached, if_ruled_or_beyond))
 
-        return F.sort_array(F.concat(known, F.filter(by_model, is_new)))
+    def if_ruled_or_beyond(span: Column, reached: Column) -> Column:
+        return F.when((span["rank"] < len(RULES)) | (span["end"] > reached), span)
 
     kinds = F.lit([*(rule.kind for rule in RULES), MODEL_KIND])
     secrets = F.transform(
-        _once(by_rule, with_additions),
+        _once(F.sort_array(F.concat(by_rule, by_model)), without_known),
         lambda span: F.struct(
             kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
         ),
@@ -143,7 +146,7 @@ def _spans(text: Column, pattern: str, accepts: Callable[[Column], Column], rank
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        ends = _running_sums(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
+        ends = _running(add, F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         spans = F.zip_with(
             matches,
             ends,
@@ -157,19 +160,21 @@ def _spans(text: Column, pattern: str, accepts: Callable[[Column], Column], rank
     return _once(F.regexp_extract_all(text, F.lit(pattern), 0), locate)
 
 
-def _running_sums(numbers: Column) -> Column:
-    """The sums up to each number. Appending to an array copies it, so long lists are summed in chunks."""
+def _running(combine: Callable[[Column, Column], Column], numbers: Column) -> Column:
+    """Sums or maxima from 0 up to each number. Appending to an array copies it, so long lists go in chunks."""
 
-    def sums_from(start: Column, values: Column) -> Column:
-        return F.aggregate(values, F.array(start), lambda sums, one: F.array_append(sums, F.element_at(sums, -1) + one))
+    def onward(start: Column, values: Column) -> Column:
+        return F.aggregate(
+            values, F.array(start), lambda totals, one: F.array_append(totals, combine(F.element_at(totals, -1), one))
+        )
 
     def by_chunk(values: Column) -> Column:
-        firsts = F.sequence(F.lit(1), F.size(values), F.lit(_SUMS_PER_CHUNK))
-        chunks = F.transform(firsts, lambda first: F.slice(values, first, _SUMS_PER_CHUNK))
-        totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda total, one: total + one))
-        starts = F.slice(sums_from(F.lit(0), totals), 1, F.size(firsts))
+        firsts = F.sequence(F.lit(1), F.size(values), F.lit(_NUMBERS_PER_CHUNK))
+        chunks = F.transform(firsts, lambda first: F.slice(values, first, _NUMBERS_PER_CHUNK))
+        totals = F.transform(chunks, lambda chunk: F.aggregate(chunk, F.lit(0), lambda total, one: combine(total, one)))
+        starts = F.slice(onward(F.lit(0), totals), 1, F.size(firsts))
         return F.flatten(
-            F.zip_with(starts, chunks, lambda start, chunk: F.slice(sums_from(start, chunk), 2, _SUMS_PER_CHUNK))
+            F.zip_with(starts, chunks, lambda start, chunk: F.slice(onward(start, chunk), 2, _NUMBERS_PER_CHUNK))
         )
 
     return _once(numbers, by_chunk)

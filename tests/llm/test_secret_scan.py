@@ -76,6 +76,15 @@ def test_the_model_adds_unseen_keys_and_leaves_identifiers_alone(spark, model):
     assert not any(found[number] for number in range(len(keys), len(found)))
 
 
+def test_a_long_list_of_checksums_and_keys_has_each_reported_once(spark, model):
+    key = "q7Zx9KfT2mWv8RbN4cYh6JdL1pGs3XeU"
+    lines = [f"{sha256(str(number).encode()).hexdigest()} token={key} {key}\n" for number in range(5000)]
+    text = "".join(lines)
+    found = scan_for_secrets(table(spark, [(1, text)]).repartition(1), model).select(F.inline("secrets")).collect()
+    added = [("random", match.start(1), match.end(1)) for match in re.finditer(f" ({key})", text)]
+    assert list(map(tuple, found)) == sorted(by_rules(text) + added, key=lambda span: span[1])
+
+
 def test_a_model_learns_from_given_labels(spark):
     samples = [("abababab", True), ("aaaabbbb", False), (None, True), ("", False), ("zz", None)] * 20
     model = RandomnessModel.fit(table(spark, samples, "token string, is_secret boolean"))
