@@ -6,7 +6,8 @@ the sum crosses at it. It is thus taken its expected number of times, rounded do
 lined up by size, which keeps the words taken from a source within its longest document of the target.
 
 No window spans a source's documents. The prefix sum has three levels: the distinct sizes of a source,
-about `sqrt(n)` cells for the `n` documents of one size, and the documents of a cell.
+about `sqrt(n)` cells for the `n` documents of one size, and the documents of a cell. Nor does one span
+all sources, which may be as many as the hosts of a crawl.
 """
 
 from collections.abc import Mapping, Sequence
@@ -20,15 +21,18 @@ from flightloom.llm.corpus import keyed_rows, repeat_rows, store, take_rows, who
 # Expectations are summed as whole multiples of 1 / ONE_COPY, so that no sum depends on the order of addition.
 _FRACTION_BITS = 24
 ONE_COPY = 2**_FRACTION_BITS
+# Weights are summed as decimals for the same reason.
+_EXACT_WEIGHT = "decimal(38, 18)"
 
 
 @dataclass(frozen=True)
 class Recipe:
     """What a mix is to hold.
 
-    `weight` is an expression over a table with one row per `source` and its `source_size` in words. The
-    sources share `total_share` times the words of the corpus by weight. No target exceeds `max_repeats`
-    times its source's size; the others share the excess. A source without a positive weight gets nothing.
+    `weight` is an expression over a table with one row per `source`, its `source_size` in words and its
+    `source_rank`, which counts from 0 in the order of code points, null last. The sources share `total_share`
+    times the words of the corpus by weight. No target exceeds `max_repeats` times its source's size; the
+    others share the excess. A source without a positive weight gets nothing.
     """
 
     weight: Column
@@ -47,8 +51,7 @@ def fixed_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
 
 def repeating_weights(weights: Sequence[float]) -> Column:
     """The weights dealt again and again to the sources in the order of their code points, null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit([float(weight) for weight in weights])[place % len(weights)]
+    return F.lit([float(weight) for weight in weights])[F.col("source_rank") % len(weights)]
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -78,20 +81,42 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
-    """Add the `target` to each `source` and `source_size`. The windows here see one row per source.
+    """Add the `target` in words to each `source` and `source_size`."""
+    weight = F.greatest(F.nanvl(recipe.weight.cast("double"), F.lit(0.0)), F.lit(0.0))
+    weighted = store(_ranked(sources).withColumn("weight", weight), "source-weights")
+    cap = F.col("source_size") * float(recipe.max_repeats)
+    target = F.least(cap, F.col("weight") * _words_per_weight(weighted, recipe))
+    return weighted.select("source", "source_size", target.alias("target"))
 
-    Sources reach their caps in the order of cap per weight. Supposing that all before a source are capped
-    gives a number of words per unit of weight for the rest, and the true number is the greatest of those.
+
+def _ranked(sources: DataFrame) -> DataFrame:
+    """Add `source_rank`. The sources are cut into ranges, and only the ranges' counts meet in one task."""
+    order = F.asc_nulls_last("source")
+    ranges = store(sources.repartitionByRange(order).withColumn("range", F.spark_partition_id()), "source-ranges")
+    starts = ranges.groupBy("range").count().withColumn("start", _sum_before(F.col("count"), Window.orderBy("range")))
+    rank = F.col("start") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
+    return ranges.join(starts, "range").select("source", "source_size", rank.alias("source_rank"))
+
+
+def _words_per_weight(weighted: DataFrame, recipe: Recipe) -> float:
+    """Share the words out, cap the sources that get too many, and share again until none does.
+
+    Every pass at least halves either the excess or the weight of the sources below their caps, so there are few.
     """
-    everything = Window.partitionBy()
-    weighted = sources.withColumn("weight", F.greatest(recipe.weight.cast("double"), F.lit(0.0)))
-    cap = F.when(F.col("weight") > 0, F.col("source_size") * float(recipe.max_repeats)).otherwise(0.0)
-    filling = Window.orderBy(F.try_divide(cap, "weight"), "source")
-    left_over = F.sum("source_size").over(everything) * recipe.total_share - _sum_before(cap, filling)
-    open_weight = F.sum("weight").over(everything) - _sum_before(F.col("weight"), filling)
-    levels = weighted.withColumn("level", F.try_divide(left_over, open_weight))
-    target = F.least(cap, F.col("weight") * F.max("level").over(everything))
-    return levels.select("source", "source_size", target.alias("target"))
+    size, weight, level = F.col("source_size"), F.col("weight"), 0.0
+    while True:
+        is_capped = weight * level > size * float(recipe.max_repeats)
+        words, capped_words, open_weight = weighted.agg(
+            F.sum(size),
+            F.sum(F.when(is_capped, size).otherwise(0)),
+            F.sum(F.when(~is_capped, weight.cast(_EXACT_WEIGHT))),
+        ).first()
+        if not open_weight:
+            return level
+        raised = (words * recipe.total_share - capped_words * recipe.max_repeats) / float(open_weight)
+        if raised <= level:
+            return level
+        level = raised
 
 
 def _line_up(docs: DataFrame, recipe: Recipe) -> DataFrame:

@@ -5,10 +5,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from flightloom.llm import queries
-from flightloom.llm.mixing import Recipe, fixed_weights, mix_sources, plan_mix
+from flightloom.llm.mixing import Recipe, fixed_weights, mix_sources, plan_mix, source_targets
+from flightloom.session import session_settings
 from tests.llm.support import bag, odd_documents, plan_of, prose, sample_documents, table, with_clashing_columns
 
 COLUMNS = "doc_id long, text string, source string"
+SOURCES = "source string, source_size long"
 
 
 def reshared_targets(sizes: dict) -> dict:
@@ -78,6 +80,21 @@ def test_fixed_weights_thin_a_large_source_and_the_seed_picks_the_documents(spar
     assert bag(first) != bag(second)
 
 
+def test_thousands_of_sources_are_ranked_and_capped_across_tasks(spark):
+    sizes = {f"host-{number}": 10**6 // number for number in range(1, 3000)} | {None: 7, "é": 0}
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        targets = source_targets(table(spark, sizes.items(), SOURCES), queries.standard_recipe())
+    assert "SinglePartition" not in plan_of(targets) and len(targets.inputFiles()) > 1
+    assert dict(targets.select("source", "target").collect()) == pytest.approx(reshared_targets(sizes))
+
+
+def test_sources_without_a_positive_weight_get_nothing_even_if_the_others_are_used_up(spark):
+    weights = {"small": 0.1, "large": 0.7, "zero": 0, "negative": -1, "undefined": math.nan}
+    sources = table(spark, [(source, 10) for source in weights], SOURCES)
+    targets = source_targets(sources, Recipe(fixed_weights(weights), total_share=3)).where("target != 0")
+    assert dict(targets.select("source", "target").collect()) == {"small": 20, "large": 20}
+
+
 def test_no_documents(spark):
     docs = table(spark, [], COLUMNS)
     assert plan_mix(docs, queries.standard_recipe()).isEmpty()
