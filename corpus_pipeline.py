@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate twice, mix and encode.
 
 Each stage takes a session, the documents that the stage before has kept, and the data folder. All but the
-last return rows of `documents`.
+last return rows of `documents`, with any further columns as they are. Texts of any length are taken whole,
+a null text counts as empty, and no documents give no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,47 @@ from flightloom.workspace import scratch_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that their nearest labelled examples vote to be toxic."""
+    """Drop the documents that their nearest labelled examples vote to be toxic.
+
+    Each row is judged by its text alone, so repeated rows share their fate and a null id makes no difference.
+    An empty text is scored like any other without a telling term. Without a toxic label, all rows stay.
+    """
     return fit_toxicity(spark, docs, sf_dir).drop_toxic(docs)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents whose texts differ in ASCII case at most."""
+    """Keep one of the documents whose texts differ in ASCII case at most.
+
+    The greatest id stays, a null id only if no other row has its text, and one of several rows that tie or
+    repeat. Null and empty texts are copies of each other.
+    """
     return DigestIndex(spark, scratch_folder(spark, "digest-index")).keep_new(docs)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep one document of each class of near duplicates.
+
+    The least id stays, a null id only if its class has no other, and one of several rows that tie or repeat.
+    Null, empty and blank texts form one class.
+    """
     return drop_near_duplicates(docs)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and leave out documents until the sources have their target weights."""
+    """Repeat and leave out documents until the sources have their target weights.
+
+    A repeat keeps its id. The null source is a source like any other, and rows that repeat are sampled as so
+    many documents. Empty texts are taken at the rate of their source, and a source without words gives nothing.
+    """
     return mix_sources(docs, standard_recipe())
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to its text."""
+    """Each document's token ids, and whether they decode to its text.
+
+    Every row gives one row, also if it repeats another or has a null id or source. An empty text has no ids,
+    and further columns are left behind.
+    """
     codec = BytePairCodec(spark, tokenizer_path(BYTE_TOKENIZER))
     return docs.select("doc_id", "source", "text", codec.round_trip(F.col("text")).alias("trip")).select(
         "doc_id",
