@@ -56,7 +56,8 @@ def track_points(states: DataFrame, time: str, *columns: Column | str) -> DataFr
     known = states.where(F.col("icao24").isNotNull() & F.col(time).isNotNull())
     narrow = known.select("icao24", time, "event_id", *columns)
     point = F.min_by(_other_columns(narrow, ["icao24", time, "event_id"]), "event_id")
-    return narrow.groupBy("icao24", time).agg(point.alias("point")).select("icao24", time, "point.*")
+    # This aggregation sorts by its keys, which is faster with the time first: a busy address is one long tie.
+    return narrow.groupBy(time, "icao24").agg(point.alias("point")).select("icao24", time, "point.*")
 
 
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
