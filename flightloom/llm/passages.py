@@ -51,7 +51,7 @@ class PassageSearch:
     min_identity: float = 0.8
     max_gap_edits: int = 20
     seed_words: int = 5
-    seed_window: int = 4
+    seed_window: int = 1
     gap_cost: float = 0.1
     min_matched_words: int = 20
     block_bytes: int = BLOCK_BYTES

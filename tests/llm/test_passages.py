@@ -69,6 +69,12 @@ def test_a_repeat_is_found_although_all_its_seeds_first_occur_elsewhere(spark):
     assert_rows(passages_of(spark, texts), [(3, 2, 0, 60, 5, 65, 0)])
 
 
+def test_short_passages_are_found_by_runs_of_just_five_words(spark):
+    passages = [words(seed, 59) for seed in range(20)]
+    texts = passages + [changed(passage, *range(5, 59, 6)) for passage in passages]
+    assert_rows(passages_of(spark, texts), [(20 + number, number, 0, 59, 0, 59, 9) for number in range(20)])
+
+
 def test_a_passage_in_many_documents_is_matched_only_with_the_first(spark):
     texts = [[f"own{number}", *words(0, 55), f"end{number}"] for number in range(400)]
     assert_rows(passages_of(spark, texts), [(number, 0, 1, 56, 1, 56, 0) for number in range(1, 400)])
