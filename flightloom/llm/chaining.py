@@ -1,11 +1,17 @@
 """From the exact matches between two sequences to fuzzy passages: collinear chaining, then alignment."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import cache, partial
+from heapq import heappop, heappush
 from itertools import pairwise
 from math import inf
 from typing import NamedTuple
 
-_EDITS_PER_EXTENSION = 8
+import numpy as np
+
+from flightloom.llm.arrays import offsets_of, ranges
+
+EDITS_PER_EXTENSION = 8
 
 
 class Anchor(NamedTuple):
@@ -100,7 +106,7 @@ def align_chain(
     each anchor ends up in one of the alignments.
     """
     penalty = min_identity / (1 - min_identity)
-    gaps = [_gap_edits(first, second, own, source, max_gap_edits) for first, second in pairwise(chain)]
+    gaps = [edit_distance(*_gap(first, second, own, source), max_gap_edits) for first, second in pairwise(chain)]
     waiting = [(0, len(chain) - 1)]
     while waiting:
         low, high = waiting.pop()
@@ -123,39 +129,124 @@ def align_chain(
         waiting += [(cut + 1, high), (low, cut)]
 
 
+def successors(anchors: Sequence[Anchor], drift: int, reach: int, overlap: int) -> list[list[int]]:
+    """For each anchor, those that follow it within `reach` elements and `drift` diagonals."""
+    starts, source_starts, lengths = np.array(anchors).T
+    size, shifts = (starts + lengths).max() + reach + 1, np.arange(-drift, drift + 1)
+    keys = (source_starts - starts) * size + starts
+    order, ends = np.argsort(keys), (keys + lengths)[:, None] + shifts * size
+    lows = np.searchsorted(keys[order], ends + np.maximum(-shifts, 0) - overlap)
+    counts = np.searchsorted(keys[order], ends + reach, "right") - lows
+    later = order[ranges(lows.ravel(), counts.ravel())].tolist()
+    return [later[first:stop] for first, stop in pairwise(offsets_of(counts.sum(axis=1)).tolist())]
+
+
+def longest_alignments(
+    anchors: Sequence[Anchor],
+    links: Sequence[list[int]],
+    own: Sequence,
+    source: Sequence,
+    min_identity: float,
+    max_gap_edits: int,
+    is_wanted: Callable[[int, int], bool],
+) -> Iterator[Alignment]:
+    """From each of the sorted anchors, the longest alignment of `min_identity` along any path of links.
+
+    `is_wanted(start, end)` may turn down a span of `own`, and then holds for no part of it either.
+    """
+    penalty = min_identity / (1 - min_identity)
+    aheads = [_extend(own[anchor.end :], source[anchor.source_end :], penalty) for anchor in anchors]
+    ends = [anchor.end + ahead for anchor, (ahead, _, _) in zip(anchors, aheads, strict=True)]
+    furthest, distance = list(ends), cache(partial(edit_distance, limit=max_gap_edits))
+
+    @cache
+    def bridges(index: int) -> dict[int, int]:
+        gaps = (distance(*map(tuple, _gap(anchors[index], anchors[later], own, source))) for later in links[index])
+        return {later: edits for later, edits in zip(links[index], gaps, strict=True) if edits <= max_gap_edits}
+
+    for index in reversed(range(len(anchors))):
+        furthest[index] = max([ends[index], *map(furthest.__getitem__, links[index])])
+    for origin, first in enumerate(anchors):
+        back, source_back, before = _extend(own[: first.start][::-1], source[: first.source_start][::-1], penalty)
+        start, source_start = first.start - back, first.source_start - source_back
+        edits, waiting, visited, options = {origin: before}, [origin], [], []
+        while waiting:
+            if is_wanted(start, furthest[index := heappop(waiting)]):
+                visited.append(index)
+                _, source_ahead, after = aheads[index]
+                source_end = anchors[index].source_end + source_ahead
+                options.append(Alignment(start, ends[index], source_start, source_end, edits[index] + after))
+                for later, gap in bridges(index).items():
+                    if later not in edits:
+                        heappush(waiting, later)
+                    edits[later] = min(edits.get(later, inf), edits[index] + gap)
+        # Gaps are aligned only when a path gets to them, and those that prove too wide shorten later searches.
+        for index in reversed(visited):
+            furthest[index] = max([ends[index], *map(furthest.__getitem__, bridges(index))])
+        if options := [found for found in options if found.identity >= min_identity]:
+            yield min(options, key=lambda found: (-found.end, found.edits))
+
+
 def edit_distance(own: Sequence, other: Sequence, limit: int) -> int:
     """The Levenshtein distance, or `limit + 1` if it is greater than `limit`."""
+    if max(len(own), len(other)) - sum(map(set(other).__contains__, own)) > limit:
+        return limit + 1
+    if 0 < len(own) <= limit * limit:
+        return min(_bit_parallel_distance(own, other), limit + 1)
     for edits, front in enumerate(_wavefronts(own, other, limit)):
         if front.get(len(other) - len(own)) == len(own):
             return edits
     return limit + 1
 
 
-def _gap_edits(first: Anchor, second: Anchor, own: Sequence, source: Sequence, limit: int) -> int:
+def _bit_parallel_distance(own: Sequence, other: Sequence) -> int:
+    """The Levenshtein distance, with one bit for each element of `own` (Myers, 1999)."""
+    masks, everything = {}, (1 << len(own)) - 1
+    for place, item in enumerate(own):
+        masks[item] = masks.get(item, 0) | 1 << place
+    rises, falls = everything, 0
+    for item in other:
+        equal = masks.get(item, 0)
+        level = (((equal & rises) + rises) ^ rises) | equal | falls
+        gains = (falls | ~(level | rises)) << 1 | 1
+        rises, falls = ((rises & level) << 1 | ~(level | gains)) & everything, gains & level & everything
+    return len(other) + rises.bit_count() - falls.bit_count()
+
+
+def _gap(first: Anchor, second: Anchor, own: Sequence, source: Sequence) -> tuple[Sequence, Sequence]:
     overlap = max(0, first.end - second.start, first.source_end - second.source_start)
-    between = own[first.end - overlap : second.start]
-    return edit_distance(between, source[first.source_end - overlap : second.source_start], limit)
+    return own[first.end - overlap : second.start], source[first.source_end - overlap : second.source_start]
 
 
 def _extend(own: Sequence, other: Sequence, penalty: float) -> tuple[int, int, int]:
     """The lengths of the two prefixes that align best if an edit costs `penalty` matches, and their edits."""
+    if set(own[: EDITS_PER_EXTENSION + 1]).isdisjoint(other[: EDITS_PER_EXTENSION + 1]):
+        return 0, 0, 0
+    # Edits pay only if a run of more than `penalty` matches follows them.
+    run = int(penalty) + 1
+    own_runs, other_runs = (_runs(side[: (EDITS_PER_EXTENSION + 1) * run], run) for side in (own, other))
+    limit = 0 if set(own_runs).isdisjoint(other_runs) else EDITS_PER_EXTENSION
     options = (
         (min(reached, reached + shift) - (penalty + 1) * edits, reached, reached + shift, edits)
-        for edits, front in enumerate(_wavefronts(own, other, _EDITS_PER_EXTENSION))
+        for edits, front in enumerate(_wavefronts(own, other, limit))
         for shift, reached in front.items()
     )
     return max(options, key=lambda option: option[0])[1:]
 
 
+def _runs(items: Sequence, length: int) -> Iterator[tuple]:
+    return zip(*(items[skipped:] for skipped in range(min(length, len(items) + 1))), strict=False)
+
+
 def _wavefronts(own: Sequence, other: Sequence, limit: int) -> Iterator[dict[int, int]]:
     """For 0 to `limit` edits: how far into `own` an alignment gets on each diagonal (Ukkonen, 1985)."""
-    front = {0: -1}
+    front, size, other_size = {0: -1}, len(own), len(other)
     for edits in range(limit + 1):
-        last, front = front, {}
-        for shift in range(-min(edits, len(own)), min(edits, len(other)) + 1):
-            end = min(len(own), len(other) - shift)
-            reached = min(end, max(last.get(shift, -1) + 1, last.get(shift + 1, -1) + 1, last.get(shift - 1, 0)))
+        last, front = front.get, {}
+        for shift in range(-min(edits, size), min(edits, other_size) + 1):
+            end = size if size + shift < other_size else other_size - shift
+            reached = max(last(shift, -1) + 1, last(shift + 1, -1) + 1, last(shift - 1, 0))
             while reached < end and own[reached] == other[reached + shift]:
                 reached += 1
-            front[shift] = reached
+            front[shift] = reached if reached < end else end
         yield front

@@ -1,66 +1,42 @@
 """Passages that a document has taken from an earlier one, word for word or with small changes.
 
-1. *Seed.* Minimizers pick k-mers of words, and a tally finds those that occur more than once.
-2. *Join.* Each of them is joined with its first occurrence in the corpus. So is every window of `min_words`
-   words that they leave possible, which is why no exact repeat of that length is ever missed. A passage in a
-   million documents thus costs a million matches, not all their pairs.
-3. *Chain.* The matches with one source are merged along diagonals and chained with gap costs.
-4. *Align.* Each chain meets its excerpt of the source, to align the gaps and extend the ends.
+1. *Seed.* A tally finds all k-mers of words that occur more than once.
+2. *Join.* `seeds` pairs a text with their first occurrences, and then with every other earlier text that holds
+   one of them and could add a passage.
+3. *Chain.* All exact matches between the two texts of a pair are chained with gap costs.
+4. *Align.* The gaps of the best chain are aligned, and its ends extended. Where matches could give a further or a
+   longer passage, all paths through them are searched.
 
 Words are the runs of characters between ASCII white space, in lower case, and positions count words from 0.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flightloom.llm.arrays import bytes_of, minimizers, offsets_of, pack, ranges, runs, scramble, window_hashes
-from flightloom.llm.blocks import BLOCK_BYTES, COUNTS, Block, Facts, Tally, TextBlocks, block_of
-from flightloom.llm.chaining import Anchor, align_chain, collinear_chains
+from flightloom.llm.arrays import bytes_of, elements_of, offsets_of, owners_of, pack, portions, ranges, runs, unpack
+from flightloom.llm.blocks import COUNTS, Block, TextBlocks, block_of
+from flightloom.llm.chaining import Alignment, Anchor, align_chain, collinear_chains, longest_alignments, successors
 from flightloom.llm.corpus import id_order, plain_id, sha256_bytes, store, whole_text, word_count
+from flightloom.llm.matches import maximal_matches
+from flightloom.llm.seeds import DEMAND, ORIGINS, PassageSearch, Probes, Seeds, all_kmers, join_tiles
 from flightloom.llm.spans import merge_spans, without_spans
-from flightloom.llm.words import hash_words, word_bounds
+from flightloom.llm.words import Words, hash_words, word_bounds
 
-_CHAIN = (
-    "text_no long, source_no long, source_id long, start int, source_start int, source_end int, "
-    "anchors array<array<int>>, words binary"
-)
+_PAIR = "text_no long, source_no long"
 _ALIGNMENT = (
-    "text_no long, source_id long, start long, end long, source_start long, source_end long, "
+    "block int, text_no long, source_id long, start long, end long, source_start long, source_end long, "
     "edits long, identity double"
 )
-_EXCERPT = ["source_no", "source_start", "source_end"]
-# Excerpts reach at least so many words beyond a chain, to multiples of it, so that many chains share one.
-_MARGIN = 32
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """A passage has at least `min_words` words, `min_identity`, and at most `max_gap_edits` between two matches.
-
-    Of any `seed_window` consecutive k-mers of `seed_words` words, one is a seed. A chain pays `gap_cost` for
-    each word that it skips on either side, and is aligned if its matches hold `min_matched_words`.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    max_gap_edits: int = 20
-    seed_words: int = 5
-    seed_window: int = 1
-    gap_cost: float = 0.1
-    min_matched_words: int = 20
-    block_bytes: int = BLOCK_BYTES
-
-    def __post_init__(self):
-        if not 0 < self.min_identity < 1:
-            raise ValueError("min_identity must lie strictly between 0 and 1")
-        if self.min_words < max(self.seed_words + self.seed_window - 1, self.min_matched_words):
-            raise ValueError("A passage must be able to hold a window of seeds and min_matched_words")
+_WORDS_PER_STEP = 1 << 17
+_SOURCES_PER_TURN = 1 << 17
 
 
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -69,7 +45,9 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
     The columns are `doc_id`, `source_doc_id`, `start`, `end`, `source_start`, `source_end`, `edits` and
     `identity`. A passage that lies within another of its document is left out, and an identical text is one
     passage of all its words. Null, empty and short texts have none. Rows with the same id are no sources
-    for each other, and rows that repeat id and text are reported once.
+    for each other, and rows that repeat id and text are reported once. Of several sources that give the same
+    span, one is named, by preference one in which its words first occur. Of overlapping passages from one source,
+    as few are listed as cover the same words.
     """
     return _passages(docs, search).drop("digest").withColumn("doc_id", plain_id("doc_id"))
 
@@ -87,13 +65,13 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
 
 def _passages(docs: DataFrame, search: PassageSearch) -> DataFrame:
     blocks = TextBlocks(docs, search.block_bytes)
-    counts = blocks.tally(COUNTS, lambda block: _Seeds(block, search).observations())
-    origins = blocks.tally(_ORIGINS, lambda block, counted: _Seeds(block, search).shared(counted)[:2], counts)
-    chains = store(blocks.map(partial(_chains, search=search), _CHAIN, counts, origins), "chains")
-
-    wanted = chains.select(block_of("source_no").alias("block"), *_EXCERPT).distinct()
-    excerpts = blocks.map(_excerpts, "source_no long, source_start int, source_end int, source_words binary", wanted)
-    aligned = chains.join(excerpts, _EXCERPT).mapInArrow(partial(_align, search=search), _ALIGNMENT)
+    counts = blocks.tally(COUNTS, lambda block: all_kmers(hash_words(block.texts), search))
+    origins = blocks.tally(ORIGINS, lambda block, counted: Seeds(block, counted, search).whereabouts(), counts)
+    firsts = blocks.map(
+        lambda block, counted, located: Seeds(block, counted, search).first_sources(located), _PAIR, counts, origins
+    )
+    known = _compare(blocks, firsts, search)
+    aligned = known.union(_compare(blocks, _other_sources(blocks, search, counts, origins, known), search, known))
 
     by_start = Window.partitionBy("text_no").orderBy("start", F.desc("end"), "edits", "source_id", "source_start")
     reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
@@ -114,134 +92,184 @@ def _whole_copies(docs: DataFrame, blocks: TextBlocks, min_words: int) -> DataFr
     return later.select("doc_id", "first_id", F.lit(0), "words", F.lit(0), "words", F.lit(0), F.lit(1.0), "digest")
 
 
-def _earliest(facts: Facts, firsts: np.ndarray) -> Facts:
-    """The least entry of each run, comparing one fact after the other."""
-    lengths = np.diff(firsts, append=len(facts["place"]))
-    least, in_the_running = {}, True
-    for name, values in facts.items():
-        least[name] = np.minimum.reduceat(np.where(in_the_running, values, np.iinfo(values.dtype).max), firsts)
-        in_the_running &= values == np.repeat(least[name], lengths)
-    return least
-
-
-_ORIGINS = Tally({"doc_id": np.int64, "text_no": np.int64, "place": np.int32}, _earliest, key_bytes=8)
-
-
-class _Seeds:
-    """The seeds of a block. Places are among the words of all its texts, laid end to end."""
-
-    def __init__(self, block: Block, search: PassageSearch):
-        self.block, self.search, self.words = block, search, hash_words(block.texts)
-        self._kmers = scramble(window_hashes(self.words.hashes, search.seed_words))
-        self._choices = minimizers(self._kmers, search.seed_window)
-        chosen = self._choices[self.words.fits(search.seed_words + search.seed_window - 1)]
-        self._places = chosen[runs(chosen)[0]]
-
-    def observations(self) -> tuple[np.ndarray, Facts]:
-        return scramble(self._kmers[self._places]), {"count": np.ones(len(self._places), np.int64)}
-
-    def shared(self, counted: pa.Table) -> tuple[np.ndarray, Facts, np.ndarray]:
-        """Keys, whereabouts and lengths of the repeated seeds, and of the windows whose seeds all repeat."""
-        search, words = self.search, self.words
-        seeds = self._places[COUNTS.look_up(*self.observations(), counted)["count"] > 1]
-        is_unique = np.ones(len(self._kmers), bool)
-        is_unique[seeds] = False
-        uniques = offsets_of(is_unique[self._choices])
-        choices_per_window = search.min_words - search.seed_words - search.seed_window + 2
-        windows = np.flatnonzero(words.fits(search.min_words))
-        windows = windows[uniques[windows + choices_per_window] == uniques[windows]]
-
-        keys = np.concatenate([self._kmers[seeds], window_hashes(words.hashes, search.min_words)[windows]])
-        places = np.concatenate([seeds, windows])
-        owners = words.owners()[places]
-        whereabouts = {
-            "doc_id": self.block.first_ids[owners],
-            "text_no": self.block.text_numbers(owners),
-            "place": places - words.offsets[owners],
-        }
-        return scramble(keys), whereabouts, np.repeat([search.seed_words, search.min_words], [len(seeds), len(windows)])
-
-    def anchors(self, counted: pa.Table, located: pa.Table) -> np.ndarray:
-        """Rows of text, source, source's id, start, start in the source and length, ordered by text and source."""
-        keys, own, lengths = self.shared(counted)
-        origin = _ORIGINS.look_up(keys, own, located)
-        is_later, is_window = origin["doc_id"] < own["doc_id"], lengths > self.search.seed_words
-
-        # Of a run of overlapping windows, a few cover the same words.
-        windows = np.flatnonzero(is_later & is_window)
-        firsts, run_lengths = runs(own["text_no"][windows], own["place"][windows] - np.arange(len(windows)))
-        covers = ranges(0, run_lengths) % self.search.min_words == 0
-        covers[firsts + run_lengths - 1] = True
-        used = np.concatenate([np.flatnonzero(is_later & ~is_window), windows[covers]])
-
-        diagonals = origin["place"] - own["place"]
-        used = used[np.lexsort([fact[used] for fact in (diagonals, origin["text_no"], own["text_no"])])]
-        firsts, counts = runs(own["text_no"][used], origin["text_no"][used], diagonals[used])
-        lines = np.repeat(used[firsts], counts)
-        lines, starts, ends = merge_spans(lines, own["place"][used], (own["place"] + lengths)[used])
-        pairs = [own["text_no"][lines], origin["text_no"][lines], origin["doc_id"][lines]]
-        return np.column_stack([*pairs, starts, starts + diagonals[lines], ends - starts])[np.lexsort(pairs[::-1])]
-
-
-def _chains(block: Block, counted: pa.Table, located: pa.Table, search: PassageSearch) -> pa.Table:
-    """The chains worth aligning, each with the words around it. Anchors count from the start of the excerpts."""
-    seeds = _Seeds(block, search)
-    anchors, (hashes, offsets), rows = seeds.anchors(counted, located), seeds.words, []
-    firsts, counts = runs(anchors[:, 0], anchors[:, 1])
-    promising = np.add.reduceat(anchors[:, -1], firsts) >= search.min_matched_words
-    for first, count in zip(firsts[promising], counts[promising], strict=True):
-        text_no, source_no, source_id = anchors[first, :3].tolist()
-        words = hashes[offsets[block.indices(text_no)] : offsets[block.indices(text_no) + 1]]
-        matches = [Anchor(*match) for match in anchors[first : first + count, 3:].tolist()]
-        for chain in collinear_chains(matches, search.gap_cost, overlap=search.seed_words // 2):
-            if sum(anchor.length for anchor in chain) >= search.min_matched_words:
-                start = max(chain[0].start - _MARGIN, 0)
-                source_start = max(chain[0].source_start // _MARGIN - 1, 0) * _MARGIN
-                rows.append(
-                    {
-                        "text_no": text_no,
-                        "source_no": source_no,
-                        "source_id": source_id,
-                        "start": start,
-                        "source_start": source_start,
-                        "source_end": (chain[-1].source_end // _MARGIN + 2) * _MARGIN,
-                        "anchors": [[own - start, other - source_start, length] for own, other, length in chain],
-                        "words": words[start : chain[-1].end + _MARGIN].astype(np.uint32).tobytes(),
-                    }
-                )
-    return pa.Table.from_pylist(rows)
+def _other_sources(blocks: TextBlocks, search: PassageSearch, *findings: DataFrame) -> DataFrame:
+    """The pairs that may add a passage, given the seeds' counts, their origins and the known passages."""
+    slots = blocks.count
+    demand = blocks.tally(DEMAND, lambda block, *found: Probes(block, *found, search).demand(), *findings)
+    dealt = blocks.map(
+        lambda block, demanded, *found: Probes(block, *found, search).deal(demanded, slots),
+        "slot int, entries binary",
+        demand,
+        *findings,
+    )
+    # The work lies in the pairs, so slots must not be merged for having few bytes.
+    return dealt.repartition(slots, "slot").groupBy("slot").applyInArrow(lambda rows: join_tiles(rows, search), _PAIR)
+
 
+def _compare(blocks: TextBlocks, pairs: DataFrame, search: PassageSearch, *known: DataFrame) -> DataFrame:
+    """The passages of these pairs that lie within no known one.
 
-def _excerpts(block: Block, wanted: pa.Table) -> pa.Table:
-    sources, which = np.unique(block.indices(wanted["source_no"].to_numpy()), return_inverse=True)
+    A source travels once to each block that wants it. Blocks take turns, so that about one corpus is under way.
+    """
+    wanted = pairs.groupBy(block_of("source_no").alias("block"), "source_no", block_of("text_no").alias("asker"))
+    wanted = store(wanted.agg(F.collect_set("text_no").alias("texts")), "wanted-sources")
+    turns = min(1 + wanted.count() // max(blocks.documents, _SOURCES_PER_TURN), blocks.count)
+    columns, found = "block int, source_id long, words binary, texts array<long>", []
+    for turn in range(turns):
+        sources = blocks.map(_source_words, columns, wanted.where(F.col("asker") % turns == turn))
+        found.append(store(blocks.map(partial(_align, search=search), _ALIGNMENT, sources, *known), "passages"))
+    return reduce(DataFrame.union, found)
+
+
+def _source_words(block: Block, wanted: pa.Table) -> pa.Table:
+    indices = block.indices(wanted["source_no"].to_numpy())
+    sources, which = np.unique(indices, return_inverse=True)
     hashes, offsets = hash_words(block.texts.take(sources))
-    starts = offsets[which] + wanted["source_start"].to_numpy()
-    lengths = np.minimum(offsets[which] + wanted["source_end"].to_numpy(), offsets[which + 1]) - starts
-    words = pack(hashes[ranges(starts, lengths)].astype(np.uint32), offsets_of(lengths))
-    return wanted.append_column("source_words", words)
-
-
-def _align(batches: Iterator[pa.RecordBatch], search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if rows := [passage for chain in batch.to_pylist() for passage in _aligned_passages(chain, search)]:
-            yield pa.RecordBatch.from_pylist(rows)
-
-
-def _aligned_passages(chain: dict, search: PassageSearch) -> Iterator[dict]:
-    anchors = [Anchor(*anchor) for anchor in chain["anchors"]]
-    own, source = (memoryview(chain[side]).cast("I") for side in ("words", "source_words"))
-    for found in align_chain(anchors, own, source, search.min_identity, search.max_gap_edits):
-        if found.end - found.start >= search.min_words:
-            yield {
-                "text_no": chain["text_no"],
-                "source_id": chain["source_id"],
-                "start": chain["start"] + found.start,
-                "end": chain["start"] + found.end,
-                "source_start": chain["source_start"] + found.source_start,
-                "source_end": chain["source_start"] + found.source_end,
-                "edits": found.edits,
-                "identity": found.identity,
-            }
+    source = {"source_id": block.first_ids[indices], "words": pack(hashes.astype(np.uint32), offsets).take(which)}
+    return pa.table({"block": wanted["asker"], "texts": wanted["texts"], **source})
+
+
+class _Side(NamedTuple):
+    """Where matches lie among the `words` of one of their two sides."""
+
+    words: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+
+    def hull(self, clusters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The start and the end of each cluster; they are numbered from 0 without a gap."""
+        order = np.argsort(clusters)
+        firsts, _ = runs(clusters[order])
+        return np.minimum.reduceat(self.starts[order], firsts), np.maximum.reduceat(self.ends[order], firsts)
+
+
+class _Spans:
+    """Spans of one text, kept as the furthest end of those that hold each word."""
+
+    def __init__(self, words: int, spans: Sequence[tuple[int, int]] = ()):
+        self._ends = np.zeros(words, np.int64)
+        for start, end in spans:
+            self.add(start, end)
+
+    def add(self, start: int, end: int) -> None:
+        self._ends[start:end] = np.maximum(self._ends[start:end], end)
+
+    def hold(self, starts: np.ndarray | int, ends: np.ndarray | int) -> np.ndarray:
+        """Whether each given span lies within a single one of these."""
+        return self._ends[starts] >= ends
+
+
+def _align(block: Block, sources: pa.Table, *known: pa.Table, search: PassageSearch) -> pa.Table:
+    spans, rows = defaultdict(list), []
+    for row in (row for passages in known for row in passages.to_pylist()):
+        spans[row["text_no"]].append((row["start"], row["end"]))
+    (hashes, offsets), source_ids = unpack(sources["words"], np.uint32), sources["source_id"].to_pylist()
+    askers, cuts = elements_of(sources["texts"])
+    ranks = np.argsort(pc.sort_indices(sources, [("source_id", "ascending"), ("words", "ascending")]).to_numpy())
+    partners = owners_of(np.diff(cuts))
+    partners = partners[np.lexsort([ranks[partners], askers])]
+    texts, counts = np.unique(askers, return_counts=True)
+    own, cuts, sizes = hash_words(block.texts.take(block.indices(texts))), offsets_of(counts), np.diff(offsets)
+    for index, text_no in enumerate(texts.tolist()):
+        text = own.hashes[own.offsets[index] : own.offsets[index + 1]].astype(np.uint32)
+        others, covered = partners[cuts[index] : cuts[index + 1]], _Spans(len(text), spans[text_no])
+        for step in portions(offsets_of(sizes[others]), _WORDS_PER_STEP):
+            some = others[step]
+            words = Words(hashes[ranges(offsets[some], sizes[some])], offsets_of(sizes[some]))
+            for source, found in _new_passages(text, words, covered, search):
+                pair = {"block": block.number, "text_no": text_no, "source_id": source_ids[some[source]]}
+                rows.append({**pair, **found._asdict(), "identity": found.identity})
+    return pa.Table.from_pylist(rows)
+
+
+def _new_passages(
+    text: np.ndarray, sources: Words, known: _Spans, search: PassageSearch
+) -> Iterator[tuple[int, Alignment]]:
+    """The passages of a text that lie within no known span, each with the index of its source. They join `known`."""
+    matches, lows, highs = _useful_matches(text, sources, search)
+    cuts = np.searchsorted(matches[:, 0], np.arange(len(sources.offsets)))
+    for index in np.unique(matches[~known.hold(lows, highs), 0]).tolist():
+        some, source = slice(*cuts[index : index + 2]), sources.hashes[slice(*sources.offsets[index : index + 2])]
+        if not known.hold(lows[some], highs[some]).all():
+            for found in _pair_passages(matches[some, 1:], (lows[some], highs[some]), text.data, source.data, search):
+                if not known.hold(found.start, found.end):
+                    known.add(found.start, found.end)
+                    yield index, found
+
+
+def _useful_matches(text: np.ndarray, sources: Words, search: PassageSearch) -> tuple[np.ndarray, ...]:
+    """The matches that can be part of a passage, each with a start and an end that this cannot go beyond."""
+    matches = maximal_matches(text, sources, search.seed_words)
+    if not search.ends_with_seeds:
+        return matches, np.zeros(len(matches), np.int64), np.full(len(matches), len(text))
+    clusters, starts, source_starts, lengths = matches.T
+    diagonals, source_starts = source_starts - starts + len(text), source_starts + sources.offsets[clusters]
+    own, other = _Side(text, starts, starts + lengths), _Side(sources.hashes, source_starts, source_starts + lengths)
+    for _ in range(2):
+        clusters = _merged(clusters, diagonals, diagonals + search.drift)[0]
+        clusters = _split(_split(clusters, other, own, search), own, other, search)
+    lows, highs, source_lows, source_highs = (bound[clusters] for side in (own, other) for bound in side.hull(clusters))
+    lows = np.where(source_lows < other.starts, lows, own.starts)
+    highs = np.where(other.ends < source_highs, highs, own.ends)
+    is_useful = highs - lows >= search.min_words
+    is_useful &= source_highs - source_lows >= int(search.min_words * search.min_identity)
+    return matches[is_useful], lows[is_useful], highs[is_useful]
+
+
+def _split(clusters: np.ndarray, own: _Side, other: _Side, search: PassageSearch) -> np.ndarray:
+    """Cut clusters of matches at the gaps that are too long, or have too many words that the other side lacks."""
+    parts, owners, lows, highs = _merged(clusters, own.starts, own.ends + search.drift)
+    gaps = lows - np.roll(highs, 1) + search.drift
+    opens = (np.diff(owners, prepend=-1) > 0) | (gaps > search.reach)
+    if len(doubts := np.flatnonzero(~opens)):
+        asked = np.unique(owners[doubts])
+        starts, ends = (bound[asked] for bound in other.hull(clusters))
+        held = np.sort(np.repeat(asked, ends - starts) << 32 | other.words[ranges(starts, ends - starts)])
+        sizes = gaps[doubts]
+        wanted = np.repeat(owners[doubts], sizes) << 32 | own.words[ranges(lows[doubts] - sizes, sizes)]
+        is_lacking = held.take(np.searchsorted(held, wanted), mode="clip") != wanted
+        opens[doubts] = np.bincount(owners_of(sizes), is_lacking) > search.drift
+    return (np.cumsum(opens) - 1)[parts]
+
+
+def _merged(clusters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The merged span that each span falls into, followed by the result of `merge_spans`."""
+    (owners, lows, highs), size = merge_spans(clusters, starts, ends), starts.max(initial=0) + 1
+    return np.searchsorted(owners * size + lows, clusters * size + starts, "right") - 1, owners, lows, highs
+
+
+def _pair_passages(
+    matches: np.ndarray, bounds: tuple[np.ndarray, np.ndarray], text: Sequence, source: Sequence, search: PassageSearch
+) -> list[Alignment]:
+    """The passages between two texts: those of the best chain, and of any path through the matches that it leaves."""
+    passages, spans, overlap = [], _Spans(len(text)), search.seed_words // 2
+
+    def is_wanted(start: int, end: int) -> bool:
+        return end - start >= search.min_words and not spans.hold(start, end)
+
+    def keep(alignments: Iterator[Alignment]) -> None:
+        for found in alignments:
+            if is_wanted(found.start, found.end):
+                passages.append(found)
+                spans.add(found.start, found.end)
+
+    best, *_ = collinear_chains(list(map(Anchor._make, matches.tolist())), search.gap_cost, overlap)
+    keep(align_chain(best, text, source, search.min_identity, search.max_gap_edits))
+    if anchors := sorted(map(Anchor._make, matches[~spans.hold(*bounds)].tolist())):
+        links = successors(anchors, search.max_gap_edits, search.reach, overlap)
+        keep(longest_alignments(anchors, links, text, source, search.min_identity, search.max_gap_edits, is_wanted))
+    return _fewest_covering(passages)
+
+
+def _fewest_covering(passages: list[Alignment]) -> list[Alignment]:
+    """As few of one source's passages as cover the same words; periodic texts match at every shift."""
+    kept = []
+    for found in sorted(passages, key=lambda found: (found.start, -found.end, found.edits, found.source_start)):
+        if not kept or kept[-1].end < found.end:
+            if len(kept) > 1 and found.start <= kept[-2].end:
+                kept.pop()
+            kept.append(found)
+    return kept
 
 
 def _cut_words(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -1,5 +1,9 @@
+import random
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from collections.abc import Iterator
+from itertools import combinations, pairwise, product
+from math import inf
+from os.path import commonprefix
 
 import pytest
 from hypothesis import given, settings
@@ -69,6 +73,72 @@ def test_a_repeat_is_found_although_all_its_seeds_first_occur_elsewhere(spark):
     assert_rows(passages_of(spark, texts), [(3, 2, 0, 60, 5, 65, 0)])
 
 
+def test_a_changed_passage_is_found_although_all_its_seeds_first_occur_elsewhere(spark):
+    passage = words(0, 60)
+    texts = [passage[:40], passage[20:], words(1, 5) + passage, changed(passage, 30) + words(2, 5)]
+    assert_rows(passages_of(spark, texts), [(3, 2, 0, 60, 5, 65, levenshtein(texts[3][:60], passage))])
+
+
+def pasted_texts(seed: int) -> list[list[str]]:
+    """Made-up texts of common lines, new words, and parts of earlier texts with words replaced, added or dropped."""
+    draw, texts = random.Random(seed), [words(seed, 200)]
+    for _ in range(30):
+        text = []
+        for _ in range(draw.randint(1, 3)):
+            source, rate = draw.choice(texts), draw.choice([0, 0.03, 0.15])
+            start = draw.randrange(len(source) // 2)
+            for word in source[start : start + draw.randint(20, 130)]:
+                text += draw.choice([[], ["other"], [word, "more"]]) if draw.random() < rate else [word]
+            text += words(draw.randrange(10**6), draw.choice([0, 3, 15])) + words(100 + draw.randrange(4), 8)
+        texts.append(text)
+    return draw.sample(texts, len(texts))
+
+
+def spans_by_brute_force(text: list[str], source: list[str], min_identity: float) -> Iterator[tuple[int, int]]:
+    """The spans of 50 words or more from one match of five words to another, with up to 20 edits between matches."""
+    matches = [
+        Anchor(start, other, len(commonprefix([text[start:], source[other:]])))
+        for start, other in product(range(len(text)), range(len(source)))
+        if text[start] == source[other] and not (start and other and text[start - 1] == source[other - 1])
+    ]
+    edits_from = {}
+    for last in (match for match in matches if match.length >= 5):
+        fewest = {last: 0}
+        for before, origins in edits_from.items():
+            back = max(0, before.end - last.start, before.source_end - last.source_start)
+            gap = text[before.end - back : last.start], source[before.source_end - back : last.source_start]
+            if back <= 2 and abs(len(gap[0]) - len(gap[1])) <= 20 and (more := levenshtein(*gap)) <= 20:
+                fewest |= {first: min(fewest.get(first, inf), edits + more) for first, edits in origins.items()}
+        edits_from[last] = fewest
+        for first, edits in fewest.items():
+            length = last.end - first.start
+            if length >= 50 and 1 - edits / max(length, last.source_end - first.source_start) >= min_identity:
+                yield first.start, last.end
+
+
+@pytest.mark.parametrize(("seed", "min_identity"), [(0, 0.8), (1, 0.9), (2, 0.7)])
+def test_all_that_aligning_every_pair_finds_is_covered_by_true_passages(spark, monkeypatch, seed, min_identity):
+    monkeypatch.setattr("flightloom.llm.passages._SOURCES_PER_TURN", 200)
+    texts, covered = pasted_texts(seed), defaultdict(set)
+    for row in passages_of(spark, texts, min_identity=min_identity).collect():
+        own = texts[row.doc_id][row.start : row.end]
+        source = texts[row.source_doc_id][row.source_start : row.source_end]
+        assert levenshtein(own, source) <= row.edits and 1 - row.edits / max(len(own), len(source)) >= min_identity
+        covered[row.doc_id].update(range(row.start, row.end))
+    assert covered
+    for (_, source), (number, text) in combinations(enumerate(texts), 2):
+        for start, end in spans_by_brute_force(text, source, min_identity):
+            assert covered[number].issuperset(range(start, end))
+
+
+def test_a_source_is_found_among_thousands_of_texts_with_the_same_seeds(spark):
+    passage = words(0, 60)
+    texts = [[f"own{number}", *part] for number in range(1100) for part in (passage[:39], passage[21:])]
+    texts += [passage] + [changed(passage, 30, seed=number) for number in range(1100)]
+    found = find_passages(table(spark, enumerate(map(" ".join, texts)))).drop("identity")
+    assert_rows(found, [(number, 2200, 0, 60, 0, 60, 1) for number in range(2201, 3301)])
+
+
 def test_short_passages_are_found_by_runs_of_just_five_words(spark):
     passages = [words(seed, 59) for seed in range(20)]
     texts = passages + [changed(passage, *range(5, 59, 6)) for passage in passages]
