@@ -219,6 +219,16 @@ def _gap(first: Anchor, second: Anchor, own: Sequence, source: Sequence) -> tupl
 
 
 def _extend(own: Sequence, other: Sequence, penalty: float) -> tuple[int, int, int]:
+    """The lengths of two prefixes that align, and their edits. They grow step by step while the score rises."""
+    length = other_length = edits = 0
+    while True:
+        more, other_more, more_edits = _best_prefixes(own[length:], other[other_length:], penalty)
+        length, other_length, edits = length + more, other_length + other_more, edits + more_edits
+        if not more_edits:
+            return length, other_length, edits
+
+
+def _best_prefixes(own: Sequence, other: Sequence, penalty: float) -> tuple[int, int, int]:
     """The lengths of the two prefixes that align best if an edit costs `penalty` matches, and their edits."""
     if set(own[: EDITS_PER_EXTENSION + 1]).isdisjoint(other[: EDITS_PER_EXTENSION + 1]):
         return 0, 0, 0

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from flightloom.llm import queries
-from flightloom.llm.chaining import Anchor, collinear_chains, edit_distance
+from flightloom.llm.chaining import Anchor, align_chain, collinear_chains, edit_distance
 from flightloom.llm.passages import PassageSearch, find_passages, remove_passages
 from tests.llm.support import bag, changed, odd_documents, sample_documents, table, with_clashing_columns, words
 from tests.support import assert_rows
@@ -145,6 +145,18 @@ def test_short_passages_are_found_by_runs_of_just_five_words(spark):
     assert_rows(passages_of(spark, texts), [(20 + number, number, 0, 59, 0, 59, 9) for number in range(20)])
 
 
+def test_a_passage_keeps_an_opening_that_first_occurs_elsewhere(spark):
+    passage = words(0, 120)
+    texts = [passage[:45], passage, changed(passage, 47)]
+    assert_rows(passages_of(spark, texts), [(2, 1, 0, 120, 0, 120, 1)])
+
+
+def test_an_extension_goes_on_while_its_score_rises():
+    passage = words(0, 400)
+    edited = changed(passage, *range(9, 390, 10))
+    assert list(align_chain([Anchor(200, 200, 9)], edited, passage, 0.8, 20)) == [(0, 400, 0, 400, 39)]
+
+
 def test_a_passage_in_many_documents_is_matched_only_with_the_first(spark):
     texts = [[f"own{number}", *words(0, 55), f"end{number}"] for number in range(400)]
     assert_rows(passages_of(spark, texts), [(number, 0, 1, 56, 1, 56, 0) for number in range(1, 400)])
