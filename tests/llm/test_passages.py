@@ -16,7 +16,7 @@ from flightloom.llm import chaining, queries
 from flightloom.llm.blocks import COUNTS, Block, Tally
 from flightloom.llm.chaining import Anchor, align_chain, collinear_chains, edit_distance
 from flightloom.llm.matches import maximal_matches
-from flightloom.llm.passages import PassageSearch, find_passages, remove_passages
+from flightloom.llm.passages import PassageSearch, _compare, find_passages, remove_passages
 from flightloom.llm.seeds import DEMAND, ORIGINS, Probes, Seeds, all_kmers
 from flightloom.llm.words import hash_words
 from flightloom.session import session_settings
@@ -147,6 +147,51 @@ def test_a_source_is_found_among_thousands_of_texts_with_the_same_seeds(spark):
     assert_rows(found, [(number, 2200, 0, 60, 0, 60, 1) for number in range(2201, 3301)])
 
 
+@pytest.fixture
+def compared(monkeypatch) -> list[tuple[int, int]]:
+    """The pairs of texts that are sent to each other for alignment, once for each time."""
+    pairs = []
+
+    def record(blocks, some, *arguments):
+        pairs.extend(some.distinct().collect())
+        return _compare(blocks, some, *arguments)
+
+    monkeypatch.setattr("flightloom.llm.passages._compare", record)
+    return pairs
+
+
+def test_texts_with_long_runs_of_one_word_are_not_compared_in_all_pairs(spark, compared):
+    sizes = [60, 90, *(50 + number % 40 for number in range(98))]
+    texts = [[f"own{number}", *["la"] * size, f"end{number}"] for number, size in enumerate(sizes)]
+    expected = [(number, int(size > 60), 1, size + 1, 1, size + 1, 0) for number, size in enumerate(sizes)][2:]
+    found = find_passages(table(spark, enumerate(map(" ".join, texts)))).drop("identity")
+    assert_rows(found, [(1, 0, 1, 61, 1, 61, 0), (1, 0, 31, 91, 1, 61, 0), *expected])
+    assert len(set(compared)) == len(compared) < 2 * len(texts)
+
+
+def test_common_lines_around_a_common_passage_do_not_pair_all_its_texts(spark, compared):
+    texts = [changed(words(0, 169), *range(12, 37), *range(97, 157), seed=number) for number in range(100)]
+    found = find_passages(table(spark, enumerate(map(" ".join, texts)))).drop("identity")
+    assert_rows(found, [(number, 0, 37, 97, 37, 97, 0) for number in range(1, 100)])
+    assert len(compared) == 99
+
+
+@pytest.mark.parametrize("gap", [["other"], changed(words(2, 60), *range(0, 60, 4), 59)])
+def test_a_known_passage_is_continued_to_a_short_line_on_either_side(spark, gap):
+    line, passage, original = words(0, 10), words(1, 60), words(2, len(gap))
+    texts = [line, passage, passage + original + line, passage + gap + line]
+    texts += [text[::-1] for text in texts]
+    found = passages_of(spark, texts).where("doc_id IN (3, 7)")
+    size, edits = 70 + len(gap), levenshtein(gap, original)
+    assert_rows(found, [(number, number - 1, 0, size, 0, size, edits) for number in (3, 7)])
+
+
+def test_a_passage_of_nothing_but_runs_is_found_across_the_words_between_them(spark):
+    la, do = ["la"] * 35, ["do"] * 35
+    texts = [la, do, [*la, "one", *do], [*la, "two", "more", *do], [*la, "three", *la], [*la, "four", *la]]
+    assert_rows(passages_of(spark, texts), [(3, 2, 0, 72, 0, 71, 2), (5, 4, 0, 71, 0, 71, 1)])
+
+
 def answers_among(blocks: int, tally: Tally, keys: np.ndarray, facts: dict) -> pa.Table:
     """What the first of some blocks is told if they all have the same keys and facts."""
     return tally.answer(pa.concat_tables(tally.ask(number, 1, keys, facts) for number in range(blocks)))[:1]
