@@ -18,7 +18,7 @@ from flightloom.llm.blocks import COUNTS, Block, Tally
 from flightloom.llm.chaining import Anchor, align_chain, collinear_chains, edit_distance
 from flightloom.llm.gaps import Stretches, banded_distances, plain_distances
 from flightloom.llm.matches import maximal_matches
-from flightloom.llm.passages import PassageSearch, _compare, find_passages, remove_passages
+from flightloom.llm.passages import PassageSearch, _align, _compare, find_passages, remove_passages
 from flightloom.llm.seeds import DEMAND, ORIGINS, Probes, Seeds, all_kmers
 from flightloom.llm.words import hash_words
 from flightloom.session import session_settings
@@ -312,6 +312,59 @@ def test_a_text_is_split_into_words_only_twice(spark, monkeypatch):
     assert split.value == 2 * len(texts)
 
 
+def test_the_words_of_identical_texts_are_not_counted_anew(spark):
+    long, short = words(0, 50), words(1, 49)
+    found = passages_of(spark, [long, short, long, short, long])
+    assert_rows(found, [(number, 0, 0, 50, 0, 50, 0) for number in (2, 4)])
+    assert "regexp" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_blocks_that_share_a_task_give_the_same_passages(spark, monkeypatch):
+    tasks, plain = spark.sparkContext.accumulator(0), _align
+
+    def counting(batches, search):
+        tasks.add(1)
+        return plain(batches, search)
+
+    monkeypatch.setattr("flightloom.llm.passages._align", counting)
+    texts = [words(seed, 60) for seed in range(30)]
+    texts += [changed(text, 30) for text in texts]
+    assert_rows(passages_of(spark, texts), [(30 + number, number, 0, 60, 0, 60, 1) for number in range(30)])
+    assert 0 < tasks.value < sum(len(" ".join(text).encode()) for text in texts) / 500
+
+
+def test_small_counts_travel_in_one_byte_each():
+    keys = np.arange(1000, dtype=np.uint64)
+    facts = {"count": np.ones(len(keys), np.int64)}
+    for message in (COUNTS.ask(0, 1, keys, facts), answers_among(2, COUNTS, keys, facts)):
+        assert sum(map(len, message["count"].to_pylist())) == len(keys)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.dictionaries(st.integers(0, 5), st.sampled_from([-3, 0, 255, 256, 2**16, 2**40])), min_size=1))
+def test_counts_of_any_size_add_up_across_blocks(blocks):
+    sent = [(np.array(list(block), np.uint64), {"count": np.array(list(block.values()), np.int64)}) for block in blocks]
+    answers = COUNTS.answer(pa.concat_tables(COUNTS.ask(number, 1, *some) for number, some in enumerate(sent)))
+    for number, (block, some) in enumerate(zip(blocks, sent, strict=True)):
+        totals = COUNTS.look_up(*some, answers.filter(answers["block"].to_numpy() == number))["count"]
+        assert totals.tolist() == [sum(other.get(key, 0) for other in blocks) for key in block]
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(st.text("abc", max_size=14), min_size=2, max_size=4), st.integers(1, 4))
+def test_the_matches_are_those_of_a_plain_search(texts, length):
+    text, *sources = texts
+    expected = [
+        [number, start, other, size]
+        for number, source in enumerate(sources)
+        for start, other in product(range(len(text)), range(len(source)))
+        if (size := len(commonprefix([text[start:], source[other:]]))) >= length
+        and not (start and other and text[start - 1] == source[other - 1])
+    ]
+    own, others = (hash_words(pa.array(list(map(" ".join, some)))) for some in ([text], sources))
+    assert sorted(row for rows in maximal_matches(own.hashes, others, length) for row in rows.tolist()) == expected
+
+
 def test_a_passage_in_many_documents_is_matched_only_with_the_first(spark):
     texts = [[f"own{number}", *words(0, 55), f"end{number}"] for number in range(400)]
     assert_rows(passages_of(spark, texts), [(number, 0, 1, 56, 1, 56, 0) for number in range(1, 400)])
