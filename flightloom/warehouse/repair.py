repair_warehouse_days: reuse the day counts

Symptom: A repair read rows again only to learn counts that its checksum pass already had.
Evidence: On 1.5 million states, each of two passes recounted all 1,500,335 table rows, and the 194,649 rows of a day that the table lacked were scanned and shuffled to be paired with nothing.
Fix: Take those figures from the checksum pass. The table is counted again only if a reload writes other days or another total of rows than expected.
Effect: at 1 GB of input CPU 696 -> 738 s, shuffle 1.27 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.40 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2316 -> 1701 s, shuffle 7.46 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 26.80 -> 26.35 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 646 -> 692 s, shuffle 1.27 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 4.47 -> 4.40 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flightloom.operators.frames import conform, content_checksum, local_frame, on_days
 from flightloom.schemas import DATE, LONG, STRING, record
 from flightloom.warehouse.catalog import Table
-from flightloom.warehouse.folders import DayFolders
+from flightloom.warehouse.folders import DayFolders, Written
 
 log = logging.getLogger(__name__)
 
@@ -29,20 +29,24 @@ def repair_days(lake: DayFolders, table: Table, ignore: Sequence[str] = ("proces
 
     Rows pair off one to one if they are equal in all columns but those to `ignore`. A day is `equal` if all do,
     and else `repaired`; one that is `not_in_lake` is left alone. Checksums find the differing days without a
-    shuffle, and only their rows are paired. Days are replaced whole, so a stopped repair is simply run again.
+    shuffle, and only their rows are paired; for a day that the table lacks, the lake's count says it all. Days are
+    replaced whole, so a stopped repair is simply run again.
     """
     stored = table.read().drop(*ignore)
     published = conform(lake.read(), stored.schema)
     in_lake, in_table = _daily_contents(published), _daily_contents(stored)
-    suspect = [day for day, content in in_lake.items() if in_table.get(day) != content]
-    unpaired = _unpaired_rows(on_days(published, suspect), on_days(stored, suspect))
-    if unpaired:
-        table.replace_days(lake.read_days(unpaired))
+    lake_counts, table_counts = ({day: count for day, (count, _) in side.items()} for side in (in_lake, in_table))
+
+    suspect = [day for day, content in in_lake.items() if day is not None and in_table.get(day) != content]
+    in_both = [day for day in suspect if day in in_table]
+    unpaired = _unpaired_rows(on_days(published, in_both), on_days(stored, in_both))
+    unpaired |= {day: (lake_counts[day], 0) for day in suspect if day not in in_table}
+    afterwards = _reload(lake, table, {day: lake_counts[day] for day in unpaired}, table_counts)
     log.info("Repaired %d days of %s", len(unpaired), table.name)
 
-    afterwards, lines = dict(table.read().groupBy("ingestion_date").count().collect()), []
+    lines = []
     for day in in_lake.keys() | in_table.keys():
-        lake_rows, rows_before = (contents[day][0] if day in contents else 0 for contents in (in_lake, in_table))
+        lake_rows, rows_before = lake_counts.get(day, 0), table_counts.get(day, 0)
         status = "not_in_lake" if not lake_rows else "repaired" if day in unpaired else "equal"
         missing, extra = unpaired.get(day, (0, 0 if lake_rows else rows_before))
         lines.append((day, status, lake_rows, rows_before, missing, extra, afterwards.get(day, 0)))
@@ -61,3 +65,17 @@ def _unpaired_rows(published: DataFrame, stored: DataFrame) -> dict:
     balance = sides.groupBy(stored.columns).agg(F.sum("_surplus").alias("_surplus")).where("_surplus != 0")
     totals = (F.sum(F.greatest(sign * F.col("_surplus"), F.lit(0))) for sign in (1, -1))
     return {day: (missing, extra) for day, missing, extra in balance.groupBy("ingestion_date").agg(*totals).collect()}
+
+
+def _reload(lake: DayFolders, table: Table, expected: dict, before: dict) -> dict:
+    """Replace the days of `expected`, and return the table's number of rows per day afterwards.
+
+    `expected` has the lake's count for each of those days, and `before` the table's for all of its own.
+    """
+    if not expected:
+        return before
+    written = table.replace_days(lake.read_days(expected))
+    if written == Written(sum(expected.values()), frozenset(expected)):
+        return before | expected
+    # The write does not bear out the counts, as when a day was published again in the meantime.
+    return dict(table.read().groupBy("ingestion_date").count().collect())

@@ -7,12 +7,18 @@ import pytest
 
 from flightloom.analytics import queries as analytics
 from flightloom.analytics.traffic import flight_metrics
+from flightloom.functions.clock import DAY
 from flightloom.ingest import queries as ingest
 from flightloom.operators.frames import on_days
 from flightloom.plans import queries as plans
 from flightloom.quality import queries as quality
+from flightloom.schemas import RAW_FLIGHTS
 from flightloom.sources.inputs import read_states
+from flightloom.warehouse.catalog import RAW_FLIGHTS_TABLE, scratch_warehouse
+from flightloom.warehouse.folders import DayFolders
 from flightloom.warehouse.loads import split_incomplete
+from flightloom.warehouse.repair import repair_days
+from tests.support import assert_rows, frame, state, tuples
 
 MOST_SHUFFLES = {
     ingest.read_with_named_schema: 0,
@@ -63,3 +69,25 @@ def test_the_summary_view_opens_only_its_own_day(spark, awkward_dir, plan_of):
 def test_no_window_over_a_track_spans_a_whole_address(spark, awkward_dir, plan_of):
     windows = re.findall(r"windowspecdefinition\((\w+)#\w+, (\w+)#", plan_of(analytics.flight_legs(spark, awkward_dir)))
     assert set(windows) == {("icao24", "_block"), ("icao24", "_lane")}
+
+
+@pytest.mark.parametrize(("loads", "pairing_scans"), [(0, 0), (1, 0), (2, 2)], ids=["missed", "equal", "doubled"])
+def test_a_repair_counts_each_store_once(spark, tmp_path, plan_of, monkeypatch, loads, pairing_scans):
+    lake = DayFolders(spark, str(tmp_path), RAW_FLIGHTS)
+    table = scratch_warehouse(spark).create_table(RAW_FLIGHTS_TABLE)
+    first, second = state(), state(DAY)
+    lake.replace_days(frame(spark, [first, second]))
+    table.append(frame(spark, [first, *[second] * loads]))
+    frame_type = type(table.read())
+    collect, scans = frame_type.collect, []
+
+    def note_scans_and_collect(rows):
+        scans.extend(re.findall(r"\(\d+\) Scan parquet.*?ReadSchema", plan_of(rows), re.DOTALL))
+        return collect(rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(frame_type, "collect", note_scans_and_collect)
+        repair_days(lake, table)
+    of_second_day = [scan for scan in scans if re.search("PartitionFilters: .*= 2024-03-07", scan)]
+    assert (len(scans), len(of_second_day)) == (2 + pairing_scans, pairing_scans)
+    assert_rows(table.read(), tuples(lake.read()))

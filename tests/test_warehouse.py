@@ -365,3 +365,48 @@ def test_a_repair_replaces_only_the_days_that_differ(spark, raw_table, tmp_path)
     assert_rows(repair_days(lake, raw_table), [(day, *line) for day, line in zip(DAYS, figures, strict=True)])
     assert untouched.items() <= data_files(tmp_path).items()
     assert repair_days(lake, raw_table).where("status = 'repaired'").isEmpty()
+
+
+def test_a_repair_counts_every_repeat_and_every_row_of_nulls(spark, warehouse, tmp_path):
+    lake, table = DayFolders(spark, f"{tmp_path}/lake", RAW_FLIGHTS), warehouse.create_table(RAW_FLIGHTS_TABLE)
+    missed, doubled, changed, intact = ({"ingestion_date": str(day)} for day in DAYS)
+    repeats = [state(event_id="a"), state(event_id="a"), state(event_id="a", callsign="")]
+    lake.replace_days(frame(spark, [*repeats, missed, doubled, changed, changed, intact, intact]))
+    table.append(frame(spark, [doubled, doubled, changed, changed | {"callsign": ""}, intact, intact]))
+    figures = [("repaired", 4, 0, 4, 0, 4), ("repaired", 1, 2, 0, 1, 1), ("repaired", 2, 2, 1, 1, 2)]
+    figures.append(("equal", 2, 2, 0, 0, 2))
+    assert_rows(repair_days(lake, table), [(day, *line) for day, line in zip(DAYS, figures, strict=True)])
+    assert_rows(table.read(), tuples(lake.read()))
+
+
+@pytest.mark.parametrize("stored", [0, 1])
+def test_a_repair_counts_rows_without_a_day_but_leaves_them_alone(spark, warehouse, tmp_path, stored):
+    lake, table = DayFolders(spark, f"{tmp_path}/lake", RAW_FLIGHTS), warehouse.create_table(RAW_FLIGHTS_TABLE)
+    undated = state(ingestion_date=None)
+    lake.replace_days(frame(spark, [state(), undated, undated]))
+    table.append(frame(spark, [undated] * stored))
+    expected = [(DAYS[0], "repaired", 1, 0, 1, 0, 1), (None, "equal", 2, stored, 0, 0, stored)]
+    assert_rows(repair_days(lake, table), expected)
+    assert table.read().count() == 1 + stored
+
+
+def test_a_repair_takes_an_empty_lake_and_an_empty_table(spark, warehouse, three_days, tmp_path):
+    empty, filled = (DayFolders(spark, f"{tmp_path}/{area}", RAW_FLIGHTS) for area in ("empty", "filled"))
+    filled.replace_days(three_days)
+    table = warehouse.create_table(RAW_FLIGHTS_TABLE)
+    assert_rows(repair_days(empty, table), [])
+    assert_rows(repair_days(filled, table), [(day, "repaired", 1, 0, 1, 0, 1) for day in DAYS[:3]])
+    assert_rows(repair_days(empty, table), [(day, "not_in_lake", 0, 1, 0, 1, 1) for day in DAYS[:3]])
+
+
+def test_a_repair_reports_what_it_stored_if_a_day_is_published_meanwhile(spark, raw_table, tmp_path, monkeypatch):
+    lake, read_days = DayFolders(spark, f"{tmp_path}/lake", RAW_FLIGHTS), DayFolders.read_days
+    lake.replace_days(frame(spark, [state()]))
+
+    def publish_and_read(folders, days):
+        folders.replace_days(frame(spark, [state(), state(), state()]))
+        return read_days(folders, days)
+
+    monkeypatch.setattr(DayFolders, "read_days", publish_and_read)
+    report = repair_days(lake, raw_table)
+    assert_rows(report.select("ingestion_date", "rows_after"), [(DAYS[0], 3), (DAYS[1], 1), (DAYS[2], 1)])
